@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.tables import awkward_tables, write_tables
 from weekbook.session import build_session
 
 
@@ -25,8 +26,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables())
 
 
 @pytest.fixture

@@ -1,12 +1,15 @@
 """The weekly close, from restatements to published reports.
 
 Each stage reads what the stages before it stored, so a stopped run resumes at the first unfinished one.
-Once an input file changes, the close starts from the beginning.
+Once an input file or a setting changes, the close starts from the beginning.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekbook.config import DEFAULT_LIMITS, Limits
 from weekbook.functions import percent_change, round_half_up
 from weekbook.jobs.publish import write_dashboard, write_reports
 from weekbook.jobs.running import fingerprint, run_stages
@@ -21,7 +24,11 @@ _INPUTS = ["weekly_ops", "ops_updates", "region_params", "product_data"]
 
 
 def weekly_close(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Restate, validate and store the facts, then publish everything; returns each week's close figures."""
     folder = output_folder(spark, output_dir, "close")
@@ -36,15 +43,18 @@ def weekly_close(
     def merged() -> DataFrame:
         return parameter_lookup(restate(as_first_reported(ops), updates), region_params.select("region"), "region")
 
+    def publish(write: Callable, name: str) -> None:
+        write(stored("facts"), product, files.join(folder, name), file_format, limits)
+
     stages = {
         "merge": lambda: store("merged", merged()),
         "quarantine": lambda: store("quarantine", stored("merged").where(~F.col("is_known")).drop("is_known")),
         "facts": lambda: store("facts", ops_row_metrics(stored("merged").where("is_known"))),
-        "reports": lambda: write_reports(stored("facts"), product, files.join(folder, "reports"), file_format),
-        "dashboard": lambda: write_dashboard(stored("facts"), product, files.join(folder, "dashboard"), file_format),
+        "reports": lambda: publish(write_reports, "reports"),
+        "dashboard": lambda: publish(write_dashboard, "dashboard"),
     }
     inputs = fingerprint(spark, [table_path(data_dir, table) for table in _INPUTS])
-    run_stages(spark, stages, files.join(folder, "progress"), f"{inputs}, as {file_format}")
+    run_stages(spark, stages, files.join(folder, "progress"), f"{inputs}, as {file_format}, by {limits}")
     return close_figures(stored("facts"), stored("quarantine"))
 
 

@@ -83,11 +83,15 @@ def write_dashboard(
 
 
 def publish_kpi_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Write the eleven standing reports; returns each one's rows and revenue as read back."""
     ops, product = read_tables(spark, data_dir, "weekly_ops", "product_data")
-    written = write_reports(ops, product, output_folder(spark, output_dir, "reports"), file_format)
+    written = write_reports(ops, product, output_folder(spark, output_dir, "reports"), file_format, limits)
     controls = [
         report.agg(
             F.lit(name).alias("report"),
@@ -100,11 +104,15 @@ def publish_kpi_reports(
 
 
 def publish_dashboard_datasets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Write the datasets behind the five dashboard sheets; returns each one's rows as read back."""
     ops, product = read_tables(spark, data_dir, "weekly_ops", "product_data")
-    written = write_dashboard(ops, product, output_folder(spark, output_dir, "dashboard"), file_format)
+    written = write_dashboard(ops, product, output_folder(spark, output_dir, "dashboard"), file_format, limits)
     controls = [
         dataset.agg(F.lit(name).alias("dataset"), F.lit(SHEETS[name]).alias("sheet"), F.count("*").alias("row_count"))
         for name, dataset in written.items()

@@ -3,21 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbook.plans.facts.restatements import (
-    as_first_reported,
-    latest_updates,
-    newest,
-    restate,
-    version_history,
-)
+from weekbook.plans.facts.restatements import as_first_reported, latest_updates, restate, version_history
 from weekbook.sources import files
 from weekbook.sources.keyed_table import KeyedTable
 from weekbook.sources.schemas import REPORT_KEY, VERSIONED_OPS
 from weekbook.sources.tables import read_parquet, read_table, read_tables, write_parquet
 from weekbook.sources.workspace import output_folder
 
-_SUMMARY_MEASURES = ["revenue", "budget_revenue", "orders"]
-
 
 def facts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored weekly facts, partitioned by week, each with the version that it came from."""
@@ -48,46 +40,42 @@ class StoredSummary:
     def __init__(self, ops: DataFrame, folder: str):
         self._reports = as_first_reported(ops)
         self._loads = files.join(folder, "loads")
-        schema = _summarise(self._reports).schema
-        self.table = KeyedTable(ops.sparkSession, files.join(folder, "weekly_summary"), schema, ["week_num"])
+        self._first = _with_change(_summarise(self._reports).withColumn("original_revenue", F.col("revenue")))
+        self.table = KeyedTable(ops.sparkSession, files.join(folder, "weekly_summary"), self._first.schema, ["week_num"])
 
     def start(self) -> None:
-        """Store the summary of the reports alone, and forget all earlier loads."""
+        """Store the summary of the reports alone, with no load filed yet."""
         write_parquet(self._reports.withColumn("load", F.lit("")).limit(0), self._loads, ["load"])
-        self.table.replace(_summarise(self._reports))
+        self.table.replace(self._first)
 
     def apply(self, name: str, updates: DataFrame) -> None:
         """File one load of updates and refresh the weeks that it touches. Other weeks are not read."""
         filed = write_parquet(latest_updates(updates), files.join(self._loads, f"load={name}"))
-        weeks = [row.week_num for row in filed.select("week_num").distinct().collect()]
-        versions = self._reports.unionByName(read_parquet(filed.sparkSession, self._loads, VERSIONED_OPS))
-        self.table.upsert(_summarise(versions.where(F.col("week_num").isin(weeks))))
-
-
-def _summarise(versions: DataFrame) -> DataFrame:
-    """Weekly totals over first reports and updates together, where a region's latest update prevails."""
-    is_update = F.col("update_id").isNotNull()
-    cells = versions.groupBy(*REPORT_KEY).agg(
-        F.min(F.when(~is_update, F.col("week_start"))).alias("week_start"),
-        *[F.sum(F.when(~is_update, F.col(name))).alias(name) for name in _SUMMARY_MEASURES],
-        newest("week_start", *_SUMMARY_MEASURES).alias("latest"),
-    )
-    restated = F.col("latest.update_id").isNotNull()
-
-    def current(name: str):
-        return F.when(restated, F.col("latest")[name]).otherwise(F.col(name))
-
-    return cells.groupBy("week_num").agg(
-        F.min(current("week_start")).alias("week_start"),
-        F.sum(current("revenue")).alias("revenue"),
-        F.sum(current("budget_revenue")).alias("budget"),
-        F.sum(current("orders")).alias("orders"),
-        F.sum("revenue").alias("original_revenue"),
-        (F.sum(current("revenue")) - F.sum("revenue")).alias("revenue_change"),
-        F.count_if(restated).alias("restated_regions"),
+        touched = F.col("week_num").isin([row.week_num for row in filed.select("week_num").distinct().collect()])
+        all_filed = read_parquet(filed.sparkSession, self._loads, VERSIONED_OPS)
+
+        def refresh(stored: DataFrame, weeks: DataFrame) -> DataFrame:
+            compared = weeks.join(stored.select("week_num", "original_revenue"), "week_num", "left")
+            return stored.where(~touched).unionByName(_with_change(compared))
+
+        self.table.merge(_summarise(restate(self._reports.where(touched), all_filed.where(touched))), refresh)
+
+
+def _summarise(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("week_num").agg(
+        F.min("week_start").alias("week_start"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("budget_revenue").alias("budget"),
+        F.sum("orders").alias("orders"),
+        F.count("update_id").alias("restated_regions"),
     )
 
 
+def _with_change(weeks: DataFrame) -> DataFrame:
+    change = (F.col("revenue") - F.col("original_revenue")).alias("revenue_change")
+    return weeks.select(*weeks.drop("restated_regions").columns, change, "restated_regions")
+
+
 def refresh_weekly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the weekly summary, apply the feed one calendar quarter at a time, and show what changed."""
     ops, updates = read_tables(spark, data_dir, "weekly_ops", "ops_updates")

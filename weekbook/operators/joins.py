@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from weekbook.operators.skew import find_slices
+from weekbook.session import broadcast_limit
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 _BYTES_PER_FIELD = 8
@@ -18,7 +19,7 @@ class UnknownKey(LookupError):
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure the rows and tell whether they stay within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(df.sparkSession)
     if limit <= 0:
         return False
     row_bytes = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("long")
@@ -46,8 +47,8 @@ def lookup_join(
     if fits_broadcast(table) if small is None else small:
         table = F.broadcast(table)
     elif hot := find_slices(facts, keys):
-        facts = facts.withColumn("_lane", hot.lane(facts))
-        table = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), hot.lanes - 1)))
+        facts = hot.deal(facts)
+        table = hot.locate(table).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
         keys.append("_lane")
     return facts.join(table, keys, how).select(*columns)
 

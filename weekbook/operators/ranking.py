@@ -111,7 +111,7 @@ def _add_preceding(
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # A group carries totals over only at a cut, so there are at most two rows per cut to broadcast.
     carried = (
-        source.withColumn("_slice", slices.number)
+        slices.locate(source)
         .groupBy(*by, "_slice")
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
@@ -123,7 +123,7 @@ def _add_preceding(
     )
     one_slice = Window.partitionBy("_slice", "_lane", *by).orderBy(*order)
     return (
-        rows.withColumns({"_slice": slices.number, "_lane": slices.lane(rows)})
+        slices.deal(rows)
         .withColumns({name: within(amount, one_slice) for name, amount in amounts.items()})
         .join(F.broadcast(carried), piece == F.col("_piece"), "left")
         .withColumns({name: F.col(name) + F.zeroifnull(F.col("_carried")[name]) for name in amounts})

@@ -16,62 +16,74 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, IntegerType
 
 from weekbook.functions import ColumnOrName, named
+from weekbook.session import shuffle_tasks
 
 SLICES_PER_TASK = 4
-MIN_SLICES = 256
+MIN_SLICES = 64
 MAX_SLICES = 32_768
 SAMPLED_ROWS_PER_SLICE = 20
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Expressions over the key columns: a row's slice, and over how many lanes that slice is dealt."""
-
-    number: Column
-    lanes: Column
-
-    def lane(self, df: DataFrame) -> Column:
-        """A row's lane. It depends on the row and its partition, not on the order in which rows come."""
-        return F.pmod(F.hash(*df.columns, F.spark_partition_id()), self.lanes)
+    """The ascending ``cuts`` of a sort ``key``, and over how many ``lanes`` the rows equal to each are dealt."""
+
+    key: Column
+    key_type: DataType
+    cuts: list[dict]
+    lanes: list[int]
+
+    def locate(self, df: DataFrame) -> DataFrame:
+        """Add each row's ``_slice``, which rises with the key, and that slice's number of ``_lanes``.
+
+        This is a binary search with one projection per step, which keeps it in generated code.
+        """
+        node, key = F.col("_node"), F.col("_sort_key")
+        located = df.withColumns({"_sort_key": self.key.cast(self.key_type), "_node": F.lit(0)})
+        for depth in reversed(range(len(self.cuts).bit_length())):
+            pivots = _constant(self.cuts[2**depth - 1 :: 2 ** (depth + 1)], self.key_type)
+            located = located.withColumn("_node", 2 * node + F.when(F.get(pivots, node) < key, 1).otherwise(0))
+        on_cut = F.get(_constant(self.cuts, self.key_type), node).eqNullSafe(key)
+        lanes = F.when(on_cut, F.get(_constant(self.lanes, IntegerType()), node)).otherwise(1)
+        return located.select(*df.columns, (2 * node + on_cut.cast("int")).alias("_slice"), lanes.alias("_lanes"))
+
+    def deal(self, df: DataFrame) -> DataFrame:
+        """Add each row's ``_slice`` and ``_lane``. The lane does not depend on the order in which rows come."""
+        lanes = F.col("_lanes")
+        lane = F.when(lanes > 1, F.pmod(F.hash(*df.columns, F.spark_partition_id()), lanes)).otherwise(0)
+        return self.locate(df).withColumn("_lane", lane).drop("_lanes")
 
 
 def find_slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName] = ()) -> Slices | None:
-    """Slices for the hot ``by`` groups in ascending ``order``; None if every group fits one task.
+    """Slices for the hot ``by`` groups in ascending ``order``; None if no group is hot.
 
-    Slice numbers rise with the order. This counts and samples ``df``, so pass a scan or materialized rows.
+    A group is hot from about half the rows of an average shuffle task. So one week of a year is not hot
+    among eight tasks, but is among a thousand. This counts and samples ``df``: pass a scan or
+    materialized rows.
     """
     fields = {f"k{index}": column for index, column in enumerate([*by, *order])}
     key = F.struct(*named(fields))
     keys = df.select(key.alias("key"))
     group_fields = list(fields)[: len(by)]
 
+    tasks = shuffle_tasks(df.sparkSession)
+    spaced = _evenly_spaced(keys, min(max(SLICES_PER_TASK * tasks, MIN_SLICES), MAX_SLICES))
     cuts, lanes = [], []
-    for _, marks in groupby(_evenly_spaced(keys), lambda mark: [mark.get(name) for name in group_fields]):
+    for _, marks in groupby(spaced, lambda mark: [mark.get(name) for name in group_fields]):
         marks = list(marks)
-        if len(marks) > 1:
+        if len(marks) >= max(2, len(spaced) / tasks / 2):
             for cut, repeats in groupby(marks):
                 cuts.append(cut)
                 lanes.append(len(list(repeats)))
-    if not cuts:
-        return None
-
-    cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema["key"].dataType))
-    lane_array = F.from_json(F.lit(json.dumps(lanes)), "array<int>")
-    passed = _count_below(cut_array, len(cuts), key)
-    on_cut = F.get(cut_array, passed).eqNullSafe(key)
-    return Slices(
-        number=2 * passed + on_cut.cast("int"),
-        lanes=F.when(on_cut, F.get(lane_array, passed)).otherwise(1),
-    )
+    return Slices(key, keys.schema["key"].dataType.toNullable(), cuts, lanes) if cuts else None
 
 
-def _evenly_spaced(keys: DataFrame) -> list[dict]:
-    """At most ``2 * MAX_SLICES`` keys, in order, with about the same number of rows between neighbours."""
-    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = SAMPLED_ROWS_PER_SLICE * min(max(SLICES_PER_TASK * tasks, MIN_SLICES), MAX_SLICES)
+def _evenly_spaced(keys: DataFrame, wanted: int) -> list[dict]:
+    """About ``wanted`` keys and never over twice that, in order, with like numbers of rows between them."""
+    sample_size = SAMPLED_ROWS_PER_SLICE * wanted
     fraction = min(1.0, sample_size / max(keys.count(), 1))
     sample = keys.sample(fraction, seed=0).orderBy("key").limit(2 * sample_size)
     marks = (
@@ -82,11 +94,6 @@ def _evenly_spaced(keys: DataFrame) -> list[dict]:
     return [json.loads(row[0]) for row in marks.collect()]
 
 
-def _count_below(ascending: Column, size: int, key: Column) -> Column:
-    """How many elements of a sorted array are less than ``key``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(F.get(ascending, count + step - 1) < key, count + step).otherwise(count),
-    )
+def _constant(values: list, element_type: DataType) -> Column:
+    """An array literal. As JSON it reaches the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))

@@ -44,7 +44,7 @@ def rolling_mean(
         return df.withColumn(name, F.avg(value).over(_trailing(Window.partitionBy(*by).orderBy(*order), n)))
 
     one_slice = Window.partitionBy("_slice", "_lane", *by).orderBy(*order)
-    rolled = df.withColumns({"_slice": slices.number, "_lane": slices.lane(df)}).withColumns(
+    rolled = slices.deal(df).withColumns(
         {
             "_place": F.row_number().over(one_slice),
             "_closes": F.lead("_slice", n - 1).over(one_slice).isNull(),

@@ -1,6 +1,6 @@
 """How revenue is spread over categories, and categories over regions."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekbook.config import ROLLING_WEEKS
@@ -15,7 +15,7 @@ CLASS_B_PCT = 95
 SKETCH_PRECISION = 14
 
 
-def _category_history():
+def _category_history() -> WindowSpec:
     return Window.partitionBy("category").orderBy("week_num")
 
 

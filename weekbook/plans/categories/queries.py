@@ -11,6 +11,11 @@ def category_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.category_rate_lookup(*read_tables(spark, data_dir, "product_data", "category_params"))
 
 
+def latest_week_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's return rate and risk in the latest reported week, beside its usual rate."""
+    return returns.latest_week_returns(*read_tables(spark, data_dir, "product_data", "weekly_ops"))
+
+
 def return_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's five regions with the most returns beyond its overall rate."""
     return returns.return_hotspots(read_table(spark, data_dir, "product_data"))

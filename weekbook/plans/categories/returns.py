@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.config import DEFAULT_PLAN, PlanAssumptions
+from weekbook.config import DEFAULT_LIMITS, DEFAULT_PLAN, Limits, PlanAssumptions
 from weekbook.functions import safe_ratio
 from weekbook.operators.aggregates import grouped_sum, ratio_of_sums
 from weekbook.operators.joins import lookup_join, parameter_lookup
+from weekbook.operators.periods import latest_period_join
 from weekbook.operators.ranking import rank_within, top_per_group
-from weekbook.plans.measures import rated_rows
+from weekbook.plans.measures import rated_rows, return_rate_pct, return_risk
 from weekbook.sources.schemas import REPORT_KEY
 from weekbook.sources.workspace import materialize
 
@@ -40,6 +41,21 @@ def category_rate_lookup(
     )
 
 
+def latest_week_returns(product: DataFrame, ops: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Each category's return rate in the week that the cards report on, beside its rate over all weeks.
+
+    The dashboard's risk bands cover all weeks, so a fresh problem takes long to show there.
+    """
+
+    def rates(rows: DataFrame, name: str) -> DataFrame:
+        return grouped_sum(rows, ["category"], ["orders", "returns"]).withColumn(name, return_rate_pct())
+
+    rated = rated_rows(product)
+    usual = rates(rated, "usual_rate_pct").select("category", "usual_rate_pct")
+    latest = rates(latest_period_join(rated, ops), "return_rate_pct")
+    return latest.join(usual, "category").withColumn("risk", return_risk("return_rate_pct", limits))
+
+
 def return_hotspots(product: DataFrame, n: int = HOTSPOTS) -> DataFrame:
     """Each category's ``n`` regions with the most returns beyond what the category's overall rate implies."""
     pairs = materialize(grouped_sum(rated_rows(product), ["category", "region"], ["orders", "returns"]))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weekbook.functions import floored_ratio, round_exact_even, safe_ratio, truncate_count
 from weekbook.operators.allocation import split_by_weight
 from weekbook.plans.measures import ROW_RATIO_NAMES, category_order_value, ebitda, gross_profit, row_ratio
-from weekbook.sources.schemas import PRODUCT_DATA
+from weekbook.sources.schemas import OPS_FACTS, PRODUCT_DATA
 
 
 def profit_lines(ops: DataFrame) -> DataFrame:
@@ -22,25 +22,9 @@ def profit_lines(ops: DataFrame) -> DataFrame:
 
 def ops_row_metrics(ops: DataFrame) -> DataFrame:
     """The main fact table: every report with its profit lines, margins, unit costs and budget variance."""
-    return profit_lines(ops).select(
-        "week_num",
-        "week_start",
-        "region",
-        "revenue",
-        "net_revenue",
-        "budget_revenue",
-        "cogs",
-        "gross_profit",
-        "opex",
-        "marketing_spend",
-        "fulfillment_cost",
-        "ebitda",
-        "orders",
-        "budget_orders",
-        "headcount",
-        *[row_ratio(name).alias(name) for name in ROW_RATIO_NAMES],
-        round_exact_even(safe_ratio("revenue", "headcount"), 0).alias("rev_per_headcount"),
-    )
+    ratios = {name: row_ratio(name) for name in ROW_RATIO_NAMES}
+    ratios["rev_per_headcount"] = round_exact_even(safe_ratio("revenue", "headcount"), 0)
+    return profit_lines(ops).withColumns(ratios).select(*OPS_FACTS.names)
 
 
 def category_row_metrics(product: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ def quarterly_profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.quarterly_profit_rollup(read_table(spark, data_dir, "weekly_ops"))
 
 
+def cost_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's quarterly cost lines as shares of revenue, against their usual ranges."""
+    return statements.cost_structure_check(read_table(spark, data_dir, "weekly_ops"))
+
+
 def fulfillment_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistics cost charged to categories by their orders, exact to the unit."""
     return statements.fulfillment_cost_allocation(*read_tables(spark, data_dir, "weekly_ops", "product_data"))

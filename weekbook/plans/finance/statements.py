@@ -1,9 +1,11 @@
-"""The profit statement, and logistics cost charged on to categories."""
+"""The profit statement, the cost structure, and logistics cost charged on to categories."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.functions import quarter_of, safe_ratio
+from weekbook.functions import quarter_of, range_check, safe_ratio
 from weekbook.operators.aggregates import grouped_sum, totals
 from weekbook.operators.allocation import split_exactly
 from weekbook.plans.facts.row_metrics import profit_lines
@@ -12,6 +14,9 @@ from weekbook.sources.schemas import REPORT_KEY
 # The statement's levels, in the order of Spark's grouping id over quarter and region.
 _GRAINS = ["detail", "quarter", "region", "total"]
 
+# The usual range of each cost line, as percents of gross revenue.
+USUAL_COST_SHARES = {"cogs": (58, 65), "opex": (18, 24), "marketing_spend": (4, 8), "discount": (2, 4)}
+
 
 def quarterly_profit_rollup(ops: DataFrame) -> DataFrame:
     """Profit by quarter and region, with subtotals for each and a grand total.
@@ -31,6 +36,28 @@ def quarterly_profit_rollup(ops: DataFrame) -> DataFrame:
     )
 
 
+def cost_structure_check(
+    ops: DataFrame, usual_shares: Mapping[str, tuple[float, float]] = USUAL_COST_SHARES
+) -> DataFrame:
+    """Each cost line's share of a region's quarterly revenue, and whether that is in its usual range.
+
+    A share comes from the reports that have positive revenue and state that cost.
+    """
+
+    def check(line: str) -> Column:
+        revenue = F.sum(F.when(F.col(line).isNotNull(), F.col("revenue")))
+        share = safe_ratio(F.sum(line), revenue, 100)
+        standing = range_check(share, *usual_shares[line])
+        return F.struct(F.lit(line).alias("cost_line"), share.alias("share_pct"), standing.alias("standing"))
+
+    return (
+        ops.where(F.col("revenue") > 0)
+        .groupBy("region", quarter_of().alias("quarter_num"))
+        .agg(F.array(*map(check, usual_shares)).alias("lines"))
+        .select("region", "quarter_num", F.inline("lines"))
+    )
+
+
 def fulfillment_cost_allocation(ops: DataFrame, product: DataFrame) -> DataFrame:
     """Each region's weekly logistics cost over its categories by orders, in whole units that add up exactly.
 

@@ -1,7 +1,7 @@
 """The chance that a region ends a week below plan, from what is known before that week starts."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ LOOKBACKS = (1, 4, 13)
 # Ratios are held within this factor of 1, so that one faulty posting cannot swamp a feature.
 RATIO_LIMIT = 1.6
 # Just enough to keep the weights finite where a feature happens to separate the outcomes.
-REGULARIZATION = 1e-3
+REGULARIZATION = 1e-5
 
 
 def predict_budget_miss(
@@ -64,7 +64,8 @@ def _fit(training: DataFrame) -> Column:
     if not (missed and met):
         return F.log(F.lit((missed + 1) / (met + 1)))
     examples = training.select(array_to_vector("features").alias("features"), F.col("missed").cast("double").alias("label"))
-    model = LogisticRegression(family="binomial", regParam=REGULARIZATION).fit(examples)
+    # With so few features, reweighted least squares needs far fewer passes than gradient descent.
+    model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-2).fit(examples)
     # Rounded, so that the order in which tasks finish cannot show in a probability.
     terms = [F.col("features")[index] * round(float(weight), 4) for index, weight in enumerate(model.coefficients)]
     return sum(terms, F.lit(round(model.intercept, 4)))

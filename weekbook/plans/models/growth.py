@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekbook.functions import safe_ratio, week_range
+from weekbook.functions import percent_change, safe_ratio, week_range
 from weekbook.operators.periods import latest_period, with_season_factor
-from weekbook.plans.measures import region_week_revenue
+from weekbook.plans.measures import distinct_targets, region_week_revenue
 from weekbook.sources.schemas import REPORT_KEY
 from weekbook.sources.workspace import materialize
 
@@ -103,3 +103,13 @@ def forecast_region_revenue(
             F.rint(F.greatest(F.lit(0.0), normal * F.col("season_factor"))).alias("forecast"),
         )
     )
+
+
+def revenue_outlook(ops: DataFrame, sales: DataFrame, targets: DataFrame, weeks_ahead: int = FORECAST_WEEKS) -> DataFrame:
+    """The forecast for the weeks to come against each region's agreed target, where it has one."""
+    forecasts = forecast_region_revenue(ops, sales, weeks_ahead, held_out_weeks=0)
+    coming = distinct_targets(targets.where(F.col("week_num") > latest_period(ops)))
+    expected_variance = percent_change("forecast", "revenue_target").alias("expected_var_pct")
+    return forecasts.join(coming, REPORT_KEY, "left").select(
+        "region", "week_num", "forecast", "revenue_target", expected_variance
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekbook.functions import safe_ratio
-from weekbook.operators.aggregates import grouped_sum
+from weekbook.operators.aggregates import grouped_mean, grouped_sum
 from weekbook.operators.clustering import k_means
 from weekbook.plans.measures import gross_profit
 from weekbook.sources.workspace import materialize
@@ -29,3 +29,11 @@ def cluster_regions(ops: DataFrame, region_params: DataFrame, groups: int = PEER
         )
     )
     return k_means(materialize(regions), "region", FEATURES, groups, "peer_group")
+
+
+def peer_group_gaps(clustered: DataFrame) -> DataFrame:
+    """How far each of a region's four figures lies above or below the mean of its peer group."""
+    # One row per peer group.
+    means = F.broadcast(grouped_mean(clustered, ["peer_group"], FEATURES)).alias("peers")
+    gaps = [(F.col(f"own.{name}") - F.col(f"peers.{name}")).alias(f"{name}_gap") for name in FEATURES]
+    return clustered.alias("own").join(means, "peer_group").select("region", "peer_group", *gaps)

@@ -16,6 +16,12 @@ def forecast_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.forecast_region_revenue(*read_tables(spark, data_dir, "weekly_ops", "sale_calendar"))
 
 
+def revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's revenue forecast for the next eight weeks against its agreed targets."""
+    ops, sales, targets = read_tables(spark, data_dir, "weekly_ops", "sale_calendar", "region_targets")
+    return growth.revenue_outlook(ops, sales, targets)
+
+
 def fit_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A company-wide demand index per week, unaffected by which regions reported."""
     return seasonality.fit_seasonal_index(read_table(spark, data_dir, "weekly_ops"))
@@ -35,3 +41,8 @@ def predict_category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four peer groups of regions by margin, expense share, unit cost and order value."""
     return peer_groups.cluster_regions(*read_tables(spark, data_dir, "weekly_ops", "region_params"))
+
+
+def peer_group_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's margin, expense share, unit cost and order value against its peer group's mean."""
+    return peer_groups.peer_group_gaps(cluster_regions(spark, data_dir))

@@ -30,3 +30,8 @@ def budget_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """Where the booked budget departs from the agreed target."""
     ops, targets = read_tables(spark, data_dir, "weekly_ops", "region_targets")
     return reconciliation.budget_target_reconciliation(ops, targets)
+
+
+def unlisted_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region names that the weekly close would reject, with the listed name that was likely meant."""
+    return reconciliation.unlisted_regions(*read_tables(spark, data_dir, "weekly_ops", "region_params"))

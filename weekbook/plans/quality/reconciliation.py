@@ -1,4 +1,4 @@
-"""Tables that should agree, side by side. Both are totalled per week and region before they meet."""
+"""Tables that should agree, side by side. The facts are totalled before they are joined."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,3 +59,26 @@ def budget_target_reconciliation(ops: DataFrame, targets: DataFrame) -> DataFram
         .select(*REPORT_KEY, issue.alias("issue"), "budget_revenue", "revenue_target", "budget_orders", "orders_target")
         .where(F.col("issue").isNotNull())
     )
+
+
+def unlisted_regions(ops: DataFrame, region_params: DataFrame) -> DataFrame:
+    """Each reporting name that has no parameters, with what is at stake and the name that was likely meant.
+
+    A listed name is suggested if it alone matches once case and extra spaces are ignored.
+    """
+    spelling = F.lower(F.trim(F.regexp_replace("region", " +", " "))).alias("spelling")
+    suggestions = (
+        region_params.groupBy(spelling)
+        .agg(F.min("region").alias("suggested_region"), F.count("*").alias("matches"))
+        .where(F.col("matches") == 1)
+    )
+    unlisted = (
+        ops.groupBy("region")
+        .agg(F.count("*").alias("reports"), F.sum("revenue").alias("revenue"))
+        .join(region_params, "region", "left_anti")
+    )
+    return (
+        unlisted.select("*", spelling)
+        .join(suggestions, "spelling", "left")
+        .select(*unlisted.columns, "suggested_region")
+    )

@@ -44,24 +44,26 @@ def _breaches(
 ) -> DataFrame:
     """Each distinct breaching row, with its number of ``copies`` and the ``rules`` that it breaches.
 
-    Copies are folded before the shuffle, and conflicts are found by counting rather than by a window, so
-    neither a flood of copies nor a key with very many versions lands in one task.
+    Repeated keys are found by counting rather than by a window, so neither a flood of copies nor a key
+    with very many versions lands in one task. Only suspect rows are then compared in all their columns.
     """
-    rows = materialize(facts.groupBy(*facts.columns).agg(F.count("*").alias("copies")))
-    row_key = F.struct(*key).alias("key")
-    conflicts = materialize(rows.groupBy(*key).count().where(F.col("count") > 1).select(row_key, "count"))
-    listed = parameter_lookup(rows, region_params.select("region"), "region")
-    rules = {
+    row_key, key_rows, copies = F.struct(*key).alias("key"), F.col("key_rows"), F.col("copies")
+    repeated = materialize(
+        facts.groupBy(*key).agg(F.count("*").alias("key_rows")).where(key_rows > 1).select(row_key, key_rows)
+    )
+    row_rules = {
         "null_measure": F.greatest(*[F.col(name).isNull() for name in measures]),
         "negative_measure": F.least(*measures) < 0,
         "unknown_region": ~F.col("is_known"),
-        EXACT_COPY: F.col("copies") > 1,
-        "conflicting_key": F.col("count").isNotNull(),
         **own_rules,
     }
+    rules = row_rules | {EXACT_COPY: copies > 1, "conflicting_key": key_rows > copies}
     breached = F.array_compact(F.array(*[F.when(condition, name) for name, condition in rules.items()]))
+    listed = parameter_lookup(facts, region_params.select("region"), "region")
     return (
-        lookup_join(listed.select("*", row_key), conflicts, ["key"])
-        .where(F.greatest(*rules.values()))
-        .select(*rows.columns, breached.alias("rules"))
+        lookup_join(listed.select("*", row_key), repeated, ["key"])
+        .where(key_rows.isNotNull() | F.greatest(*row_rules.values()))
+        .groupBy(*listed.columns, key_rows)
+        .agg(F.count("*").alias("copies"))
+        .select(*facts.columns, copies, breached.alias("rules"))
     )

@@ -16,6 +16,16 @@ def smoothed_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.smoothed_revenue_trend(read_table(spark, data_dir, "weekly_ops"))
 
 
+def region_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A revenue card for each region, with the trend since its report before."""
+    return revenue.region_headlines(read_table(spark, data_dir, "weekly_ops"))
+
+
+def quarterly_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's revenue per head, by quarter."""
+    return revenue.quarterly_productivity(read_table(spark, data_dir, "weekly_ops"))
+
+
 def revenue_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's weekly revenue rank, and the places it gained or lost."""
     return revenue.revenue_rank_movers(read_table(spark, data_dir, "weekly_ops"))

@@ -1,13 +1,14 @@
 """Each region's revenue over time: trend, smoothing, rank and runs below plan."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekbook.config import DEFAULT_LIMITS, ROLLING_WEEKS, Limits
-from weekbook.functions import percent_change, week_range
+from weekbook.functions import format_money, marker_tone, percent_change, quarter_of, trend_marker, week_range
+from weekbook.operators.aggregates import sum_over_mean
 from weekbook.operators.periods import latest_period
 from weekbook.operators.ranking import rank_within
-from weekbook.operators.trends import period_change
+from weekbook.operators.trends import latest_vs_previous, period_change
 from weekbook.plans.measures import region_week_revenue, region_weeks
 from weekbook.sources.workspace import materialize
 
@@ -16,7 +17,7 @@ TREND_WEIGHT = 0.1
 STREAK_WEEKS = 3
 
 
-def _history():
+def _history() -> WindowSpec:
     return Window.partitionBy("region").orderBy("week_num")
 
 
@@ -69,6 +70,27 @@ def smoothed_revenue_trend(
     )
 
 
+def region_headlines(ops: DataFrame) -> DataFrame:
+    """The revenue card of each region: its own latest week with a revenue against the one before."""
+    latest = latest_vs_previous(region_week_revenue(ops), "week_num", ["week_num", "revenue"], by=["region"])
+    trend = trend_marker("revenue", "previous_revenue", "%")
+    return latest.select(
+        "region",
+        "week_num",
+        "previous_week_num",
+        format_money("revenue", 0, grouped=True).alias("revenue_text"),
+        trend.alias("trend_text"),
+        marker_tone(trend).alias("tone"),
+    )
+
+
+def quarterly_productivity(ops: DataFrame) -> DataFrame:
+    """Each region's quarterly revenue per head of its mean staff. A posting without staff adds only revenue."""
+    staffed = ops.withColumn("mean_headcount", F.nullifzero("headcount"))
+    keys = ["region", quarter_of().alias("quarter_num")]
+    return sum_over_mean(staffed, keys, "revenue", "mean_headcount", "revenue_per_head")
+
+
 def revenue_rank_movers(ops: DataFrame) -> DataFrame:
     """Each region's revenue rank in each week, and the places gained since the calendar week before."""
     ranked = rank_within(materialize(region_week_revenue(ops)), ["week_num"], "revenue", "revenue_rank")

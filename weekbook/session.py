@@ -20,3 +20,13 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("weekbook").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle is spread, before adaptive execution merges small ones."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; not positive if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -6,7 +6,6 @@ line. The desks need that reason, so the lines are held against a strict pattern
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from weekbook.config import FIRST_MONDAY
 from weekbook.sources.schemas import DATE, DOUBLE, LONG, WEEKLY_OPS
@@ -16,14 +15,15 @@ BAD_SHAPE, BAD_VALUE, BAD_KEY = "bad_shape", "bad_value", "bad_key"
 REJECTED = [BAD_SHAPE, BAD_VALUE, BAD_KEY]
 
 _HEADER_START = "week_num,"
+_REGION_PLACE = WEEKLY_OPS.names.index("region")
+
 # Possessive quantifiers never backtrack, so a line of any length is matched in linear time.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
-_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(WEEKLY_OPS) - 1}}}\z"
-_SPELLINGS = {
-    LONG: r"\A[0-9]++\z",
-    DOUBLE: r"\A-?[0-9]++(?:\.[0-9]++)?\z",
-    DATE: r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-}
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_SPELLINGS = {LONG: r"[0-9]++", DOUBLE: r"-?[0-9]++(?:\.[0-9]++)?", DATE: r"[0-9]{4}-[0-9]{2}-[0-9]{2}"}
+_TYPED_FIELDS = {data_type: f'(?:{text}|"{text}"|"")?+' for data_type, text in _SPELLINGS.items()}
+_WELL_SHAPED = r"\A" + ",".join([_ANY_FIELD] * len(WEEKLY_OPS)) + r"\z"
+_WELL_SPELLED = r"\A" + ",".join(_TYPED_FIELDS.get(field.dataType, _ANY_FIELD) for field in WEEKLY_OPS) + r"\z"
+_REGION = rf"\A(?:[^,]*+,){{{_REGION_PLACE}}}({_ANY_FIELD})"
 
 
 def _unquoted(field: Column) -> Column:
@@ -31,13 +31,6 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    """The field's value; null if it is empty or does not fit its type."""
-    if field.dataType not in _SPELLINGS:
-        return F.when(text != "", text)
-    return F.when(text.rlike(_SPELLINGS[field.dataType]), text.try_cast(field.dataType))
-
-
 def parse_report_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the typed report columns to rows that have a ``line_text``.
 
@@ -46,27 +39,35 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     week or region, or a date that is not that week's Monday). The others are ``loaded``, and only they
     carry values.
     """
-    line = F.col("line_text")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    split = lines.withColumn("_fields", F.when(line.rlike(_LINE), F.transform(fields, _unquoted)))
-
-    texts = F.col("_fields")
-    values = [_typed(texts[index], field).alias(field.name) for index, field in enumerate(WEEKLY_OPS)]
-    typed = split.withColumn("_report", F.struct(*values))
-
-    report = F.col("_report")
-    misfits = [(texts[index] != "") & report[name].isNull() for index, name in enumerate(WEEKLY_OPS.names)]
-    week_of_date = F.datediff(report["week_start"], F.lit(FIRST_MONDAY)) / 7 + 1
+    line, pieces = F.col("line_text"), F.col("_pieces")
+    split = lines.withColumns(
+        {
+            "_pieces": F.when(line.rlike(_WELL_SPELLED), F.split(F.replace(line, F.lit('"')), ",")),
+            "_region": F.regexp_extract(line, _REGION, 1),
+        }
+    )
+    # Only the region can hold commas, so the fields after it are counted from the end of the line.
+    texts = {
+        name: F.element_at(pieces, place + 1 if place < _REGION_PLACE else place - len(WEEKLY_OPS))
+        for place, name in enumerate(WEEKLY_OPS.names)
+    } | {"region": _unquoted(F.col("_region"))}
+    values = {field.name: texts[field.name].try_cast(field.dataType) for field in WEEKLY_OPS}
+
+    # A count can be spelled well and still be too large, and a date can still name no real day.
+    out_of_range = [
+        values[field.name].isNull() & (texts[field.name] != "") for field in WEEKLY_OPS if field.dataType in (LONG, DATE)
+    ]
+    week_of_date = F.datediff(values["week_start"], F.lit(FIRST_MONDAY)) / 7 + 1
     status = (
         F.when(line.isNull() | (line == "") | line.startswith(_HEADER_START), SKIPPED)
-        .when(texts.isNull(), BAD_SHAPE)
-        .when(F.greatest(*misfits), BAD_VALUE)
-        .when((week_of_date == report["week_num"]) & report["region"].isNotNull(), LOADED)
+        .when(pieces.isNull() & ~line.rlike(_WELL_SHAPED), BAD_SHAPE)
+        .when(pieces.isNull() | F.greatest(*out_of_range), BAD_VALUE)
+        .when((week_of_date == values["week_num"]) & (texts["region"] != ""), LOADED)
         .otherwise(BAD_KEY)
     )
     is_loaded = F.col("status") == LOADED
-    return typed.withColumn("status", status).select(
-        *lines.columns, "status", *[F.when(is_loaded, report[name]).alias(name) for name in WEEKLY_OPS.names]
+    return split.withColumn("status", status).select(
+        *lines.columns, "status", *[F.when(is_loaded, value).alias(name) for name, value in values.items()]
     )
 
 

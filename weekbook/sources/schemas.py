@@ -1,4 +1,4 @@
-"""The declared schemas of all input tables. Nothing is ever inferred."""
+"""The declared schemas of the input tables and of the stored facts."""
 
 from pyspark.sql.types import (
     DataType,
@@ -43,6 +43,38 @@ PRODUCT_DATA = _schema(**_REGION_WEEK, category=STRING, **_PRODUCT_MEASURES)
 # Stored facts remember the update that they came from; both columns are null for a first report.
 VERSIONED_OPS = _schema(**_REGION_WEEK, **_OPS_MEASURES, update_id=LONG, received_at=TIMESTAMP)
 
+# The derived fact tables, as they are stored and exported.
+OPS_FACTS = _schema(
+    **_REGION_WEEK,
+    revenue=DOUBLE,
+    net_revenue=DOUBLE,
+    budget_revenue=DOUBLE,
+    cogs=DOUBLE,
+    gross_profit=DOUBLE,
+    opex=DOUBLE,
+    marketing_spend=DOUBLE,
+    fulfillment_cost=DOUBLE,
+    ebitda=DOUBLE,
+    orders=LONG,
+    budget_orders=LONG,
+    headcount=LONG,
+    avg_order_value=DOUBLE,
+    cost_per_order=DOUBLE,
+    gpm_pct=DOUBLE,
+    ebitda_margin_pct=DOUBLE,
+    opex_pct=DOUBLE,
+    budget_var_pct=DOUBLE,
+    rev_per_headcount=DOUBLE,
+)
+CATEGORY_FACTS = _schema(
+    **_REGION_WEEK,
+    category=STRING,
+    **_PRODUCT_MEASURES,
+    net_orders=LONG,
+    return_rate_pct=DOUBLE,
+    avg_order_value=DOUBLE,
+)
+
 SCHEMAS = {
     "weekly_ops": WEEKLY_OPS,
     "product_data": PRODUCT_DATA,

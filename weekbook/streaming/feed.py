@@ -66,9 +66,12 @@ def stream_cost_alerts(
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            weeks = [row.week_num for row in batch.select("week_num").distinct().collect()]
-            limits = distinct_targets(targets.where(F.col("week_num").isin(weeks)))
-            append_once(_over_limit(lookup_join(batch, limits, REPORT_KEY)), path, number)
+            keys = batch.select(*REPORT_KEY).distinct()
+            weeks = [row.week_num for row in keys.select("week_num").distinct().collect()]
+            # A batch is small beside the targets, so these are thinned out before they are shuffled.
+            needed = lookup_join(targets.where(F.col("week_num").isin(weeks)), keys, REPORT_KEY, "left_semi")
+            with cached(distinct_targets(needed)) as limits:
+                append_once(_over_limit(lookup_join(batch, limits, REPORT_KEY)), path, number)
 
     drain(costs, folder, raise_alerts)
     return read_parquet(spark, path, _over_limit(costs.withColumn("cpo_target", F.lit(0.0))).schema)
