@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,17 @@ from weekbook.registry import Query, duckdb_sql
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as Spark prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of an input folder."""
     connection = duckdb.connect()

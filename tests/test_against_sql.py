@@ -1,8 +1,10 @@
 """Every query and job against the SQL that lies beside its code."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from weekbook.registry import all_queries, duckdb_sql
 
 STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if duckdb_sql(query)]
@@ -15,4 +17,6 @@ def test_on_sample_tables(spark, sample_dir, query):
 
 @pytest.mark.parametrize("query", STATED)
 def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, no_broadcast, query):
-    assert_matches_sql(query(spark, awkward_dir), query, awkward_dir)
+    result = query(spark, awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, query, awkward_dir)

@@ -78,22 +78,27 @@ def _revenue_gaps(cells: DataFrame, product: DataFrame) -> DataFrame:
     """Revenue short of budget, by category.
 
     Budgets have no categories, so a region's budget is spread by its usual mix and its revenue by that
-    week's mix. The pieces add up to the region's own gap even where the two fact tables disagree.
+    week's mix. The usual mix is made of median shares, so that the bad weeks do not become the norm. The
+    pieces add up to the region's own gap even where the two fact tables disagree.
     """
     sold = (
         product.where(F.col("category").isNotNull() & (F.col("revenue") > 0))
         .groupBy(*REPORT_KEY, "category")
         .agg(F.sum("revenue").alias("sold"))
     )
-    usual_mix = grouped_sum(sold, ["region", "category"], ["sold"]).select(
-        "region", "category", (F.col("sold") / F.sum("sold").over(Window.partitionBy("region"))).alias("usual")
-    )
-    usual = F.coalesce("usual", F.lit(1.0))
-    this_week = safe_ratio(F.zeroifnull("sold"), F.sum("sold").over(Window.partitionBy(*REPORT_KEY)))
-    budget, revenue = F.zeroifnull("budget_revenue") * usual, F.zeroifnull("revenue") * F.col("share")
+    one_report = Window.partitionBy(*REPORT_KEY)
+
+    def share_of(amount: str) -> Column:
+        return safe_ratio(F.zeroifnull(amount), F.sum(amount).over(one_report))
+
+    usual = F.col("usual")
+    budget, revenue = F.zeroifnull("budget_revenue") * usual, F.zeroifnull("revenue") * F.coalesce("share", usual)
     return (
-        cells.join(usual_mix, "region", "left")
+        cells.join(sold.select("region", "category").distinct(), "region", "left")
         .join(sold, [*REPORT_KEY, "category"], "left")
-        .withColumn("share", F.coalesce(this_week, usual))
+        .repartition("region")
+        .withColumn("share", share_of("sold"))
+        .withColumn("median", F.median("share").over(Window.partitionBy("region", "category")))
+        .withColumn("usual", F.coalesce(share_of("median"), "share", 1 / F.count("*").over(one_report)))
         .withColumns({"gap": budget - revenue, "target_gap": F.col("revenue_target") * usual - revenue, "base": budget})
     )

@@ -59,7 +59,10 @@ def kpi_root_cause_search(
         return ops.sparkSession.createDataFrame([], _NO_CAUSES)
     per_kpi = [kpi_gaps(verdict, ops, product, targets, limits, history_weeks) for verdict in bad]
     gaps = materialize(reduce(DataFrame.unionByName, per_kpi))
-    return _explain(_measure(gaps, _search(gaps.where("judged"), causes)))
+    found = _measure(gaps, _search(gaps.where("judged"), causes))
+    # The verdict on returns is about one category, so all its slices lie within that category.
+    worst = next((verdict.category for verdict in bad if verdict.kpi == RETURNS), None)
+    return _explain(found.withColumn("category", F.when(F.col("kpi") == RETURNS, worst).otherwise(F.col("category"))))
 
 
 def _covers(cause: Row) -> Column:
