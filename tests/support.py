@@ -56,7 +56,9 @@ def _equal(left, right) -> bool:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows in any order, allowing doubles to differ by the noise of adding in another order."""
-    actual, expected = (sorted(rows(side) if isinstance(side, DataFrame) else side, key=_sort_key) for side in (actual, expected))
+    actual, expected = (
+        sorted(rows(side) if isinstance(side, DataFrame) else side, key=_sort_key) for side in (actual, expected)
+    )
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected, strict=True):
         assert len(got) == len(wanted) and all(map(_equal, got, wanted)), f"{got} is not {wanted}"

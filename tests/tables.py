@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weekbook.config import FIRST_MONDAY
-from weekbook.sources.schemas import OPS_MEASURES, PRODUCT_MEASURES, WEEKLY_OPS, schema_of
+from weekbook.sources.schemas import OPS_MEASURES, WEEKLY_OPS, schema_of
 
 HEADER = ",".join(WEEKLY_OPS.names)
 
@@ -91,7 +91,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"category": "Unsold", "weight": 4, "return_rate": 1},
             {"category": "Mats, Rugs", "weight": None, "return_rate": 0.03},
         ],
-        "sale_calendar": [sale("a", 1, 2), sale("b", 6, 9, 0.2), sale("c", 8, 11), sale("d", 14, 14), sale("e", 27, 90)],
+        "sale_calendar": [
+            sale("opening", 1, 2),
+            sale("spring", 6, 9, 0.2),
+            sale("overlapping", 8, 11),
+            sale("flash", 14, 14),
+            sale("unfinished", 27, 90),
+        ],
         **_order_system(rng),
     }
 
@@ -111,12 +117,13 @@ def _spoiled(rng: random.Random, week: int, values: dict) -> dict:
 
 def _ops_row(rng: random.Random, week: int, name: str) -> dict:
     revenue, orders = rng.choice([8000, 8000, -400, *rng.sample(range(7000, 12000), 7)]), rng.choice([8, 40, 47])
+    costs = [46 * orders, 52 * orders, 900 * orders, *[rng.randint(40, 55) * orders + 1] * 9]
     values = {measure: rng.randint(1, 600) for measure in OPS_MEASURES} | {
         "revenue": revenue,
         "budget_revenue": rng.choice([9000, 10000]),
         "cogs": int(revenue * rng.uniform(0.55, 0.66)),
         "opex": rng.randint(1500, 2400),
-        "fulfillment_cost": rng.choice([46 * orders, 52 * orders, 900 * orders, *[rng.randint(40, 55) * orders + 1] * 9]),
+        "fulfillment_cost": rng.choice(costs),
         "orders": orders,
         "budget_orders": 40,
     }
@@ -124,12 +131,14 @@ def _ops_row(rng: random.Random, week: int, name: str) -> dict:
 
 
 def _product_row(rng: random.Random, week: int, name: str, category: str | None) -> dict:
-    values = [rng.choice([-50, 3000, rng.randint(1, 4000)]), rng.choice([8, 16, 40]), rng.randint(0, 3)]
-    return report(week, name, category=category, **_spoiled(rng, week, dict(zip(PRODUCT_MEASURES, values, strict=True))))
+    revenue = rng.choice([-50, 3000, rng.randint(1, 4000)])
+    values = {"revenue": revenue, "orders": rng.choice([8, 16, 40]), "returns": rng.randint(0, 3)}
+    return report(week, name, category=category, **_spoiled(rng, week, values))
 
 
 def _targets(rng: random.Random) -> list[dict]:
-    values = {"revenue_target": 9000, "orders_target": 40, "gpm_target_pct": 38.5, "cpo_target": 46, "ebitda_target_pct": 15}
+    values = {"revenue_target": 9000, "orders_target": 40, "cpo_target": 46}
+    values |= {"gpm_target_pct": 38.5, "ebitda_target_pct": 15}
     keys = [(week, name) for week in range(1, 34) for name in [*_REGIONS[:-1], "Gone"] if rng.random() < 0.9]
     return [report(week, name, **_spoiled(rng, week, values)) for week, name in keys]
 

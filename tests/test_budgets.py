@@ -53,6 +53,7 @@ def test_capped_budgets_match_repeated_redistribution(spark, data_dir):
 
 def test_money_over_one_cap_can_push_the_next_region_over_its_own(spark):
     earned = {"A": 1000, "B": 90, "C": 10, "Loss": -5}
-    ops = frame(spark, "weekly_ops", [report(1, n, revenue=e, cogs=0, opex=0, marketing_spend=100) for n, e in earned.items()])
+    costs = {"cogs": 0, "opex": 0, "marketing_spend": 100}
+    ops = frame(spark, "weekly_ops", [report(1, name, revenue=amount, **costs) for name, amount in earned.items()])
     allocations = budgets.capped_budget_allocation(ops).select("region", "allocation")
     assert_same_rows(allocations, [("A", 125.0), ("B", 125.0), ("C", 50.0)])

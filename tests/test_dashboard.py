@@ -28,7 +28,8 @@ def categories(spark, **returns):
 
 
 def test_cards_compare_the_latest_week_with_the_one_present_before_it(spark):
-    latest = report(7, **ON_THE_LIMITS | {"revenue": 1_100_000, "budget_revenue": 1_200_000, "fulfillment_cost": 52_010})
+    changes = {"revenue": 1_100_000, "budget_revenue": 1_200_000, "fulfillment_cost": 52_010}
+    latest = report(7, **ON_THE_LIMITS | changes)
     assert rows(display.kpi_cards(master(spark, report(2, **ON_THE_LIMITS), latest))) == [
         (1, "WEEKLY REVENUE", "₹1.1M", "▲ 10.0% WoW", "fixed", "good"),
         (2, "GROSS MARGIN", "43.6%", "Target: 38–42%", "bad", "neutral"),
@@ -40,7 +41,8 @@ def test_cards_compare_the_latest_week_with_the_one_present_before_it(spark):
 
 
 def test_a_single_week_has_no_trend_and_is_judged_after_rounding(spark):
-    cards = display.kpi_cards(master(spark, report(1, **ON_THE_LIMITS | {"fulfillment_cost": 52_001, "revenue": 999_999})))
+    barely_off = ON_THE_LIMITS | {"fulfillment_cost": 52_001, "revenue": 999_999}
+    cards = display.kpi_cards(master(spark, report(1, **barely_off)))
     assert column(cards, "subtitle") == [None, "Target: 38–42%", None, "Above plan ✓", "✓ Within limit", None]
     assert column(cards, "value_text")[3] == "+0.0%"
 
@@ -53,7 +55,8 @@ def test_cards_without_figures(spark):
 
 def test_display_text_rounds_the_rounded_figure(spark):
     table = display.weekly_kpi_table(master(spark, report(7, fulfillment_cost=477_485, orders=10_000)))
-    assert rows(table, "week_label", "cpo_text", "budget_flag", "cost_flag") == [("W7  2024-02-12", "₹47.8", "bad", "good")]
+    assert rows(table, "week_label", "cpo_text") == [("W7  2024-02-12", "₹47.8")]
+    assert rows(table, "budget_flag", "cost_flag") == [("bad", "good")]
 
 
 def test_risk_bands_exclude_their_lower_limit(spark):
@@ -62,7 +65,8 @@ def test_risk_bands_exclude_their_lower_limit(spark):
 
 
 def test_commentary_counts_a_limit_as_good_and_breaks_ties_by_name(spark):
-    comments = commentary.kpi_commentary(master(spark, report(1), report(3, **ON_THE_LIMITS)), categories(spark, b=1000, B=1000))
+    weeks = master(spark, report(1), report(3, **ON_THE_LIMITS))
+    comments = commentary.kpi_commentary(weeks, categories(spark, b=1000, B=1000))
     assert rows(comments, "position", "week_num", "kpi", "metric", "good", "action_code", "category") == [
         (1, 3, "Revenue vs Budget", 0, True, "maintain", None),
         (2, 3, "Gross Profit Margin", 38, True, "maintain", None),
@@ -135,8 +139,16 @@ def test_dear_regions_are_named_in_order_and_held_against_their_own_targets(spar
 
 
 def test_one_bad_week_of_returns_is_found(spark):
-    causes = search(spark, spoil_sales=lambda week, name, category: {"returns": 200} if (week, category) == (2, "Mats") else {})
-    assert rows(causes, "kpi", "region", "category", "first_week", "last_week")[0] == ("Category Returns", None, "Mats", 2, 2)
+    spoiled = {(2, "Mats"): {"returns": 200}}
+    causes = search(spark, spoil_sales=lambda week, name, category: spoiled.get((week, category), {}))
+    first = rows(causes, "kpi", "region", "category", "first_week", "last_week")[0]
+    assert first == ("Category Returns", None, "Mats", 2, 2)
+
+
+def test_a_missing_figure_is_not_taken_for_weak_demand(spark):
+    cause = search(spark, lambda week, name: {"revenue": None} if (week, name) == (6, "R1") else {}).first()
+    assert (cause.region, cause.category, cause.missing_data_gap) == ("R1", None, 1_000_000)
+    assert "not reported" in cause.explanation
 
 
 @pytest.mark.parametrize("cogs", [500_000, 700_000])

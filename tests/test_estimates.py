@@ -10,7 +10,8 @@ from weekbook.sources.tables import read_table
 
 
 def assert_quantiles_in_place(ops):
-    costs = ops.where("fulfillment_cost is not null and orders > 0").selectExpr("week_num", "fulfillment_cost / orders AS cost").toPandas()
+    costed = ops.where("fulfillment_cost is not null and orders > 0")
+    costs = costed.selectExpr("week_num", "fulfillment_cost / orders AS cost").toPandas()
     groups = {0: costs, **dict(list(costs.groupby("week_num")))}
     estimates = sorted(rows(approx_cost_quantiles(ops)))
     assert [row[:2] for row in estimates] == [(week, level) for week in groups for level in (50, 90, 99)]

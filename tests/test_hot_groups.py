@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, plan_of
+from tests.support import assert_same_rows, column, plan_of, rows
 from weekbook.operators import trends
 from weekbook.operators.joins import fits_broadcast, lookup_join, without_keys
 from weekbook.operators.ranking import multi_rank, number_within, preceding_totals, rank_within, top_per_group
@@ -29,7 +29,8 @@ def skewed(spark, tmp_path_factory):
         return group, value, number, datetime(2024, 1, 1) + timedelta(microseconds=rng.randint(0, 5000))
 
     path = str(tmp_path_factory.mktemp("skewed") / "rows")
-    spark.createDataFrame(map(row, range(ROWS)), "g string, v double, id long, at timestamp_ntz").repartition(16).write.parquet(path)
+    df = spark.createDataFrame(map(row, range(ROWS)), "g string, v double, id long, at timestamp_ntz")
+    df.repartition(16).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -39,6 +40,12 @@ def test_rank_matches_a_plain_window(skewed, by):
     assert_same_rows(rank_within(skewed, by, "v"), skewed.withColumn("rank", plain))
 
 
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_ranked_rows_can_come_in_order(skewed, by):
+    ranked = rank_within(skewed, by, "v", sort=True)
+    assert rows(ranked, *by, "rank") == rows(rank_within(skewed, by, "v").orderBy(*by, "rank"), *by, "rank")
+
+
 def test_several_ranks_are_independent(skewed):
     plain = {f"by_{name}": F.rank().over(Window.orderBy(F.desc_nulls_last(name), "g")) for name in ("v", "id")}
     assert_same_rows(multi_rank(skewed, {"by_v": "v", "by_id": "id"}, tiebreak=["g"]), skewed.withColumns(plain))

@@ -25,8 +25,10 @@ def stop(*_):
 
 def test_the_store_holds_equal_tables_and_csv_also_after_a_second_run(spark, awkward_dir, tmp_path):
     store.build_reporting_store(spark, awkward_dir, str(tmp_path), "shop")
-    assert_matches_sql(store.build_reporting_store(spark, awkward_dir, str(tmp_path), "shop"), store.build_reporting_store, awkward_dir)
-    for name, query in {"ops": "ops_row_metrics", "categories": "weighted_allocation", "targets": "plan_targets"}.items():
+    controls = store.build_reporting_store(spark, awkward_dir, str(tmp_path), "shop")
+    assert_matches_sql(controls, store.build_reporting_store, awkward_dir)
+    made_by = {"ops": "ops_row_metrics", "categories": "weighted_allocation", "targets": "plan_targets"}
+    for name, query in made_by.items():
         table = spark.table(f"shop.{name}")
         assert_matches_sql(table, all_queries()[query], awkward_dir)
         assert_same_rows(csv_source(spark, str(tmp_path / "csv" / name), table.schema), table)
@@ -35,14 +37,23 @@ def test_the_store_holds_equal_tables_and_csv_also_after_a_second_run(spark, awk
     assert summaries == {"dataset_profile", "weekly_averages", "region_revenue_ranking", "latest_week_snapshot"}
 
 
+def test_the_preview_reads_through_a_view_that_is_already_there(spark, awkward_dir):
+    spark.sql("CREATE DATABASE own_view")
+    spark.sql("CREATE VIEW own_view.v_weekly_summary AS SELECT 100 - id AS week_num FROM range(9)")
+    assert column(store.weekly_summary_preview(spark, awkward_dir, "own_view"), "week_num") == [92, 93, 94, 95]
+
+
 def test_the_view_follows_newly_stored_facts(spark, tmp_path):
     for revenue, total in [(5, 5), (7, 12)]:
         data_dir = write_tables(tmp_path / "in", weekly_ops=[report(1, revenue=revenue)])
         assert column(store.weekly_summary_view(spark, data_dir, str(tmp_path / "out")), "total_revenue") == [total]
 
 
-@pytest.mark.parametrize(("job", "pattern", "count"), [(publish.publish_kpi_reports, "*", 11), (publish.publish_dashboard_datasets, "sheet_*/*", 7)])
-def test_every_published_dataset_is_whole_and_replaces_an_earlier_one(spark, awkward_dir, tmp_path, job, pattern, count):
+@pytest.mark.parametrize(
+    ("job", "pattern", "count"),
+    [(publish.publish_kpi_reports, "*", 11), (publish.publish_dashboard_datasets, "sheet_*/*", 7)],
+)
+def test_published_datasets_are_whole_and_replace_earlier_ones(spark, awkward_dir, tmp_path, job, pattern, count):
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path), "csv"), job, awkward_dir)
     job(spark, awkward_dir, str(tmp_path))
     outputs = list(tmp_path.glob(pattern))
@@ -146,7 +157,9 @@ def test_breaching_rows_are_quarantined_with_their_rules(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("columns", [["* EXCEPT (cogs)"], ["*", "1 AS extra"], ["* EXCEPT (orders)", "int(orders) AS orders"]])
+@pytest.mark.parametrize(
+    "columns", [["* EXCEPT (cogs)"], ["*", "1 AS extra"], ["* EXCEPT (orders)", "int(orders) AS orders"]]
+)
 def test_the_checks_fail_on_a_changed_schema(spark, tmp_path, columns):
     data_dir = write_tables(tmp_path, product_data=[], region_params=[])
     frame(spark, "weekly_ops", [report(1)]).selectExpr(*columns).write.parquet(f"{data_dir}/weekly_ops.parquet")
@@ -156,4 +169,4 @@ def test_the_checks_fail_on_a_changed_schema(spark, tmp_path, columns):
 
 def test_an_analyst_s_own_sql(spark, awkward_dir):
     statement = "WITH long AS (SELECT * FROM sale_calendar WHERE last_week > 50) SELECT l.sale_name AS name FROM long l"
-    assert column(adhoc.run_sql_report(spark, awkward_dir, statement), "name") == ["e"]
+    assert column(adhoc.run_sql_report(spark, awkward_dir, statement), "name") == ["unfinished"]

@@ -32,7 +32,8 @@ def test_the_seasonal_index_is_the_least_squares_solution(spark, awkward_dir):
 
 
 def test_weeks_that_no_region_links_are_scaled_apart(spark):
-    cells = [(1, "A", 10), (2, "A", 20), (2, "B", 700), (3, "B", 1400), (5, "C", 9), (6, "C", 1), (8, "D", 5), (9, "D", -5)]
+    cells = [(1, "A", 10), (2, "A", 20), (2, "B", 700), (3, "B", 1400)]
+    cells += [(5, "C", 9), (6, "C", 1), (8, "D", 5), (9, "D", -5)]
     ops = frame(spark, "weekly_ops", [report(week, name, revenue=revenue) for week, name, revenue in cells])
     expected = [(1, 1, 0.5), (2, 2, 1.0), (3, 1, 2.0), (5, 1, 3.0), (6, 1, 1 / 3), (8, 1, 1.0)]
     assert_same_rows(seasonality.fit_seasonal_index(ops), expected)
@@ -51,7 +52,8 @@ def test_forecasts_beat_the_mean_and_do_not_see_the_held_out_weeks(spark, sample
     forecasts = result.toPandas()
     history = ops.toPandas().dropna(subset="revenue").groupby(["region", "week_num"]).revenue.sum()
     training = history.loc[:, :44].groupby("region").agg(["mean", "size"]).query("size >= 8")
-    expected = [(name, week, history.get((name, week)), mean) for name, mean in training["mean"].items() for week in range(45, 53)]
+    keys = [(name, week) for name in training.index for week in range(45, 53)]
+    expected = [(name, week, history.get((name, week)), training["mean"][name]) for name, week in keys]
     assert_same_rows(result.drop("forecast"), expected)
     assert error_ratio(forecasts, "actual", "forecast") < 0.9
 
@@ -60,9 +62,15 @@ def test_forecasts_beat_the_mean_and_do_not_see_the_held_out_weeks(spark, sample
 
 
 def test_odd_histories_still_give_forecasts_of_zero_or_more(spark):
-    histories = {"Falling": range(1700, 0, -100), "Refunds": [-5] * 17, "Zero": [0] * 17, "Split": [1, 9999] * 8 + [None]}
-    reports = [report(n + 1, name, revenue=value) for name, values in histories.items() for n, value in enumerate(values)]
-    result = growth.forecast_region_revenue(frame(spark, "weekly_ops", reports), frame(spark, "sale_calendar", []), held_out_weeks=0)
+    histories = {
+        "Falling": range(1700, 0, -100),
+        "Refunds": [-5] * 17,
+        "Zero": [0] * 17,
+        "Split": [1, 9999] * 8 + [None],
+    }
+    reports = [report(n, name, revenue=value) for name, past in histories.items() for n, value in enumerate(past, 1)]
+    ops, no_sales = frame(spark, "weekly_ops", reports), frame(spark, "sale_calendar", [])
+    result = growth.forecast_region_revenue(ops, no_sales, held_out_weeks=0)
     forecasts = column(result, "forecast")
     assert len(forecasts) == 4 * 8 and all(0 <= forecast < 10_000 for forecast in forecasts)
 
@@ -108,7 +116,8 @@ def test_unseen_categories_take_the_benchmark_and_returns_never_exceed_orders(sp
     sold = [(1, "Odd", 9000), (9, "Odd", 0), (9, "New", 0)]
     product = frame(spark, "product_data", [report(w, category=c, orders=100, returns=r) for w, c, r in sold])
     result = return_rates.predict_category_returns(product, frame(spark, "category_params", []))
-    assert_same_rows(result.select("category", "baseline", "predicted_returns"), [("Odd", 5.0, 100.0), ("New", 5.0, 5.0)])
+    predictions = result.select("category", "baseline", "predicted_returns")
+    assert_same_rows(predictions, [("Odd", 5.0, 100.0), ("New", 5.0, 5.0)])
 
 
 def test_peer_groups_are_tight_stable_and_centred(spark, sample_dir):

@@ -48,9 +48,15 @@ def test_row_metrics_need_no_shuffle(spark, awkward_dir, name):
     assert "Exchange" not in plan_of(QUERIES[name](spark, awkward_dir))
 
 
-@pytest.mark.parametrize("name", ["gross_margin_trend", "headcount_productivity", "cost_per_order_ranking", "latest_region_scorecard"])
+@pytest.mark.parametrize(
+    "name", ["gross_margin_trend", "headcount_productivity", "cost_per_order_ranking", "latest_region_scorecard"]
+)
 def test_reports_split_the_hot_key(spark, awkward_dir, name):
-    assert re.search(r"hashpartitioning\(_slice#\d+, _lane#\d+", plan_of(QUERIES[name](spark, awkward_dir)))
+    assert re.search(r"partitioning\(.*_slice#.*_lane#", plan_of(QUERIES[name](spark, awkward_dir)))
+
+
+def test_the_cost_ranking_is_ranked_and_sorted_by_one_shuffle(spark, sample_dir):
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(QUERIES["cost_per_order_ranking"](spark, sample_dir)))) == 1
 
 
 def test_the_weekly_reports_share_cached_totals(spark, awkward_dir):

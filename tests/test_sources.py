@@ -12,7 +12,8 @@ from weekbook.sources.csv_lines import parse_report_lines
 from weekbook.sources.keyed_table import KeyedTable
 from weekbook.sources.schemas import PRODUCT_DATA, WEEKLY_OPS
 
-NAMES = [" padded ", 'a "b", c', '"', "back\\slash\\", '\\"', "#hash", "null", "東区 😀", "two\nlines", "cr\r\nlf", "\ttab"]
+NAMES = [" padded ", 'a "b", c', '"', "back\\slash\\", '\\"', "#hash", "null", "東区 😀"]
+NAMES += ["two\nlines", "cr\r\nlf", "\ttab"]
 
 
 def test_csv_round_trips_and_other_tools_can_read_it(spark, tmp_path):
@@ -33,7 +34,9 @@ def test_csv_keeps_microseconds_and_fractions(spark, tmp_path):
 
 
 # The lines below are made up, and corrupted on purpose.
-@pytest.mark.parametrize("text", ["{header}\n1,2024-01-01,A,B,1.0,many,0", "{header}\n1,2024-01-01,A", "a,b,c,d,e,f,g\n,,,,,,"])
+@pytest.mark.parametrize(
+    "text", ["{header}\n1,2024-01-01,A,B,1.0,many,0", "{header}\n1,2024-01-01,A", "a,b,c,d,e,f,g\n,,,,,,"]
+)
 def test_a_malformed_csv_file_fails_the_read(spark, tmp_path, text):
     (tmp_path / "bad.csv").write_text(text.format(header=",".join(PRODUCT_DATA.names)))
     with pytest.raises(Py4JJavaError, match="MALFORMED|header does not conform"):
@@ -49,13 +52,20 @@ def test_the_first_failed_check_names_the_status(spark):
     cases = {
         "skipped": [None, "", HEADER, "week_num,"],
         "loaded": [line(), line(week='"002"', revenue='""'), line(region=" "), line(headcount=str(2**63 - 1))],
-        "bad_shape": [" ", line() + ",", line(region='a"b'), line(region='"a'), line(region='"a"b'), line("x", region="a,b")],
+        "bad_shape": [
+            *[" ", line() + ",", line("x", region="a,b")],
+            *[line(region=text) for text in ['a"b', '"a', '"a"b']],
+        ],
         "bad_value": [
             *[line(revenue=text) for text in ["1e3", "+1", ".5", "1.", " 1", '"1,000"', "NaN"]],
             *[line(headcount=text) for text in ["-1", "7.0", "7\n", "٣", str(2**63)]],
             *[line(monday=text, region="") for text in ["2024-02-30", "08-01-2024", "2024-1-8"]],
         ],
-        "bad_key": [line(""), line("3"), line(str(2**63 - 1)), line(monday=""), line(monday="2024-01-09"), line(region='""')],
+        "bad_key": [
+            *[line(week=text) for text in ["", "3", str(2**63 - 1)]],
+            *[line(monday=text) for text in ["", "2024-01-09"]],
+            line(region='""'),
+        ],
     }
     expected = [(text, status) for status, texts in cases.items() for text in texts]
     parsed = parse_report_lines(frame(spark, "ops_csv_lines", csv_lines([text for text, _ in expected])))
@@ -78,6 +88,15 @@ def test_a_table_is_replaced_but_a_view_stays_and_follows_it(spark, tmp_path):
     assert column(catalog.table_scan(spark, table, ["extra"]), "extra") == ["x"] * 5
 
 
+@pytest.mark.parametrize("write", [csv_files.csv_sink, tables.write_parquet])
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_an_unknown_table_is_named(spark):
     with pytest.raises(ValueError, match="unknown table 'weekly_opps'"):
         tables.read_table(spark, "anywhere", "weekly_opps")

@@ -1,5 +1,7 @@
 """Streams give the batch answer for any order of arrival, any batching and a stop at the worst moment."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -53,6 +55,14 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling_rows(spark, tmp_pat
         assert rows(result.groupBy().sum("loaded", "rejected")) == [stored]
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", weekly_ops=[report(1, revenue=1)])
+    kpis.stream_weekly_kpis(spark, data_dir, str(tmp_path / "out"))
+    write_tables(tmp_path / "in", weekly_ops=[report(1, revenue=2)])
+    os.utime(max((tmp_path / "in").glob("*/*.parquet")), (1e9, 1e9))
+    assert rows(kpis.stream_weekly_kpis(spark, data_dir, str(tmp_path / "out")), "revenue") == [(3,)]
+
+
 def test_a_late_row_counts_only_while_its_week_is_among_the_last_four(spark, tmp_path):
     def after(*reports: dict) -> list[tuple]:
         data_dir = write_tables(tmp_path / "in", weekly_ops=list(reports))

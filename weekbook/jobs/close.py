@@ -60,7 +60,7 @@ def weekly_close(
 
 def close_figures(facts: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Each week's accepted and rejected rows, and the totals of the accepted ones."""
-    accepted = facts.select("week_num", "week_start", "revenue", "budget_revenue", "ebitda", F.lit(True).alias("accepted"))
+    accepted = facts.withColumn("accepted", F.lit(True))
     rejected = quarantine.select("week_num", "week_start", F.lit(False).alias("accepted"))
     return (
         accepted.unionByName(rejected, allowMissingColumns=True)

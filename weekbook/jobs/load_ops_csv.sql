@@ -12,7 +12,8 @@ judged AS (
         WHEN len([n FOR n IN f[1:1] || f[11:13]
                   IF n IS NOT NULL AND (NOT regexp_full_match(n, '[0-9]+') OR try_cast(n AS BIGINT) IS NULL)]) > 0
           OR len([n FOR n IN f[4:10] IF NOT regexp_full_match(n, '-?[0-9]+(\.[0-9]+)?')]) > 0
-          OR f[2] IS NOT NULL AND (NOT regexp_full_match(f[2], '\d{4}-\d\d-\d\d') OR try_cast(f[2] AS DATE) IS NULL) THEN 'bad_value'
+          OR f[2] IS NOT NULL AND (NOT regexp_full_match(f[2], '\d{4}-\d\d-\d\d') OR try_cast(f[2] AS DATE) IS NULL)
+        THEN 'bad_value'
         WHEN try_cast(f[2] AS DATE) - DATE '2024-01-01' = 7 * (try_cast(f[1] AS HUGEINT) - 1)
          AND f[3] IS NOT NULL THEN 'loaded'
         ELSE 'bad_key' END AS status

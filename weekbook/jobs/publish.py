@@ -118,7 +118,8 @@ def publish_dashboard_datasets(
         for name, dataset in written.items()
     ]
     week = written["kpi_commentary"].select(F.max(F.struct("week_num", "week_start"))).scalar()
-    return reduce(DataFrame.unionByName, controls).withColumn("week", week).select("dataset", "sheet", "row_count", "week.*")
+    dated = reduce(DataFrame.unionByName, controls).withColumn("week", week)
+    return dated.select("dataset", "sheet", "row_count", "week.*")
 
 
 def _write_all(

@@ -41,7 +41,8 @@ class StoredSummary:
         self._reports = as_first_reported(ops)
         self._loads = files.join(folder, "loads")
         self._first = _with_change(_summarise(self._reports).withColumn("original_revenue", F.col("revenue")))
-        self.table = KeyedTable(ops.sparkSession, files.join(folder, "weekly_summary"), self._first.schema, ["week_num"])
+        path = files.join(folder, "weekly_summary")
+        self.table = KeyedTable(ops.sparkSession, path, self._first.schema, ["week_num"])
 
     def start(self) -> None:
         """Store the summary of the reports alone, with no load filed yet."""

@@ -12,9 +12,10 @@ from weekbook.plans.facts import order_rollup, row_metrics
 from weekbook.plans.planning.formula import plan_targets
 from weekbook.plans.reports import load_summary, summary_view
 from weekbook.sources import files
-from weekbook.sources.catalog import database_for, table_replace
+from weekbook.sources.catalog import database_for, table_replace, table_scan
 from weekbook.sources.csv_files import write_csv
-from weekbook.sources.tables import read_table, read_tables, write_parquet
+from weekbook.sources.schemas import WEEKLY_OPS
+from weekbook.sources.tables import read_table, read_tables, table_path, write_parquet
 from weekbook.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,18 @@ log = logging.getLogger(__name__)
 FACTS_TABLE = "ops"
 
 # The amount by which each stored dataset is reconciled.
-_CONTROL_COLUMNS = {FACTS_TABLE: "ebitda", "categories": "revenue", "targets": "revenue_target", "summary": "total_revenue"}
+_CONTROL_COLUMNS = {
+    FACTS_TABLE: "ebitda",
+    "categories": "revenue",
+    "targets": "revenue_target",
+    "summary": "total_revenue",
+}
+_RUN_SUMMARIES = {
+    "dataset_profile": load_summary.dataset_profile,
+    "weekly_averages": load_summary.weekly_averages,
+    "region_revenue_ranking": load_summary.region_revenue_ranking,
+    "latest_week_snapshot": load_summary.latest_week_snapshot,
+}
 
 
 def build_reporting_store(
@@ -64,11 +76,18 @@ def weekly_summary_view(
     return summary_view.weekly_summary_view(spark, database, FACTS_TABLE)
 
 
-def weekly_summary_preview(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
-) -> DataFrame:
-    """Store the facts and return the first four weeks of the weekly summary view."""
-    return summary_view.weekly_summary_preview(weekly_summary_view(spark, data_dir, output_dir, database))
+def weekly_summary_preview(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The first four weeks of the weekly summary view.
+
+    Unless ``database`` already has the view, it is laid over the input files; nothing is copied.
+    """
+    database = database_for(spark, output_folder(spark, None, "preview"), database)
+    view = f"{database}.{summary_view.VIEW_NAME}"
+    if not spark.catalog.tableExists(view):
+        path = files.absolute(spark, table_path(data_dir, "weekly_ops"))
+        spark.catalog.createTable(f"{database}.weekly_ops", path, "parquet", WEEKLY_OPS)
+        summary_view.weekly_summary_view(spark, database, "weekly_ops")
+    return summary_view.weekly_summary_preview(table_scan(spark, view))
 
 
 def weekly_facts_from_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,16 +114,10 @@ def _control_figures(df: DataFrame, dataset: str, form: str) -> DataFrame:
 def _emit_run_summary(ops: DataFrame, folder: str) -> None:
     """Write the four summaries of the load, and log the two that are a single row."""
 
-    def write(summary) -> DataFrame:
-        return write_csv(summary(ops), files.join(folder, "run_summary", summary.__name__))
+    def write(name: str) -> DataFrame:
+        return write_csv(_RUN_SUMMARIES[name](ops), files.join(folder, "run_summary", name))
 
-    summaries = [
-        load_summary.dataset_profile,
-        load_summary.weekly_averages,
-        load_summary.region_revenue_ranking,
-        load_summary.latest_week_snapshot,
-    ]
-    written = side_by_side(ops.sparkSession, {summary.__name__: partial(write, summary) for summary in summaries})
+    written = side_by_side(ops.sparkSession, {name: partial(write, name) for name in _RUN_SUMMARIES})
     for name in ("weekly_averages", "latest_week_snapshot"):
         if log.isEnabledFor(logging.INFO) and (row := written[name].first()):
             log.info("%s: %s", name, row.asDict())

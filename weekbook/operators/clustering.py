@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 SEED_SAMPLE = 1_000
 SEED_TRIALS = 20
 MAX_PASSES = 100
+# The passes end once no centre moves further than this many standard deviations.
+SETTLED_SHIFT = 1e-3
 
 
 def k_means(points: DataFrame, id_column: str, features: Sequence[str], k: int, name: str) -> DataFrame:
@@ -29,7 +31,7 @@ def k_means(points: DataFrame, id_column: str, features: Sequence[str], k: int,
         moved = centres.copy()
         for group, *mean in standardised.groupBy(_nearest(centres)).agg(*means).collect():
             moved[group - 1] = np.round(mean, 9)
-        if np.array_equal(moved, centres):
+        if np.abs(moved - centres).max() < SETTLED_SHIFT:
             break
         centres = moved
     return standardised.select(*points.columns, _nearest(centres).alias(name))

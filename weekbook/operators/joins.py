@@ -32,10 +32,10 @@ def fits_broadcast(df: DataFrame) -> bool:
 def lookup_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", small: bool | None = None
 ) -> DataFrame:
-    """Join facts to a table with one row per key, keeping the facts' columns first.
+    """Join facts to a table with one or a few rows per key, keeping the facts' columns first.
 
     A table that is measured to be small is broadcast. Otherwise both sides are shuffled, with the facts
-    of each hot key dealt over several lanes and that key's one table row copied to each of them.
+    of each hot key dealt over several lanes and that key's table rows copied to each of them.
     ``small`` passes in an earlier answer of ``fits_broadcast``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):

@@ -26,19 +26,18 @@ def rank_within(
     value: ColumnOrName,
     name: str = "rank",
     tiebreak: Sequence[str] = (),
+    sort: bool = False,
 ) -> DataFrame:
     """Rank each group's rows by a number, greatest first and nulls last.
 
     Ties share a rank and leave a gap (1, 1, 3) unless the ascending ``tiebreak`` columns tell them apart.
+    With ``sort`` the rows come by group and rank, from the same single shuffle that ranks them.
     """
-    return multi_rank(df, {name: value}, by, tiebreak)
+    return _add_rank(df, df, by, [*greatest_first(value), *tiebreak], name, sort)
 
 
 def multi_rank(
-    df: DataFrame,
-    values: Mapping[str, ColumnOrName],
-    by: Sequence[str] = (),
-    tiebreak: Sequence[str] = (),
+    df: DataFrame, values: Mapping[str, ColumnOrName], by: Sequence[str] = (), tiebreak: Sequence[str] = ()
 ) -> DataFrame:
     """Add one independent rank per entry of ``values``, each as ``rank_within`` gives it."""
     ranked = df
@@ -53,10 +52,7 @@ def number_within(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName
 
 
 def preceding_totals(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[ColumnOrName],
-    amounts: Mapping[str, ColumnOrName],
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amounts: Mapping[str, ColumnOrName]
 ) -> DataFrame:
     """Add the totals of ``amounts`` over the group's rows that sort strictly before each row; 0 if none."""
     return _add_preceding(df, df, by, order, amounts, _total_before)
@@ -67,16 +63,17 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first ``n`` rows, numbered from 1.
 
-    Spark applies the limit inside every task before the shuffle, so a hot group stays small.
+    For ``n`` up to a thousand, Spark applies the limit inside every task before the shuffle, so a hot
+    group stays small. Beyond that, filter ``number_within`` instead.
     """
     numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(name) <= n)
 
 
 def _add_rank(
-    rows: DataFrame, source: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str
+    rows: DataFrame, source: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str, sort: bool = False
 ) -> DataFrame:
-    counted = _add_preceding(rows, source, by, order, {name: F.lit(1)}, _rows_before)
+    counted = _add_preceding(rows, source, by, order, {name: F.lit(1)}, _rows_before, sort)
     return counted.withColumn(name, F.col(name) + 1)
 
 
@@ -97,35 +94,41 @@ def _add_preceding(
     order: Sequence[ColumnOrName],
     amounts: Mapping[str, ColumnOrName],
     within: Callable[[ColumnOrName, WindowSpec], Column],
+    sort: bool = False,
 ) -> DataFrame:
     """Add ``within(amount, window)`` to ``rows`` as if each group were a single window.
 
     ``source`` holds the same rows without any columns added so far, which makes it cheaper to read.
     """
     slices = find_slices(source, by, order)
-    if slices is None:
-        whole_group = Window.partitionBy(*by).orderBy(*order)
-        return rows.withColumns({name: within(amount, whole_group) for name, amount in amounts.items()})
-
-    piece = F.struct(*by, "_slice")
+    piece = [*by, "_slice", "_lane"] if slices else list(by)
+    result = slices.deal(rows) if slices else rows
+    if sort and piece:
+        result = result.repartitionByRange(*piece)
+    window = Window.partitionBy(*piece).orderBy(*order)
+    result = result.withColumns({name: within(amount, window) for name, amount in amounts.items()})
+    if slices:
+        carried = F.broadcast(_carried_totals(slices.locate(source), by, amounts))
+        shifted = {name: F.col(name) + F.zeroifnull(F.col("_carried")[name]) for name in amounts}
+        result = result.join(carried, F.struct(*by, "_slice") == F.col("_into"), "left").withColumns(shifted)
+    if sort:
+        result = result.orderBy(*piece, *order)
+    return result.select(*rows.columns, *amounts)
+
+
+def _carried_totals(sliced: DataFrame, by: Sequence[str], amounts: Mapping[str, ColumnOrName]) -> DataFrame:
+    """What each group brings ``_into`` a slice from its earlier ones.
+
+    A group passes from one slice to the next only at a cut, so this has at most two rows per cut.
+    """
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # A group carries totals over only at a cut, so there are at most two rows per cut to broadcast.
-    carried = (
-        slices.locate(source)
-        .groupBy(*by, "_slice")
+    return (
+        sliced.groupBy(*by, "_slice")
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
-            piece.alias("_piece"),
+            F.struct(*by, "_slice").alias("_into"),
             F.count("*").over(earlier).alias("_earlier"),
             F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_carried"),
         )
         .where(F.col("_earlier") > 0)
     )
-    one_slice = Window.partitionBy("_slice", "_lane", *by).orderBy(*order)
-    return (
-        slices.deal(rows)
-        .withColumns({name: within(amount, one_slice) for name, amount in amounts.items()})
-        .join(F.broadcast(carried), piece == F.col("_piece"), "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(F.col("_carried")[name]) for name in amounts})
-        .drop("_slice", "_lane", *carried.columns)
-    )

@@ -69,17 +69,16 @@ def return_hotspots(product: DataFrame, n: int = HOTSPOTS) -> DataFrame:
     # The excess times the category's orders is an integer, so its sign and its ties are exact.
     scaled_excess = whole("returns") * whole("all_orders") - whole("orders") * whole("all_returns")
     over = lookup_join(pairs, categories, ["category"]).withColumn("excess", scaled_excess).where(F.col("excess") > 0)
-    return top_per_group(over, ["category"], [F.desc("excess"), "region"], n).select(
-        "category", "position", "region", "orders", "returns", safe_ratio("excess", "all_orders").alias("excess_returns")
-    )
+    hotspots = top_per_group(over, ["category"], [F.desc("excess"), "region"], n)
+    excess = safe_ratio("excess", "all_orders").alias("excess_returns")
+    return hotspots.select("category", "position", "region", "orders", "returns", excess)
 
 
 def return_rate_standing(product: DataFrame) -> DataFrame:
     """Each weekly regional return rate with the exact percent of its category's rates that are no higher."""
     key = [*REPORT_KEY, "category"]
-    rates = materialize(
-        ratio_of_sums(rated_rows(product), key, "returns", "orders", 100, "return_rate_pct").select(*key, "return_rate_pct")
-    )
+    cells = ratio_of_sums(rated_rows(product), key, "returns", "orders", 100, "return_rate_pct")
+    rates = materialize(cells.drop("returns", "orders"))
     peers = rates.groupBy("category").agg(F.count("*").alias("peers"))
     ranked = rank_within(rates, ["category"], "return_rate_pct")
     no_higher = F.col("peers") - F.col("rank") + 1

@@ -6,6 +6,7 @@ a margin of 36% against a floor of 38% is a *gap* of 2% of revenue. Each row her
 - ``gap``: how far it misses the company limit, negative if it does better;
 - ``target_gap``: the same against the region's own agreed target, null without one;
 - ``base``: its size, in the KPI's divisor;
+- ``incomplete``: whether a figure is missing, which the company totals count as zero;
 - ``judged``: whether it is part of the verdict. Earlier weeks only show how long a miss has lasted.
 """
 
@@ -40,13 +41,19 @@ def kpi_gaps(
         *REPORT_KEY,
         F.col("category").cast("string"),
         *[F.col(amount).cast("double") for amount in ("gap", "target_gap", "base")],
+        "incomplete",
         "judged",
     )
 
 
+def _flag_missing(cells: DataFrame, amount: str, base: str) -> DataFrame:
+    return cells.withColumn("incomplete", F.col(amount).isNull() | F.col(base).isNull())
+
+
 def _return_gaps(product: DataFrame, category: str | None, limits: Limits) -> DataFrame:
     """Returns beyond the limit, in the category that the commentary names."""
-    cells = grouped_sum(product.where(F.col("category") == category), [*REPORT_KEY, "category"], ["orders", "returns"])
+    sold = product.where(F.col("category") == category)
+    cells = _flag_missing(grouped_sum(sold, [*REPORT_KEY, "category"], ["orders", "returns"]), "returns", "orders")
     orders = F.zeroifnull("orders")
     gap = F.zeroifnull("returns") - orders * limits.high_return_pct / 100
     return cells.withColumns({"gap": gap, "target_gap": F.lit(None), "base": orders})
@@ -69,7 +76,7 @@ def _ratio_gaps(cells: DataFrame, verdict: Row, limits: Limits) -> DataFrame:
         excess = F.zeroifnull(amount) - F.zeroifnull(base) * rate
         return excess if is_ceiling else -excess
 
-    return cells.withColumns(
+    return _flag_missing(cells, amount, base).withColumns(
         {"category": F.lit(None), "gap": beyond(limit), "target_gap": beyond(target), "base": F.zeroifnull(base)}
     )
 
@@ -94,7 +101,8 @@ def _revenue_gaps(cells: DataFrame, product: DataFrame) -> DataFrame:
     usual = F.col("usual")
     budget, revenue = F.zeroifnull("budget_revenue") * usual, F.zeroifnull("revenue") * F.coalesce("share", usual)
     return (
-        cells.join(sold.select("region", "category").distinct(), "region", "left")
+        _flag_missing(cells, "revenue", "budget_revenue")
+        .join(sold.select("region", "category").distinct(), "region", "left")
         .join(sold, [*REPORT_KEY, "category"], "left")
         .repartition("region")
         .withColumn("share", share_of("sold"))

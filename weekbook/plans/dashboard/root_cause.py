@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from weekbook.config import DEFAULT_LIMITS, WEEKS_PER_QUARTER, Limits
-from weekbook.functions import format_count, format_money, format_percent, safe_ratio, text_template
+from weekbook.functions import format_count, format_money, format_percent, round_half_up, safe_ratio, text_template
 from weekbook.operators.aggregates import totals
 from weekbook.operators.ranking import top_per_group
 from weekbook.plans.dashboard.commentary import COST, EBITDA, GROSS_MARGIN, RETURNS, REVENUE, kpi_commentary
@@ -35,7 +35,7 @@ _GAP_WORDS = {
 _NO_CAUSES = (
     "kpi string, position int, is_remainder boolean, region string, category string, first_week bigint, "
     "last_week bigint, weeks_running bigint, gap double, share_pct double, size_pct double, "
-    "target_gap double, explanation string"
+    "target_gap double, missing_data_gap double, explanation string"
 )
 
 
@@ -52,6 +52,7 @@ def kpi_root_cause_search(
     ``share_pct`` is the slice's part of the miss and ``size_pct`` its part of the business.
     ``weeks_running`` counts the weeks in a row, up to ``last_week``, in which it has had a gap.
     ``target_gap`` is positive if it also misses the targets agreed with its regions.
+    ``missing_data_gap`` is the part of the gap that comes from a figure that was never reported.
     """
     commentary = kpi_commentary(weekly_master(ops), category_summary(product), limits)
     bad = commentary.where(~F.col("good") & F.col("metric").isNotNull()).collect()
@@ -113,14 +114,14 @@ def _measure(gaps: DataFrame, found: list[Row]) -> DataFrame:
     kpi = Window.partitionBy("kpi")
     return (
         gaps.groupBy("kpi", _cause_of_row(found).alias("cause"), "week_num", "judged")
-        .agg(*totals("gap", "base", "target_gap"))
+        .agg(*totals("gap", "base", "target_gap"), F.sum(F.when(F.col("incomplete"), F.col("gap"))).alias("missing"))
         .withColumn("unbroken", F.count_if(F.col("gap") > 0).over(newest_first) == weeks_back)
         .groupBy("kpi", "cause")
         .agg(
             F.min(F.when(judged, week)).alias("first_week"),
             F.max(F.when(judged, week)).alias("last_week"),
             F.count_if("unbroken").alias("weeks_running"),
-            *[F.sum(F.when(judged, F.col(name))).alias(name) for name in ("gap", "base", "target_gap")],
+            *[F.sum(F.when(judged, F.col(name))).alias(name) for name in ("gap", "base", "target_gap", "missing")],
         )
         .where(F.col("last_week").isNotNull())
         .select(
@@ -132,10 +133,11 @@ def _measure(gaps: DataFrame, found: list[Row]) -> DataFrame:
             "first_week",
             "last_week",
             "weeks_running",
-            "gap",
-            safe_ratio("gap", F.sum("gap").over(kpi), 100).alias("share_pct"),
-            safe_ratio("base", F.sum("base").over(kpi), 100).alias("size_pct"),
-            "target_gap",
+            round_half_up("gap").alias("gap"),
+            round_half_up(safe_ratio("gap", F.sum("gap").over(kpi), 100)).alias("share_pct"),
+            round_half_up(safe_ratio("base", F.sum("base").over(kpi), 100)).alias("size_pct"),
+            round_half_up("target_gap").alias("target_gap"),
+            round_half_up(F.zeroifnull("missing")).alias("missing_data_gap"),
         )
     )
 
@@ -164,11 +166,12 @@ def _explain(causes: DataFrame) -> DataFrame:
         " ",
         text_template("{who} was {miss} in {when}: {share} of the miss on {size} of the volume.", **words),
         F.when(F.col("weeks_running") > 1, text_template("That makes {weeks_running} weeks in a row.")),
-        F.when(F.col("target_gap") > 0, "It also misses its agreed target."),
-        F.when(F.col("target_gap") <= 0, "It does meet its agreed target, so the plan itself allows for this."),
+        F.when(F.col("missing_data_gap") > gap / 2, "This is mostly a figure that was not reported; ask for it first.")
+        .when(F.col("target_gap") > 0, "It also misses its agreed target.")
+        .when(F.col("target_gap") <= 0, "It does meet its agreed target, so the plan itself allows for this."),
     )
     remainder = F.when(
-        gap > 0, text_template("Spread widely over {size} of the volume is {share} of the miss: {miss}.", **words)
+        gap > 0, text_template("The rest was {miss}: {share} of the miss, spread over {size} of the volume.", **words)
     ).otherwise("Taken together, the rest of the business met the mark.")
     return causes.withColumn("explanation", F.when(F.col("is_remainder"), remainder).otherwise(cause)).orderBy(
         "kpi", "position"

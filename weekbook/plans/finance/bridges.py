@@ -84,10 +84,6 @@ def budget_miss_drivers(ops: DataFrame, n: int = MISS_DRIVERS) -> DataFrame:
     )
     # One row per week, so the calendar bounds the broadcast.
     weeks = shortfalls.groupBy("week_num").agg(F.sum("shortfall").alias("week_shortfall"))
-    return (
-        top_per_group(shortfalls, ["week_num"], [F.desc("shortfall"), "region"], n)
-        .join(F.broadcast(weeks), "week_num")
-        .select(
-            "week_num", "position", "region", "shortfall", safe_ratio("shortfall", "week_shortfall", 100).alias("share_pct")
-        )
-    )
+    worst = top_per_group(shortfalls, ["week_num"], [F.desc("shortfall"), "region"], n)
+    share = safe_ratio("shortfall", "week_shortfall", 100).alias("share_pct")
+    return worst.join(F.broadcast(weeks), "week_num").select("week_num", "position", "region", "shortfall", share)

@@ -4,7 +4,8 @@ WITH costs AS (
     FROM weekly_ops WHERE fulfillment_cost IS NOT NULL GROUP BY ALL
 ),
 receivers AS (
-    SELECT week_num, region, category, sum(orders) AS sold, sum(sum(orders)) OVER (PARTITION BY week_num, region) AS total
+    SELECT week_num, region, category, sum(orders) AS sold,
+           sum(sum(orders)) OVER (PARTITION BY week_num, region) AS total
     FROM product_data WHERE category IS NOT NULL GROUP BY week_num, region, category HAVING sum(orders) > 0
 ),
 quotas AS (

@@ -63,7 +63,7 @@ def _fit(training: DataFrame) -> Column:
     missed, met = training.agg(F.count_if("missed"), F.count_if(~F.col("missed"))).first()
     if not (missed and met):
         return F.log(F.lit((missed + 1) / (met + 1)))
-    examples = training.select(array_to_vector("features").alias("features"), F.col("missed").cast("double").alias("label"))
+    examples = training.select(array_to_vector("features"), F.col("missed").cast("double")).toDF("features", "label")
     # With so few features, reweighted least squares needs far fewer passes than gradient descent.
     model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-2).fit(examples)
     # Rounded, so that the order in which tasks finish cannot show in a probability.

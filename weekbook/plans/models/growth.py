@@ -105,7 +105,9 @@ def forecast_region_revenue(
     )
 
 
-def revenue_outlook(ops: DataFrame, sales: DataFrame, targets: DataFrame, weeks_ahead: int = FORECAST_WEEKS) -> DataFrame:
+def revenue_outlook(
+    ops: DataFrame, sales: DataFrame, targets: DataFrame, weeks_ahead: int = FORECAST_WEEKS
+) -> DataFrame:
     """The forecast for the weeks to come against each region's agreed target, where it has one."""
     forecasts = forecast_region_revenue(ops, sales, weeks_ahead, held_out_weeks=0)
     coming = distinct_targets(targets.where(F.col("week_num") > latest_period(ops)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekbook.config import LAST_POSSIBLE_WEEK
 from weekbook.functions import week_range
-from weekbook.operators.joins import fits_broadcast
+from weekbook.operators.joins import lookup_join
 from weekbook.operators.periods import sale_weeks, with_season_factor
 from weekbook.plans.measures import region_week_revenue, region_weeks
 from weekbook.sources.schemas import REPORT_KEY
@@ -61,8 +61,7 @@ def sale_period_lift(ops: DataFrame, sales: DataFrame, baseline_weeks: int = BAS
     )
     in_sale, revenue, baseline = F.col("in_sale"), F.col("revenue"), F.col("baseline_mean")
     return (
-        region_week_revenue(ops)
-        .join(F.broadcast(weeks) if fits_broadcast(weeks) else weeks, "week_num")
+        lookup_join(region_week_revenue(ops), weeks, ["week_num"], "inner")
         .groupBy("sale_name", "uplift", "region")
         .agg(
             F.count_if(in_sale).alias("sale_weeks"),

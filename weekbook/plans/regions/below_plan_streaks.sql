@@ -4,7 +4,8 @@ WITH below AS (
     FROM weekly_ops GROUP BY ALL HAVING budget > 0 AND (actual - budget) * 100 / budget < -2
 ),
 starts AS (
-    SELECT *, lag(week_num) OVER (PARTITION BY region ORDER BY week_num) IS DISTINCT FROM week_num - 1 AS opens FROM below
+    SELECT *, lag(week_num) OVER (PARTITION BY region ORDER BY week_num) IS DISTINCT FROM week_num - 1 AS opens
+    FROM below
 ),
 runs AS (SELECT *, max(week_num) FILTER (opens) OVER (PARTITION BY region ORDER BY week_num) AS first_week FROM starts)
 SELECT region, first_week, max(week_num) AS last_week, count(*) AS weeks, sum(budget) - sum(actual) AS shortfall,

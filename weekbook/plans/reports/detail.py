@@ -49,12 +49,12 @@ def cost_per_order_ranking(ops: DataFrame, limits: Limits = DEFAULT_LIMITS) -> D
     reports = ops.select(*_REPORT, "orders", "fulfillment_cost")
     cost = safe_ratio("fulfillment_cost", "orders")
     rules = [(">", limits.high_cost, HIGH_COST), (">", limits.medium_cost, MEDIUM_COST)]
-    return rank_within(reports, ["week_num"], cost, "cost_rank").select(
+    return rank_within(reports, ["week_num"], cost, "cost_rank", sort=True).select(
         *reports.columns,
         round_half_up(cost).alias("cost_per_order"),
         "cost_rank",
         threshold_band(cost, rules, LOW_COST).alias("cost_flag"),
-    ).orderBy("week_num", "cost_rank", "region")
+    )
 
 
 def latest_region_scorecard(ops: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def weekly_averages(ops: DataFrame) -> DataFrame:
 def region_revenue_ranking(ops: DataFrame) -> DataFrame:
     """All regions by total revenue, numbered without gaps; equal revenues go by name."""
     regions = materialize(grouped_sum(ops, ["region"], ["revenue"]))
-    return rank_within(regions, [], "revenue", "position", tiebreak=["region"]).orderBy("position")
+    return rank_within(regions, [], "revenue", "position", tiebreak=["region"], sort=True)
 
 
 def latest_week_snapshot(ops: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekbook.sources import files
+
 
 def database_for(spark: SparkSession, folder: str, name: str | None = None) -> str:
     """Make sure that a database exists for the tables kept in ``folder``, and return its name.
@@ -25,7 +27,10 @@ def table_scan(spark: SparkSession, name: str, columns: Sequence[str] = ("*",))
 def table_replace(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Replace a table's schema and rows, and return it. Without ``path`` the catalog places the files."""
     writer = df.write.mode("overwrite").format("parquet")
-    (writer.option("path", path) if path else writer).saveAsTable(name)
+    if path:
+        files.check_replaceable(df.sparkSession, path)
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
     return table_scan(df.sparkSession, name)
 
 

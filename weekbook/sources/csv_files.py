@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weekbook.sources import files
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -24,6 +26,7 @@ def _plain_number(name: str) -> Column:
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Replace a folder with the rows as CSV files, one per task, each with a header."""
+    files.check_replaceable(df.sparkSession, path)
     amounts = {name: _plain_number(name) for name, data_type in df.dtypes if data_type == "double"}
     df.withColumns(amounts).write.mode("overwrite").options(**_DIALECT).csv(path)
 

@@ -54,9 +54,8 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     values = {field.name: texts[field.name].try_cast(field.dataType) for field in WEEKLY_OPS}
 
     # A count can be spelled well and still be too large, and a date can still name no real day.
-    out_of_range = [
-        values[field.name].isNull() & (texts[field.name] != "") for field in WEEKLY_OPS if field.dataType in (LONG, DATE)
-    ]
+    bounded = [field.name for field in WEEKLY_OPS if field.dataType in (LONG, DATE)]
+    out_of_range = [values[name].isNull() & (texts[name] != "") for name in bounded]
     week_of_date = F.datediff(values["week_start"], F.lit(FIRST_MONDAY)) / 7 + 1
     status = (
         F.when(line.isNull() | (line == "") | line.startswith(_HEADER_START), SKIPPED)

@@ -1,7 +1,12 @@
 """Paths and small marker files on whatever file system Spark is configured for (HDFS, S3, local)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# Data files, markers, their checksums, work in progress, and partition folders.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\.spark-staging-|\w+=")
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -45,3 +50,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if the path holds anything but an earlier output, so that a mistyped one cannot cost data."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"will not replace {path}: {name} is not part of an earlier output")

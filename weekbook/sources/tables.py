@@ -31,7 +31,8 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream under its declared schema."""
-    reader = spark.readStream.schema(schema_of(table))
+    # By default Spark would pass over a new file whose timestamp is a week older than the newest one.
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream cannot be pointed at a single file, but a pattern matches a file and a folder alike.
@@ -61,6 +62,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace an output folder with these rows, and return them as read back from it."""
+    files.check_replaceable(df.sparkSession, path)
     rows = df.hint("rebalance", *partition_by) if partition_by else df
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
         path, partitionBy=list(partition_by) or None

@@ -58,10 +58,11 @@ def stream_cost_alerts(
     folder = output_folder(spark, output_dir, "cost-alerts")
     path = files.join(folder, "alerts")
     targets = read_table(spark, data_dir, "region_targets").select(*REPORT_KEY, "cpo_target")
+    cost = safe_ratio("fulfillment_cost", "orders")
     costs = first_deliveries(
         read_stream(spark, data_dir, "ops_updates", files_per_batch)
-        .select("update_id", "received_at", *REPORT_KEY, safe_ratio("fulfillment_cost", "orders").alias("cost_per_order"))
-        .where(F.col("cost_per_order").isNotNull())
+        .where(cost.isNotNull())
+        .select("update_id", "received_at", *REPORT_KEY, cost.alias("cost_per_order"))
     )
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
@@ -79,8 +80,9 @@ def stream_cost_alerts(
 
 def _over_limit(costs: DataFrame) -> DataFrame:
     target = F.col("cpo_target")
+    limit = F.coalesce(target, F.lit(DEFAULT_LIMITS.high_cost))
     return (
-        costs.withColumns({"cost_limit": F.coalesce(target, F.lit(DEFAULT_LIMITS.high_cost)), "is_default": target.isNull()})
+        costs.withColumns({"cost_limit": limit, "is_default": target.isNull()})
         .where(F.col("cost_per_order") > F.col("cost_limit"))
         .drop("cpo_target")
     )

@@ -8,10 +8,12 @@ WITH split AS (
 ),
 judged AS (
     SELECT *, coalesce(
-        NOT blank AND shaped AND regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[2], '\d{4}-\d\d-\d\d') AND f[3] <> ''
+        NOT blank AND shaped AND regexp_full_match(f[1], '[0-9]+')
+        AND regexp_full_match(f[2], '\d{4}-\d\d-\d\d') AND f[3] <> ''
         AND try_cast(f[2] AS DATE) - DATE '2024-01-01' = 7 * (try_cast(f[1] AS BIGINT)::HUGEINT - 1)
         AND list_bool_and([regexp_full_match(n, '(-?[0-9]+(\.[0-9]+)?)?') FOR n IN f[4:10]])
-        AND list_bool_and([n = '' OR regexp_full_match(n, '[0-9]+') AND try_cast(n AS BIGINT) IS NOT NULL FOR n IN f[11:13]]),
+        AND list_bool_and([n = '' OR regexp_full_match(n, '[0-9]+') AND try_cast(n AS BIGINT) IS NOT NULL
+                           FOR n IN f[11:13]]),
         false) AS good
     FROM split
 )
