@@ -12,6 +12,7 @@ from weekbook.operators import trends
 from weekbook.operators.joins import fits_broadcast, lookup_join, without_keys
 from weekbook.operators.ranking import multi_rank, number_within, preceding_totals, rank_within, top_per_group
 from weekbook.operators.skew import find_slices
+from weekbook.sources.workspace import materialize
 
 ROWS = 9_000
 
@@ -87,10 +88,16 @@ def test_neighbours_are_found_across_blocks(skewed, monkeypatch, rows_per_block)
 
 @pytest.mark.parametrize("order", [[], ["v"], ["at", "id"]])
 def test_no_piece_holds_more_than_a_task_s_share(skewed, order):
-    pieces = find_slices(skewed, ["g"], order).deal(skewed).groupBy("g", "_slice", "_lane").count()
+    pieces = find_slices(skewed, ["g"], order).deal(skewed.coalesce(1)).groupBy("g", "_slice", "_lane").count()
     assert max(column(pieces, "count")) < ROWS / 8
 
 
+def test_lanes_do_not_depend_on_the_order_in_which_rows_arrive(skewed):
+    slices = find_slices(skewed, ["g"])
+    first, second = (materialize(skewed.coalesce(1).sortWithinPartitions(F.rand(seed))) for seed in (1, 2))
+    assert_same_rows(slices.deal(first), slices.deal(second))
+
+
 def test_even_groups_are_left_alone(spark):
     assert find_slices(spark.range(ROWS).select((F.col("id") % 500).alias("g")), ["g"]) is None
 

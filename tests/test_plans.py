@@ -51,8 +51,9 @@ def test_row_metrics_need_no_shuffle(spark, awkward_dir, name):
 @pytest.mark.parametrize(
     "name", ["gross_margin_trend", "headcount_productivity", "cost_per_order_ranking", "latest_region_scorecard"]
 )
-def test_reports_split_the_hot_key(spark, awkward_dir, name):
-    assert re.search(r"partitioning\(.*_slice#.*_lane#", plan_of(QUERIES[name](spark, awkward_dir)))
+def test_reports_keep_a_hot_key_split_up_to_the_final_sort(spark, awkward_dir, name):
+    (final_sort,) = re.findall(r"rangepartitioning.*", plan_of(QUERIES[name](spark, awkward_dir)))
+    assert "_slice#" in final_sort and "_lane#" in final_sort
 
 
 def test_the_cost_ranking_is_ranked_and_sorted_by_one_shuffle(spark, sample_dir):

@@ -41,7 +41,8 @@ def weekly_close(
         write_parquet(df, files.join(folder, name))
 
     def merged() -> DataFrame:
-        return parameter_lookup(restate(as_first_reported(ops), updates), region_params.select("region"), "region")
+        restated = restate(as_first_reported(ops), updates)
+        return parameter_lookup(restated, region_params.select("region"), "region", source=ops)
 
     def publish(write: Callable, name: str) -> None:
         write(stored("facts"), product, files.join(folder, name), file_format, limits)

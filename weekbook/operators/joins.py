@@ -30,13 +30,20 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", small: bool | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    small: bool | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a table with one or a few rows per key, keeping the facts' columns first.
 
     A table that is measured to be small is broadcast. Otherwise both sides are shuffled, with the facts
     of each hot key dealt over several lanes and that key's table rows copied to each of them.
-    ``small`` passes in an earlier answer of ``fits_broadcast``.
+
+    ``small`` passes in an earlier answer of ``fits_broadcast``. If the facts are costly to compute, name
+    the scan that they come from as ``source``; the hot keys are then sampled from that.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -46,7 +53,7 @@ def lookup_join(
 
     if fits_broadcast(table) if small is None else small:
         table = F.broadcast(table)
-    elif hot := find_slices(facts, keys):
+    elif hot := find_slices(facts if source is None else source, keys):
         facts = hot.deal(facts)
         table = hot.locate(table).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
         keys.append("_lane")
@@ -65,12 +72,14 @@ def parameter_lookup(
     key: str,
     defaults: Mapping[str, object] | None = None,
     strict: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add each key's parameters, and ``is_known`` to say whether ``params`` lists the key.
 
     An unlisted key gets ``defaults``, or nulls. With ``strict`` it raises ``UnknownKey`` instead.
+    ``source`` is as in ``lookup_join``.
     """
-    found = lookup_join(df, params.withColumn("is_known", F.lit(True)), [key])
+    found = lookup_join(df, params.withColumn("is_known", F.lit(True)), [key], source=source)
     is_known = F.col("is_known").isNotNull()
     if strict and (unknown := found.where(~is_known).select(key).first()):
         raise UnknownKey(f"no parameters for {key} {unknown[0]!r}")

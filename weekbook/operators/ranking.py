@@ -37,13 +37,17 @@ def rank_within(
 
 
 def multi_rank(
-    df: DataFrame, values: Mapping[str, ColumnOrName], by: Sequence[str] = (), tiebreak: Sequence[str] = ()
+    df: DataFrame,
+    values: Mapping[str, ColumnOrName],
+    by: Sequence[str] = (),
+    tiebreak: Sequence[str] = (),
+    sort_by: str | None = None,
 ) -> DataFrame:
-    """Add one independent rank per entry of ``values``, each as ``rank_within`` gives it."""
+    """Add one independent rank per entry of ``values``. The rows come in the order of the rank ``sort_by``."""
     ranked = df
-    for name, value in values.items():
-        ranked = _add_rank(ranked, df, by, [*greatest_first(value), *tiebreak], name)
-    return ranked
+    for name in sorted(values, key=lambda name: name == sort_by):
+        ranked = _add_rank(ranked, df, by, [*greatest_first(values[name]), *tiebreak], name, name == sort_by)
+    return ranked.select(*df.columns, *values)
 
 
 def number_within(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:

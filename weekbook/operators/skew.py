@@ -51,10 +51,16 @@ class Slices:
         return located.select(*df.columns, (2 * node + on_cut.cast("int")).alias("_slice"), lanes.alias("_lanes"))
 
     def deal(self, df: DataFrame) -> DataFrame:
-        """Add each row's ``_slice`` and ``_lane``. The lane does not depend on the order in which rows come."""
-        lanes = F.col("_lanes")
-        lane = F.when(lanes > 1, F.pmod(F.hash(*df.columns, F.spark_partition_id()), lanes)).otherwise(0)
-        return self.locate(df).withColumn("_lane", lane).drop("_lanes")
+        """Add each row's ``_slice`` and ``_lane``.
+
+        Only its position tells a copy from the next, so lanes go by position. Each partition is sorted
+        first; otherwise a task that runs again could deal its rows differently, losing some and doubling
+        others.
+        """
+        if max(self.lanes) > 1:
+            df = df.sortWithinPartitions(F.xxhash64(*df.columns), *df.columns)
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        return self.locate(df).withColumn("_lane", (turn % F.col("_lanes")).cast("int")).drop("_lanes")
 
 
 def find_slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName] = ()) -> Slices | None:
@@ -71,13 +77,13 @@ def find_slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
 
     tasks = shuffle_tasks(df.sparkSession)
     spaced = _evenly_spaced(keys, min(max(SLICES_PER_TASK * tasks, MIN_SLICES), MAX_SLICES))
+    hot = max(2, len(spaced) / tasks / 2)
     cuts, lanes = [], []
     for _, marks in groupby(spaced, lambda mark: [mark.get(name) for name in group_fields]):
-        marks = list(marks)
-        if len(marks) >= max(2, len(spaced) / tasks / 2):
-            for cut, repeats in groupby(marks):
-                cuts.append(cut)
-                lanes.append(len(list(repeats)))
+        ties = [(cut, len(list(repeats))) for cut, repeats in groupby(marks)]
+        if sum(repeats for _, repeats in ties) >= hot:
+            cuts += [cut for cut, _ in ties]
+            lanes += [repeats if repeats >= hot else 1 for _, repeats in ties]
     return Slices(key, keys.schema["key"].dataType.toNullable(), cuts, lanes) if cuts else None
 
 

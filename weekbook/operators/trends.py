@@ -29,22 +29,31 @@ def rolling_mean(
     order: Sequence[str],
     n: int = ROLLING_WEEKS,
     name: str = "rolling_mean",
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the mean of this row's value and up to ``n - 1`` before it in its group, added oldest first.
 
     A null takes a place in the frame but not in the mean. Rows that tie on ``order`` are ordered by their
     other columns, so the result never depends on how the rows are stored.
 
-    A hot group is cut into slices, each rolled by its own task. Only the first rows of a slice need
-    earlier slices, and only their last rows; a second window brings just these edges together.
+    A hot group is cut into slices, each rolled by its own task. ``sort_by`` sorts the result with those
+    slices still apart; a later ``orderBy`` would send all rows with equal keys to one task.
     """
     order = [*order, *[column for column in df.columns if column not in (*by, *order)]]
-    slices = find_slices(df, by, order)
-    if slices is None:
-        return df.withColumn(name, F.avg(value).over(_trailing(Window.partitionBy(*by).orderBy(*order), n)))
+    if slices := find_slices(df, by, order):
+        rolled, apart = _roll_slices(slices.deal(df), value, by, order, n, name), ["_slice", "_lane"]
+    else:
+        frame = _trailing(Window.partitionBy(*by).orderBy(*order), n)
+        rolled, apart = df.withColumn(name, F.avg(value).over(frame)), []
+    return (rolled.orderBy(*sort_by, *apart) if sort_by else rolled).select(*df.columns, name)
 
+
+def _roll_slices(
+    dealt: DataFrame, value: ColumnOrName, by: Sequence[str], order: Sequence[str], n: int, name: str
+) -> DataFrame:
+    """Only the first rows of a slice need earlier slices, and only their last rows; a second window joins these."""
     one_slice = Window.partitionBy("_slice", "_lane", *by).orderBy(*order)
-    rolled = slices.deal(df).withColumns(
+    rolled = dealt.withColumns(
         {
             "_place": F.row_number().over(one_slice),
             "_closes": F.lead("_slice", n - 1).over(one_slice).isNull(),
@@ -54,8 +63,7 @@ def rolling_mean(
     opens = F.col("_place") < n
     inner_slice = F.when(~(opens | F.col("_closes")), F.struct("_slice", "_lane"))
     edges = Window.partitionBy(*by, inner_slice).orderBy("_slice", "_lane", "_place")
-    mean = F.when(opens, F.avg(value).over(_trailing(edges, n))).otherwise(F.col("_mean"))
-    return rolled.select(*df.columns, mean.alias(name))
+    return rolled.withColumn(name, F.when(opens, F.avg(value).over(_trailing(edges, n))).otherwise(F.col("_mean")))
 
 
 def with_neighbours(df: DataFrame, by: Sequence[str], position: str, columns: Sequence[str]) -> DataFrame:

@@ -82,6 +82,6 @@ def return_rate_standing(product: DataFrame) -> DataFrame:
     peers = rates.groupBy("category").agg(F.count("*").alias("peers"))
     ranked = rank_within(rates, ["category"], "return_rate_pct")
     no_higher = F.col("peers") - F.col("rank") + 1
-    return lookup_join(ranked, peers, ["category"]).select(
+    return lookup_join(ranked, peers, ["category"], source=rates).select(
         *rates.columns, "peers", safe_ratio(no_higher, "peers", 100).alias("standing_pct")
     )

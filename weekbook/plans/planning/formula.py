@@ -82,7 +82,7 @@ def region_parameter_lookup(
 
     A region without parameters has null indexes; with ``strict`` it raises ``UnknownKey`` instead.
     """
-    weeks = parameter_lookup(region_weeks(ops), region_params, "region", strict=strict)
+    weeks = parameter_lookup(region_weeks(ops), region_params, "region", strict=strict, source=ops)
     normal_revenue = F.col("base_rev") * linear_growth("week_num", plan.weekly_growth)
     normal_cost = F.col("orders") * float(plan.base_cost_per_order) * F.col("cost_factor")
     return weeks.select(

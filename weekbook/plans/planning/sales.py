@@ -61,7 +61,7 @@ def sale_period_lift(ops: DataFrame, sales: DataFrame, baseline_weeks: int = BAS
     )
     in_sale, revenue, baseline = F.col("in_sale"), F.col("revenue"), F.col("baseline_mean")
     return (
-        lookup_join(region_week_revenue(ops), weeks, ["week_num"], "inner")
+        lookup_join(region_week_revenue(ops), weeks, ["week_num"], "inner", source=ops)
         .groupBy("sale_name", "uplift", "region")
         .agg(
             F.count_if(in_sale).alias("sale_weeks"),

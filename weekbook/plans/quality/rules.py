@@ -48,22 +48,25 @@ def _breaches(
     with very many versions lands in one task. Only suspect rows are then compared in all their columns.
     """
     row_key, key_rows, copies = F.struct(*key).alias("key"), F.col("key_rows"), F.col("copies")
-    repeated = materialize(
-        facts.groupBy(*key).agg(F.count("*").alias("key_rows")).where(key_rows > 1).select(row_key, key_rows)
+    keys = facts.groupBy(*key).agg(F.count("*").alias("key_rows"))
+    unknown = ~F.col("is_known")
+    suspect_keys = materialize(
+        parameter_lookup(keys, region_params.select("region"), "region", source=facts)
+        .where((key_rows > 1) | unknown)
+        .select(row_key, key_rows, "is_known")
     )
     row_rules = {
         "null_measure": F.greatest(*[F.col(name).isNull() for name in measures]),
         "negative_measure": F.least(*measures) < 0,
-        "unknown_region": ~F.col("is_known"),
+        "unknown_region": unknown,
         **own_rules,
     }
     rules = row_rules | {EXACT_COPY: copies > 1, "conflicting_key": key_rows > copies}
     breached = F.array_compact(F.array(*[F.when(condition, name) for name, condition in rules.items()]))
-    listed = parameter_lookup(facts, region_params.select("region"), "region")
     return (
-        lookup_join(listed.select("*", row_key), repeated, ["key"])
+        lookup_join(facts.select("*", row_key), suspect_keys, ["key"])
         .where(key_rows.isNotNull() | F.greatest(*row_rules.values()))
-        .groupBy(*listed.columns, key_rows)
+        .groupBy(*facts.columns, key_rows, "is_known")
         .agg(F.count("*").alias("copies"))
         .select(*facts.columns, copies, breached.alias("rules"))
     )

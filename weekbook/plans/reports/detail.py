@@ -15,6 +15,7 @@ from weekbook.operators.periods import latest_period_filter
 from weekbook.operators.ranking import multi_rank, rank_within
 from weekbook.operators.trends import rolling_mean
 from weekbook.plans.measures import category_order_value, gross_profit, return_rate_pct, row_ratio
+from weekbook.sources.schemas import REPORT_KEY
 from weekbook.sources.workspace import materialize
 
 # A report's cost per order against the limits, as the ranking shows it.
@@ -26,22 +27,23 @@ _REPORT = ["week_num", "week_start", "region"]
 def gross_margin_trend(ops: DataFrame, n: int = ROLLING_WEEKS) -> DataFrame:
     """Each report's gross margin beside the mean over the region's last ``n`` reports."""
     margins = ops.select(*_REPORT, safe_ratio(gross_profit(), "revenue", 100).alias("margin"))
-    return rolling_mean(margins, "margin", ["region"], ["week_num", "margin"], n).select(
+    return rolling_mean(margins, "margin", ["region"], ["week_num", "margin"], n, sort_by=REPORT_KEY).select(
         *_REPORT,
         round_half_up("margin").alias("gpm_pct"),
         round_half_up("rolling_mean").alias(f"rolling_{n}wk_gpm"),
-    ).orderBy("week_num", "region")
+    )
 
 
 def headcount_productivity(ops: DataFrame, n: int = ROLLING_WEEKS) -> DataFrame:
     """Each report's revenue per employee beside the mean over the region's last ``n`` reports."""
     reports = ops.select(*_REPORT, "revenue", "headcount")
     per_head = safe_ratio("revenue", "headcount")
-    return rolling_mean(reports, per_head, ["region"], ["week_num", "revenue", "headcount"], n).select(
+    order = ["week_num", "revenue", "headcount"]
+    return rolling_mean(reports, per_head, ["region"], order, n, sort_by=REPORT_KEY).select(
         *reports.columns,
         round_half_up(per_head, 0).alias("rev_per_hc"),
         round_half_up("rolling_mean", 0).alias("rolling_rev_per_hc"),
-    ).orderBy("week_num", "region")
+    )
 
 
 def cost_per_order_ranking(ops: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -69,7 +71,7 @@ def latest_region_scorecard(ops: DataFrame) -> DataFrame:
         row_ratio("budget_var_pct").alias("vs_budget_pct"),
     )
     ranks = {"revenue_rank": "revenue", "profitability_rank": "gpm_pct"}
-    return multi_rank(materialize(latest), ranks).orderBy("revenue_rank", "region")
+    return multi_rank(materialize(latest), ranks, sort_by="revenue_rank")
 
 
 def category_returns(product: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from weekbook.operators.joins import without_keys
 from weekbook.sources import files
-from weekbook.sources.tables import read_parquet, write_parquet
+from weekbook.sources.tables import read_parquet, stage, write_parquet
 
 _PENDING, _SETTLED = "pending", "settled"
 
@@ -55,7 +55,7 @@ class KeyedTable:
         """
         if files.read_text(self.spark, self._staging("state")) == _PENDING:
             self._publish()
-        changes = write_parquet(changes, self._staging("changes"))
+        changes = stage(self.spark, changes, self._staging("changes"))
         stored = self.read()
         if self.partition_by:
             touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]

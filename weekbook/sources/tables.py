@@ -68,3 +68,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         path, partitionBy=list(partition_by) or None
     )
     return read_parquet(df.sparkSession, path, df.schema)
+
+
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Compute the rows once into a folder that is reused, and return them as rows of ``spark``.
+
+    This also takes a streaming batch out of its stream's session, where adaptive execution is turned off.
+    """
+    return read_parquet(spark, path, write_parquet(df, path).schema)

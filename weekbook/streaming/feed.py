@@ -10,7 +10,7 @@ from weekbook.plans.facts.restatements import newest
 from weekbook.plans.measures import distinct_targets
 from weekbook.sources import files
 from weekbook.sources.schemas import OPS_MEASURES, REPORT_KEY, VERSIONED_OPS
-from weekbook.sources.tables import read_parquet, read_stream, read_table
+from weekbook.sources.tables import read_parquet, read_stream, read_table, stage
 from weekbook.sources.workspace import cached, output_folder
 from weekbook.streaming.runner import append_once, drain, first_deliveries, keep_current
 
@@ -66,13 +66,13 @@ def stream_cost_alerts(
     )
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            keys = batch.select(*REPORT_KEY).distinct()
-            weeks = [row.week_num for row in keys.select("week_num").distinct().collect()]
-            # A batch is small beside the targets, so these are thinned out before they are shuffled.
-            needed = lookup_join(targets.where(F.col("week_num").isin(weeks)), keys, REPORT_KEY, "left_semi")
-            with cached(distinct_targets(needed)) as limits:
-                append_once(_over_limit(lookup_join(batch, limits, REPORT_KEY)), path, number)
+        batch = stage(spark, batch, f"{path}.staging")
+        keys = batch.select(*REPORT_KEY).distinct()
+        weeks = [row.week_num for row in batch.select("week_num").distinct().collect()]
+        # A batch is small beside the targets, so these are thinned out before they are shuffled.
+        needed = lookup_join(targets.where(F.col("week_num").isin(weeks)), keys, REPORT_KEY, "left_semi")
+        with cached(distinct_targets(needed)) as limits:
+            append_once(_over_limit(lookup_join(batch, limits, REPORT_KEY)), path, number)
 
     drain(costs, folder, raise_alerts)
     return read_parquet(spark, path, _over_limit(costs.withColumn("cpo_target", F.lit(0.0))).schema)

@@ -19,10 +19,11 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
     """Each ``update_id`` once, however late it is delivered again.
 
     Streaming deduplication shuffles every row before it drops any. A first step therefore thins out the
-    copies by input partition, so that a flood of redeliveries does not meet in one task.
+    copies in random lanes, so that a flood of redeliveries does not meet in one task. Pass a plain file
+    stream: a task that runs again then reads the same rows in the same order and draws the same lanes.
     """
     return (
-        updates.withColumn("_lane", F.spark_partition_id() % REDELIVERY_LANES)
+        updates.withColumn("_lane", F.floor(F.rand(0) * REDELIVERY_LANES))
         .dropDuplicates(["update_id", "_lane"])
         .drop("_lane")
         .dropDuplicates(["update_id"])
