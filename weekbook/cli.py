@@ -14,9 +14,29 @@ from weekbook.registry import Query, all_queries, purpose
 from weekbook.session import build_session
 from weekbook.sources import files
 
+_OPTION_HELP = {
+    "output_dir": "where to write; by default a new folder under spark.checkpoint.dir",
+    "file_format": " or ".join(WRITERS),
+    "limits": 'limits to change, as in \'{"high_cost": 55}\'',
+    "database": "the catalog database for the tables and the view",
+    "files_per_batch": "at most this many new files in one batch",
+    "statement": "the Spark SQL to run",
+    "strict": "fail on a region without parameters",
+}
+
 
 def _limits(text: str) -> Limits:
-    return Limits(**json.loads(text))
+    try:
+        return Limits(**json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"expected a JSON object with fields of {Limits()}") from error
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
 
 
 def _options(query: Query) -> list[inspect.Parameter]:
@@ -26,12 +46,8 @@ def _options(query: Query) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag = "--" + option.name.replace("_", "-")
     value_type = (get_args(option.annotation) or [option.annotation])[0]
-    if value_type is bool:
-        command.add_argument(flag, action="store_true")
-    elif value_type is Limits:
-        command.add_argument(flag, type=_limits, default=option.default, help='as in \'{"high_cost": 55}\'')
-    else:
-        command.add_argument(flag, type=value_type, default=option.default)
+    parsing = {bool: {"action": "store_true"}, Limits: {"type": _limits}}.get(value_type, {"type": value_type})
+    command.add_argument(flag, default=option.default, help=_OPTION_HELP.get(option.name), **parsing)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -49,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to FOLDER/NAME instead")
         command.add_argument("--save-as", choices=list(WRITERS), default="parquet")
         command.add_argument("--master", help="the Spark master, if spark-submit does not name it")
+        command.add_argument("--conf", metavar="KEY=VALUE", type=_setting, action="append", help="a Spark setting")
     return parser
 
 
@@ -59,7 +76,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("weekbook").setLevel(logging.INFO)
 
     options = {option.name: getattr(args, option.name) for option in _options(args.query)}
-    result = args.query(build_session(args.master), args.data_dir, **options)
+    spark = build_session(args.master, dict(args.conf or []))
+    result = args.query(spark, args.data_dir, **options)
     if args.sort:
         result = sort_rows(result, args.sort.split(","))
     if args.save:

@@ -1,5 +1,5 @@
 """The datasets behind the dashboard's sheets. Colours that depend on the data come as status columns.
 
-Flags and verdicts judge figures that are already rounded to two decimals, and display text rounds those
+Flags and verdicts go by figures that are already rounded to two decimals, and display text rounds those
 again, so a reader never sees a verdict that contradicts the stored figure.
 """

@@ -1,6 +1,6 @@
 """The three summaries, by week, region and category, from which every dashboard dataset is made."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekbook.functions import mean_of_hundredths, percent_of, round_scaled_even, safe_ratio
@@ -35,7 +35,7 @@ def weekly_master(ops: DataFrame) -> DataFrame:
 def region_scorecard(ops: DataFrame) -> DataFrame:
     """Each region over all weeks, largest first. Its ratios are unweighted means of its reports' ratios."""
 
-    def mean(ratio: str):
+    def mean(ratio: str) -> Column:
         return mean_of_hundredths(row_ratio(ratio), rounded=True)
 
     regions = ops.groupBy("region").agg(

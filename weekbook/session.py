@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a small cached summary shrink to a few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Spark drops a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the regions and is never expired, so it belongs on disk and not on the heap.
@@ -22,9 +24,16 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    On a single machine, shuffles default to one task per core.
+    """
     builder = SparkSession.builder.appName("weekbook").config(map={**SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
