@@ -12,6 +12,11 @@ def latest_period(df: DataFrame, period: str = "week_num") -> Column:
     return df.select(F.max(period)).scalar()
 
 
+def resolved_latest_period(df: DataFrame, period: str = "week_num") -> Column:
+    """The greatest period as a constant, found now. A subquery would run again in each job that uses it."""
+    return F.lit(df.agg(F.max(period)).first()[0]).cast(df.schema[period].dataType)
+
+
 def latest_period_join(df: DataFrame, other: DataFrame, period: str = "week_num") -> DataFrame:
     """The rows of ``df`` in the latest period of ``other``. Spark pushes that period down to the scan."""
     return df.where(F.col(period) == latest_period(other, period))

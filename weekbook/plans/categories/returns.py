@@ -79,7 +79,7 @@ def return_rate_standing(product: DataFrame) -> DataFrame:
     key = [*REPORT_KEY, "category"]
     cells = ratio_of_sums(rated_rows(product), key, "returns", "orders", 100, "return_rate_pct")
     rates = materialize(cells.drop("returns", "orders"))
-    peers = rates.groupBy("category").agg(F.count("*").alias("peers"))
+    peers = materialize(rates.groupBy("category").agg(F.count("*").alias("peers")))
     ranked = rank_within(rates, ["category"], "return_rate_pct")
     no_higher = F.col("peers") - F.col("rank") + 1
     return lookup_join(ranked, peers, ["category"], source=rates).select(

@@ -50,7 +50,7 @@ def _flag_missing(cells: DataFrame, amount: str, base: str) -> DataFrame:
     return cells.withColumn("incomplete", F.col(amount).isNull() | F.col(base).isNull())
 
 
-def _return_gaps(product: DataFrame, category: str | None, limits: Limits) -> DataFrame:
+def _return_gaps(product: DataFrame, category: str, limits: Limits) -> DataFrame:
     """Returns beyond the limit, in the category that the commentary names."""
     sold = product.where(F.col("category") == category)
     cells = _flag_missing(grouped_sum(sold, [*REPORT_KEY, "category"], ["orders", "returns"]), "returns", "orders")
@@ -61,7 +61,7 @@ def _return_gaps(product: DataFrame, category: str | None, limits: Limits) -> Da
 
 def _ratio_gaps(cells: DataFrame, verdict: Row, limits: Limits) -> DataFrame:
     """Gaps in a margin or a unit cost. Costs are not reported by category, so neither are these."""
-    too_high = verdict.metric is not None and verdict.metric > limits.gross_margin_high_pct
+    too_high = verdict.metric > limits.gross_margin_high_pct
     margin_limit = limits.gross_margin_high_pct if too_high else limits.gross_margin_low_pct
     amount, base, limit, target, is_ceiling = {
         GROSS_MARGIN: ("gross_profit", "revenue", margin_limit / 100, F.col("gpm_target_pct") / 100, too_high),
@@ -88,10 +88,13 @@ def _revenue_gaps(cells: DataFrame, product: DataFrame) -> DataFrame:
     week's mix. The usual mix is made of median shares, so that the bad weeks do not become the norm. The
     pieces add up to the region's own gap even where the two fact tables disagree.
     """
-    sold = (
+    sales_by_week = (
         product.where(F.col("category").isNotNull() & (F.col("revenue") > 0))
         .groupBy(*REPORT_KEY, "category")
         .agg(F.sum("revenue").alias("sold"))
+        .repartition("region")
+        .groupBy("region", "category")
+        .agg(F.map_from_entries(F.collect_list(F.struct("week_num", "sold"))).alias("by_week"))
     )
     one_report = Window.partitionBy(*REPORT_KEY)
 
@@ -102,9 +105,8 @@ def _revenue_gaps(cells: DataFrame, product: DataFrame) -> DataFrame:
     budget, revenue = F.zeroifnull("budget_revenue") * usual, F.zeroifnull("revenue") * F.coalesce("share", usual)
     return (
         _flag_missing(cells, "revenue", "budget_revenue")
-        .join(sold.select("region", "category").distinct(), "region", "left")
-        .join(sold, [*REPORT_KEY, "category"], "left")
-        .repartition("region")
+        .join(sales_by_week, "region", "left")
+        .withColumn("sold", F.try_element_at("by_week", "week_num"))
         .withColumn("share", share_of("sold"))
         .withColumn("median", F.median("share").over(Window.partitionBy("region", "category")))
         .withColumn("usual", F.coalesce(share_of("median"), "share", 1 / F.count("*").over(one_report)))

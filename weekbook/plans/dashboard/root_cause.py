@@ -19,7 +19,7 @@ from weekbook.operators.ranking import top_per_group
 from weekbook.plans.dashboard.commentary import COST, EBITDA, GROSS_MARGIN, RETURNS, REVENUE, kpi_commentary
 from weekbook.plans.dashboard.gaps import kpi_gaps
 from weekbook.plans.dashboard.summaries import category_summary, weekly_master
-from weekbook.sources.workspace import materialize
+from weekbook.sources.workspace import cached, materialize
 
 CAUSES_PER_KPI = 5
 
@@ -60,7 +60,8 @@ def kpi_root_cause_search(
         return ops.sparkSession.createDataFrame([], _NO_CAUSES)
     per_kpi = [kpi_gaps(verdict, ops, product, targets, limits, history_weeks) for verdict in bad]
     gaps = materialize(reduce(DataFrame.unionByName, per_kpi))
-    found = _measure(gaps, _search(gaps.where("judged"), causes))
+    with cached(gaps.where("judged")) as judged:
+        found = _measure(gaps, _search(judged, causes))
     # The verdict on returns is about one category, so all its slices lie within that category.
     worst = next((verdict.category for verdict in bad if verdict.kpi == RETURNS), None)
     return _explain(found.withColumn("category", F.when(F.col("kpi") == RETURNS, worst).otherwise(F.col("category"))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weekbook.config import DEFAULT_LIMITS, WEEKS_PER_QUARTER, Limits
 from weekbook.functions import percent_change
-from weekbook.operators.periods import latest_period, with_season_factor
+from weekbook.operators.periods import resolved_latest_period, with_season_factor
 from weekbook.plans.measures import region_weeks
 from weekbook.sources.workspace import materialize
 
@@ -28,7 +28,7 @@ def predict_budget_miss(
     earlier reports, whether a sale is planned, and how far its budget has just been raised or cut.
     """
     cases = materialize(_cases(ops, sales, limits))
-    is_training = F.col("week_num") <= latest_period(ops) - held_out_weeks
+    is_training = F.col("week_num") <= resolved_latest_period(ops) - held_out_weeks
     log_odds = _fit(cases.where(is_training))
     return cases.where(~is_training).select(
         "region", "week_num", "missed", (1 / (1 + F.exp(-log_odds))).alias("miss_probability")
@@ -43,14 +43,13 @@ def _cases(ops: DataFrame, sales: DataFrame, limits: Limits) -> DataFrame:
     """Every week and region that can be judged against budget, with its outcome and its features."""
     revenue, budget, season = F.col("revenue"), F.col("budget_revenue"), F.col("season_factor")
     history = Window.partitionBy("region").orderBy("week_num")
-    attainment = _log_ratio(revenue / season / budget)
     features = F.array(
-        *[F.zeroifnull(F.avg(attainment).over(history.rowsBetween(-reports, -1))) for reports in LOOKBACKS],
+        *[F.zeroifnull(F.avg("attainment").over(history.rowsBetween(-reports, -1))) for reports in LOOKBACKS],
         F.log(season),
         _log_ratio(budget / F.lag(budget).over(history)),
     )
-    judged = region_weeks(ops).where((budget > 0) & revenue.isNotNull())
-    return with_season_factor(judged, sales).select(
+    judged = with_season_factor(region_weeks(ops).where((budget > 0) & revenue.isNotNull()), sales)
+    return judged.withColumn("attainment", _log_ratio(revenue / season / budget)).select(
         "region",
         "week_num",
         (percent_change(revenue, budget) < -limits.plan_tolerance_pct).alias("missed"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekbook.functions import percent_change, safe_ratio, week_range
-from weekbook.operators.periods import latest_period, with_season_factor
+from weekbook.operators.periods import latest_period, resolved_latest_period, with_season_factor
 from weekbook.plans.measures import distinct_targets, region_week_revenue
 from weekbook.sources.schemas import REPORT_KEY
 from weekbook.sources.workspace import materialize
@@ -86,7 +86,7 @@ def forecast_region_revenue(
     The latest ``held_out_weeks`` are kept from the model, so that it can be judged on them. With none
     held out, it forecasts the weeks to come.
     """
-    week, cutoff = F.col("week_num"), latest_period(ops) - held_out_weeks
+    week, cutoff = F.col("week_num"), resolved_latest_period(ops) - held_out_weeks
     trends = _fit_trends(_without_sales(ops.where(week <= cutoff), sales), min_weeks)
     ahead = trends.withColumn("ahead", week_range(cutoff + 1, cutoff + weeks_ahead)).withColumn(
         "week_num", F.explode("ahead")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weekbook.config import DEFAULT_PLAN, PlanAssumptions
 from weekbook.operators.aggregates import grouped_sum
 from weekbook.operators.joins import lookup_join
-from weekbook.operators.periods import latest_period
+from weekbook.operators.periods import resolved_latest_period
 from weekbook.plans.categories.returns import with_benchmark_rate
 from weekbook.plans.measures import rated_rows
 from weekbook.sources.schemas import REPORT_KEY
@@ -33,7 +33,7 @@ def predict_category_returns(
     A region's rate in a category is drawn toward the category's rate, and that toward the benchmark, the
     more so the fewer orders stand behind it. Anything unseen in training so gets the next broader rate.
     """
-    rows, is_training = rated_rows(product), F.col("week_num") <= latest_period(product) - held_out_weeks
+    rows, is_training = rated_rows(product), F.col("week_num") <= resolved_latest_period(product) - held_out_weeks
     pairs = materialize(
         rows.where(is_training)
         .groupBy("region", "category")

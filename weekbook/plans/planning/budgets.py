@@ -8,7 +8,7 @@ from weekbook.functions import quarter_of
 from weekbook.operators.aggregates import grouped_sum
 from weekbook.operators.allocation import fit_to_margins, split_with_caps
 from weekbook.operators.joins import lookup_join
-from weekbook.operators.periods import latest_period
+from weekbook.operators.periods import resolved_latest_period
 from weekbook.plans.measures import distinct_targets, ebitda
 from weekbook.sources.workspace import materialize
 
@@ -25,7 +25,7 @@ def balance_category_plan(
     the last ``mix_weeks`` weeks. Categories that no longer sell are left out. Each region's rows add up
     to its targets.
     """
-    week, last_week = F.col("week_num"), latest_period(product)
+    week, last_week = F.col("week_num"), resolved_latest_period(product)
     goals = (
         distinct_targets(targets.where(week > last_week))
         .groupBy("region")

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets a small cached summary shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keeps a sketch per week and category in memory; by default Spark sorts all rows from the 129th group on.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Spark drops a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the regions and is never expired, so it belongs on disk and not on the heap.

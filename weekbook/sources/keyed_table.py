@@ -57,6 +57,10 @@ class KeyedTable:
             self._publish()
         changes = stage(self.spark, changes, self._staging("changes"))
         stored = self.read()
+        if not files.exists(self.spark, self.path):
+            # With no stored rows to lose, there is no need to write everything twice.
+            self.replace(combine(stored, changes))
+            return
         if self.partition_by:
             touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
             stored = stored.where(F.col(self.partition_by).isin(touched))
