@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import column
-from tests.tables import report, write_tables
+from tests.tables import region, report, write_tables
 from weekbook.cli import build_parser, main
 from weekbook.operators.joins import UnknownKey
 from weekbook.registry import all_queries
@@ -35,3 +35,16 @@ def test_a_job_takes_its_options(spark, data_dir, tmp_path):
     assert column(spark.read.parquet(str(tmp_path / "sheet_1" / "weekly_kpi_table")), "cost_flag") == ["good"]
     with pytest.raises(UnknownKey):
         main(["region_parameter_lookup", data_dir, "--strict"])
+
+
+def test_a_plan_can_be_laid_out_before_any_report(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", region_params=[region("A", 1000)])
+    plan = '{"weekly_growth": 0.5, "budget_factor": 1}'
+    main(["plan_targets", data_dir, "--weeks", "2", "--plan", plan, "--save", str(tmp_path)])
+    assert column(spark.read.parquet(str(tmp_path / "plan_targets")), "revenue_target") == [1000, 1500]
+
+
+def test_a_mistyped_setting_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["weekly_close", "anywhere", "--limits", '{"hihg_cost": 55}'])
+    assert "high_cost=52" in capsys.readouterr().err

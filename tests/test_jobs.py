@@ -170,3 +170,13 @@ def test_the_checks_fail_on_a_changed_schema(spark, tmp_path, columns):
 def test_an_analyst_s_own_sql(spark, awkward_dir):
     statement = "WITH long AS (SELECT * FROM sale_calendar WHERE last_week > 50) SELECT l.sale_name AS name FROM long l"
     assert column(adhoc.run_sql_report(spark, awkward_dir, statement), "name") == ["unfinished"]
+
+
+def test_own_sql_sees_the_row_metrics_and_the_weekly_summary(spark, tmp_path):
+    ops = [report(1, revenue=200, discount=9, cogs=120, opex=30)]
+    data_dir = write_tables(tmp_path, weekly_ops=ops, product_data=[report(1, orders=8, returns=1)])
+    statement = (
+        "SELECT w.discount, w.gpm_pct, p.return_rate_pct, s.total_ebitda "
+        "FROM weekly_ops w JOIN product_data p USING (week_num) JOIN v_weekly_summary s USING (week_num)"
+    )
+    assert rows(adhoc.run_sql_report(spark, data_dir, statement)) == [(9, 40, 12.5, 50)]

@@ -5,9 +5,10 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import is_dataclass
+from functools import partial
 from typing import get_args
 
-from weekbook.config import Limits
 from weekbook.jobs.publish import WRITERS
 from weekbook.operators.ordering import sort_rows
 from weekbook.registry import Query, all_queries, purpose
@@ -18,6 +19,8 @@ _OPTION_HELP = {
     "output_dir": "where to write; by default a new folder under spark.checkpoint.dir",
     "file_format": " or ".join(WRITERS),
     "limits": 'limits to change, as in \'{"high_cost": 55}\'',
+    "plan": 'plan assumptions to change, as in \'{"weekly_growth": 0.005}\'',
+    "weeks": "the last week to plan for",
     "database": "the catalog database for the tables and the view",
     "files_per_batch": "at most this many new files in one batch",
     "statement": "the Spark SQL to run",
@@ -25,11 +28,11 @@ _OPTION_HELP = {
 }
 
 
-def _limits(text: str) -> Limits:
+def _from_json(settings_class: type, text: str) -> object:
     try:
-        return Limits(**json.loads(text))
+        return settings_class(**json.loads(text))
     except (TypeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(f"expected a JSON object with fields of {Limits()}") from error
+        raise argparse.ArgumentTypeError(f"expected a JSON object with fields of {settings_class()}") from error
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -46,7 +49,10 @@ def _options(query: Query) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag = "--" + option.name.replace("_", "-")
     value_type = (get_args(option.annotation) or [option.annotation])[0]
-    parsing = {bool: {"action": "store_true"}, Limits: {"type": _limits}}.get(value_type, {"type": value_type})
+    if value_type is bool:
+        parsing = {"action": "store_true"}
+    else:
+        parsing = {"type": partial(_from_json, value_type) if is_dataclass(value_type) else value_type}
     command.add_argument(flag, default=option.default, help=_OPTION_HELP.get(option.name), **parsing)
 
 

@@ -2,11 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekbook.plans.facts.row_metrics import category_row_metrics, with_row_metrics
+from weekbook.plans.reports.summary_view import VIEW_NAME, weekly_summary
 from weekbook.sources import files
 from weekbook.sources.catalog import sql_query
 from weekbook.sources.schemas import SCHEMAS
 from weekbook.sources.tables import read_table, table_path
 
+_DERIVED = {
+    "weekly_ops": ("weekly_ops", with_row_metrics),
+    "product_data": ("product_data", category_row_metrics),
+    VIEW_NAME: ("weekly_ops", weekly_summary),
+}
+
 BEST_WEEK_PER_REGION = """
     WITH region_weeks AS (
         SELECT region, week_num, min(week_start) AS week_start, sum(revenue) AS revenue
@@ -28,6 +36,12 @@ BEST_WEEK_PER_REGION = """
 
 
 def run_sql_report(spark: SparkSession, data_dir: str, statement: str = BEST_WEEK_PER_REGION) -> DataFrame:
-    """Run Spark SQL text over the input tables by name; by default it asks for each region's best week."""
+    """Run Spark SQL text over the input tables by name; by default it asks for each region's best week.
+
+    Both fact tables come with their row metrics, such as ``ebitda`` and ``gpm_pct``, and the weekly summary
+    is there as ``v_weekly_summary``. What a statement does not use is not computed.
+    """
     present = [table for table in SCHEMAS if files.exists(spark, table_path(data_dir, table))]
-    return sql_query(spark, statement, {table: read_table(spark, data_dir, table) for table in present})
+    tables = {table: read_table(spark, data_dir, table) for table in present}
+    derived = {name: derive(tables[source]) for name, (source, derive) in _DERIVED.items() if source in tables}
+    return sql_query(spark, statement, tables | derived)

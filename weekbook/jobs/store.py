@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekbook.config import DEFAULT_PLAN, PlanAssumptions
 from weekbook.jobs.running import side_by_side
 from weekbook.operators.periods import latest_period
 from weekbook.plans.facts import order_rollup, row_metrics
@@ -38,7 +39,11 @@ _RUN_SUMMARIES = {
 
 
 def build_reporting_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    plan: PlanAssumptions = DEFAULT_PLAN,
 ) -> DataFrame:
     """Store the facts, their category split and the plan targets as tables and CSV, with the summary view.
 
@@ -51,7 +56,7 @@ def build_reporting_store(
     datasets = {
         FACTS_TABLE: row_metrics.ops_row_metrics(ops),
         "categories": row_metrics.weighted_allocation(ops, category_params),
-        "targets": plan_targets(region_params, latest_period(ops)),
+        "targets": plan_targets(region_params, latest_period(ops), plan),
     }
 
     def store(name: str) -> DataFrame:

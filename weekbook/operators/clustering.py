@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_SAMPLE = 1_000
+SAMPLED_POINTS_PER_GROUP = 32
 SEED_TRIALS = 20
 MAX_PASSES = 100
 # The passes end once no centre moves further than this many standard deviations.
@@ -58,18 +58,19 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _seed_centres(standardised: DataFrame, id_column: str, dimensions: int, k: int) -> np.ndarray:
-    """The best of several k-means++ starts on a weighted sample of at most ``SEED_SAMPLE`` points."""
+    """The best of several k-means++ starts on a small weighted sample."""
+    sample_size = SAMPLED_POINTS_PER_GROUP * k
     importance = 1 + _squared_distance([0.0] * dimensions) / dimensions
     uniform = (F.pmod(F.xxhash64(id_column), 2**40) + 1) / 2**40
     rows = (
         standardised.select("_point", importance.alias("importance"), (importance / uniform).alias("priority"))
         .orderBy(F.desc("priority"), "_point")
-        .take(SEED_SAMPLE)
+        .take(sample_size)
     )
     if not rows:
         return np.zeros((k, dimensions))
     sample = np.array([row["_point"] for row in rows])
-    threshold = rows[-1].priority if len(rows) == SEED_SAMPLE else 0
+    threshold = rows[-1].priority if len(rows) == sample_size else 0
     weights = np.array([max(1, threshold / row.importance) for row in rows])
 
     random = np.random.default_rng(0)

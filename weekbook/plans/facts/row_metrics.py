@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weekbook.functions import floored_ratio, round_exact_even, safe_ratio, truncate_count
 from weekbook.operators.allocation import split_by_weight
 from weekbook.plans.measures import ROW_RATIO_NAMES, category_order_value, ebitda, gross_profit, row_ratio
-from weekbook.sources.schemas import OPS_FACTS, PRODUCT_DATA
+from weekbook.sources.schemas import CATEGORY_FACTS, OPS_FACTS
 
 
 def profit_lines(ops: DataFrame) -> DataFrame:
@@ -20,21 +20,26 @@ def profit_lines(ops: DataFrame) -> DataFrame:
     )
 
 
-def ops_row_metrics(ops: DataFrame) -> DataFrame:
-    """The main fact table: every report with its profit lines, margins, unit costs and budget variance."""
+def with_row_metrics(ops: DataFrame) -> DataFrame:
+    """Add profit lines, margins, unit costs and budget variance to each report."""
     ratios = {name: row_ratio(name) for name in ROW_RATIO_NAMES}
     ratios["rev_per_headcount"] = round_exact_even(safe_ratio("revenue", "headcount"), 0)
-    return profit_lines(ops).withColumns(ratios).select(*OPS_FACTS.names)
+    return profit_lines(ops).withColumns(ratios)
+
+
+def ops_row_metrics(ops: DataFrame) -> DataFrame:
+    """The main fact table: every report with its metrics. The discount shows only in ``net_revenue``."""
+    return with_row_metrics(ops).select(*OPS_FACTS.names)
 
 
 def category_row_metrics(product: DataFrame) -> DataFrame:
     """Every category row with its net orders, return rate and order value. Zero orders count as one."""
-    return product.select(
-        *PRODUCT_DATA.names,
-        (F.col("orders") - F.col("returns")).alias("net_orders"),
-        round_exact_even(floored_ratio("returns", "orders") * 100.0).alias("return_rate_pct"),
-        category_order_value().alias("avg_order_value"),
-    )
+    metrics = {
+        "net_orders": F.col("orders") - F.col("returns"),
+        "return_rate_pct": round_exact_even(floored_ratio("returns", "orders") * 100.0),
+        "avg_order_value": category_order_value(),
+    }
+    return product.withColumns(metrics).select(*CATEGORY_FACTS.names)
 
 
 def weighted_allocation(ops: DataFrame, category_params: DataFrame) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekbook.config import DEFAULT_PLAN, PlanAssumptions
 from weekbook.operators.periods import latest_period
 from weekbook.plans.planning import budgets, formula, sales, tracking
 from weekbook.sources.tables import read_table, read_tables
 
 
-def plan_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Formula targets for every listed region, up to the latest reported week."""
-    ops, region_params = read_tables(spark, data_dir, "weekly_ops", "region_params")
-    return formula.plan_targets(region_params, latest_period(ops))
+def plan_targets(
+    spark: SparkSession, data_dir: str, weeks: int | None = None, plan: PlanAssumptions = DEFAULT_PLAN
+) -> DataFrame:
+    """Formula targets for every listed region, by default up to the latest reported week."""
+    last_week = latest_period(read_table(spark, data_dir, "weekly_ops")) if weeks is None else weeks
+    return formula.plan_targets(read_table(spark, data_dir, "region_params"), last_week, plan)
 
 
 def plan_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
