@@ -1,11 +1,11 @@
-"""Every query and job against the SQL that lies beside its code."""
+"""Every query, job and example against the SQL that lies beside its code."""
 
 import re
 
 import pytest
 
 from tests.support import assert_matches_sql, plan_of
-from weekbook.registry import all_queries, duckdb_sql
+from weekbook.registry import all_examples, all_queries, duckdb_sql
 
 STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if duckdb_sql(query)]
 
@@ -20,3 +20,8 @@ def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, no_broadcast,
     result = query(spark, awkward_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     assert_matches_sql(result, query, awkward_dir)
+
+
+@pytest.mark.parametrize("example", all_examples().values())
+def test_examples_on_awkward_tables(spark, awkward_dir, example):
+    assert_matches_sql(example(spark, awkward_dir), example, awkward_dir)

@@ -13,10 +13,9 @@ from weekbook.plans.facts import order_rollup, row_metrics
 from weekbook.plans.planning.formula import plan_targets
 from weekbook.plans.reports import load_summary, summary_view
 from weekbook.sources import files
-from weekbook.sources.catalog import database_for, table_replace, table_scan
+from weekbook.sources.catalog import attach_input, database_for, table_replace, table_scan
 from weekbook.sources.csv_files import write_csv
-from weekbook.sources.schemas import WEEKLY_OPS
-from weekbook.sources.tables import read_table, read_tables, table_path, write_parquet
+from weekbook.sources.tables import read_table, read_tables, write_parquet
 from weekbook.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -89,8 +88,7 @@ def weekly_summary_preview(spark: SparkSession, data_dir: str, database: str | N
     database = database_for(spark, output_folder(spark, None, "preview"), database)
     view = f"{database}.{summary_view.VIEW_NAME}"
     if not spark.catalog.tableExists(view):
-        path = files.absolute(spark, table_path(data_dir, "weekly_ops"))
-        spark.catalog.createTable(f"{database}.weekly_ops", path, "parquet", WEEKLY_OPS)
+        attach_input(spark, data_dir, "weekly_ops", database)
         summary_view.weekly_summary_view(spark, database, "weekly_ops")
     return summary_view.weekly_summary_preview(table_scan(spark, view))
 

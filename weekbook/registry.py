@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame
 
 Query = Callable[..., DataFrame]
 
-_PACKAGES = ["weekbook.plans", "weekbook.jobs", "weekbook.streaming"]
-
 
 def all_queries() -> dict[str, Query]:
     """Every query and job by name."""
+    return _find("weekbook.plans", "weekbook.jobs", "weekbook.streaming")
+
+
+def all_examples() -> dict[str, Query]:
+    """The example of each building block, by that block's name."""
+    return _find("weekbook.examples")
+
+
+def _find(*packages: str) -> dict[str, Query]:
     found = {}
-    for package in map(import_module, _PACKAGES):
+    for package in map(import_module, packages):
         for module in walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
                 defined_here = function.__module__ == module.name and not name.startswith("_")

@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from weekbook.sources import files
+from weekbook.sources.schemas import schema_of
+from weekbook.sources.tables import table_path
 
 
 def database_for(spark: SparkSession, folder: str, name: str | None = None) -> str:
@@ -19,6 +21,13 @@ def database_for(spark: SparkSession, folder: str, name: str | None = None) -> s
     return name
 
 
+def attach_input(spark: SparkSession, data_dir: str, table: str, database: str) -> str:
+    """Enter an input table in the catalog where it lies, without copying it, and return its full name."""
+    name = f"{database}.{table}"
+    spark.catalog.createTable(name, files.absolute(spark, table_path(data_dir, table)), "parquet", schema_of(table))
+    return name
+
+
 def table_scan(spark: SparkSession, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     """A table or view by name, with all or some of its columns."""
     return spark.table(name).select(*columns)
