@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import Stopped, assert_matches_sql, rows
-from tests.tables import awkward_tables, report, write_tables
+from tests.tables import awkward_tables, report, update, write_tables
+from weekbook.config import Limits
 from weekbook.streaming import feed, intake, kpis
 
 STREAMED_TABLE = {
@@ -63,6 +64,20 @@ def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
     assert rows(kpis.stream_weekly_kpis(spark, data_dir, str(tmp_path / "out")), "revenue") == [(3,)]
 
 
+def test_an_alert_is_raised_once_and_never_withdrawn(spark, tmp_path):
+    def after(*updates: dict) -> list[tuple]:
+        data_dir = write_tables(tmp_path / "in", ops_updates=list(updates), region_targets=[report(1, cpo_target=40)])
+        alerts = feed.stream_cost_alerts(spark, data_dir, str(tmp_path / "out"), limits=Limits(high_cost=60))
+        return sorted(rows(alerts, "update_id", "cost_limit", "is_default"))
+
+    def costing(update_id: int, week: int, cost: int) -> dict:
+        return update(update_id, "2024-02-01", week, fulfillment_cost=cost, orders=1)
+
+    raised = [(1, 40, False), (3, 60, True)]
+    assert after(costing(1, 1, 41), costing(2, 2, 60), costing(3, 2, 61)) == raised
+    assert after(costing(1, 1, 41), costing(4, 1, 40)) == raised
+
+
 def test_a_late_row_counts_only_while_its_week_is_among_the_last_four(spark, tmp_path):
     def after(*reports: dict) -> list[tuple]:
         data_dir = write_tables(tmp_path / "in", weekly_ops=list(reports))

@@ -34,6 +34,7 @@ def lookup_join(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    nulls_match: bool = False,
     small: bool | None = None,
     source: DataFrame | None = None,
 ) -> DataFrame:
@@ -57,13 +58,16 @@ def lookup_join(
         facts = hot.deal(facts)
         table = hot.locate(table).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
         keys.append("_lane")
-    return facts.join(table, keys, how).select(*columns)
+    renamed = {key: f"_table_{key}" for key in keys}
+    matches = [
+        F.equal_null(key, other) if nulls_match else F.col(key) == F.col(other) for key, other in renamed.items()
+    ]
+    return facts.join(table.withColumnsRenamed(renamed), matches, how).select(*columns)
 
 
 def without_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The facts whose key is not in ``table``, which has one row per key. Null keys equal each other."""
-    key = F.struct(*keys).alias("_key")
-    return lookup_join(facts.select("*", key), table.select(key), ["_key"], "left_anti").drop("_key")
+    return lookup_join(facts, table.select(*keys), keys, "left_anti", nulls_match=True)
 
 
 def parameter_lookup(

@@ -47,14 +47,11 @@ def _breaches(
     Repeated keys are found by counting rather than by a window, so neither a flood of copies nor a key
     with very many versions lands in one task. Only suspect rows are then compared in all their columns.
     """
-    row_key, key_rows, copies = F.struct(*key).alias("key"), F.col("key_rows"), F.col("copies")
+    key_rows, copies = F.col("key_rows"), F.col("copies")
     keys = facts.groupBy(*key).agg(F.count("*").alias("key_rows"))
     unknown = ~F.col("is_known")
-    suspect_keys = materialize(
-        parameter_lookup(keys, region_params.select("region"), "region", source=facts)
-        .where((key_rows > 1) | unknown)
-        .select(row_key, key_rows, "is_known")
-    )
+    listed = parameter_lookup(keys, region_params.select("region"), "region", source=facts)
+    suspect_keys = materialize(listed.where((key_rows > 1) | unknown))
     row_rules = {
         "null_measure": F.greatest(*[F.col(name).isNull() for name in measures]),
         "negative_measure": F.least(*measures) < 0,
@@ -64,7 +61,7 @@ def _breaches(
     rules = row_rules | {EXACT_COPY: copies > 1, "conflicting_key": key_rows > copies}
     breached = F.array_compact(F.array(*[F.when(condition, name) for name, condition in rules.items()]))
     return (
-        lookup_join(facts.select("*", row_key), suspect_keys, ["key"])
+        lookup_join(facts, suspect_keys, key, nulls_match=True)
         .where(key_rows.isNotNull() | F.greatest(*row_rules.values()))
         .groupBy(*facts.columns, key_rows, "is_known")
         .agg(F.count("*").alias("copies"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbook.config import DEFAULT_LIMITS
+from weekbook.config import DEFAULT_LIMITS, Limits
 from weekbook.functions import safe_ratio
 from weekbook.operators.joins import lookup_join
 from weekbook.plans.facts.restatements import newest
@@ -49,7 +49,11 @@ def stream_daily_arrivals(
 
 
 def stream_cost_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Append one alert for each update whose cost per order exceeds its region's target for that week.
 
@@ -71,16 +75,16 @@ def stream_cost_alerts(
         weeks = [row.week_num for row in batch.select("week_num").distinct().collect()]
         # A batch is small beside the targets, so these are thinned out before they are shuffled.
         needed = lookup_join(targets.where(F.col("week_num").isin(weeks)), keys, REPORT_KEY, "left_semi")
-        with cached(distinct_targets(needed)) as limits:
-            append_once(_over_limit(lookup_join(batch, limits, REPORT_KEY)), path, number)
+        with cached(distinct_targets(needed)) as agreed:
+            append_once(_over_limit(lookup_join(batch, agreed, REPORT_KEY), limits), path, number)
 
     drain(costs, folder, raise_alerts)
-    return read_parquet(spark, path, _over_limit(costs.withColumn("cpo_target", F.lit(0.0))).schema)
+    return read_parquet(spark, path, _over_limit(costs.withColumn("cpo_target", F.lit(0.0)), limits).schema)
 
 
-def _over_limit(costs: DataFrame) -> DataFrame:
+def _over_limit(costs: DataFrame, limits: Limits) -> DataFrame:
     target = F.col("cpo_target")
-    limit = F.coalesce(target, F.lit(DEFAULT_LIMITS.high_cost))
+    limit = F.coalesce(target, F.lit(limits.high_cost))
     return (
         costs.withColumns({"cost_limit": limit, "is_default": target.isNull()})
         .where(F.col("cost_per_order") > F.col("cost_limit"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbook.config import DEFAULT_LIMITS, ROLLING_WEEKS
+from weekbook.config import DEFAULT_LIMITS, ROLLING_WEEKS, Limits
 from weekbook.functions import percent_change, round_half_up, safe_ratio
 from weekbook.operators.aggregates import totals
 from weekbook.plans.measures import gross_profit, return_rate_pct, return_risk
@@ -38,7 +38,11 @@ def stream_weekly_kpis(
 
 
 def stream_category_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Keep each region's return rate and risk band per category current while category rows arrive."""
     risks = (
@@ -46,7 +50,7 @@ def stream_category_risk(
         .groupBy("region", "category")
         .agg(*totals("orders", "returns"), F.max("week_num").alias("last_week"))
         .withColumn("return_rate_pct", return_rate_pct())
-        .withColumn("risk", return_risk("return_rate_pct", DEFAULT_LIMITS))
+        .withColumn("risk", return_risk("return_rate_pct", limits))
     )
     folder = output_folder(spark, output_dir, "category-risk")
     return keep_current(with_region_bucket(risks), folder, ["region", "category"], "bucket").drop("bucket")
