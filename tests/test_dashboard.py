@@ -4,8 +4,10 @@ import pytest
 
 from tests.support import column, rows
 from tests.tables import frame, report
+from weekbook.config import Limits
 from weekbook.plans.dashboard import commentary, display, summaries
 from weekbook.plans.dashboard.root_cause import kpi_root_cause_search
+from weekbook.sources.tables import read_tables
 
 # Every KPI of this report sits exactly on its limit.
 ON_THE_LIMITS = {
@@ -156,3 +158,20 @@ def test_a_miss_that_is_everywhere_blames_no_slice(spark, cogs):
     causes = search(spark, lambda week, name: {"cogs": cogs})
     assert set(rows(causes, "is_remainder", "share_pct")) == {(True, 100)}
     assert min(column(causes, "gap")) > 0
+
+
+def test_on_awkward_tables_the_causes_add_up_to_each_miss(spark, awkward_dir):
+    ops, product, targets = read_tables(spark, awkward_dir, "weekly_ops", "product_data", "region_targets")
+    week = summaries.weekly_master(ops).collect()[-1]
+    misses = {
+        "Revenue vs Budget": week.budget - week.revenue,
+        "Gross Profit Margin": 0.9 * week.revenue - week.gross_profit,
+        "Cost per Order": week.fulfillment_cost - week.total_orders,
+        "EBITDA Margin": 0.9 * week.revenue - week.ebitda,
+    }
+    out_of_reach = Limits(
+        gross_margin_low_pct=90, gross_margin_high_pct=95, ebitda_margin_pct=90, high_cost=1, high_return_pct=100
+    )
+    causes = kpi_root_cause_search(ops, product, targets, out_of_reach)
+    assert dict(rows(causes.groupBy("kpi").sum("gap"))) == pytest.approx(misses, abs=0.05)
+    assert all(column(causes, "explanation"))

@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, rows
+from tests.support import assert_same_rows, column, connect, rows
 from tests.tables import frame, region, report, sale
 from weekbook.operators.clustering import k_means
-from weekbook.plans.models import budget_miss, growth, peer_groups, return_rates, seasonality
+from weekbook.plans.models import budget_miss, growth, peer_groups, queries, return_rates, seasonality
 from weekbook.sources.tables import read_table, read_tables
 
 
@@ -22,6 +22,43 @@ def error_ratio(result: pd.DataFrame, actual: str, predicted: str) -> float:
     return (result[actual] - result[predicted]).abs().sum() / (result[actual] - result.baseline).abs().sum()
 
 
+@pytest.mark.parametrize(
+    ("query", "model_column", "statement"),
+    [
+        (
+            queries.predict_budget_miss,
+            "miss_probability",
+            """SELECT region, week_num, (sum(revenue) - sum(budget_revenue)) * 100 / sum(budget_revenue) < -2
+               FROM weekly_ops WHERE week_num > (SELECT max(week_num) - 13 FROM weekly_ops)
+               GROUP BY ALL HAVING sum(budget_revenue) > 0 AND count(revenue) > 0""",
+        ),
+        (
+            queries.predict_category_returns,
+            "predicted_returns",
+            """SELECT week_num, region, category, sum(orders), sum(returns),
+                      sum(orders) * coalesce(max(return_rate), 0.05)
+               FROM product_data LEFT JOIN category_params USING (category)
+               WHERE week_num > (SELECT max(week_num) - 8 FROM product_data)
+                 AND category IS NOT NULL AND returns IS NOT NULL AND orders > 0 GROUP BY ALL""",
+        ),
+        (
+            queries.cluster_regions,
+            "peer_group",
+            """SELECT region, sum(revenue - cogs) * 100 / sum(revenue), sum(opex) * 100 / sum(revenue),
+                      sum(fulfillment_cost) / sum(orders), sum(revenue) / sum(orders)
+               FROM weekly_ops SEMI JOIN region_params USING (region)
+               WHERE revenue > 0 AND orders > 0 AND cogs + opex + fulfillment_cost IS NOT NULL GROUP BY region""",
+        ),
+    ],
+    ids=["budget_miss", "returns", "peer_groups"],
+)
+def test_a_model_covers_exactly_the_rows_that_it_should(spark, awkward_dir, query, model_column, statement):
+    result = query(spark, awkward_dir)
+    with connect(awkward_dir) as connection:
+        assert_same_rows(result.drop(model_column), connection.sql(statement).fetchall())
+    assert None not in column(result, model_column)
+
+
 def test_the_seasonal_index_is_the_least_squares_solution(spark, awkward_dir):
     ops = read_table(spark, awkward_dir, "weekly_ops")
     cells = ops.toPandas().groupby(["week_num", "region"], as_index=False).revenue.sum().query("revenue > 0")
@@ -90,7 +127,7 @@ def test_misses_are_told_apart_without_a_look_at_the_week_itself(spark, sample_d
     missed, met = cases.missed.sum(), (~cases.missed).sum()
     ranked_right = cases.miss_probability.rank()[cases.missed].sum() - missed * (missed + 1) / 2
     assert ranked_right / (missed * met) > 0.7
-    assert cases.miss_probability.between(0, 1).all() and set(cases.week_num) == set(range(40, 53))
+    assert cases.miss_probability.between(0, 1).all()
 
     again = budget_miss.predict_budget_miss(tampered(ops, 44, "revenue"), sales)
     first, second = (sorted(rows(df.where("week_num <= 45").drop("missed"))) for df in (result, again))

@@ -41,7 +41,11 @@ def run_sql_report(spark: SparkSession, data_dir: str, statement: str = BEST_WEE
     Both fact tables come with their row metrics, such as ``ebitda`` and ``gpm_pct``, and the weekly summary
     is there as ``v_weekly_summary``. What a statement does not use is not computed.
     """
-    present = [table for table in SCHEMAS if files.exists(spark, table_path(data_dir, table))]
-    tables = {table: read_table(spark, data_dir, table) for table in present}
-    derived = {name: derive(tables[source]) for name, (source, derive) in _DERIVED.items() if source in tables}
-    return sql_query(spark, statement, tables | derived)
+    # Opening a table lists all its files, so only those whose name occurs in the text are opened.
+    mentioned = [name for name in [*SCHEMAS, VIEW_NAME] if name in statement.lower()]
+    tables = {}
+    for name in mentioned:
+        source, derive = _DERIVED.get(name, (name, lambda table: table))
+        if files.exists(spark, table_path(data_dir, source)):
+            tables[name] = derive(read_table(spark, data_dir, source))
+    return sql_query(spark, statement, tables)

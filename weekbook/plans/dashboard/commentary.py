@@ -46,7 +46,7 @@ DEFAULT_WORDING = {
         },
     ),
     COST: Wording(
-        "Logistics took {fulfillment}, or {cost} an order, against a limit of {cost_limit}.",
+        "Logistics took {fulfillment_cost}, or {cost} an order, against a limit of {cost_limit}.",
         {
             "maintain": "Costs are in hand; keep an eye on how volume is spread over carriers.",
             "escalate_logistics": "Take this to logistics and have carriers reassigned in the dearest regions.",
@@ -69,10 +69,9 @@ DEFAULT_WORDING = {
 def _figures(limits: Limits) -> dict[str, Column]:
     """The texts that a sentence can name."""
     low, high = limits.gross_margin_low_pct, limits.gross_margin_high_pct
-    amounts = {"revenue": "revenue", "budget": "budget", "gross_profit": "gross_profit", "ebitda": "ebitda"}
-    amounts["fulfillment"] = "fulfillment_cost"
+    amounts = ["revenue", "budget", "gross_profit", "ebitda", "fulfillment_cost"]
     return {
-        **{name: format_money(column, 2, millions=True) for name, column in amounts.items()},
+        **{name: format_money(name, 2, millions=True) for name in amounts},
         "variance": format_percent("budget_var_pct", 2, signed=True),
         "gross_margin": format_percent("gpm_pct", 2),
         "margin_side": range_check("gpm_pct", low, high),

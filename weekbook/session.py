@@ -33,7 +33,7 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     builder = SparkSession.builder.appName("weekbook").config(map={**SETTINGS, **(overrides or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
-    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+    if context.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
     return spark
 
