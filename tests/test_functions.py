@@ -33,9 +33,10 @@ def test_each_rounding_settles_every_tie_its_own_way(spark, rounding, expected):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.floats(-1e17, 1e17), min_size=100, max_size=200), st.integers(0, 2))
+@given(st.lists(st.floats(-1e17, 1e17), min_size=100, max_size=200), st.integers(0, 10))
 @example([0.05, 0.15, 0.25, 0.35, -0.05, 1e15 + 0.125], 1)
-@example([2**45 + 0.125, 2**46 + 0.375, 2**47 + 0.03125], 2)
+@example([2**45 + 0.125, 2**46 + 0.375, 2**47 + 0.03125, 1e300, -1e-300, float("inf")], 2)
+@example([(10**power + n + 0.5) / 100 for power in range(16) for n in range(200)], 2)
 def test_exact_rounding_agrees_with_python_at_any_size(spark, values, decimals):
     assert evaluate(spark, fn.round_exact_even("x", decimals), values) == [round(x, decimals) for x in values]
 

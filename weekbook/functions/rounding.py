@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from weekbook.functions.columns import ColumnOrName, as_column
 
-# From here on a double has no fraction left that could show a tie.
-_NO_FRACTION = float(2**52)
+# From this many units on, doubles lie more than a unit apart and there is nothing left to round.
+_LARGEST_EXACT = float(2**53)
 
 
 def round_half_up(value: ColumnOrName, decimals: int = 2) -> Column:
@@ -32,20 +32,22 @@ def round_scaled_even(value: ColumnOrName, decimals: int = 2) -> Column:
 
 
 def round_exact_even(value: ColumnOrName, decimals: int = 2) -> Column:
-    """Round the double's exact binary value; true ties go to the even digit.
+    """Round the double's exact binary value to at most ten decimals; true ties go to the even digit.
 
     Scaling gives the right answer unless the product lands on a half, where its own rounding may have
-    made the tie. Only those rare values take the much slower route through exact decimal printing.
+    made the tie. Scaling the value's high and low bits apart is exact (Dekker, 1971) and shows what was
+    lost; the sign of that settles the tie.
     """
     value = as_column(value)
     if decimals == 0:
         return F.rint(value) + 0.0
-    scale = 10.0**decimals
-    scaled = value * scale
-    nearest = F.rint(scaled)
-    doubtful = F.greatest(F.abs(scaled - nearest) == 0.5, F.abs(scaled) >= _NO_FRACTION)
-    printed = F.replace(F.format_number(value, decimals), F.lit(",")).try_cast("double")
-    return F.when(doubtful, printed).otherwise(nearest / scale) + 0.0
+    # Working on a value that cannot be null keeps the generated code small enough to be compiled.
+    known, scale = F.zeroifnull(value), 10.0**decimals
+    scaled, high = known * scale, known.cast("float").cast("double")
+    lost = (high * scale - scaled) + (known - high) * scale
+    on_half = (F.abs(scaled - F.rint(scaled)) == 0.5).cast("double")
+    nearest = F.rint(scaled + on_half * F.signum(lost) * 0.5)
+    return F.when(value.isNotNull() & (F.abs(nearest) < _LARGEST_EXACT), nearest / scale + 0.0).otherwise(value)
 
 
 def mean_of_hundredths(value: ColumnOrName, rounded: bool = False) -> Column:
