@@ -1,31 +1,32 @@
 """Toxicity scores from a support vector machine on a subsequence kernel with Nyström landmarks.
 
 The machine is trained on labelled sentences and judges one sentence at a time. A text is as toxic as its worst
-sentence, so an insult is not watered down by the pages around it. Case, and digits and punctuation inside a
+sentences, so insults are not watered down by the pages around them. Case, and digits and punctuation inside a
 word, are ignored; the kernel forgives inserted letters and spaces.
 """
 
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.llm.batches import bounds_of, code_points, owners, ranges, runs, text_chunks, text_function
+from weekbook.llm.batches import code_points, text_chunks, text_function
 from weekbook.llm.corpus import labelled_sample, texts_of
-from weekbook.llm.letters import letter_table, letters_of
+from weekbook.llm.letters import letter_table
 from weekbook.llm.nystrom import nystrom_basis
+from weekbook.llm.sentences import Sentences, label_sentences, rank_within_texts
 from weekbook.llm.subsequence_kernel import BARRIER, SubsequenceKernel
 
-_MOST_WORDS_IN_A_SENTENCE = 24
 _SLICE_BYTES = 1 << 18
-_CUE_LETTERS = 6
-_CUE_BITS = 22
-_HARD_SENTENCES_PER_PASS = 3000
+_CLEAN_SENTENCES_PER_PASS = 2000
 _STEEPNESS = 4.0
+# A longer text has more chances of a false alarm, so one more of its worst sentences counts for every so many.
+_SENTENCES_PER_WITNESS = 16
+_MOST_WITNESSES = 3
 
 
 @dataclass(frozen=True)
@@ -43,165 +44,96 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """What ``predict`` computes for a batch."""
-        sentences = _Sentences.of(texts, self.letters)
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, sentences.texts, self.margins(sentences))
-        return pa.array((1 + np.tanh(_STEEPNESS * worst / 2)) / 2)
+        sentences = Sentences.of(texts, self.letters)
+        margins, counts = self.margins(sentences.points, sentences.bounds), np.bincount(sentences.texts, None, len(texts))
+        witnesses = np.minimum(1 + counts // _SENTENCES_PER_WITNESS, _MOST_WITNESSES)
+        is_witness = rank_within_texts(margins, sentences.texts) < witnesses[sentences.texts]
+        worst = np.bincount(sentences.texts, margins * is_witness, len(texts)) / witnesses
+        return pa.array((1 + np.tanh(_STEEPNESS * worst / 2)) / 2 * (counts > 0))
 
-    def margins(self, sentences: "_Sentences") -> np.ndarray:
-        """The machine's output for each sentence: positive if it is toxic."""
-        contributions = self.kernel.contributions(sentences.points, self.weights)
-        return np.add.reduceat(contributions, sentences.bounds[:-1], dtype=np.float64) + self.bias
+    def margins(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The machine's output for sentences that lie end to end between barriers: positive if one is toxic."""
+        return np.add.reduceat(self.kernel.contributions(points, self.weights), bounds[:-1], dtype=float) + self.bias
 
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_documents: int = 20_000,
+    max_documents: int = 6000,
     max_bytes: int = 12 << 20,
-    landmarks: int = 640,
+    landmarks: int = 768,
     decay: float = 0.7,
-    cost: float = 3.0,
-    passes: int = 4,
+    cost: float = 0.5,
+    passes: int = 3,
 ) -> ToxicityModel:
     """Learn from a sample, within the two bounds, of the texts that ``labels`` marks as ``toxic`` 1 or 0.
 
-    The texts may be single sentences. Longer ones hand their label down: every sentence of a clean text is
-    clean, while a toxic text vouches only for its worst. That one is first guessed from telltale letters, then
-    chosen by the machine itself in each further pass, which also adds the clean sentences that it got wrong.
-    Null labels are passed over. Without examples of both kinds, the model finds nothing toxic.
+    The texts may be single sentences; longer ones hand their labels down as ``label_sentences`` says. The landmarks
+    are the telling words of toxic sentences and their look-alikes in clean ones. Each further pass adds the clean
+    sentences that the machine found hardest. Null labels are passed over. Without examples of both kinds, the
+    model finds nothing toxic.
     """
     sample = labelled_sample(docs, labels, "toxic", max_documents, max_bytes).toArrow()
-    distinct = sample.group_by("text").aggregate([("label", "max")]).sort_by("text")
-    toxic = distinct["label_max"].to_numpy().astype(bool)
-    return _fit(distinct["text"].combine_chunks(), toxic, landmarks, decay, cost, passes)
+    texts, marks = sample.group_by("text").aggregate([("label", "max")]).sort_by("text").columns
+    labelled = label_sentences(texts.combine_chunks(), marks.to_numpy().astype(bool), letter_table())
+    return _fit(labelled, landmarks, decay, cost, passes)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1 and ``predicted``, 1 from a score of 0.5, for every row, repeated or not.
 
-    The score is the logistic function of the worst sentence's margin. A null or blank text scores 0.
+    The score is the logistic function of the mean margin of the worst one to three sentences, wherever in the
+    text they are. A null or blank text scores 0.
     """
     scored = texts_of(docs).select("doc_id", model.predict("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-@dataclass(frozen=True)
-class _Sentences:
-    """Sentences end to end, each as a barrier and its lower-case words between spaces, and the text of each."""
-
-    points: np.ndarray
-    bounds: np.ndarray
-    texts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, letters: np.ndarray) -> "_Sentences":
-        points, bounds = code_points(texts)
-        starts, ends, word_bounds = runs(points > 0x20, bounds)
-        opens = np.zeros(len(starts) + 1, bool)
-        opens[1:] = np.isin(points[ends - 1], [ord(mark) for mark in ".!?"])
-        opens[word_bounds] = opens[np.searchsorted(starts, np.flatnonzero(points == ord("\n")))] = True
-        words = np.arange(len(starts))
-        opens = (words - np.maximum.accumulate(words * opens[:-1])) % _MOST_WORDS_IN_A_SENTENCE == 0
-
-        symbols = letters_of(points, letters)
-        sizes = np.add.reduceat(symbols > 0, starts, dtype=np.int64)
-        lead = opens * (len(BARRIER) + 1)
-        places = bounds_of(lead + sizes + (sizes > 0))
-        laid_out = np.full(places[-1], ord(" "), np.uint32)
-        laid_out[ranges(places[:-1] + lead, sizes)] = symbols[symbols > 0]
-        firsts = places[:-1][opens]
-        laid_out[firsts[:, None] + np.arange(len(BARRIER))] = 0
-        return cls(laid_out, np.append(firsts, places[-1]), owners(word_bounds)[opens])
-
-    def strings(self) -> list[str]:
-        return self.points.astype("<u4").tobytes().decode("utf-32-le").split(BARRIER)[1:]
-
-    def gram_slots(self) -> np.ndarray:
-        """A hash of the few characters that begin at each position."""
-        padded = np.append(self.points, np.zeros(_CUE_LETTERS, np.uint32))
-        grams = np.zeros(len(self.points), np.uint32)
-        for ahead in range(_CUE_LETTERS):
-            grams = (grams + padded[ahead : ahead + len(grams)]) * np.uint32(0x9E3779B1)
-        return grams >> np.uint32(32 - _CUE_BITS)
-
-
-def _fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, decay: float, cost: float, passes: int) -> ToxicityModel:
-    letters = letter_table()
-    parts = {rows.start: _Sentences.of(texts[rows], letters) for rows in text_chunks(texts, _SLICE_BYTES)}
-    sentences = [sentence for part in parts.values() for sentence in part.strings()]
-    text_of = np.concatenate([np.empty(0, int), *(first + part.texts for first, part in parts.items())])
-    suspect = toxic[text_of]
-    if suspect.all() or not suspect.any():
-        return _harmless(letters)
-
-    suspicion, places = _telltales(parts, toxic)
-    worst = _worst_of_each_text(suspicion, text_of)
-    words = []
-    for kind in (True, False):
-        common = Counter(_word_at(sentences[row], places[row]) for row in worst[suspect[worst] == kind])
-        words += [word for word, _ in common.most_common() if len(word) > 3 and word not in words][: landmarks // 2]
-    if not words:
-        return _harmless(letters)
+def _fit(labelled: pa.Table, landmarks: int, decay: float, cost: float, passes: int) -> ToxicityModel:
+    toxic, clean = labelled.filter(pc.field("toxic")), labelled.filter(~pc.field("toxic"))
+    insults = [word for word, _ in Counter(toxic["word"].to_pylist()).most_common(landmarks // 2)]
+    look_alikes = clean["word"][:_CLEAN_SENTENCES_PER_PASS].to_pylist()
+    words = [word for word in dict.fromkeys(insults + look_alikes) if len(word.strip()) > 1][:landmarks]
     kernel = SubsequenceKernel(words, decay)
+    model = ToxicityModel(kernel, kernel.fold(np.zeros(len(words))), -1.0, letter_table())
+    if not (insults and look_alikes and words):
+        return model
     among = kernel.matrix(words)
     basis = nystrom_basis(among / np.diag(among)[:, None]).astype(np.float32)
 
-    clean = np.flatnonzero(~suspect)
-    negatives = clean[:: -(-len(clean) // _HARD_SENTENCES_PER_PASS)]
-    for _ in range(passes):
-        negatives = np.union1d(negatives, clean[np.argsort(-suspicion[clean], kind="stable")[:_HARD_SENTENCES_PER_PASS]])
-        rows = np.concatenate((worst[suspect[worst]], negatives))
-        normal, bias = _support_vector_machine(kernel.matrix([sentences[row] for row in rows]) @ basis, suspect[rows], cost)
-        model = ToxicityModel(kernel, kernel.fold(basis @ normal), bias, letters)
-        suspicion = np.concatenate([model.margins(part) for part in parts.values()])
-        worst = _worst_of_each_text(suspicion, text_of)
+    # An insult is a toxic sentence by itself too, even with a stray character in it.
+    alone = toxic["word"].to_pylist()[::2]
+    disguised = [word[:at] + "_" + word[at:] for n, word in enumerate(alone) if (at := 2 + n % max(len(word) - 3, 1))]
+    positives = kernel.matrix([*toxic["sentence"].to_pylist(), *alone, *disguised]) @ basis
+
+    pool, negatives = clean["sentence"].combine_chunks(), []
+    hard = np.union1d(np.arange(len(look_alikes)), np.linspace(0, len(pool) - 1, len(look_alikes), dtype=int))
+    for passes_left in reversed(range(passes)):
+        negatives.append(kernel.matrix(pool.take(hard).to_pylist()) @ basis)
+        normal, bias = _support_vector_machine(positives, np.concatenate(negatives), cost)
+        model = ToxicityModel(kernel, kernel.fold(basis @ normal), bias, model.letters)
+        pool = pool.take(np.delete(np.arange(len(pool)), hard))
+        if not (passes_left and len(pool)):
+            break
+        fenced = pc.binary_join_element_wise("", pool, BARRIER)
+        margins = np.concatenate([model.margins(*code_points(fenced[rows])) for rows in text_chunks(fenced)])
+        hard = np.argsort(-margins, kind="stable")[:_CLEAN_SENTENCES_PER_PASS]
     return model
 
 
-def _harmless(letters: np.ndarray) -> ToxicityModel:
-    kernel = SubsequenceKernel([], 1.0)
-    return ToxicityModel(kernel, kernel.fold(np.empty(0)), -1.0, letters)
-
-
-def _telltales(parts: dict[int, _Sentences], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each sentence, how far its most telling run of letters leans to toxic texts, and where that run lies."""
-    holders = np.zeros((2, 1 << _CUE_BITS), np.float32)
-    for first, part in parts.items():
-        held = np.sort(np.repeat(first + part.texts, np.diff(part.bounds)) << _CUE_BITS | part.gram_slots())
-        held = held[np.diff(held, prepend=-1) > 0]
-        np.add.at(holders, (toxic[held >> _CUE_BITS].astype(int), held & (1 << _CUE_BITS) - 1), 1)
-    lean = holders[1] / (holders[0] * holders[1].sum() / holders[0].sum() + 1)
-
-    strengths, places = [], []
-    for part in parts.values():
-        strength, sentence = lean[part.gram_slots()], owners(part.bounds)
-        strengths.append(np.maximum.reduceat(strength, part.bounds[:-1]))
-        peaks = np.flatnonzero(strength == strengths[-1][sentence])
-        places.append(peaks[np.searchsorted(peaks, part.bounds[:-1])] - part.bounds[:-1])
-    return np.concatenate(strengths), np.concatenate(places) - len(BARRIER) + _CUE_LETTERS // 2
-
-
-def _worst_of_each_text(suspicion: np.ndarray, text_of: np.ndarray) -> np.ndarray:
-    return np.lexsort((-suspicion, text_of))[np.diff(text_of, prepend=-1) > 0]
-
-
-def _word_at(sentence: str, place: int) -> str:
-    start = sentence.rfind(" ", 0, place)
-    return sentence[start : sentence.find(" ", start + 1) + 1]
-
-
-def _support_vector_machine(features: np.ndarray, positive: Sequence[bool], cost: float) -> tuple[np.ndarray, float]:
+def _support_vector_machine(positives: np.ndarray, negatives: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """The normal and bias that minimise half the squared normal plus ``cost`` times the squared hinge losses."""
-    signed = np.column_stack((features, np.ones(len(features)))) * np.where(positive, 1.0, -1.0)[:, None]
-    penalty = np.append(np.ones(features.shape[1]), 1e-6) / (2 * cost)
-
-    def objective(candidate: np.ndarray) -> float:
-        return penalty @ candidate**2 + np.sum(np.maximum(1 - signed @ candidate, 0) ** 2)
-
-    weights, value = np.zeros(signed.shape[1]), np.inf
-    while objective(weights) < value * (1 - 1e-4):
-        value, support = objective(weights), signed[signed @ weights < 1]
-        step = np.linalg.solve(support.T @ support + np.diag(penalty), support.sum(axis=0)) - weights
-        weights = min((weights + step / 2**halvings for halvings in range(8)), key=objective)
-    return weights[:-1], float(weights[-1])
+    signed = np.concatenate((np.insert(positives, 0, 1, axis=1), -np.insert(negatives, 0, 1, axis=1)))
+    penalty = np.append(1e-6, np.ones(positives.shape[1])) / (2 * cost)
+    lengths = 0.5 ** np.arange(8)[:, None]
+    weights, outputs, objective = np.zeros(len(penalty)), np.zeros(len(signed)), np.inf
+    while True:
+        # A Newton step on the current support vectors, halved as often as does good.
+        support = signed[outputs < 1]
+        step = np.linalg.solve(support.T @ support + np.diag(penalty), support.sum(axis=0, dtype=float)) - weights
+        trials, trial_outputs = weights + lengths * step, outputs + lengths * (signed @ step.astype(np.float32))
+        objectives = trials**2 @ penalty + (np.maximum(1 - trial_outputs, 0) ** 2).sum(axis=1)
+        best = objectives.argmin()
+        if objectives[best] >= objective * 0.999:
+            return trials[best, 1:], float(trials[best, 0])
+        weights, outputs, objective = trials[best], trial_outputs[best], objectives[best]
