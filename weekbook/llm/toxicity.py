@@ -101,13 +101,16 @@ def _fit(labelled: pa.Table, landmarks: int, decay: float, cost: float, passes:
     among = kernel.matrix(words)
     basis = nystrom_basis(among / np.diag(among)[:, None]).astype(np.float32)
 
-    # An insult is a toxic sentence by itself too, even with a stray character in it.
-    alone = toxic["word"].to_pylist()[::2]
-    disguised = [word[:at] + "_" + word[at:] for n, word in enumerate(alone) if (at := 2 + n % max(len(word) - 3, 1))]
-    positives = kernel.matrix([*toxic["sentence"].to_pylist(), *alone, *disguised]) @ basis
-
-    pool, negatives = clean["sentence"].combine_chunks(), []
-    hard = np.union1d(np.arange(len(look_alikes)), np.linspace(0, len(pool) - 1, len(look_alikes), dtype=int))
+    # A word alone is a sentence too, with the same label. And a sentence stays toxic when its insult is disguised.
+    sentences, alone = toxic["sentence"].to_pylist(), toxic["word"].to_pylist()
+    disguised = [sentences[n].replace(alone[n], _with_stray_character(alone[n], n // 2)) for n in range(0, len(alone), 2)]
+    positives = kernel.matrix([*sentences, *alone[::4], *disguised]) @ basis
+
+    # Clean sentences stay clean when run together, which keeps length alone from looking toxic.
+    pool = clean["sentence"].combine_chunks()
+    usual = pool.take(np.linspace(0, len(pool) - 1, len(look_alikes), dtype=int)).to_pylist()
+    run_on = ["".join(map(str.rstrip, usual[n : n + 4])) + " " for n in range(0, len(usual), 2)]
+    negatives, hard = [kernel.matrix([*look_alikes[::4], *run_on]) @ basis], np.arange(len(look_alikes))
     for passes_left in reversed(range(passes)):
         negatives.append(kernel.matrix(pool.take(hard).to_pylist()) @ basis)
         normal, bias = _support_vector_machine(positives, np.concatenate(negatives), cost)
@@ -121,6 +124,11 @@ def _fit(labelled: pa.Table, landmarks: int, decay: float, cost: float, passes:
     return model
 
 
+def _with_stray_character(word: str, turn: int) -> str:
+    place = 2 + turn % max(len(word) - 3, 1)
+    return f"{word[:place]}_{word[place:]}"
+
+
 def _support_vector_machine(positives: np.ndarray, negatives: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """The normal and bias that minimise half the squared normal plus ``cost`` times the squared hinge losses."""
     signed = np.concatenate((np.insert(positives, 0, 1, axis=1), -np.insert(negatives, 0, 1, axis=1)))
