@@ -1,9 +1,9 @@
 """K-means that gives the same groups however the rows are partitioned.
 
 MLlib's k-means draws its start from each partition, so the same rows in other files can end in other
-groups. Here the start comes from a sample chosen by a hash of each row's id. Far-out points are more
-likely to be chosen and count for less (lightweight coresets; Bachem, Lucic and Krause, 2018), so a small
-group of outliers is not missed. Lloyd's passes then run over all rows as plain Spark aggregations.
+groups. Here each seed is drawn from all rows by a hash of their ids, with the odds of greedy k-means++ (Arthur and
+Vassilvitskii, 2007), so a small group of outliers is not missed. Lloyd's passes then run over all rows as plain
+Spark aggregations, until the groups have settled.
 """
 
 from collections.abc import Sequence
@@ -12,29 +12,30 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLED_POINTS_PER_GROUP = 32
-SEED_TRIALS = 20
-MAX_PASSES = 100
-# The passes end once no centre moves further than this many standard deviations.
-SETTLED_SHIFT = 1e-3
+DRAWS_PER_SEED = 6
+UNSETTLED_SHARE = 1e-4
 
 
-def k_means(points: DataFrame, id_column: str, features: Sequence[str], k: int, name: str) -> DataFrame:
+def k_means(
+    points: DataFrame, id_column: str, features: Sequence[str], k: int, name: str, unsettled: float = UNSETTLED_SHARE
+) -> DataFrame:
     """Add each row's group, 1 to ``k``, by distance over the standardised, never-null features.
 
-    Every pass reads the rows again, so pass materialized ones.
+    At most the share ``unsettled`` of the rows is left nearer to another group's mean than to its own. Every
+    pass that moves a row lowers the total distance, so that point is always reached. Every pass also reads the
+    rows again, so pass materialized ones.
     """
     standardised = points.withColumn("_point", _standardised(points, features))
-    centres = _seed_centres(standardised, id_column, len(features), k)
     means = [F.avg(F.col("_point")[axis]) for axis in range(len(features))]
-    for _ in range(MAX_PASSES):
-        moved = centres.copy()
-        for group, *mean in standardised.groupBy(_nearest(centres)).agg(*means).collect():
-            moved[group - 1] = np.round(mean, 9)
-        if np.abs(moved - centres).max() < SETTLED_SHIFT:
-            break
-        centres = moved
-    return standardised.select(*points.columns, _nearest(centres).alias(name))
+    earlier, centres = None, _seed_centres(standardised, id_column, len(features), k)
+    while True:
+        has_moved = F.lit(True) if earlier is None else _nearest(centres) != _nearest(earlier)
+        groups = standardised.groupBy(_nearest(centres)).agg(F.count("*"), F.count_if(has_moved), *means).collect()
+        if earlier is not None and sum(row[2] for row in groups) <= unsettled * sum(row[1] for row in groups):
+            return standardised.select(*points.columns, _nearest(earlier).alias(name))
+        earlier, centres = centres, centres.copy()
+        for group, _, _, *mean in groups:
+            centres[group - 1] = np.round(mean, 9)
 
 
 def _standardised(points: DataFrame, features: Sequence[str]) -> Column:
@@ -58,35 +59,16 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _seed_centres(standardised: DataFrame, id_column: str, dimensions: int, k: int) -> np.ndarray:
-    """The best of several k-means++ starts on a small weighted sample."""
-    sample_size = SAMPLED_POINTS_PER_GROUP * k
-    importance = 1 + _squared_distance([0.0] * dimensions) / dimensions
-    uniform = (F.pmod(F.xxhash64(id_column), 2**40) + 1) / 2**40
-    rows = (
-        standardised.select("_point", importance.alias("importance"), (importance / uniform).alias("priority"))
-        .orderBy(F.desc("priority"), "_point")
-        .take(sample_size)
-    )
-    if not rows:
-        return np.zeros((k, dimensions))
-    sample = np.array([row["_point"] for row in rows])
-    threshold = rows[-1].priority if len(rows) == sample_size else 0
-    weights = np.array([max(1, threshold / row.importance) for row in rows])
-
-    random = np.random.default_rng(0)
-    trials = [_spread_out(sample, weights, k, random) for _ in range(SEED_TRIALS)]
-    centres, _ = min(trials, key=lambda trial: trial[1])
-    return np.array(sorted(map(tuple, centres)))
-
-
-def _spread_out(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[list[np.ndarray], float]:
-    """``k`` points, each likely to lie far from those before it, and the squared distance that they leave."""
-    centres, distances, odds = [], np.full(len(sample), np.inf), weights
-    for _ in range(k):
-        odds = odds if odds.any() else weights
-        centres.append(sample[random.choice(len(sample), p=odds / odds.sum())])
-        distances = np.minimum(distances, ((sample - centres[-1]) ** 2).sum(axis=1))
-        odds = weights * distances
-    return centres, round(odds.sum() / weights.sum(), 9)
+    """``k`` rows, each the best of a few drawn with odds in proportion to their squared distance from the others."""
+    centres, distance = [], F.lit(None).cast("double")
+    for seed in range(k):
+        # Of random waiting times with these rates, a row's is the shortest with just those odds.
+        uniforms = [(F.pmod(F.xxhash64(id_column, F.lit(seed), F.lit(n)), 2**40) + 1) / 2**40 for n in range(DRAWS_PER_SEED)]
+        waits = [F.try_divide(-F.log(uniform), F.coalesce(distance, F.lit(1.0))) for uniform in uniforms]
+        drawn = standardised.agg(*[F.min_by("_point", wait) for wait in waits]).first()
+        if drawn[0] is None:
+            break
+        options = [F.least(distance, _squared_distance(point)) for point in drawn]
+        best = int(np.argmin(np.round(standardised.agg(*map(F.avg, options)).first(), 9)))
+        centres, distance = [*centres, drawn[best]], options[best]
+    return np.round(sorted(centres) or np.zeros((1, dimensions)), 9)

@@ -1,12 +1,11 @@
 """A demand index per week that regions opening, closing or skipping reports cannot distort.
 
-Log revenue is modelled as a region effect plus a week effect. Subtracting each region's mean removes the
-region effects and leaves normal equations with one unknown per week. The tasks add up those equations
-over their regions; only the result, whose size depends on the weeks alone, is solved in one place. That
-gives the exact least-squares answer in one pass, without iterating.
+Log revenue is modelled as a region effect plus a week effect. Subtracting each region's mean removes the region
+effects and leaves normal equations with one unknown per week. They are solved by conjugate gradients without ever
+being written down: each step is one pass over the regions that brings back one number per week.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekbook.plans.measures import region_week_revenue
+from weekbook.sources.workspace import materialize
 
-# Forty years of weeks; their equations take 35 MB.
-MAX_WEEKS = 2_088
+# The equations count as solved once their residual has shrunk by this factor.
+TOLERANCE = 1e-12
 
 _SCHEMA = pa.schema([("week_num", pa.int64()), ("regions", pa.int64()), ("week_index", pa.float64())])
 
@@ -26,69 +26,76 @@ def fit_seasonal_index(ops: DataFrame) -> DataFrame:
 
     Groups of weeks that no region links cannot be compared, so each such group is scaled on its own.
     """
-    distinct_weeks = ops.select("week_num").distinct().limit(MAX_WEEKS + 1).collect()
-    if len(distinct_weeks) > MAX_WEEKS:
-        raise ValueError(f"cannot fit more than {MAX_WEEKS} weeks at once; check week_num or split the history")
-    weeks = np.sort(np.array([row.week_num for row in distinct_weeks], dtype=np.int64))
+    cell = F.struct("week_num", F.log("revenue").alias("value"))
+    regions = materialize(
+        region_week_revenue(ops)
+        .where(F.col("revenue") > 0)
+        .groupBy("region")
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"), F.avg(F.log("revenue")).alias("mean"))
+    )
+    per_week = regions.select(F.inline("cells"), "mean").groupBy("week_num")
+    totals = per_week.agg(F.count("*"), F.sum(F.col("value") - F.col("mean"))).toArrow().sort_by("week_num")
+    weeks, counts, deviations = (column.to_numpy() for column in totals.columns)
 
-    regions, deviations, overlap = _normal_equations(ops, weeks)
-    effects = np.zeros(len(weeks))
-    for group in _linked_groups(overlap > 0):
-        equations = np.diag(regions[group]) - overlap[np.ix_(group, group)]
-        # Only differences are determined; adding a constant to all entries picks the effects with mean 0.
-        effects[group] = np.linalg.solve(equations + regions[group].mean() / len(group), deviations[group])
+    # Regions that reported the same weeks add the same terms to the equations.
+    patterns = materialize(regions.groupBy(F.col("cells.week_num").alias("weeks")).count())
+    groups = _linked_groups(patterns, weeks)
 
-    fitted = regions > 0
-    columns = [weeks[fitted], regions[fitted].astype(np.int64), np.exp(effects[fitted])]
-    return ops.sparkSession.createDataFrame(pa.table(columns, schema=_SCHEMA))
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - np.bincount(groups, values)[groups] / np.bincount(groups)[groups]
 
+    effects = _conjugate_gradients(lambda x: centred(_left_side(patterns, weeks, x)), centred(deviations), counts)
+    return ops.sparkSession.createDataFrame(pa.table([weeks, counts, np.exp(centred(effects))], schema=_SCHEMA))
 
-def _normal_equations(ops: DataFrame, weeks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per week, its regions and their total deviation from their own means; and the weeks' overlap.
 
-    Two weeks overlap by the total of 1 / (weeks reported) over the regions that reported both.
-    """
-    size = len(weeks)
+def _conjugate_gradients(
+    left_side: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    solution, residual, direction = np.zeros(len(right_side)), right_side, right_side / diagonal
+    error = first_error = residual @ direction
+    while error > TOLERANCE**2 * max(first_error, 1):
+        response = left_side(direction)
+        step = error / (direction @ response)
+        solution, residual = solution + step * direction, residual - step * response
+        error, last_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / last_error * direction
+    return solution
+
+
+def _left_side(patterns: DataFrame, weeks: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """Per week, the total over its regions of how far its effect lies above the mean effect of the region's weeks."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size + 2, size))
+        sums = np.zeros(len(weeks))
         for batch in batches:
-            lengths = batch["cells"].value_lengths().to_numpy()
-            cells = batch["cells"].flatten()
-            region = np.repeat(np.arange(len(lengths)), lengths)
-            week = np.searchsorted(weeks, cells.field("week_num").to_numpy())
-            value = cells.field("log_revenue").to_numpy()
-            present = np.zeros((len(lengths), size))
-            present[region, week] = 1
-            sums[0] += present.sum(axis=0)
-            sums[1] += np.bincount(week, value - (np.bincount(region, value) / lengths)[region], size)
-            sums[2:] += present.T @ (present / lengths[:, None])
-        places = np.flatnonzero(sums)
-        yield pa.record_batch({"place": places, "total": sums.ravel()[places]})
-
-    entries = (
-        region_week_revenue(ops)
-        .where(F.col("revenue") > 0)
-        .groupBy("region")
-        .agg(F.collect_list(F.struct("week_num", F.log("revenue").alias("log_revenue"))).alias("cells"))
-        .select("cells")
-        .mapInArrow(add_up, "place long, total double")
-        .groupBy("place")
-        .agg(F.sum("total").alias("total"))
-        .toArrow()
-    )
-    sums = np.zeros((size + 2, size))
-    sums.flat[entries["place"].to_numpy()] = entries["total"].to_numpy()
-    return sums[0], sums[1], sums[2:]
-
-
-def _linked_groups(linked: np.ndarray) -> Iterator[np.ndarray]:
-    """The positions of each connected group of weeks. A week without any cell belongs to none."""
-    unseen = linked.diagonal().copy()
-    while unseen.any():
-        group = frontier = np.arange(len(unseen)) == unseen.argmax()
-        while frontier.any():
-            frontier = linked[frontier].any(axis=0) & ~group
-            group = group | frontier
-        unseen &= ~group
-        yield np.flatnonzero(group)
+            pattern = batch["weeks"].value_parent_indices().to_numpy()
+            week = np.searchsorted(weeks, batch["weeks"].flatten().to_numpy())
+            means = np.bincount(pattern, effects[week]) / np.bincount(pattern)
+            sums += np.bincount(week, (effects[week] - means[pattern]) * batch["count"].to_numpy()[pattern], len(weeks))
+        yield pa.record_batch({"week_num": weeks, "total": sums})
+
+    totals = patterns.mapInArrow(add_up, "week_num long, total double").groupBy("week_num").sum("total")
+    return totals.toArrow().sort_by("week_num")[1].to_numpy()
+
+
+def _linked_groups(patterns: DataFrame, weeks: np.ndarray) -> np.ndarray:
+    """For each week, the position of the earliest week that a chain of regions links it to."""
+    groups = np.arange(len(weeks))
+
+    def lowest_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lowest = groups.copy()
+        for batch in batches:
+            offsets = batch["weeks"].offsets.to_numpy()
+            group = groups[np.searchsorted(weeks, batch["weeks"].flatten().to_numpy())]
+            np.minimum.at(lowest, group, np.repeat(np.minimum.reduceat(group, offsets[:-1]), np.diff(offsets)))
+        yield pa.record_batch({"week_num": weeks, "lowest": lowest})
+
+    while groups.any():
+        found = patterns.mapInArrow(lowest_neighbours, "week_num long, lowest long").groupBy("week_num").min("lowest")
+        merged = found.toArrow().sort_by("week_num")[1].to_numpy()
+        while (merged[merged] != merged).any():
+            merged = merged[merged]
+        if (merged == groups).all():
+            break
+        groups = merged
+    return groups
