@@ -21,21 +21,14 @@ from weekbook.plans.measures import distinct_targets, region_weeks
 from weekbook.sources.schemas import REPORT_KEY
 
 
-def kpi_gaps(
-    verdict: Row, ops: DataFrame, product: DataFrame, targets: DataFrame, limits: Limits, history_weeks: int
-) -> DataFrame:
-    """The gap rows behind one row of the commentary."""
-    week = F.col("week_num")
+def kpi_gaps(verdict: Row, ops: DataFrame, product: DataFrame, targets: DataFrame, limits: Limits) -> DataFrame:
+    """The gap rows behind one row of the commentary, for all weeks."""
     if verdict.kpi == RETURNS:
         gaps = _return_gaps(product, verdict.category, limits).withColumn("judged", F.lit(True))
     else:
-        recent = week.between(verdict.week_num - history_weeks + 1, verdict.week_num)
-        cells = region_weeks(ops.where(recent)).join(distinct_targets(targets.where(recent)), REPORT_KEY, "left")
-        if verdict.kpi == REVENUE:
-            gaps = _revenue_gaps(cells, product.where(recent))
-        else:
-            gaps = _ratio_gaps(cells, verdict, limits)
-        gaps = gaps.withColumn("judged", week == verdict.week_num)
+        cells = region_weeks(ops).join(distinct_targets(targets), REPORT_KEY, "left")
+        gaps = _revenue_gaps(cells, product) if verdict.kpi == REVENUE else _ratio_gaps(cells, verdict, limits)
+        gaps = gaps.withColumn("judged", F.col("week_num") == verdict.week_num)
     return gaps.select(
         F.lit(verdict.kpi).alias("kpi"),
         *REPORT_KEY,

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from weekbook.config import DEFAULT_LIMITS, WEEKS_PER_QUARTER, Limits
+from weekbook.config import DEFAULT_LIMITS, Limits
 from weekbook.functions import format_count, format_money, format_percent, round_half_up, safe_ratio, text_template
 from weekbook.operators.aggregates import totals
 from weekbook.operators.ranking import top_per_group
@@ -32,7 +32,14 @@ _GAP_WORDS = {
     EBITDA: "{money} short of the EBITDA floor",
     RETURNS: "{count} returns over the limit",
 }
-_NO_CAUSES = (
+# The weekly totals that a KPI divides, each with what a region has to report for it.
+_OPERANDS = {
+    REVENUE: {"revenue": "revenue", "budget": "budget"},
+    GROSS_MARGIN: {"gross_profit": "cost of goods beside a revenue", "revenue": "revenue"},
+    COST: {"fulfillment_cost": "fulfilment cost", "total_orders": "orders"},
+    EBITDA: {"ebitda": "cost of goods and operating expense beside a revenue", "revenue": "revenue"},
+}
+_CAUSES = (
     "kpi string, position int, is_remainder boolean, region string, category string, first_week bigint, "
     "last_week bigint, weeks_running bigint, gap double, share_pct double, size_pct double, "
     "target_gap double, missing_data_gap double, explanation string"
@@ -45,7 +52,6 @@ def kpi_root_cause_search(
     targets: DataFrame,
     limits: Limits = DEFAULT_LIMITS,
     causes: int = CAUSES_PER_KPI,
-    history_weeks: int = WEEKS_PER_QUARTER,
 ) -> DataFrame:
     """Up to ``causes`` slices for each bad KPI, then a remainder row, so that the gaps add up to the miss.
 
@@ -53,18 +59,43 @@ def kpi_root_cause_search(
     ``weeks_running`` counts the weeks in a row, up to ``last_week``, in which it has had a gap.
     ``target_gap`` is positive if it also misses the targets agreed with its regions.
     ``missing_data_gap`` is the part of the gap that comes from a figure that was never reported.
+
+    A KPI that cannot be worked out has no miss to divide. It gets a single row that names the missing figure.
     """
-    commentary = kpi_commentary(weekly_master(ops), category_summary(product), limits)
-    bad = commentary.where(~F.col("good") & F.col("metric").isNotNull()).collect()
-    if not bad:
-        return ops.sparkSession.createDataFrame([], _NO_CAUSES)
-    per_kpi = [kpi_gaps(verdict, ops, product, targets, limits, history_weeks) for verdict in bad]
-    gaps = materialize(reduce(DataFrame.unionByName, per_kpi))
-    with cached(gaps.where("judged")) as judged:
-        found = _measure(gaps, _search(judged, causes))
-    # The verdict on returns is about one category, so all its slices lie within that category.
-    worst = next((verdict.category for verdict in bad if verdict.kpi == RETURNS), None)
-    return _explain(found.withColumn("category", F.when(F.col("kpi") == RETURNS, worst).otherwise(F.col("category"))))
+    with cached(weekly_master(ops)) as master:
+        bad = kpi_commentary(master, category_summary(product), limits).where(~F.col("good")).collect()
+        undefined = [_missing_figure(verdict, master) for verdict in bad if verdict.metric is None]
+    result = ops.sparkSession.createDataFrame(undefined, _CAUSES)
+    if missed := [verdict for verdict in bad if verdict.metric is not None]:
+        per_kpi = [kpi_gaps(verdict, ops, product, targets, limits) for verdict in missed]
+        gaps = materialize(reduce(DataFrame.unionByName, per_kpi))
+        with cached(gaps.where("judged")) as judged:
+            found = _measure(gaps, _search(judged, causes))
+        # The verdict on returns is about one category, so all its slices lie within that category.
+        worst = next((verdict.category for verdict in missed if verdict.kpi == RETURNS), None)
+        category = F.when(F.col("kpi") == RETURNS, worst).otherwise(F.col("category"))
+        result = result.unionByName(_explain(found.withColumn("category", category)))
+    return result.orderBy("kpi", "position")
+
+
+def _missing_figure(verdict: Row, master: DataFrame) -> dict:
+    week = verdict.week_num
+    if verdict.kpi == RETURNS:
+        lack = "No named category has both orders and returns"
+    else:
+        figures = master.where(F.col("week_num") == week).first()
+        (amount, amount_words), (divisor, divisor_words) = _OPERANDS[verdict.kpi].items()
+        absent = [amount_words] * (figures[amount] is None) + [divisor_words] * (not figures[divisor])
+        lack = f"Week {week} has no {' and no '.join(absent)}"
+    explanation = f"{lack}, so this KPI cannot be worked out. Ask for the missing figures first."
+    return {
+        "kpi": verdict.kpi,
+        "position": 1,
+        "is_remainder": True,
+        "first_week": week,
+        "last_week": week,
+        "explanation": explanation,
+    }
 
 
 def _covers(cause: Row) -> Column:
@@ -174,6 +205,4 @@ def _explain(causes: DataFrame) -> DataFrame:
     remainder = F.when(
         gap > 0, text_template("The rest was {miss}: {share} of the miss, spread over {size} of the volume.", **words)
     ).otherwise("Taken together, the rest of the business met the mark.")
-    return causes.withColumn("explanation", F.when(F.col("is_remainder"), remainder).otherwise(cause)).orderBy(
-        "kpi", "position"
-    )
+    return causes.withColumn("explanation", F.when(F.col("is_remainder"), remainder).otherwise(cause))
