@@ -69,8 +69,9 @@ def latest_period_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_entity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which reports are expected over a year?"""
-    return operators.period_entity_grid(read_table(spark, data_dir, "region_params").select("region"), 52)
+    """Which reports were expected, up to the latest reported week?"""
+    ops, params = read_tables(spark, data_dir, "weekly_ops", "region_params")
+    return operators.period_entity_grid(params.select("region"), operators.latest_period(ops))
 
 
 def parameter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,13 @@ from weekbook.operators.allocation import fit_to_margins, split_by_weight, split
 from weekbook.operators.clustering import k_means
 from weekbook.operators.joins import lookup_join, parameter_lookup, without_keys
 from weekbook.operators.ordering import first_n, sort_rows, top_one
-from weekbook.operators.periods import latest_period_filter, latest_period_join, period_entity_grid, with_season_factor
+from weekbook.operators.periods import (
+    latest_period,
+    latest_period_filter,
+    latest_period_join,
+    period_entity_grid,
+    with_season_factor,
+)
 from weekbook.operators.ranking import multi_rank, number_within, preceding_totals, rank_within, top_per_group
 from weekbook.operators.trends import (
     latest_vs_previous,
@@ -32,6 +38,7 @@ __all__ = [
     "grouped_mean",
     "grouped_sum",
     "k_means",
+    "latest_period",
     "latest_period_filter",
     "latest_period_join",
     "latest_vs_previous",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from weekbook.functions import safe_ratio
 from weekbook.operators.aggregates import ratio_of_sums
-from weekbook.session import shuffle_tasks
 from weekbook.sources.schemas import REPORT_KEY
 
 OUTLIER_SCORE = 3.5
@@ -46,14 +45,12 @@ def approx_cost_quantiles(
 ) -> DataFrame:
     """Percentiles of the reports' cost per order for each week, and for all weeks as week 0.
 
-    Each task sends one small sketch per week. The scan is gathered into as many tasks as there are
-    shuffle partitions, so the number of sketches to merge does not grow with the number of files.
+    Each task sends one small sketch per week.
     """
     fractions = [level / 100 for level in percent_levels]
     estimates = F.percentile_approx(safe_ratio("fulfillment_cost", "orders"), fractions, accuracy)
     return (
         _costed(ops)
-        .coalesce(shuffle_tasks(ops.sparkSession))
         .rollup("week_num")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
         .select("week_num", "value_count", F.posexplode("estimates").alias("index", "cost_per_order"))
