@@ -76,6 +76,18 @@ def test_weeks_that_no_region_links_are_scaled_apart(spark):
     assert_same_rows(seasonality.fit_seasonal_index(ops), expected)
 
 
+def test_three_thousand_weeks_still_meet_the_normal_equations(spark):
+    rng = np.random.default_rng(0)
+    keys = [(week, f"R{n}") for n in range(6) for week in range(400 * n + 1, 400 * n + 1001)]
+    cells = pd.DataFrame(keys, columns=["week_num", "region"]).assign(revenue=rng.integers(100, 900, len(keys)))
+    ops = frame(spark, "weekly_ops", [report(week, name, revenue=value) for week, name, value in cells.values])
+    index = seasonality.fit_seasonal_index(ops).toPandas().set_index("week_num").week_index
+    rest = np.log(cells.revenue / cells.week_num.map(index))
+    errors = rest - rest.groupby(cells.region).transform("mean")
+    assert len(index) == 3000 and abs(np.log(index).mean()) < 1e-12
+    assert errors.groupby(cells.week_num).sum().abs().max() < 1e-9
+
+
 def test_growth_is_recovered_from_under_a_sale(spark):
     reports = [report(week, revenue=(1000 + 10 * (week - 1)) * (1.5 if week == 4 else 1)) for week in range(1, 9)]
     ops = frame(spark, "weekly_ops", reports + [report(week, "Short", revenue=5) for week in range(1, 8)])
@@ -117,7 +129,23 @@ def test_the_outlook_continues_the_trend_into_a_coming_sale(spark):
     sales = frame(spark, "sale_calendar", [sale("a", 12, 12, 0.5)])
     targets = frame(spark, "region_targets", [report(11, revenue_target=1000)] * 2)
     outlook = growth.revenue_outlook(ops, sales, targets, weeks_ahead=2)
-    assert_same_rows(outlook, [("North", 11, 1110.0, 1000.0, 11.0), ("North", 12, 1680.0, None, None)])
+    expected = [("North", 11, 1110.0, 1000.0, 11.0, 10, False), ("North", 12, 1680.0, None, None, 10, False)]
+    assert_same_rows(outlook, expected)
+
+
+def test_the_outlook_keeps_every_coming_target_and_marks_silent_regions(spark):
+    histories = {"Gone": range(1, 11), "Late": range(1, 12), "New": [18], "Never": []}
+    ops = frame(spark, "weekly_ops", [report(w, name, revenue=100) for name, weeks in histories.items() for w in weeks])
+    targets = frame(spark, "region_targets", [report(w, name, revenue_target=80) for name in histories for w in (18, 19)])
+    assert_same_rows(
+        growth.revenue_outlook(ops, frame(spark, "sale_calendar", []), targets, weeks_ahead=1).drop("week_num"),
+        [
+            ("Gone", 100.0, 80.0, 25.0, 10, True),
+            ("Late", 100.0, 80.0, 25.0, 11, False),
+            ("New", None, 80.0, None, 18, False),
+            ("Never", None, 80.0, None, None, True),
+        ],
+    )
 
 
 def test_misses_are_told_apart_without_a_look_at_the_week_itself(spark, sample_dir):
@@ -186,3 +214,10 @@ def test_a_few_far_points_among_many_get_their_own_group(spark):
     points = spark.range(50_000).selectExpr("id", "if(id < 3, 5000D, id % 2 * 10 + id / 50000) AS x")
     sizes = k_means(points, "id", ["x"], 3, "group").groupBy("group").count()
     assert sorted(column(sizes, "count")) == [3, 24_998, 24_999]
+
+
+def test_slowly_drifting_groups_are_followed_until_no_row_would_move(spark):
+    points = spark.range(1, 600, numPartitions=2).selectExpr("id", "log(id) AS x")
+    grouped = k_means(points, "id", ["x"], 4, "group", unsettled=0).toPandas()
+    centres = grouped.groupby("group").x.mean()
+    assert (np.abs(grouped.x.to_numpy()[:, None] - centres.to_numpy()).argmin(axis=1) + 1 == grouped.group).all()

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from weekbook.config import DEFAULT_LIMITS, DEFAULT_PLAN, Limits, PlanAssumptions
 from weekbook.functions import safe_ratio
-from weekbook.operators.aggregates import grouped_sum, ratio_of_sums
+from weekbook.operators.aggregates import grouped_sum, ratio_of_sums, totals
 from weekbook.operators.joins import lookup_join, parameter_lookup
-from weekbook.operators.periods import latest_period_join
+from weekbook.operators.periods import latest_period
 from weekbook.operators.ranking import rank_within, top_per_group
 from weekbook.plans.measures import rated_rows, return_rate_pct, return_risk
 from weekbook.sources.schemas import REPORT_KEY
@@ -44,16 +44,19 @@ def category_rate_lookup(
 def latest_week_returns(product: DataFrame, ops: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each category's return rate in the week that the cards report on, beside its rate over all weeks.
 
-    The dashboard's risk bands cover all weeks, so a fresh problem takes long to show there.
+    The dashboard's risk bands cover all weeks, so a fresh problem takes long to show there. Every category of the
+    dashboard has a row, with that same rate as ``usual_rate_pct``; one without sales that week has null figures.
     """
-
-    def rates(rows: DataFrame, name: str) -> DataFrame:
-        return grouped_sum(rows, ["category"], ["orders", "returns"]).withColumn(name, return_rate_pct())
-
-    rated = rated_rows(product)
-    usual = rates(rated, "usual_rate_pct").select("category", "usual_rate_pct")
-    latest = rates(latest_period_join(rated, ops), "return_rate_pct")
-    return latest.join(usual, "category").withColumn("risk", return_risk("return_rate_pct", limits))
+    week = F.struct(*[F.sum(F.when(F.col("in_week"), F.col(name))).alias(name) for name in ("orders", "returns")])
+    return (
+        product.withColumn("in_week", F.col("week_num") == latest_period(ops))
+        .groupBy("category")
+        .agg(week.alias("week"), *totals("orders", "returns"))
+        .select("category", "week", return_rate_pct().alias("usual_rate_pct"))
+        .select("category", "week.*", "usual_rate_pct")
+        .select("category", "orders", "returns", return_rate_pct().alias("return_rate_pct"), "usual_rate_pct")
+        .withColumn("risk", return_risk("return_rate_pct", limits))
+    )
 
 
 def return_hotspots(product: DataFrame, n: int = HOTSPOTS) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekbook.functions import percent_change, safe_ratio, week_range
-from weekbook.operators.periods import latest_period, resolved_latest_period, with_season_factor
+from weekbook.operators.periods import resolved_latest_period, with_season_factor
 from weekbook.plans.measures import distinct_targets, region_week_revenue
 from weekbook.sources.schemas import REPORT_KEY
 from weekbook.sources.workspace import materialize
 
 MIN_HISTORY_WEEKS = 8
 FORECAST_WEEKS = 8
+SILENT_WEEKS = 8
 
 # A week this many times above or below the region's median is taken for a double or partial posting.
 PLAUSIBLE_FACTOR = 1.7
@@ -108,10 +109,25 @@ def forecast_region_revenue(
 def revenue_outlook(
     ops: DataFrame, sales: DataFrame, targets: DataFrame, weeks_ahead: int = FORECAST_WEEKS
 ) -> DataFrame:
-    """The forecast for the weeks to come against each region's agreed target, where it has one."""
+    """Every forecast and every agreed target for the weeks to come, side by side.
+
+    A region with too short a history has its targets but no forecast. ``is_silent`` marks one that has reported no
+    revenue for ``SILENT_WEEKS`` or more, or never; its forecast holds only if it is still trading.
+    """
+    week, latest = F.col("week_num"), resolved_latest_period(ops)
     forecasts = forecast_region_revenue(ops, sales, weeks_ahead, held_out_weeks=0)
-    coming = distinct_targets(targets.where(F.col("week_num") > latest_period(ops)))
-    expected_variance = percent_change("forecast", "revenue_target").alias("expected_var_pct")
-    return forecasts.join(coming, REPORT_KEY, "left").select(
-        "region", "week_num", "forecast", "revenue_target", expected_variance
+    coming = distinct_targets(targets.where(week.between(latest + 1, latest + weeks_ahead)))
+    heard = ops.dropna(subset="revenue").groupBy("region").agg(F.max(week).alias("last_reported_week"))
+    return (
+        forecasts.join(coming, REPORT_KEY, "full")
+        .join(heard, "region", "left")
+        .select(
+            "region",
+            "week_num",
+            "forecast",
+            "revenue_target",
+            percent_change("forecast", "revenue_target").alias("expected_var_pct"),
+            "last_reported_week",
+            F.coalesce(latest - F.col("last_reported_week") >= SILENT_WEEKS, F.lit(True)).alias("is_silent"),
+        )
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekbook.plans.facts.restatements import as_first_reported, restate
 from weekbook.plans.quality import profile, reconciliation
 from weekbook.sources.tables import read_table, read_tables
 
@@ -34,4 +35,5 @@ def budget_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def unlisted_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region names that the weekly close would reject, with the listed name that was likely meant."""
-    return reconciliation.unlisted_regions(*read_tables(spark, data_dir, "weekly_ops", "region_params"))
+    ops, updates, region_params = read_tables(spark, data_dir, "weekly_ops", "ops_updates", "region_params")
+    return reconciliation.unlisted_regions(restate(as_first_reported(ops), updates), region_params)
