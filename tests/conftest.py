@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.tables import awkward_tables, write_tables
+from weekbook.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
 from weekbook.session import build_session
 
 
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # The tables are tiny, but their hot groups must be split as large ones would be.
+            MIN_HOT_ROWS_SETTING: "0",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -27,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -41,3 +46,11 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def default_floor(spark):
+    """Leaves groups that fit a task whole, as is done outside the tests."""
+    spark.conf.set(MIN_HOT_ROWS_SETTING, MIN_HOT_ROWS)
+    yield
+    spark.conf.set(MIN_HOT_ROWS_SETTING, 0)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, plan_of, rows
-from weekbook.operators import trends
+from weekbook.operators import skew, trends
 from weekbook.operators.joins import fits_broadcast, lookup_join, without_keys
 from weekbook.operators.ranking import multi_rank, number_within, preceding_totals, rank_within, top_per_group
 from weekbook.operators.skew import find_slices
@@ -98,6 +98,13 @@ def test_lanes_do_not_depend_on_the_order_in_which_rows_arrive(skewed):
     assert_same_rows(slices.deal(first), slices.deal(second))
 
 
+def test_a_small_group_is_not_hot_however_many_tasks_there_are(spark, default_floor, monkeypatch):
+    monkeypatch.setattr(skew, "shuffle_tasks", lambda _: 20_000)
+    regions = spark.range(400_000).selectExpr("if(id < 200000, id DIV 56, -1) AS g")
+    assert find_slices(regions.where("g >= 0"), ["g"]) is None
+    assert find_slices(regions, ["g"]).cuts == [{"k0": -1}]
+
+
 def test_even_groups_are_left_alone(spark):
     assert find_slices(spark.range(ROWS).select((F.col("id") % 500).alias("g")), ["g"]) is None
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import assert_matches_sql, plan_of
 from tests.tables import awkward_tables, write_tables
 from weekbook.plans.measures import weekly_totals
 from weekbook.plans.reports import company, summary_view
@@ -60,6 +60,23 @@ def test_the_cost_ranking_is_ranked_and_sorted_by_one_shuffle(spark, sample_dir)
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(QUERIES["cost_per_order_ranking"](spark, sample_dir)))) == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["gross_margin_trend", "headcount_productivity", "cost_per_order_ranking", "latest_region_scorecard"]
+)
+def test_groups_that_fit_a_task_stay_whole_and_give_the_same_rows(spark, awkward_dir, default_floor, name):
+    result = QUERIES[name](spark, awkward_dir)
+    assert "_slice" not in plan_of(result)
+    assert_matches_sql(result, QUERIES[name], awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["gross_margin_trend", "headcount_productivity", "cost_per_order_ranking"])
+def test_slices_are_joined_up_from_the_shuffle_that_made_them(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    result.collect()
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1 and "ReusedExchange" in final_plan
+
+
 def test_the_weekly_reports_share_cached_totals(spark, awkward_dir):
     ops = read_table(spark, awkward_dir, "weekly_ops")
     reports = [

@@ -8,7 +8,7 @@ from weekbook.functions.arithmetic import (
     truncate_count,
 )
 from weekbook.functions.bands import range_check, threshold_band
-from weekbook.functions.columns import ColumnOrName, as_column, named
+from weekbook.functions.columns import ColumnOrName, as_column, named, uses_all
 from weekbook.functions.formatting import (
     format_count,
     format_money,
@@ -50,6 +50,7 @@ __all__ = [
     "threshold_band",
     "trend_marker",
     "truncate_count",
+    "uses_all",
     "week_label",
     "week_range",
     "week_start_date",

@@ -16,3 +16,8 @@ def as_column(value: ColumnOrName) -> Column:
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     """The mapping's expressions, each under its key."""
     return [as_column(value).alias(name) for name, value in columns.items()]
+
+
+def uses_all(*columns: str) -> Column:
+    """A condition that always holds but that Spark cannot see through, so that it prunes none of these columns."""
+    return F.hash(*columns) <= 2**31 - 1

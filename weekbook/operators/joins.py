@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -17,16 +17,19 @@ class UnknownKey(LookupError):
     """A strict lookup met a key that its parameter table does not list."""
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure the rows and tell whether they stay within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = broadcast_limit(df.sparkSession)
-    if limit <= 0:
-        return False
+def total_bytes(df: DataFrame) -> Column:
+    """Aggregate: how many bytes the rows take in a broadcast."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("long")
     for field in df.schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):
             row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return F.zeroifnull(F.sum(row_bytes))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure the rows and tell whether they stay within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = broadcast_limit(df.sparkSession)
+    return limit > 0 and df.agg(total_bytes(df)).first()[0] <= limit
 
 
 def lookup_join(

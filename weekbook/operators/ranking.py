@@ -10,8 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from weekbook.functions import ColumnOrName, as_column
-from weekbook.operators.skew import find_slices
+from weekbook.functions import ColumnOrName, as_column, uses_all
+from weekbook.operators.skew import Slices, find_slices
 
 
 def greatest_first(value: ColumnOrName) -> list[Column]:
@@ -33,7 +33,8 @@ def rank_within(
     Ties share a rank and leave a gap (1, 1, 3) unless the ascending ``tiebreak`` columns tell them apart.
     With ``sort`` the rows come by group and rank, from the same single shuffle that ranks them.
     """
-    return _add_rank(df, df, by, [*greatest_first(value), *tiebreak], name, sort)
+    order = [*greatest_first(value), *tiebreak]
+    return _add_rank(df, find_slices(df, by, order), by, order, name, sort)
 
 
 def multi_rank(
@@ -44,22 +45,23 @@ def multi_rank(
     sort_by: str | None = None,
 ) -> DataFrame:
     """Add one independent rank per entry of ``values``. The rows come in the order of the rank ``sort_by``."""
-    ranked = df
+    ranked, n_rows = df, df.count()
     for name in sorted(values, key=lambda name: name == sort_by):
-        ranked = _add_rank(ranked, df, by, [*greatest_first(values[name]), *tiebreak], name, name == sort_by)
+        order = [*greatest_first(values[name]), *tiebreak]
+        ranked = _add_rank(ranked, find_slices(df, by, order, n_rows), by, order, name, name == sort_by)
     return ranked.select(*df.columns, *values)
 
 
 def number_within(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number each group's rows from 1 in an ascending order that tells them all apart."""
-    return _add_rank(df, df, by, order, name)
+    return _add_rank(df, find_slices(df, by, order), by, order, name)
 
 
 def preceding_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amounts: Mapping[str, ColumnOrName]
 ) -> DataFrame:
     """Add the totals of ``amounts`` over the group's rows that sort strictly before each row; 0 if none."""
-    return _add_preceding(df, df, by, order, amounts, _total_before)
+    return _add_preceding(df, find_slices(df, by, order), by, order, amounts, _total_before)
 
 
 def top_per_group(
@@ -75,9 +77,14 @@ def top_per_group(
 
 
 def _add_rank(
-    rows: DataFrame, source: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str, sort: bool = False
+    rows: DataFrame,
+    slices: Slices | None,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    sort: bool = False,
 ) -> DataFrame:
-    counted = _add_preceding(rows, source, by, order, {name: F.lit(1)}, _rows_before, sort)
+    counted = _add_preceding(rows, slices, by, order, {name: F.lit(1)}, _rows_before, sort)
     return counted.withColumn(name, F.col(name) + 1)
 
 
@@ -93,26 +100,24 @@ def _total_before(amount: ColumnOrName, window: WindowSpec) -> Column:
 
 def _add_preceding(
     rows: DataFrame,
-    source: DataFrame,
+    slices: Slices | None,
     by: Sequence[str],
     order: Sequence[ColumnOrName],
     amounts: Mapping[str, ColumnOrName],
     within: Callable[[ColumnOrName, WindowSpec], Column],
     sort: bool = False,
 ) -> DataFrame:
-    """Add ``within(amount, window)`` to ``rows`` as if each group were a single window.
-
-    ``source`` holds the same rows without any columns added so far, which makes it cheaper to read.
-    """
-    slices = find_slices(source, by, order)
+    """Add ``within(amount, window)`` to ``rows`` as if each group were a single window."""
     piece = [*by, "_slice", "_lane"] if slices else list(by)
-    result = slices.deal(rows) if slices else rows
+    dealt = slices.deal(rows) if slices else rows
     if sort and piece:
-        result = result.repartitionByRange(*piece)
+        dealt = dealt.repartitionByRange(*piece)
+    elif slices:
+        dealt = dealt.repartition(*piece)
     window = Window.partitionBy(*piece).orderBy(*order)
-    result = result.withColumns({name: within(amount, window) for name, amount in amounts.items()})
+    result = dealt.withColumns({name: within(amount, window) for name, amount in amounts.items()})
     if slices:
-        carried = F.broadcast(_carried_totals(slices.locate(source), by, amounts))
+        carried = F.broadcast(_carried_totals(dealt, by, amounts))
         shifted = {name: F.col(name) + F.zeroifnull(F.col("_carried")[name]) for name in amounts}
         result = result.join(carried, F.struct(*by, "_slice") == F.col("_into"), "left").withColumns(shifted)
     if sort:
@@ -123,12 +128,14 @@ def _add_preceding(
 def _carried_totals(sliced: DataFrame, by: Sequence[str], amounts: Mapping[str, ColumnOrName]) -> DataFrame:
     """What each group brings ``_into`` a slice from its earlier ones.
 
-    A group passes from one slice to the next only at a cut, so this has at most two rows per cut.
+    A group passes from one slice to the next only at a cut, so this has at most two rows per cut. The totals use every
+    column, so that Spark reads them from the shuffle that feeds the window instead of scanning the rows again.
     """
+    whole_row = uses_all(*sliced.columns)
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return (
         sliced.groupBy(*by, "_slice")
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        .agg(*[F.sum(F.when(whole_row, as_column(amount))).alias(name) for name, amount in amounts.items()])
         .select(
             F.struct(*by, "_slice").alias("_into"),
             F.count("*").over(earlier).alias("_earlier"),

@@ -10,8 +10,10 @@ task that runs again after the loss of an executor puts every row in the same sl
 """
 
 import json
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,8 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType
 from weekbook.functions import ColumnOrName, named
 from weekbook.session import shuffle_tasks
 
+# A group with fewer rows fits any task and is never split. The session setting overrides the default.
+MIN_HOT_ROWS_SETTING, MIN_HOT_ROWS = "spark.weekbook.minHotRows", 100_000
 SLICES_PER_TASK = 4
 MIN_SLICES = 64
 MAX_SLICES = 32_768
@@ -50,6 +54,16 @@ class Slices:
         lanes = F.when(on_cut, F.get(_constant(self.lanes, IntegerType()), node)).otherwise(1)
         return located.select(*df.columns, (2 * node + on_cut.cast("int")).alias("_slice"), lanes.alias("_lanes"))
 
+    def is_split(self, by: Sequence[str]) -> Column:
+        """Whether a located row's group reaches one of the two cuts around its slice."""
+        cuts, above = _constant(self.cuts, self.key_type), F.shiftright("_slice", 1)
+
+        def reaches(cut: Column) -> Column:
+            same = [F.equal_null(name, cut[f"k{index}"]) for index, name in enumerate(by)]
+            return reduce(operator.and_, same, cut.isNotNull())
+
+        return reaches(F.get(cuts, above)) | reaches(F.get(cuts, above - 1))
+
     def deal(self, df: DataFrame) -> DataFrame:
         """Add each row's ``_slice`` and ``_lane``.
 
@@ -63,21 +77,28 @@ class Slices:
         return self.locate(df).withColumn("_lane", (turn % F.col("_lanes")).cast("int")).drop("_lanes")
 
 
-def find_slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName] = ()) -> Slices | None:
+def find_slices(
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName] = (), n_rows: int | None = None
+) -> Slices | None:
     """Slices for the hot ``by`` groups in ascending ``order``; None if no group is hot.
 
-    A group is hot from about half the rows of an average shuffle task. So one week of a year is not hot
-    among eight tasks, but is among a thousand. This counts and samples ``df``: pass a scan or
-    materialized rows.
+    A group is hot from about half the rows of an average shuffle task, but never below ``MIN_HOT_ROWS``. So a
+    large week of a year is not hot among eight tasks, but is among a thousand. This counts ``df``, unless ``n_rows``
+    is given, and samples it if a group could be hot: pass a scan or materialized rows.
     """
+    floor = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    n_rows = df.count() if n_rows is None else n_rows
+    if n_rows <= floor:
+        return None
     fields = {f"k{index}": column for index, column in enumerate([*by, *order])}
     key = F.struct(*named(fields))
     keys = df.select(key.alias("key"))
     group_fields = list(fields)[: len(by)]
 
     tasks = shuffle_tasks(df.sparkSession)
-    spaced = _evenly_spaced(keys, min(max(SLICES_PER_TASK * tasks, MIN_SLICES), MAX_SLICES))
-    hot = max(2, len(spaced) / tasks / 2)
+    worthwhile = SLICES_PER_TASK * min(tasks, n_rows // max(floor, 1))
+    spaced = _evenly_spaced(keys, n_rows, min(max(worthwhile, MIN_SLICES), MAX_SLICES))
+    hot = max(2, len(spaced) / tasks / 2, len(spaced) * floor / n_rows)
     cuts, lanes = [], []
     for _, marks in groupby(spaced, lambda mark: [mark.get(name) for name in group_fields]):
         ties = [(cut, len(list(repeats))) for cut, repeats in groupby(marks)]
@@ -87,10 +108,10 @@ def find_slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
     return Slices(key, keys.schema["key"].dataType.toNullable(), cuts, lanes) if cuts else None
 
 
-def _evenly_spaced(keys: DataFrame, wanted: int) -> list[dict]:
+def _evenly_spaced(keys: DataFrame, n_rows: int, wanted: int) -> list[dict]:
     """About ``wanted`` keys and never over twice that, in order, with like numbers of rows between them."""
     sample_size = SAMPLED_ROWS_PER_SLICE * wanted
-    fraction = min(1.0, sample_size / max(keys.count(), 1))
+    fraction = min(1.0, sample_size / n_rows)
     sample = keys.sample(fraction, seed=0).orderBy("key").limit(2 * sample_size)
     marks = (
         sample.withColumn("place", F.monotonically_increasing_id() + 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weekbook.config import ROLLING_WEEKS
 from weekbook.functions import ColumnOrName, as_column, named, percent_change
-from weekbook.operators.skew import find_slices
+from weekbook.operators.skew import Slices, find_slices
 
 ROWS_PER_BLOCK = 4_096
 
@@ -41,7 +41,7 @@ def rolling_mean(
     """
     order = [*order, *[column for column in df.columns if column not in (*by, *order)]]
     if slices := find_slices(df, by, order):
-        rolled, apart = _roll_slices(slices.deal(df), value, by, order, n, name), ["_slice", "_lane"]
+        rolled, apart = _roll_slices(df, slices, value, by, order, n, name), ["_slice", "_lane"]
     else:
         frame = _trailing(Window.partitionBy(*by).orderBy(*order), n)
         rolled, apart = df.withColumn(name, F.avg(value).over(frame)), []
@@ -49,21 +49,28 @@ def rolling_mean(
 
 
 def _roll_slices(
-    dealt: DataFrame, value: ColumnOrName, by: Sequence[str], order: Sequence[str], n: int, name: str
+    df: DataFrame, slices: Slices, value: ColumnOrName, by: Sequence[str], order: Sequence[str], n: int, name: str
 ) -> DataFrame:
-    """Only the first rows of a slice need earlier slices, and only their last rows; a second window joins these."""
+    """Only the first rows of a slice need earlier slices, and only their last rows.
+
+    Those few are taken from the same shuffle and rolled on their own. The mended means are broadcast back: fewer
+    than ``n`` for each of the two groups that a piece can share with its neighbours.
+    """
     one_slice = Window.partitionBy("_slice", "_lane", *by).orderBy(*order)
+    dealt = slices.deal(df).withColumn("_value", as_column(value))
     rolled = dealt.withColumns(
         {
             "_place": F.row_number().over(one_slice),
             "_closes": F.lead("_slice", n - 1).over(one_slice).isNull(),
-            "_mean": F.avg(value).over(_trailing(one_slice, n)),
+            "_mean": F.avg("_value").over(_trailing(one_slice, n)),
         }
     )
-    opens = F.col("_place") < n
-    inner_slice = F.when(~(opens | F.col("_closes")), F.struct("_slice", "_lane"))
-    edges = Window.partitionBy(*by, inner_slice).orderBy("_slice", "_lane", "_place")
-    return rolled.withColumn(name, F.when(opens, F.avg(value).over(_trailing(edges, n))).otherwise(F.col("_mean")))
+    opens, row = F.col("_place") < n, F.struct(*by, "_slice", "_lane", "_place")
+    across = _trailing(Window.partitionBy(*by).orderBy("_slice", "_lane", "_place"), n)
+    edges = rolled.where(F.when(opens | F.col("_closes"), slices.is_split(by)))
+    mended = edges.select(row.alias("_row"), F.avg("_value").over(across).alias("_mended")).where(F.col("_row._place") < n)
+    joined = rolled.join(F.broadcast(mended), row == F.col("_row"), "left")
+    return joined.withColumn(name, F.coalesce("_mended", "_mean"))
 
 
 def with_neighbours(df: DataFrame, by: Sequence[str], position: str, columns: Sequence[str]) -> DataFrame:
