@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -85,3 +86,16 @@ def test_a_late_row_counts_only_while_its_week_is_among_the_last_four(spark, tmp
 
     assert after(*[report(week, revenue=100, cogs=60) for week in (9, 2, 5, 7, 1)]) == [("North", 2, 9, 4, 40, 40)]
     assert after(report(1, revenue=100, cogs=0), report(5, revenue=100, cogs=100)) == [("North", 2, 9, 4, 40, 35)]
+
+
+@pytest.mark.parametrize("job", [kpis.stream_rolling_margin, kpis.stream_category_risk, feed.stream_latest_reports])
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, job):
+    def after(regions: int, first_id: int) -> set:
+        values = {"revenue": 9, "cogs": 5, "orders": 3, "returns": 1}
+        arrivals = [update(first_id + n, "2024-02-01", 1, f"R{n}", **values) for n in range(regions)]
+        data_dir = write_tables(tmp_path / "in", **{STREAMED_TABLE[job]: arrivals})
+        assert job(spark, data_dir, str(tmp_path / "out")).count() == 5000
+        return set((tmp_path / "out" / "current").rglob("part-*"))
+
+    before = after(5000, 0)
+    assert sum(pq.read_metadata(path).num_rows for path in after(50, 5000) - before) == 50

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbook.plans.facts.restatements import as_first_reported, latest_updates, restate, version_history
+from weekbook.operators.aggregates import grouped_sum, totals
+from weekbook.plans.facts.restatements import VERSION_ORDER, as_first_reported, latest_updates, restate, version_history
 from weekbook.sources import files
+from weekbook.sources.change_log import ChangeLog
 from weekbook.sources.keyed_table import KeyedTable
 from weekbook.sources.schemas import REPORT_KEY, VERSIONED_OPS
-from weekbook.sources.tables import read_parquet, read_table, read_tables, write_parquet
-from weekbook.sources.workspace import output_folder
+from weekbook.sources.tables import read_checked, read_table, write_parquet
+from weekbook.sources.workspace import materialize, output_folder
+
+_AMOUNTS = ["revenue", "budget_revenue", "orders"]
+_DATED_WEEK = ["week_num", "week_start"]
 
 
 def facts_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -23,7 +28,7 @@ def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
 
 def upsert_ops_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the weekly facts, merge the restatement feed into them, and return the stored table."""
-    ops, updates = read_tables(spark, data_dir, "weekly_ops", "ops_updates")
+    ops, updates = read_checked(spark, data_dir, "weekly_ops", "ops_updates")
     table = facts_table(spark, output_folder(spark, output_dir, "upsert"))
     table.replace(as_first_reported(ops))
     merge_updates(table, updates)
@@ -31,60 +36,83 @@ def upsert_ops_updates(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 class StoredSummary:
-    """Weekly totals of ``ops`` that are kept current load by load.
+    """Weekly totals of ``ops`` that are kept current load by load, at the cost of the reports that change.
 
-    Every load's latest updates are filed under the load's name. The weeks that it touches are then worked
-    out again from ``ops`` and all filed updates, so neither the order of loads nor a repeat matters.
+    The totals of each week and region are stored too. A load looks up those of its own reports and moves their
+    weeks by new minus old. An update that is not newer than the stored one moves nothing, so neither the order of
+    loads nor a repeat matters. The summary is written last; a load that stopped before that is simply run again.
     """
 
     def __init__(self, ops: DataFrame, folder: str):
-        self._reports = as_first_reported(ops)
-        self._loads = files.join(folder, "loads")
-        self._first = _with_change(_summarise(self._reports).withColumn("original_revenue", F.col("revenue")))
-        path = files.join(folder, "weekly_summary")
-        self.table = KeyedTable(ops.sparkSession, path, self._first.schema, ["week_num"])
+        def log(name: str, rows: DataFrame, keys: list[str]) -> ChangeLog:
+            return ChangeLog(ops.sparkSession, files.join(folder, name), rows.schema, keys)
+
+        self._first = _cells(as_first_reported(ops))
+        tallies = _tallies(self._first.withColumn("sign", F.lit(1)), original=True)
+        self._cells = log("region_weeks", self._first, REPORT_KEY)
+        self._tallies = log("tallies", tallies, _DATED_WEEK)
+        self.table = log("weekly_summary", _summarise(tallies), ["week_num"])
 
     def start(self) -> None:
-        """Store the summary of the reports alone, with no load filed yet."""
-        write_parquet(self._reports.withColumn("load", F.lit("")).limit(0), self._loads, ["load"])
-        self.table.replace(self._first)
-
-    def apply(self, name: str, updates: DataFrame) -> None:
-        """File one load of updates and refresh the weeks that it touches. Other weeks are not read."""
-        filed = write_parquet(latest_updates(updates), files.join(self._loads, f"load={name}"))
-        touched = F.col("week_num").isin([row.week_num for row in filed.select("week_num").distinct().collect()])
-        all_filed = read_parquet(filed.sparkSession, self._loads, VERSIONED_OPS)
-
-        def refresh(stored: DataFrame, weeks: DataFrame) -> DataFrame:
-            compared = weeks.join(stored.select("week_num", "original_revenue"), "week_num", "left")
-            return stored.where(~touched).unionByName(_with_change(compared))
-
-        self.table.merge(_summarise(restate(self._reports.where(touched), all_filed.where(touched))), refresh)
-
-
-def _summarise(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("week_num").agg(
-        F.min("week_start").alias("week_start"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("budget_revenue").alias("budget"),
-        F.sum("orders").alias("orders"),
-        F.count("update_id").alias("restated_regions"),
+        """Store the summary of the reports alone."""
+        self._cells.write(self._first, 0)
+        self._tallies.write(_tallies(self._cells.read(0).withColumn("sign", F.lit(1)), original=True), 0)
+        self.table.write(_summarise(self._tallies.read(0)), 0)
+
+    def apply(self, updates: DataFrame) -> None:
+        """Take in one load of updates. Only the reports and weeks that it changes are written."""
+        last = self.table.version()
+        if last < 0:
+            raise RuntimeError("the summary has to be started before it takes a load")
+        new = materialize(_cells(latest_updates(updates)))
+        old = self._cells.read(last, among=new).select(*REPORT_KEY, F.struct("*").alias("old"))
+        is_newer = F.col("old.update_id").isNull() | (F.struct(*VERSION_ORDER) > F.struct(*[f"old.{name}" for name in VERSION_ORDER]))
+        changed = materialize(new.join(old, REPORT_KEY, "left").where(is_newer))
+
+        taken_back = changed.dropna(subset="old").select("old.*", F.lit(-1).alias("sign"))
+        moves = _tallies(changed.drop("old").withColumn("sign", F.lit(1)).unionByName(taken_back))
+        moved = self._tallies.read(last, among=moves).unionByName(moves)
+        self._cells.write(changed, last + 1)
+        self._tallies.write(grouped_sum(moved, _DATED_WEEK, moves.drop(*_DATED_WEEK).columns), last + 1)
+        self.table.write(_summarise(self._tallies.read(last + 1).join(moves, "week_num", "left_semi")), last + 1)
+
+
+def _cells(facts: DataFrame) -> DataFrame:
+    versions = [F.max(name).alias(name) for name in VERSION_ORDER]
+    return facts.groupBy(*REPORT_KEY).agg(F.min("week_start").alias("week_start"), *totals(*_AMOUNTS), *versions)
+
+
+def _tallies(cells: DataFrame, original: bool = False) -> DataFrame:
+    """Signed totals, with counts that tell when nothing is left of a total or a date."""
+    sign = F.col("sign")
+    return cells.groupBy(*_DATED_WEEK).agg(
+        *[F.sum(sign * F.col(name)).alias(name) for name in _AMOUNTS],
+        *[F.sum(sign * F.col(name).isNotNull().cast("int")).alias(f"n_{name}") for name in (*_AMOUNTS, "region", "update_id")],
+        F.sum(F.when(F.lit(original), F.col("revenue"))).alias("original_revenue"),
     )
 
 
-def _with_change(weeks: DataFrame) -> DataFrame:
-    change = (F.col("revenue") - F.col("original_revenue")).alias("revenue_change")
-    return weeks.select(*weeks.drop("restated_regions").columns, change, "restated_regions")
+def _summarise(tallies: DataFrame) -> DataFrame:
+    revenue, budget, orders = (F.when(F.sum(f"n_{name}") > 0, F.sum(name)) for name in _AMOUNTS)
+    return tallies.groupBy("week_num").agg(
+        F.min(F.when(F.col("n_region") > 0, F.col("week_start"))).alias("week_start"),
+        revenue.alias("revenue"),
+        budget.alias("budget"),
+        orders.alias("orders"),
+        *totals("original_revenue"),
+        (revenue - F.sum("original_revenue")).alias("revenue_change"),
+        F.sum("n_update_id").alias("restated_regions"),
+    )
 
 
 def refresh_weekly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the weekly summary, apply the feed one calendar quarter at a time, and show what changed."""
-    ops, updates = read_tables(spark, data_dir, "weekly_ops", "ops_updates")
+    ops, updates = read_checked(spark, data_dir, "weekly_ops", "ops_updates")
     summary = StoredSummary(ops, output_folder(spark, output_dir, "summary"))
     summary.start()
     quarter = F.trunc(F.to_date("received_at"), "quarter")
     for (first_day,) in sorted(updates.select(quarter).distinct().collect()):
-        summary.apply(first_day.isoformat(), updates.where(quarter == first_day))
+        summary.apply(updates.where(quarter == first_day))
     return summary.table.read()
 
 

@@ -29,6 +29,13 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_checked(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """``read_tables`` for a job that replaces outputs: fails if a declared column is missing or has another type."""
+    for table in tables:
+        check_schema(spark, data_dir, table, allow_extra=True)
+    return read_tables(spark, data_dir, *tables)
+
+
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream under its declared schema."""
     # By default Spark would pass over a new file whose timestamp is a week older than the newest one.
@@ -40,14 +47,14 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     return reader.parquet(files.join(folder, f"{{{table}.parquet}}"))
 
 
-def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
-    """Fail unless the stored table has exactly the declared columns and types.
+def check_schema(spark: SparkSession, data_dir: str, table: str, allow_extra: bool = False) -> None:
+    """Fail unless the stored table has the declared columns and types and, without ``allow_extra``, no others.
 
     Reading alone would not notice a missing column: it would come back as nulls.
     """
     declared = {(field.name, field.dataType.simpleString()) for field in schema_of(table)}
     stored = set(spark.read.parquet(table_path(data_dir, table)).dtypes)
-    if stored != declared:
+    if declared - stored or (stored - declared and not allow_extra):
         raise SchemaMismatch(
             f"{table} lacks {sorted(declared - stored)} and has undeclared {sorted(stored - declared)}"
         )

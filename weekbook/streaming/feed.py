@@ -12,7 +12,7 @@ from weekbook.sources import files
 from weekbook.sources.schemas import OPS_MEASURES, REPORT_KEY, VERSIONED_OPS
 from weekbook.sources.tables import read_parquet, read_stream, read_table, stage
 from weekbook.sources.workspace import cached, output_folder
-from weekbook.streaming.runner import append_once, drain, first_deliveries, keep_current
+from weekbook.streaming.runner import append_once, drain, first_deliveries, keep_current, log_changes
 
 OVERDUE_DAYS = 7
 
@@ -28,7 +28,7 @@ def stream_latest_reports(
         .select(*REPORT_KEY, "latest.*", "versions")
         .select(*VERSIONED_OPS.names, "versions")
     )
-    return keep_current(reports, output_folder(spark, output_dir, "latest-reports"), REPORT_KEY, "week_num")
+    return log_changes(reports, output_folder(spark, output_dir, "latest-reports"), REPORT_KEY)
 
 
 def stream_daily_arrivals(

@@ -8,11 +8,11 @@ from weekbook.functions import percent_change, round_half_up, safe_ratio
 from weekbook.operators.aggregates import totals
 from weekbook.plans.measures import gross_profit, return_rate_pct, return_risk
 from weekbook.sources import files
-from weekbook.sources.keyed_table import KeyedTable
+from weekbook.sources.change_log import ChangeLog
 from weekbook.sources.schemas import REPORT_KEY
-from weekbook.sources.tables import read_stream
+from weekbook.sources.tables import read_stream, stage
 from weekbook.sources.workspace import output_folder
-from weekbook.streaming.runner import drain, keep_current, with_region_bucket
+from weekbook.streaming.runner import drain, keep_current, log_changes
 
 
 def stream_weekly_kpis(
@@ -52,8 +52,7 @@ def stream_category_risk(
         .withColumn("return_rate_pct", return_rate_pct())
         .withColumn("risk", return_risk("return_rate_pct", limits))
     )
-    folder = output_folder(spark, output_dir, "category-risk")
-    return keep_current(with_region_bucket(risks), folder, ["region", "category"], "bucket").drop("bucket")
+    return log_changes(risks, output_folder(spark, output_dir, "category-risk"), ["region", "category"])
 
 
 def stream_rolling_margin(
@@ -64,20 +63,25 @@ def stream_rolling_margin(
     The stream totals each week and region. The stored row of a region remembers the margins of its latest
     weeks, which is all that is needed to take in a new or corrected one.
     """
-    margins = with_region_bucket(
+    margins = (
         read_stream(spark, data_dir, "weekly_ops", files_per_batch)
         .where((F.col("revenue") > 0) & F.col("cogs").isNotNull())
         .groupBy(*REPORT_KEY)
         .agg(safe_ratio(F.sum(gross_profit()), F.sum("revenue"), 100).alias("gpm_pct"))
     )
     folder = output_folder(spark, output_dir, "rolling-margin")
-    table = KeyedTable(spark, files.join(folder, "current"), _latest_weeks(margins).schema, ["region"], "bucket")
-    drain(margins, folder, lambda changes, _: table.merge(changes, _with_changed_weeks))
-    return table.read().drop("bucket", "recent")
+    table = ChangeLog(spark, files.join(folder, "current"), _latest_weeks(margins).schema, ["region"])
+
+    def roll_forward(batch: DataFrame, number: int) -> None:
+        changes = stage(spark, batch, files.join(folder, "current.staging"))
+        table.write(_with_changed_weeks(table.read(number - 1, among=changes), changes), number)
+
+    drain(margins, folder, roll_forward)
+    return table.read().drop("recent")
 
 
 def _with_changed_weeks(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    remembered = stored.select("region", "bucket", F.inline("recent"))
+    remembered = stored.select("region", F.inline("recent"))
     return _latest_weeks(remembered.join(changes, REPORT_KEY, "left_anti").unionByName(changes))
 
 
@@ -85,7 +89,7 @@ def _latest_weeks(margins: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.collect_list(F.struct("week_num", "gpm_pct")), asc=False)
     weeks = F.size("recent")
     return (
-        margins.groupBy("region", "bucket")
+        margins.groupBy("region")
         .agg(F.slice(newest_first, 1, ROLLING_WEEKS).alias("recent"))
         .withColumns(
             {

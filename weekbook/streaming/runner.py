@@ -1,38 +1,29 @@
 """Deduplication and idempotent sinks that the streaming jobs share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from weekbook.sources import files
+from weekbook.sources.change_log import ChangeLog
 from weekbook.sources.keyed_table import KeyedTable
 from weekbook.sources.tables import write_parquet
 
-# Results that grow with the regions are stored in this many partitions, each of any number of files.
-# Changing it needs a new output folder.
-REGION_BUCKETS = 16
-REDELIVERY_LANES = 1_024
-
 
 def first_deliveries(updates: DataFrame) -> DataFrame:
-    """Each ``update_id`` once, however late it is delivered again.
+    """Each ``update_id`` once, however late it is delivered again. The state remembers every id once.
 
-    Streaming deduplication shuffles every row before it drops any. A first step therefore thins out the
-    copies in random lanes, so that a flood of redeliveries does not meet in one task. Pass a plain file
-    stream: a task that runs again then reads the same rows in the same order and draws the same lanes.
+    Streaming deduplication shuffles every row before it drops any. Each task therefore first thins out the copies
+    in what it reads, without state, so that a flood of redeliveries does not meet in one task.
     """
-    return (
-        updates.withColumn("_lane", F.floor(F.rand(0) * REDELIVERY_LANES))
-        .dropDuplicates(["update_id", "_lane"])
-        .drop("_lane")
-        .dropDuplicates(["update_id"])
-    )
 
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
 
-def with_region_bucket(df: DataFrame) -> DataFrame:
-    """Add the ``bucket`` in which a region's rows are stored."""
-    return df.withColumn("bucket", F.pmod(F.hash("region"), REGION_BUCKETS))
+    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
 
 
 def drain(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None]) -> None:
@@ -54,13 +45,20 @@ def drain(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int]
         query.stop()
 
 
-def keep_current(stream: DataFrame, folder: str, keys: Sequence[str], partition_by: str | None = None) -> DataFrame:
-    """Upsert a streaming aggregate's changed rows into the table ``current``, and return that table."""
-    table = KeyedTable(stream.sparkSession, files.join(folder, "current"), stream.schema, keys, partition_by)
+def keep_current(stream: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+    """Keep a small streaming aggregate, such as one row per week, in the plain table ``current``, and return it."""
+    table = KeyedTable(stream.sparkSession, files.join(folder, "current"), stream.schema, keys)
     drain(stream, folder, lambda changes, _: table.upsert(changes))
     return table.read()
 
 
+def log_changes(stream: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+    """Keep a streaming aggregate of any size in the change log ``current``, and return its current rows."""
+    table = ChangeLog(stream.sparkSession, files.join(folder, "current"), stream.schema, keys)
+    drain(stream, folder, table.write)
+    return table.read()
+
+
 def append_once(rows: DataFrame, path: str, batch_number: int) -> None:
     """Append a batch as a partition of its own; a repeat of the batch replaces it."""
     write_parquet(rows, files.join(path, f"batch={batch_number}"))
