@@ -51,7 +51,9 @@ def test_a_single_week_has_no_trend_and_is_judged_after_rounding(spark):
 
 def test_cards_without_figures(spark):
     cards = display.kpi_cards(master(spark, report(1, **ON_THE_LIMITS), report(2)))
-    assert set(rows(cards, "value_text", "tone")) == {(None, "neutral")}
+    assert set(column(cards, "value_text")) == {None}
+    assert column(cards, "subtitle") == [None, "Target: 38–42%", None, "Below plan ✗", "⚠ Above ₹52 limit", None]
+    assert column(cards, "tone") == ["neutral", "neutral", "neutral", "bad", "bad", "neutral"]
     assert column(cards, "accent") == ["fixed", "bad", "fixed", "bad", "bad", "fixed"]
 
 
@@ -100,10 +102,10 @@ def test_commentary_without_figures_still_speaks_and_can_be_reworded(spark):
     assert rows(comments, "metric", "good", "category", "observation") == [(None, False, None, "Unbekannt.")] * 5
 
 
-def search(spark, spoil_report=lambda week, name: {}, spoil_sales=lambda week, name, category: {}):
-    """The causes found among twelve healthy regions over six weeks, after some rows are spoiled."""
+def search(spark, spoil_report=lambda week, name: {}, spoil_sales=lambda week, name, category: {}, weeks=6):
+    """The causes found among twelve healthy regions over some weeks, after some rows are spoiled."""
     healthy = ON_THE_LIMITS | {"cogs": 600_000}
-    keys = [(week, f"R{n}") for week in range(1, 7) for n in range(12)]
+    keys = [(week, f"R{n}") for week in range(1, weeks + 1) for n in range(12)]
     sold = {"revenue": 500_000, "orders": 500, "returns": 45}
     ops = [report(*key, **healthy | spoil_report(*key)) for key in keys]
     product = [report(*key, category=c, **sold | spoil_sales(*key, c)) for key in keys for c in ("Mats", "Toys")]
@@ -140,6 +142,17 @@ def test_dear_regions_are_named_in_order_and_held_against_their_own_targets(spar
     ]
 
 
+def test_a_long_miss_is_counted_from_its_first_week(spark):
+    cause = search(spark, lambda week, name: {"orders": 900} if name == "R2" and week > 5 else {}, weeks=35).first()
+    assert cause.weeks_running == 30 and "That makes 30 weeks in a row." in cause.explanation
+
+
+def test_a_kpi_that_cannot_be_worked_out_names_the_missing_figure(spark):
+    (cause,) = search(spark, lambda week, name: {"fulfillment_cost": None} if week == 6 else {}).collect()
+    assert (cause.kpi, cause.gap) == ("Cost per Order", None)
+    assert cause.explanation.startswith("Week 6 has no fulfilment cost, so")
+
+
 def test_one_bad_week_of_returns_is_found(spark):
     spoiled = {(2, "Mats"): {"returns": 200}}
     causes = search(spark, spoil_sales=lambda week, name, category: spoiled.get((week, category), {}))

@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, column, rows
@@ -10,6 +12,8 @@ from tests.tables import csv_lines, frame, region, report, update, write_tables
 from weekbook.jobs import adhoc, close, csv_exchange, publish, restate, store, validate
 from weekbook.jobs.running import run_stages, side_by_side
 from weekbook.registry import all_queries
+from weekbook.sources import csv_files
+from weekbook.sources.change_log import ChangeLog
 from weekbook.sources.csv_files import csv_source
 from weekbook.sources.tables import SchemaMismatch, read_tables
 
@@ -122,19 +126,91 @@ def test_a_load_refreshes_its_own_weeks_and_changes_nothing_the_second_time(spar
     ops = frame(spark, "weekly_ops", [report(1, revenue=1), report(1, revenue=2), report(2, revenue=5)])
     summary = restate.StoredSummary(ops, str(tmp_path))
 
-    def after(name: str, *updates: dict) -> list[tuple]:
-        summary.apply(name, frame(spark, "ops_updates", list(updates)))
+    def after(*updates: dict) -> list[tuple]:
+        summary.apply(frame(spark, "ops_updates", list(updates)))
         return sorted(rows(summary.table.read(), "week_num", "revenue", "revenue_change", "restated_regions"))
 
     summary.start()
     early = update(9, "2024-02-01", 1, revenue=10)
-    assert after("early", early) == [(1, 10, 7, 1), (2, 5, 0, 0)]
+    assert after(early) == [(1, 10, 7, 1), (2, 5, 0, 0)]
     final = [(1, None, None, 1), (2, 5, 0, 0), (3, 4, None, 1)]
-    assert after("late", update(2, "2024-05-01", 1), update(3, "2024-05-01", 3, revenue=4)) == final
-    assert after("early", early) == final
+    assert after(update(2, "2024-05-01", 1), update(3, "2024-05-01", 3, revenue=4)) == final
+    assert after(early) == final
 
     summary.start()
-    assert after("early", early) == [(1, 10, 7, 1), (2, 5, 0, 0)]
+    assert after(early) == [(1, 10, 7, 1), (2, 5, 0, 0)]
+
+
+def test_a_load_writes_only_its_own_reports_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    ops = frame(spark, "weekly_ops", [report(week, f"R{n}", revenue=1) for week in (1, 2) for n in range(500)])
+    summary, write = restate.StoredSummary(ops, str(tmp_path)), ChangeLog.write
+    summary.start()
+    load = frame(spark, "ops_updates", [update(1, "2024-02-01", 2, "R7", revenue=11)])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(ChangeLog, "write", lambda log, *change: (stop if log is summary.table else write)(log, *change))
+        summary.apply(load)
+    summary.apply(load)
+    assert sorted(rows(summary.table.read(), "week_num", "revenue")) == [(1, 500), (2, 510)]
+    assert [spark.read.parquet(str(path)).count() for path in tmp_path.glob("*/change=1")] == [1, 1, 1]
+
+
+def test_the_preview_leaves_nothing_behind_that_could_hide_a_later_store(spark, tmp_path):
+    first, second = (write_tables(tmp_path / f"in{n}", weekly_ops=[report(1, revenue=n)]) for n in (1, 2))
+    databases = spark.catalog.listDatabases()
+    for database in (None, "later"):
+        assert column(store.weekly_summary_preview(spark, first, database), "total_revenue") == [1]
+    assert spark.catalog.listDatabases() == databases and not spark.catalog.tableExists("v_weekly_summary")
+    assert column(store.weekly_summary_view(spark, second, str(tmp_path / "out"), "later"), "total_revenue") == [2]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        close.weekly_close,
+        store.build_reporting_store,
+        store.weekly_summary_view,
+        publish.publish_kpi_reports,
+        publish.publish_dashboard_datasets,
+        restate.upsert_ops_updates,
+    ],
+)
+def test_a_renamed_column_stops_a_job_before_it_writes(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path / "in", product_data=[], region_params=[], category_params=[], ops_updates=[])
+    renamed = frame(spark, "weekly_ops", [report(1)]).withColumnRenamed("cogs", "cost_of_goods")
+    renamed.write.parquet(f"{data_dir}/weekly_ops.parquet")
+    with pytest.raises(SchemaMismatch, match="cogs"):
+        job(spark, data_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("place", [0, 1, 2, 3, 4, 5, 6])
+def test_the_export_fails_on_a_bad_value_in_any_column(spark, tmp_path, monkeypatch, place):
+    # A made-up line, corrupted on purpose. In a name only a bare separator is malformed.
+    fields = ["1", "2024-01-01", "North", "Toys", "1.0", "2", "3"]
+    fields[place] = "oops,oops" if place in (2, 3) else "oops"
+
+    def corrupted_sink(df, path):
+        (tmp_path / "category_facts").mkdir()
+        (tmp_path / "category_facts" / "part.csv").write_text(f"{','.join(df.columns)}\n{','.join(fields)}\n")
+
+    monkeypatch.setattr(csv_files, "csv_sink", corrupted_sink)
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        csv_exchange.export_category_csv(spark, write_tables(tmp_path / "in", product_data=[]), str(tmp_path)).collect()
+
+
+def test_the_unlisted_regions_are_the_close_s_quarantine(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(close, "write_reports", stop)
+    with pytest.raises(Stopped):
+        close.weekly_close(spark, awkward_dir, str(tmp_path))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).groupBy("region").agg(F.count("*"), F.sum("revenue"))
+    assert_same_rows(all_queries()["unlisted_regions"](spark, awkward_dir).drop("suggested_region"), quarantined)
+
+
+def test_own_sql_never_answers_from_another_folder(spark, awkward_dir, tmp_path):
+    assert "product_data" in column(adhoc.run_sql_report(spark.newSession(), awkward_dir, "SHOW TABLES"), "tableName")
+    adhoc.run_sql_report(spark, awkward_dir)
+    with pytest.raises(AnalysisException, match="weekly_ops"):
+        adhoc.run_sql_report(spark, str(tmp_path / "nowhere"))
 
 
 def test_bad_lines_are_quarantined_with_their_reason(spark, tmp_path):

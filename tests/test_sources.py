@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import Stopped, assert_same_rows, column, rows
 from tests.tables import HEADER, csv_lines, frame, report, update
-from weekbook.sources import catalog, csv_files, keyed_table, tables, workspace
+from weekbook.sources import catalog, change_log, csv_files, keyed_table, tables, workspace
 from weekbook.sources.csv_lines import parse_report_lines
 from weekbook.sources.keyed_table import KeyedTable
 from weekbook.sources.schemas import PRODUCT_DATA, WEEKLY_OPS
@@ -97,6 +97,29 @@ def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", ["__init__.py", "part-time-staff.xlsx", "_notes", "year=2024/budget.csv", "a=b"])
+def test_files_that_only_resemble_output_are_not_replaced(spark, tmp_path, name):
+    tables.write_parquet(spark.range(1), str(tmp_path))
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("keep me")
+    with pytest.raises(FileExistsError, match=(tmp_path / name).name):
+        tables.write_parquet(spark.range(1), str(tmp_path))
+    assert (tmp_path / name).read_text() == "keep me"
+
+
+def test_a_change_log_compacts_and_takes_every_change_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "CHANGES_PER_SNAPSHOT", 2)
+    log, expected = change_log.ChangeLog(spark, str(tmp_path), amounts(spark).schema, ["week", "name"]), {}
+    for number in range(7):
+        changed = {(number, "a"): number, (0, None): -number}
+        for _ in range(2):
+            log.write(amounts(spark, *[(*key, value) for key, value in changed.items()]), number)
+        assert_same_rows(log.read(number - 1), [(*key, value) for key, value in expected.items()])
+        expected |= changed
+    assert_same_rows(log.read(among=amounts(spark, (0, None, 0), (1, "a", 0))), [(0, None, -6), (1, "a", 1)])
+    assert len(list(tmp_path.glob("*=*"))) == 4
+
+
 def test_an_unknown_table_is_named(spark):
     with pytest.raises(ValueError, match="unknown table 'weekly_opps'"):
         tables.read_table(spark, "anywhere", "weekly_opps")

@@ -5,17 +5,25 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import is_dataclass
+from dataclasses import is_dataclass, replace
+from datetime import date
 from functools import partial
 from typing import get_args
 
 from weekbook.jobs.publish import WRITERS
 from weekbook.operators.ordering import sort_rows
-from weekbook.registry import Query, all_queries, purpose
+from weekbook.plans.dashboard.commentary import DEFAULT_WORDING, Wording
+from weekbook.registry import Query, all_commands, purpose
 from weekbook.session import build_session
 from weekbook.sources import files
 
 _OPTION_HELP = {
+    "data_dir": "the folder that holds the input tables",
+    "store_dir": "the folder that build_reporting_store wrote",
+    "csv_dir": "the folder that holds ops, categories and targets as CSV",
+    "first_day": "the first day of week 1, as in 2025-03-31",
+    "currency": "the sign to show before amounts",
+    "wording": 'commentary to change, as in \'{"Cost per Order": {"observation": "An order cost {cost}."}}\'',
     "output_dir": "where to write; by default a new folder under spark.checkpoint.dir",
     "file_format": " or ".join(WRITERS),
     "limits": 'limits to change, as in \'{"high_cost": 55}\'',
@@ -35,6 +43,13 @@ def _from_json(settings_class: type, text: str) -> object:
         raise argparse.ArgumentTypeError(f"expected a JSON object with fields of {settings_class()}") from error
 
 
+def _wording(text: str) -> dict[str, Wording]:
+    try:
+        return DEFAULT_WORDING | {kpi: replace(DEFAULT_WORDING[kpi], **own) for kpi, own in json.loads(text).items()}
+    except (AttributeError, KeyError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"expected a JSON object with sentences for {list(DEFAULT_WORDING)}") from error
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -43,12 +58,16 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _options(query: Query) -> list[inspect.Parameter]:
-    return list(inspect.signature(query).parameters.values())[2:]
+    return list(inspect.signature(query).parameters.values())[1:]
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    if option.default is option.empty:
+        command.add_argument(option.name, help=_OPTION_HELP.get(option.name))
+        return
     flag = "--" + option.name.replace("_", "-")
     value_type = (get_args(option.annotation) or [option.annotation])[0]
+    value_type = {"first_day": date.fromisoformat, "wording": _wording}.get(option.name, value_type)
     if value_type is bool:
         parsing = {"action": "store_true"}
     else:
@@ -60,10 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser; its help lists everything that can be run."""
     parser = argparse.ArgumentParser(prog="weekbook", description="Weekly operations and finance reporting.")
     commands = parser.add_subparsers(title="queries and jobs", metavar="NAME", required=True)
-    for name, query in sorted(all_queries().items()):
+    for name, query in sorted(all_commands().items()):
         command = commands.add_parser(name, help=purpose(query).replace("%", "%%"), description=inspect.getdoc(query))
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
         for option in _options(query):
             _add_option(command, option)
         command.add_argument("--sort", metavar="KEYS", help="order of the result, as in --sort=-revenue,region")
@@ -83,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     options = {option.name: getattr(args, option.name) for option in _options(args.query)}
     spark = build_session(args.master, dict(args.conf or []))
-    result = args.query(spark, args.data_dir, **options)
+    result = args.query(spark, **options)
     if args.sort:
         result = sort_rows(result, args.sort.split(","))
     if args.save:

@@ -1,12 +1,14 @@
 """An analyst's own SQL over the input tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weekbook.plans.facts.row_metrics import category_row_metrics, with_row_metrics
 from weekbook.plans.reports.summary_view import VIEW_NAME, weekly_summary
 from weekbook.sources import files
-from weekbook.sources.catalog import sql_query
-from weekbook.sources.schemas import SCHEMAS
+from weekbook.sources.catalog import offer_tables
+from weekbook.sources.schemas import SCHEMAS, STORE_SCHEMAS
 from weekbook.sources.tables import read_table, table_path
 
 _DERIVED = {
@@ -39,13 +41,17 @@ def run_sql_report(spark: SparkSession, data_dir: str, statement: str = BEST_WEE
     """Run Spark SQL text over the input tables by name; by default it asks for each region's best week.
 
     Both fact tables come with their row metrics, such as ``ebitda`` and ``gpm_pct``, and the weekly summary
-    is there as ``v_weekly_summary``. What a statement does not use is not computed.
+    is there as ``v_weekly_summary``. A table that the folder lacks is unknown, whatever ran before.
     """
-    # Opening a table lists all its files, so only those whose name occurs in the text are opened.
-    mentioned = [name for name in [*SCHEMAS, VIEW_NAME] if name in statement.lower()]
     tables = {}
-    for name in mentioned:
+    for name in [*SCHEMAS, VIEW_NAME]:
         source, derive = _DERIVED.get(name, (name, lambda table: table))
         if files.exists(spark, table_path(data_dir, source)):
             tables[name] = derive(read_table(spark, data_dir, source))
-    return sql_query(spark, statement, tables)
+    offer_only(spark, tables)
+    return spark.sql(statement)
+
+
+def offer_only(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    """Make these tables available by name, and withdraw those of any other folder or store."""
+    offer_tables(spark, {**dict.fromkeys([*SCHEMAS, *STORE_SCHEMAS, VIEW_NAME]), **tables})

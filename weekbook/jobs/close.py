@@ -4,20 +4,21 @@ Each stage reads what the stages before it stored, so a stopped run resumes at t
 Once an input file or a setting changes, the close starts from the beginning.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbook.config import DEFAULT_LIMITS, Limits
+from weekbook.config import CURRENCY, DEFAULT_LIMITS, Limits
 from weekbook.functions import percent_change, round_half_up
 from weekbook.jobs.publish import write_dashboard, write_reports
 from weekbook.jobs.running import fingerprint, run_stages
 from weekbook.operators.joins import parameter_lookup
+from weekbook.plans.dashboard.commentary import DEFAULT_WORDING, Wording
 from weekbook.plans.facts.restatements import as_first_reported, restate
 from weekbook.plans.facts.row_metrics import ops_row_metrics
 from weekbook.sources import files
-from weekbook.sources.tables import read_tables, table_path, write_parquet
+from weekbook.sources.tables import read_checked, table_path, write_parquet
 from weekbook.sources.workspace import output_folder
 
 _INPUTS = ["weekly_ops", "ops_updates", "region_params", "product_data"]
@@ -29,10 +30,12 @@ def weekly_close(
     output_dir: str | None = None,
     file_format: str = "parquet",
     limits: Limits = DEFAULT_LIMITS,
+    currency: str = CURRENCY,
+    wording: Mapping[str, Wording] = DEFAULT_WORDING,
 ) -> DataFrame:
     """Restate, validate and store the facts, then publish everything; returns each week's close figures."""
     folder = output_folder(spark, output_dir, "close")
-    ops, updates, region_params, product = read_tables(spark, data_dir, *_INPUTS)
+    ops, updates, region_params, product = read_checked(spark, data_dir, *_INPUTS)
 
     def stored(name: str) -> DataFrame:
         return spark.read.parquet(files.join(folder, name))
@@ -44,18 +47,19 @@ def weekly_close(
         restated = restate(as_first_reported(ops), updates)
         return parameter_lookup(restated, region_params.select("region"), "region", source=ops)
 
-    def publish(write: Callable, name: str) -> None:
-        write(stored("facts"), product, files.join(folder, name), file_format, limits)
+    def publish(write: Callable, name: str, *style: object) -> None:
+        write(stored("facts"), product, files.join(folder, name), file_format, limits, *style)
 
     stages = {
         "merge": lambda: store("merged", merged()),
         "quarantine": lambda: store("quarantine", stored("merged").where(~F.col("is_known")).drop("is_known")),
         "facts": lambda: store("facts", ops_row_metrics(stored("merged").where("is_known"))),
         "reports": lambda: publish(write_reports, "reports"),
-        "dashboard": lambda: publish(write_dashboard, "dashboard"),
+        "dashboard": lambda: publish(write_dashboard, "dashboard", currency, wording),
     }
     inputs = fingerprint(spark, [table_path(data_dir, table) for table in _INPUTS])
-    run_stages(spark, stages, files.join(folder, "progress"), f"{inputs}, as {file_format}, by {limits}")
+    settings = f"as {file_format}, by {limits}, in {currency!r}, worded {dict(wording)}"
+    run_stages(spark, stages, files.join(folder, "progress"), f"{inputs}, {settings}")
     return close_figures(stored("facts"), stored("quarantine"))
 
 

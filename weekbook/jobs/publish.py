@@ -1,19 +1,21 @@
 """Write the standing reports and the dashboard datasets, each to its own folder."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbook.config import DEFAULT_LIMITS, Limits
+from weekbook.config import CURRENCY, DEFAULT_LIMITS, Limits
 from weekbook.jobs.running import side_by_side
-from weekbook.plans.dashboard import commentary, display, summaries
+from weekbook.plans.dashboard import display, summaries
+from weekbook.plans.dashboard.commentary import DEFAULT_WORDING, Wording, kpi_commentary
 from weekbook.plans.measures import weekly_totals
 from weekbook.plans.reports import company, detail, summary_view
 from weekbook.sources import files
 from weekbook.sources.csv_files import write_csv
-from weekbook.sources.tables import read_tables, write_parquet
+from weekbook.sources.schemas import PRODUCT_DATA
+from weekbook.sources.tables import read_checked, write_parquet
 from weekbook.sources.workspace import cached, output_folder
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv}
@@ -40,12 +42,21 @@ SHEETS = {
     "kpi_commentary": 4,
     "category_risk_table": 5,
 }
+CATEGORY_OUTPUTS = ["category_returns", "kpi_commentary", "category_risk_table"]
 
 
 def write_reports(
-    ops: DataFrame, product: DataFrame, folder: str, file_format: str = "parquet", limits: Limits = DEFAULT_LIMITS
+    ops: DataFrame,
+    product: DataFrame | None,
+    folder: str,
+    file_format: str = "parquet",
+    limits: Limits = DEFAULT_LIMITS,
 ) -> dict[str, DataFrame]:
-    """Write the eleven reports and return them as read back. The six weekly ones share one scan."""
+    """Write the eleven reports and return them as read back. The six weekly ones share one scan.
+
+    Without ``product``, the report on categories is left out.
+    """
+    product, left_out = _or_no_categories(ops.sparkSession, product)
     reports = {
         "gross_margin_trend": lambda: detail.gross_margin_trend(ops),
         "cost_per_order_ranking": lambda: detail.cost_per_order_ranking(ops, limits),
@@ -60,26 +71,37 @@ def write_reports(
         "weekly_summary_preview": lambda: summary_view.weekly_summary_preview(summary_view.weekly_summary(ops)),
     }
     with cached(weekly_totals(ops)):
-        return _write_all(ops.sparkSession, reports, lambda name: files.join(folder, name), file_format)
+        paths = {name: files.join(folder, name) for name in reports}
+        return _write_all(ops.sparkSession, reports, paths, file_format, left_out)
 
 
 def write_dashboard(
-    ops: DataFrame, product: DataFrame, folder: str, file_format: str = "parquet", limits: Limits = DEFAULT_LIMITS
+    ops: DataFrame,
+    product: DataFrame | None,
+    folder: str,
+    file_format: str = "parquet",
+    limits: Limits = DEFAULT_LIMITS,
+    currency: str = CURRENCY,
+    wording: Mapping[str, Wording] = DEFAULT_WORDING,
 ) -> dict[str, DataFrame]:
-    """Write the seven dashboard datasets, grouped by sheet, and return them as read back."""
+    """Write the seven dashboard datasets, grouped by sheet, and return them as read back.
+
+    Without ``product``, the two that need categories are left out.
+    """
+    product, left_out = _or_no_categories(ops.sparkSession, product)
+    regions = summaries.region_scorecard(ops)
     with cached(summaries.weekly_master(ops)) as master, cached(summaries.category_summary(product)) as categories:
         datasets = {
-            "kpi_cards": lambda: display.kpi_cards(master, limits),
-            "weekly_kpi_table": lambda: display.weekly_kpi_table(master, limits),
+            "kpi_cards": lambda: display.kpi_cards(master, limits, currency),
+            "weekly_kpi_table": lambda: display.weekly_kpi_table(master, limits, currency),
             "revenue_budget_series": lambda: display.revenue_budget_series(master),
             "margin_series": lambda: display.margin_series(master),
-            "region_scorecard_table": lambda: display.region_scorecard_table(summaries.region_scorecard(ops), limits),
-            "kpi_commentary": lambda: commentary.kpi_commentary(master, categories, limits),
-            "category_risk_table": lambda: display.category_risk_table(categories, limits),
+            "region_scorecard_table": lambda: display.region_scorecard_table(regions, limits, currency),
+            "kpi_commentary": lambda: kpi_commentary(master, categories, limits, wording, currency),
+            "category_risk_table": lambda: display.category_risk_table(categories, limits, currency),
         }
-        return _write_all(
-            ops.sparkSession, datasets, lambda name: files.join(folder, f"sheet_{SHEETS[name]}", name), file_format
-        )
+        paths = {name: files.join(folder, f"sheet_{sheet}", name) for name, sheet in SHEETS.items()}
+        return _write_all(ops.sparkSession, datasets, paths, file_format, left_out)
 
 
 def publish_kpi_reports(
@@ -90,7 +112,7 @@ def publish_kpi_reports(
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Write the eleven standing reports; returns each one's rows and revenue as read back."""
-    ops, product = read_tables(spark, data_dir, "weekly_ops", "product_data")
+    ops, product = read_checked(spark, data_dir, "weekly_ops", "product_data")
     written = write_reports(ops, product, output_folder(spark, output_dir, "reports"), file_format, limits)
     controls = [
         report.agg(
@@ -109,10 +131,13 @@ def publish_dashboard_datasets(
     output_dir: str | None = None,
     file_format: str = "parquet",
     limits: Limits = DEFAULT_LIMITS,
+    currency: str = CURRENCY,
+    wording: Mapping[str, Wording] = DEFAULT_WORDING,
 ) -> DataFrame:
     """Write the datasets behind the five dashboard sheets; returns each one's rows as read back."""
-    ops, product = read_tables(spark, data_dir, "weekly_ops", "product_data")
-    written = write_dashboard(ops, product, output_folder(spark, output_dir, "dashboard"), file_format, limits)
+    ops, product = read_checked(spark, data_dir, "weekly_ops", "product_data")
+    folder = output_folder(spark, output_dir, "dashboard")
+    written = write_dashboard(ops, product, folder, file_format, limits, currency, wording)
     controls = [
         dataset.agg(F.lit(name).alias("dataset"), F.lit(SHEETS[name]).alias("sheet"), F.count("*").alias("row_count"))
         for name, dataset in written.items()
@@ -125,13 +150,22 @@ def publish_dashboard_datasets(
 def _write_all(
     spark: SparkSession,
     builders: Mapping[str, Callable[[], DataFrame]],
-    path_of: Callable[[str], str],
+    paths: Mapping[str, str],
     file_format: str,
+    left_out: Sequence[str],
 ) -> dict[str, DataFrame]:
     if file_format not in WRITERS:
         raise ValueError(f"unknown file format {file_format!r}; use one of {', '.join(WRITERS)}")
 
     def write(name: str) -> DataFrame:
-        return WRITERS[file_format](builders[name](), path_of(name))
+        rows = builders[name]()
+        return WRITERS[file_format](rows.limit(0) if name in left_out else rows, paths[name])
+
+    # What an earlier run wrote for an output that is now left out is emptied, so that it cannot pass for current.
+    due = [name for name in builders if name not in left_out or files.exists(spark, paths[name])]
+    written = side_by_side(spark, {name: partial(write, name) for name in due})
+    return {name: rows for name, rows in written.items() if name not in left_out}
+
 
-    return side_by_side(spark, {name: partial(write, name) for name in builders})
+def _or_no_categories(spark: SparkSession, product: DataFrame | None) -> tuple[DataFrame, Sequence[str]]:
+    return (spark.createDataFrame([], PRODUCT_DATA), CATEGORY_OUTPUTS) if product is None else (product, [])

@@ -1,27 +1,42 @@
 """Load jobs that build the stored facts and the summary view over them."""
 
 import logging
+from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbook.config import DEFAULT_PLAN, PlanAssumptions
+from weekbook.config import DEFAULT_PLAN, FIRST_MONDAY, PlanAssumptions
+from weekbook.functions import week_start_date
 from weekbook.jobs.running import side_by_side
 from weekbook.operators.periods import latest_period
 from weekbook.plans.facts import order_rollup, row_metrics
 from weekbook.plans.planning.formula import plan_targets
 from weekbook.plans.reports import load_summary, summary_view
 from weekbook.sources import files
-from weekbook.sources.catalog import attach_input, database_for, table_replace, table_scan
+from weekbook.sources.catalog import attach_folder, database_for, table_scan
 from weekbook.sources.csv_files import write_csv
-from weekbook.sources.tables import read_table, read_tables, write_parquet
-from weekbook.sources.workspace import output_folder
+from weekbook.sources.csv_lines import loaded_reports, parse_report_lines, rejected_lines
+from weekbook.sources.schemas import STORE_SCHEMAS
+from weekbook.sources.store import Store
+from weekbook.sources.tables import read_checked, read_table, read_tables, write_parquet
+from weekbook.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 FACTS_TABLE = "ops"
 
+_PARAMETERS = ["category_params", "region_params"]
+_WEEKLY_FIGURES = """
+    WITH o AS (SELECT week_num, count(*) AS ops_rows FROM {ops} GROUP BY week_num),
+         c AS (SELECT week_num, count(*) AS pieces, sum(revenue) AS category_revenue FROM {categories} GROUP BY week_num),
+         t AS (SELECT week_num, sum(revenue_target) AS revenue_target FROM {targets} GROUP BY week_num)
+    SELECT week_num, week_start, total_revenue AS revenue, total_ebitda AS ebitda, category_revenue, revenue_target,
+           ops_rows, zeroifnull(pieces) AS category_rows
+    FROM {summary} JOIN o USING (week_num) LEFT JOIN c USING (week_num) LEFT JOIN t USING (week_num)
+"""
 # The amount by which each stored dataset is reconciled.
 _CONTROL_COLUMNS = {
     FACTS_TABLE: "ebitda",
@@ -43,54 +58,101 @@ def build_reporting_store(
     output_dir: str | None = None,
     database: str | None = None,
     plan: PlanAssumptions = DEFAULT_PLAN,
+    first_day: date | None = None,
 ) -> DataFrame:
     """Store the facts, their category split and the plan targets as tables and CSV, with the summary view.
 
-    The run's summary goes to ``run_summary``. Returns the rows and a control total of each output, as read
-    back from it.
+    With ``first_day``, every week is dated anew from that first day of week 1. The run's summary goes to
+    ``run_summary``. Returns the rows and a control total of each output, as read back from it.
     """
-    folder = output_folder(spark, output_dir, "store")
-    database = database_for(spark, files.join(folder, "tables"), database)
-    ops, category_params, region_params = read_tables(spark, data_dir, "weekly_ops", "category_params", "region_params")
-    datasets = {
-        FACTS_TABLE: row_metrics.ops_row_metrics(ops),
-        "categories": row_metrics.weighted_allocation(ops, category_params),
-        "targets": plan_targets(region_params, latest_period(ops), plan),
-    }
-
-    def store(name: str) -> DataFrame:
-        table = _replace_table(datasets[name], database, folder, name)
-        exported = write_csv(table, files.join(folder, "csv", name))
-        return _control_figures(exported, name, "csv").unionByName(_control_figures(table, name, "table"))
-
-    steps = {name: partial(store, name) for name in datasets}
-    stored = side_by_side(spark, steps | {"run_summary": partial(_emit_run_summary, ops, folder)})
+    ops, category_params, region_params = read_checked(spark, data_dir, "weekly_ops", *_PARAMETERS)
+    ops = _redated(ops, first_day)
+    store = Store(spark, output_folder(spark, output_dir, "store"))
+    database = database_for(spark, files.join(store.folder, "tables"), database)
+    targets = plan_targets(region_params, latest_period(ops), plan, first_day or FIRST_MONDAY)
+    datasets = _facts(ops, category_params) | {"targets": targets}
+
+    def build(name: str) -> DataFrame:
+        table = _replace_table(store, database, name, datasets[name])
+        store.export(name)
+        return _control_figures(store.csv(name), name, "csv").unionByName(_control_figures(table, name, "table"))
+
+    store.begin(rebuild=True)
+    steps = {name: partial(build, name) for name in datasets}
+    stored = side_by_side(spark, steps | {"run_summary": partial(_emit_run_summary, ops, store.folder)})
+    store.finish(plan, first_day)
     view = summary_view.weekly_summary_view(spark, database, FACTS_TABLE)
     return reduce(DataFrame.unionByName, [*map(stored.get, datasets), _control_figures(view, "summary", "view")])
 
 
+def extend_store(spark: SparkSession, store_dir: str, data_dir: str, database: str | None = None) -> DataFrame:
+    """Roll a store forward with the reports in ``ops_csv_lines``, rewriting only the weeks that they touch.
+
+    The new reports of a week and region replace its stored ones, and the targets are laid out up to the new last
+    week. Bad lines go to ``quarantine``. A load can be run again, whether it was stopped or not. Returns each
+    week's rows and totals as read back.
+    """
+    store = Store(spark, files.absolute(spark, store_dir))
+    plan, first_day = store.settings()
+    lines, category_params, region_params = read_checked(spark, data_dir, "ops_csv_lines", *_PARAMETERS)
+    parsed = materialize(parse_report_lines(lines))
+    reports = _redated(loaded_reports(parsed), first_day)
+    new_rows = reports.groupBy("week_num").agg(F.count("*").alias("new_rows"))
+
+    reported, planned = [row.week_num for row in new_rows.collect()], store.last_week()
+    last = max([planned, *reported])
+    targets = plan_targets(region_params, last, plan, first_day or FIRST_MONDAY).where(F.col("week_num") > planned)
+
+    def load(name: str, rows: DataFrame, weeks: list[int]) -> None:
+        store.upsert(name, rows)
+        store.export(name, weeks)
+
+    # Named by its content, a load keeps the quarantine of other loads and replaces only its own.
+    digest = parsed.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*lines.columns))))).first()[0]
+    write_parquet(rejected_lines(parsed), files.join(store.folder, "quarantine", f"load=x{digest}"))
+    store.begin()
+    steps = {name: partial(load, name, rows, reported) for name, rows in _facts(reports, category_params).items()}
+    side_by_side(spark, steps | {"targets": partial(load, "targets", targets, list(range(planned + 1, last + 1)))})
+    store.finish(plan, first_day)
+
+    database = database_for(spark, files.join(store.folder, "tables"), database)
+    tables = {name: _attach(store, database, name) for name in STORE_SCHEMAS}
+    summary = summary_view.weekly_summary_view(spark, database, FACTS_TABLE)
+    weeks = weekly_store_figures(summary, tables).join(new_rows, "week_num", "left").fillna({"new_rows": 0})
+    counts = ["ops_rows", "new_rows", "category_rows"]
+    return weeks.select("week_num", *counts, "revenue", "ebitda", "category_revenue", "revenue_target")
+
+
+def weekly_store_figures(summary: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each reported week's totals from the summary view, beside its rows and totals in the stored tables."""
+    return summary.sparkSession.sql(_WEEKLY_FIGURES, summary=summary, **{name: tables[name] for name in STORE_SCHEMAS})
+
+
 def weekly_summary_view(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Store the facts as a table and return what the weekly summary view over it shows."""
-    folder = output_folder(spark, output_dir, "store")
-    database = database_for(spark, files.join(folder, "tables"), database)
-    facts = row_metrics.ops_row_metrics(read_table(spark, data_dir, "weekly_ops"))
-    _replace_table(facts, database, folder, FACTS_TABLE)
+    (ops,) = read_checked(spark, data_dir, "weekly_ops")
+    store = Store(spark, output_folder(spark, output_dir, "store"))
+    database = database_for(spark, files.join(store.folder, "tables"), database)
+    store.begin(rebuild=True)
+    _replace_table(store, database, FACTS_TABLE, row_metrics.ops_row_metrics(ops))
     return summary_view.weekly_summary_view(spark, database, FACTS_TABLE)
 
 
 def weekly_summary_preview(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The first four weeks of the weekly summary view.
 
-    Unless ``database`` already has the view, it is laid over the input files; nothing is copied.
+    Unless ``database`` has the view, a temporary one is laid over the input files. Nothing is left behind.
     """
-    database = database_for(spark, output_folder(spark, None, "preview"), database)
-    view = f"{database}.{summary_view.VIEW_NAME}"
-    if not spark.catalog.tableExists(view):
-        attach_input(spark, data_dir, "weekly_ops", database)
-        summary_view.weekly_summary_view(spark, database, "weekly_ops")
-    return summary_view.weekly_summary_preview(table_scan(spark, view))
+    view = summary_view.VIEW_NAME
+    if database and spark.catalog.tableExists(f"{database}.{view}"):
+        return summary_view.weekly_summary_preview(table_scan(spark, f"{database}.{view}"))
+    summary_view.weekly_summary(read_table(spark, data_dir, "weekly_ops")).createOrReplaceTempView(view)
+    try:
+        return summary_view.weekly_summary_preview(table_scan(spark, view))
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def weekly_facts_from_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,8 +163,24 @@ def weekly_facts_from_orders(spark: SparkSession, data_dir: str, output_dir: str
     return write_parquet(facts, files.join(output_folder(spark, output_dir, "orders"), "weekly_facts"))
 
 
-def _replace_table(df: DataFrame, database: str, folder: str, name: str) -> DataFrame:
-    return table_replace(df, f"{database}.{name}", files.join(folder, "tables", name))
+def _redated(ops: DataFrame, first_day: date | None) -> DataFrame:
+    return ops.withColumn("week_start", week_start_date("week_num", first_day)) if first_day else ops
+
+
+def _facts(ops: DataFrame, category_params: DataFrame) -> dict[str, DataFrame]:
+    return {
+        FACTS_TABLE: row_metrics.ops_row_metrics(ops),
+        "categories": row_metrics.weighted_allocation(ops, category_params),
+    }
+
+
+def _replace_table(store: Store, database: str, name: str, rows: DataFrame) -> DataFrame:
+    store.replace(name, rows)
+    return _attach(store, database, name)
+
+
+def _attach(store: Store, database: str, name: str) -> DataFrame:
+    return attach_folder(store.spark, f"{database}.{name}", store.path(name), STORE_SCHEMAS[name])
 
 
 def _control_figures(df: DataFrame, dataset: str, form: str) -> DataFrame:

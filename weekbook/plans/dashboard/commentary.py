@@ -66,18 +66,18 @@ DEFAULT_WORDING = {
 }
 
 
-def _figures(limits: Limits) -> dict[str, Column]:
+def _figures(limits: Limits, currency: str) -> dict[str, Column]:
     """The texts that a sentence can name."""
     low, high = limits.gross_margin_low_pct, limits.gross_margin_high_pct
     amounts = ["revenue", "budget", "gross_profit", "ebitda", "fulfillment_cost"]
     return {
-        **{name: format_money(name, 2, millions=True) for name in amounts},
+        **{name: format_money(name, 2, millions=True, currency=currency) for name in amounts},
         "variance": format_percent("budget_var_pct", 2, signed=True),
         "gross_margin": format_percent("gpm_pct", 2),
         "margin_side": range_check("gpm_pct", low, high),
         "margin_band": F.lit(f"{low:g}–{high:g}%"),
-        "cost": format_money("cpo", 2),
-        "cost_limit": F.lit(f"{CURRENCY}{limits.high_cost:g}"),
+        "cost": format_money("cpo", 2, currency=currency),
+        "cost_limit": F.lit(f"{currency}{limits.high_cost:g}"),
         "ebitda_margin": format_percent("ebitda_pct", 2),
         "opex_share": format_percent("opex_pct", 2),
         "opex_goal": F.lit(f"{limits.opex_goal_pct:g}%"),
@@ -90,9 +90,10 @@ def kpi_commentary(
     categories: DataFrame,
     limits: Limits = DEFAULT_LIMITS,
     wording: Mapping[str, Wording] = DEFAULT_WORDING,
+    currency: str = CURRENCY,
 ) -> DataFrame:
     """Five rows on the latest week. The returns row is about the worst named category over all weeks."""
-    good, figures = verdicts(limits), _figures(limits)
+    good, figures = verdicts(limits), _figures(limits, currency)
 
     def comment(kpi: str, metric: str, verdict: Column, code: Column) -> Column:
         words, undefined = wording[kpi], F.col(metric).isNull()

@@ -42,22 +42,22 @@ def _trend(figure: str, unit: str | None = None) -> Column:
 
 
 def _either(verdict: Column, if_good: str, if_bad: str) -> Column:
-    return F.when(verdict, if_good).when(~verdict, if_bad)
+    return F.when(verdict, if_good).otherwise(if_bad)
 
 
-def kpi_cards(master: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def kpi_cards(master: DataFrame, limits: Limits = DEFAULT_LIMITS, currency: str = CURRENCY) -> DataFrame:
     """Six headline cards for the latest week. With only one week, the trend subtitles are null."""
     good = verdicts(limits)
     # The cards' subtitles and labels, as the dashboard shows them.
     margin_note = F.lit(f"Target: {limits.gross_margin_low_pct:g}–{limits.gross_margin_high_pct:g}%")
     budget_note = _either(good.budget, "Above plan ✓", "Below plan ✗")
-    cost_note = _either(good.cost, "✓ Within limit", f"⚠ Above {CURRENCY}{limits.high_cost:g} limit")
+    cost_note = _either(good.cost, "✓ Within limit", f"⚠ Above {currency}{limits.high_cost:g} limit")
     cards = F.array(
-        _card("WEEKLY REVENUE", format_money("revenue", millions=True), _trend("revenue", "%")),
+        _card("WEEKLY REVENUE", format_money("revenue", millions=True, currency=currency), _trend("revenue", "%")),
         _card("GROSS MARGIN", format_percent("gpm_pct"), margin_note, good.gross_margin),
         _card("EBITDA MARGIN", format_percent("ebitda_pct"), _trend("ebitda_pct", "pp")),
         _card("VS BUDGET", format_percent("budget_var_pct", signed=True), budget_note, good.budget),
-        _card("COST / ORDER", format_money("cpo"), cost_note, good.cost),
+        _card("COST / ORDER", format_money("cpo", currency=currency), cost_note, good.cost),
         _card("TOTAL ORDERS", format_count("total_orders"), _trend("total_orders")),
     )
     return (
@@ -67,43 +67,45 @@ def kpi_cards(master: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     )
 
 
-def weekly_kpi_table(master: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def weekly_kpi_table(master: DataFrame, limits: Limits = DEFAULT_LIMITS, currency: str = CURRENCY) -> DataFrame:
     """The weekly KPIs as text, with flags for budget variance and cost per order."""
     return master.select(
         "week_num",
         text_template("{week}  {week_start}", week=week_label()).alias("week_label"),
-        format_money("revenue", 2, millions=True).alias("revenue_text"),
+        format_money("revenue", 2, millions=True, currency=currency).alias("revenue_text"),
         format_percent("budget_var_pct", 2, signed=True).alias("variance_text"),
         format_percent("gpm_pct").alias("gpm_text"),
         format_percent("ebitda_pct").alias("ebitda_text"),
-        format_money("cpo").alias("cpo_text"),
+        format_money("cpo", currency=currency).alias("cpo_text"),
         format_count("total_orders").alias("orders_text"),
         *_flags("budget_var_pct", "cpo", limits),
     ).orderBy("week_num")
 
 
-def region_scorecard_table(scorecard: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def region_scorecard_table(
+    scorecard: DataFrame, limits: Limits = DEFAULT_LIMITS, currency: str = CURRENCY
+) -> DataFrame:
     """The region scorecard as text, largest region first, with the same two flags as the weekly table."""
     return sort_rows(scorecard, ["-revenue", "region"]).select(
         "region",
-        format_money("revenue", millions=True).alias("revenue_text"),
+        format_money("revenue", millions=True, currency=currency).alias("revenue_text"),
         format_percent("gpm_pct").alias("gpm_text"),
         format_percent("ebitda_pct").alias("ebitda_text"),
         format_count("orders").alias("orders_text"),
-        format_money("cost_per_order").alias("cpo_text"),
+        format_money("cost_per_order", currency=currency).alias("cpo_text"),
         format_percent("budget_var", signed=True).alias("variance_text"),
         *_flags("budget_var", "cost_per_order", limits),
     )
 
 
-def category_risk_table(categories: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def category_risk_table(categories: DataFrame, limits: Limits = DEFAULT_LIMITS, currency: str = CURRENCY) -> DataFrame:
     """The category summary as text, highest return rate first, with each category's risk band."""
     return sort_rows(categories, ["-return_rate_pct", "category"]).select(
         "category",
         format_count("orders").alias("orders_text"),
         format_count("returns").alias("returns_text"),
         format_percent("return_rate_pct", 2).alias("rate_text"),
-        format_money("revenue", millions=True).alias("revenue_text"),
+        format_money("revenue", millions=True, currency=currency).alias("revenue_text"),
         return_risk("return_rate_pct", limits).alias("risk"),
     )
 

@@ -24,11 +24,11 @@ cards(position, label, value_text, subtitle, accent) AS (
            if(ebitda_move > 0, '▲', '▼') || printf(' %.1fpp WoW', abs(ebitda_move)), 'fixed' FROM latest
     UNION ALL
     SELECT 4, 'VS BUDGET', printf('%+.1f%%', var),
-           CASE WHEN var >= 0 THEN 'Above plan ✓' WHEN var < 0 THEN 'Below plan ✗' END,
+           CASE WHEN var >= 0 THEN 'Above plan ✓' ELSE 'Below plan ✗' END,
            if(var >= 0, 'good', 'bad') FROM latest
     UNION ALL
     SELECT 5, 'COST / ORDER', printf('₹%.1f', cpo),
-           CASE WHEN cpo <= 52 THEN '✓ Within limit' WHEN cpo > 52 THEN '⚠ Above ₹52 limit' END,
+           CASE WHEN cpo <= 52 THEN '✓ Within limit' ELSE '⚠ Above ₹52 limit' END,
            if(cpo <= 52, 'good', 'bad') FROM latest
     UNION ALL
     SELECT 6, 'TOTAL ORDERS', format('{:,}', total_orders),

@@ -16,18 +16,23 @@ def all_queries() -> dict[str, Query]:
     return _find("weekbook.plans", "weekbook.jobs", "weekbook.streaming")
 
 
+def all_commands() -> dict[str, Query]:
+    """``all_queries``, and the jobs that start from a store or from CSV facts instead of an input folder."""
+    return all_queries() | _find("weekbook.jobs", source="store_dir") | _find("weekbook.jobs", source="csv_dir")
+
+
 def all_examples() -> dict[str, Query]:
     """The example of each building block, by that block's name."""
     return _find("weekbook.examples")
 
 
-def _find(*packages: str) -> dict[str, Query]:
+def _find(*packages: str, source: str = "data_dir") -> dict[str, Query]:
     found = {}
     for package in map(import_module, packages):
         for module in walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
                 defined_here = function.__module__ == module.name and not name.startswith("_")
-                if defined_here and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                if defined_here and list(inspect.signature(function).parameters)[:2] == ["spark", source]:
                     found[name] = function
     return found
 

@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from weekbook.sources import files
 from weekbook.sources.schemas import schema_of
@@ -28,6 +29,12 @@ def attach_input(spark: SparkSession, data_dir: str, table: str, database: str)
     return name
 
 
+def attach_folder(spark: SparkSession, name: str, path: str, schema: StructType) -> DataFrame:
+    """Let a table's name stand for all Parquet files below a folder from now on, and return the table."""
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
+    return spark.catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
+
+
 def table_scan(spark: SparkSession, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     """A table or view by name, with all or some of its columns."""
     return spark.table(name).select(*columns)
@@ -49,10 +56,16 @@ def view_create(spark: SparkSession, name: str, statement: str) -> DataFrame:
     return table_scan(spark, name)
 
 
-def sql_query(
-    spark: SparkSession, statement: str, tables: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
+def offer_tables(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> None:
+    """Make each table a temporary view. A name with None loses the view that it may still have."""
+    for name, df in tables.items():
+        if df is None:
+            spark.catalog.dropTempView(name)
+        else:
+            df.createOrReplaceTempView(name)
+
+
+def sql_query(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame | None] | None = None) -> DataFrame:
     """Run SQL text over the catalog, after making ``tables`` available as temporary views."""
-    for name, df in (tables or {}).items():
-        df.createOrReplaceTempView(name)
+    offer_tables(spark, tables or {})
     return spark.sql(statement)

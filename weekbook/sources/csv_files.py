@@ -1,9 +1,12 @@
 """CSV files that round-trip: UTF-8, a header, ISO dates, empty fields for nulls and doubled quotes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weekbook.functions import uses_all
 from weekbook.sources import files
 
 _DIALECT = {
@@ -24,23 +27,25 @@ def _plain_number(name: str) -> Column:
     return F.when(whole, F.concat(amount.cast("long"), F.lit(".0"))).otherwise(amount.cast("string"))
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Replace a folder with the rows as CSV files, one per task, each with a header."""
+def csv_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False) -> None:
+    """Replace a folder, or only the partitions that have rows here, with CSV files that each have a header."""
     files.check_replaceable(df.sparkSession, path)
     amounts = {name: _plain_number(name) for name, data_type in df.dtypes if data_type == "double"}
-    df.withColumns(amounts).write.mode("overwrite").options(**_DIALECT).csv(path)
+    writer = df.withColumns(amounts).write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(**_DIALECT, partitionOverwriteMode="dynamic" if keep_other_partitions else "static").csv(path)
 
 
 def csv_source(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
-    """Read CSV files under a declared schema. A wrong header or a malformed line fails the read.
+    """Read the CSV files at or below a path under a declared schema. A wrong header or a malformed line fails the read.
 
-    Spark parses only the columns that a query uses. Files whose fields hold no line breaks can be read
-    with ``multi_line=False``, which lets Spark split a large file over many tasks.
+    Every column is parsed, whichever a query uses; Spark alone would pass over a bad value in an unused one. Files
+    whose fields hold no line breaks can be read with ``multi_line=False``, which splits a large file over many tasks.
     """
     return (
         spark.read.schema(schema)
-        .options(**_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=multi_line)
+        .options(**_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=multi_line, recursiveFileLookup=True)
         .csv(path)
+        .where(uses_all(*schema.names))
     )
 
 

@@ -4,8 +4,12 @@ import re
 
 from pyspark.sql import SparkSession
 
-# Data files, markers, their checksums, work in progress, and partition folders.
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\.spark-staging-|\w+=")
+_UUID = r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_OUTPUT = rf"part-\d{{5,}}-{_UUID}(_\d+)?[.-]c\d{{3,}}(\.\w+)+|_SUCCESS"
+# The names that Spark gives to data files, markers and their checksums; to work in progress; and to partitions.
+_OUTPUT_FILE = re.compile(rf"{_OUTPUT}|\.({_OUTPUT})\.crc")
+_UNFINISHED_FOLDER = re.compile(rf"_temporary|\.spark-staging-{_UUID}")
+_PARTITION_FOLDER = re.compile(r"\w+=.*")
 
 
 def join(folder: str, *names: str) -> str:
@@ -57,8 +61,13 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        name = entries.next().getPath().getName()
-        if not _WRITTEN_BY_SPARK.match(name):
-            raise FileExistsError(f"will not replace {path}: {name} is not part of an earlier output")
+    folders = [location]
+    while folders:
+        entries = file_system.listStatusIterator(folders.pop())
+        while entries.hasNext():
+            entry = entries.next()
+            name, is_folder = entry.getPath().getName(), entry.isDirectory()
+            if is_folder and _PARTITION_FOLDER.fullmatch(name):
+                folders.append(entry.getPath())
+            elif not (_UNFINISHED_FOLDER if is_folder else _OUTPUT_FILE).fullmatch(name):
+                raise FileExistsError(f"will not replace {path}: {name} is not part of an earlier output")

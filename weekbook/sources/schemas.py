@@ -97,6 +97,9 @@ SCHEMAS = {
     "sale_calendar": _schema(sale_name=STRING, first_week=LONG, last_week=LONG, uplift=DOUBLE),
 }
 
+# The tables of the reporting store, which are also the files of a CSV export.
+STORE_SCHEMAS = {"ops": OPS_FACTS, "categories": CATEGORY_FACTS, "targets": SCHEMAS["region_targets"]}
+
 # The order system's tables have more columns; these are the ones that the weekly roll-up reads.
 ORDER_SYSTEM_SCHEMAS = {
     "lineitem": _schema(
