@@ -13,8 +13,9 @@ from weekbook.llm.corpus import computed_once, texts_of
 from weekbook.llm.license_rules import KEYWORDS, RULES, SENTENCES
 
 _OTHER = "-"
-# A stop before white space, unless it shortens "version" or follows the number of a clause; or a line without words.
-_SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\n[ \t#*/]{0,8}\d\.)[\"')]*(?=\s)|\n[ \t\r#*/;=-]*(?=\n)"
+# A stop before white space, unless it shortens "version" or follows the number of a clause; the colon before a list
+# of conditions; or a line without words.
+_SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\n[ \t#*/]{0,8}\d\.)[\"')]*(?=\s)|:(?<=met:|conditions:)|\n[ \t\r#*/;=-]*(?=\n)"
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
