@@ -9,7 +9,7 @@ A bucket reports a spanning forest of its similar pairs, never the pairs themsel
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import pairwise
 
@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.llm.batches import utf8
+from weekbook.llm.batches import bounds_of
 from weekbook.llm.components import local_components
-from weekbook.llm.joins import lookup
+from weekbook.llm.joins import Lookup, held
 from weekbook.llm.shingles import BYTES_PER_TOKEN, SKETCH_TOKENS
 from weekbook.sources.workspace import materialize
 
+# A bucket of up to this many times the limit is split further inside one task, instead of by another shuffle.
+_BUCKETS_PER_TASK = 4
 _USUAL_DEPTH = 6
 _STANDARD_ERRORS = 4
 
@@ -31,8 +33,8 @@ _STANDARD_ERRORS = 4
 def candidate_edges(sets: DataFrame, threshold: float, recall: float, bucket_limit: int) -> DataFrame:
     """Edges (``node``, ``other``) that connect each pair at or over the threshold with probability ``recall``.
 
-    ``sets`` is a stored table of a unique ``doc_id`` and its ``sketch``. The edges also connect some less similar
-    sets, so an exact comparison has to follow.
+    ``sets`` is a stored table of a unique ``doc_id``, its ``tokens`` and its ``sketch``. The edges also connect some
+    less similar sets, so an exact comparison has to follow.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and bucket_limit > 1):
         raise ValueError("threshold and recall must lie between 0 and 1, and a bucket must hold two sets")
@@ -57,74 +59,106 @@ def runs_needed(threshold: float, recall: float, depth: int) -> int:
 
 def _run(sets: DataFrame, runs: range, threshold: float, radius: int, limit: int) -> tuple[list[DataFrame], int]:
     """Several runs side by side, a level at a time. Gives their edges and the depth that they reached."""
-    unsplit = sets.select("doc_id", "sketch", F.explode(F.lit(list(runs))).alias("path"))
+    roots = sets.withColumn("path", F.explode(F.lit(list(runs))))
+    firsts = _split(roots, threshold, _long_token).select("doc_id", "path")
+    # Nearly all buckets of the first split hold one set. They are sorted out before any sketch is shuffled.
+    sizes = firsts.groupBy("path").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    in_company = Lookup(sizes, ["path"], weight="size").extend(firsts, spread_by="doc_id").dropna(subset="size")
+    members = in_company.join(sets, "doc_id")
+
     leaves, edges = [], []
     while True:
-        # Buckets are measured without their sketches, since nearly all hold one set and end here.
-        members = _split(unsplit, threshold)
-        sizes = materialize(members.groupBy("path").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-        sized = lookup(members, sizes, ["path"], weight="size", spread_by="doc_id").dropna(subset="size")
-        level = materialize(sized.join(sets.select("doc_id", "sketch"), "doc_id"))
-        leaves.append(level.where(F.col("size") <= limit))
-        if sizes.where(F.col("size") > limit).count() == 0:
-            return [*edges, _brute_force(reduce(DataFrame.union, leaves), radius)], len(leaves)
-        unsplit, dense = _take_out_dense_groups(level.where(F.col("size") > limit), radius, limit)
+        members = held(members.select("doc_id", "sketch", "path"))
+        pivot = F.min_by(F.struct("doc_id", "sketch"), F.xxhash64("doc_id", "path"))
+        buckets = members.groupBy("path").agg(F.count("*").alias("size"), pivot.alias("pivot"))
+        large = Lookup(buckets.where(F.col("size") > _BUCKETS_PER_TASK * limit), ["path"], weight="size")
+        placed = large.extend(members, spread_by="doc_id")
+        leaves.append(placed.where(F.col("size").isNull()).select(*members.columns, F.lit(len(leaves) + 1).alias("depth")))
+        if large.is_empty:
+            break
+        unsplit, dense = _take_out_dense_groups(placed.dropna(subset="size").drop("size"), radius, limit)
         edges.append(dense)
+        members = _split(unsplit, threshold, _short_token)
+
+    found = materialize(_finish_in_tasks(reduce(DataFrame.union, leaves), threshold, radius, limit))
+    return [*edges, found.drop("depth")], max(len(leaves), found.agg(F.max("depth")).first()[0] or 0)
 
 
-def _split(members: DataFrame, threshold: float) -> DataFrame:
+def _split(members: DataFrame, threshold: float, token_at: Callable[[Column], Column]) -> DataFrame:
     whole, part = divmod(1 / threshold, 1)
     children = int(whole) + (F.pmod(F.xxhash64("path"), F.lit(1 << 20)) < part * (1 << 20)).cast("int")
     position = F.pmod(F.xxhash64("path", "child"), F.lit(SKETCH_TOKENS)).cast("int")
-    token = F.substring("sketch", position * BYTES_PER_TOKEN + 1, BYTES_PER_TOKEN)
     branched = members.withColumn("child", F.explode(F.sequence(F.lit(1), children)))
-    return branched.select("doc_id", F.xxhash64("path", "child", token).alias("path"))
+    return branched.withColumn("path", F.xxhash64("path", "child", token_at(position)))
+
+
+def _long_token(position: Column) -> Column:
+    return F.substring("tokens", position * BYTES_PER_TOKEN + 1, BYTES_PER_TOKEN)
+
+
+def _short_token(position: Column) -> Column:
+    return F.call_function("shiftright", F.col("sketch")[F.shiftright(position, 3)], position % 8 * 8).bitwiseAND(0xFF)
 
 
 def _take_out_dense_groups(members: DataFrame, radius: int, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Splitting does not shrink a crowd of near copies, so one that surrounds a random member leaves its bucket.
+    """Splitting does not shrink a crowd of near copies, so one that surrounds a bucket's random ``pivot`` leaves it.
 
-    The crowd is connected to that member, and so is every set that the triangle inequality allows to be similar to
-    one of the crowd. No pair is lost. Gives the members that go on, and those edges.
+    The crowd is connected to the pivot, and so is every set that the triangle inequality allows to be similar to one
+    of the crowd. No pair is lost. Gives the members that go on, and those edges.
     """
-    draw = F.xxhash64("doc_id", "path")
-    pivots = members.groupBy("path", "size").agg(F.min_by(F.struct("doc_id", "sketch"), draw).alias("pivot"))
-    placed = lookup(members.drop("size"), materialize(pivots), ["path"], weight="size", spread_by="doc_id")
-    distance = _distance("sketch", "pivot.sketch").alias("distance")
-    placed = materialize(placed.select("doc_id", "sketch", "path", F.col("pivot.doc_id").alias("pivot"), distance))
-
+    placed = members.withColumn("distance", _distance("sketch", "pivot.sketch"))
     near = F.col("distance") <= radius
     crowds = placed.groupBy("path").agg(
         F.count("*").alias("size"), F.count_if(near).alias("crowd"), F.max(F.when(near, F.col("distance"))).alias("rim")
     )
-    judged = lookup(placed, materialize(crowds.where(2 * F.col("crowd") > limit)), ["path"], "size", "doc_id")
-    edges = judged.where(F.col("distance") <= F.col("rim") + radius).select("doc_id", "pivot").toDF("node", "other")
-    return judged.where(F.col("rim").isNull() | ~near).select("doc_id", "sketch", "path"), edges
+    judged = Lookup(crowds.where(2 * F.col("crowd") > limit), ["path"], weight="size").extend(placed, spread_by="doc_id")
+    reached = judged.where(F.col("distance") <= F.col("rim") + radius)
+    return judged.where(F.col("rim").isNull() | ~near), reached.select("doc_id", "pivot.doc_id").toDF("node", "other")
 
 
-def _tokens(sketches: pa.Array) -> np.ndarray:
-    return utf8(sketches)[0].view("<u4").reshape(-1, SKETCH_TOKENS)
+def _distance(left: str, right: str) -> Column:
+    """In how many bytes two sketches differ."""
 
+    def differing_bytes(ours: Column, theirs: Column) -> Column:
+        bits = ours.bitwiseXOR(theirs)
+        for shift in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(0x0101010101010101))
 
-def _distance(left: str, right: str) -> Column:
-    def differing(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        return pa.array((_tokens(ours) != _tokens(theirs)).sum(axis=1))
+    return F.aggregate(F.zip_with(left, right, differing_bytes), F.lit(0), lambda total, count: total + count)
 
-    return F.arrow_udf(differing, "long")(left, right)
 
+def _finish_in_tasks(members: DataFrame, threshold: float, radius: int, limit: int) -> DataFrame:
+    """The spanning forests of buckets that fit a task. Each bucket's first row also tells the ``depth`` it reached."""
 
-def _brute_force(members: DataFrame, radius: int) -> DataFrame:
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sketches = batch["members"].flatten().flatten()
-            tokens, bounds = _tokens(sketches), batch["members"].offsets.to_numpy()
-            roots = np.arange(len(ids))
-            for first, last in pairwise(bounds - bounds[0]):
-                roots[first:last] = first + _forest(tokens[first:last], radius)
-            yield pa.record_batch({"node": ids, "other": ids.take(roots)}).filter(roots != np.arange(len(ids)))
-
-    buckets = members.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("doc_id", "sketch"))).alias("members"))
-    return buckets.select("members").mapInArrow(forests, "node long, other long")
+            tokens = sketches.flatten().to_numpy().view(np.uint8).reshape(-1, SKETCH_TOKENS)
+            bounds = bounds_of(batch["members"].value_lengths().to_numpy())
+            roots, depths = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+            for (first, last), path, depth in zip(pairwise(bounds), batch["path"], batch["depth"], strict=True):
+                own, splits = _finish(tokens[first:last], abs(path.as_py()), threshold, radius, limit)
+                roots[first:last], depths[first] = first + own, depth.as_py() + splits
+            edges = pa.record_batch({"node": ids, "other": ids.take(roots), "depth": depths})
+            yield edges.filter((roots != np.arange(len(ids))) | (depths > 1))
+
+    in_order = F.sort_array(F.collect_list(F.struct("doc_id", "sketch"))).alias("members")
+    buckets = members.groupBy("path", "depth").agg(in_order).where(F.size("members") > 1)
+    return buckets.mapInArrow(forests, "node long, other long, depth long")
+
+
+def _finish(tokens: np.ndarray, seed: int, threshold: float, radius: int, limit: int) -> tuple[np.ndarray, int]:
+    """The same recursion on one bucket in memory. Gives each sketch's root, and the most splits that any took."""
+    if len(tokens) <= limit or 2 * np.sum(np.count_nonzero(tokens != tokens[seed % len(tokens)], axis=1) <= radius) > limit:
+        return _forest(tokens, radius), 0
+    chance, members, roots, deepest = np.random.default_rng(seed), [[0]], [[0]], 0
+    for position in chance.integers(SKETCH_TOKENS, size=int(1 / threshold + chance.random())):
+        for token in np.flatnonzero(np.bincount(tokens[:, position]) > 1):
+            child = np.flatnonzero(tokens[:, position] == token)
+            own, splits = _finish(tokens[child], chance.integers(1 << 62), threshold, radius, limit)
+            members, roots, deepest = [*members, child], [*roots, child[own]], max(deepest, splits)
+    return local_components(len(tokens), np.concatenate(members), np.concatenate(roots)), deepest + 1
 
 
 def _forest(tokens: np.ndarray, radius: int) -> np.ndarray:

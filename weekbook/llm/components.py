@@ -1,31 +1,36 @@
 """Connected components: across the cluster, and of a small graph inside a task."""
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.llm.joins import lookup
+from weekbook.llm.joins import Lookup, held
 from weekbook.sources.workspace import materialize
 
+_PASSES_PER_CHECKPOINT = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge (``node``, ``other``) joins to another, the least node of its ``component``.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014) until only stars are left, which takes
+    Alternates the small-star and large-star steps of Kiveris et al. (2014) until only stars are left, which takes
     a logarithmic number of passes. No step gathers the neighbours of a node in one task.
     """
-    node, other, least = F.col("node"), F.col("other"), F.col("least")
-    while True:
-        downward = materialize(_downward(edges))
-        both_ways = downward.union(downward.select("other", "node"))
-        nodes = materialize(_neighbourhoods(both_ways))
-        if nodes.where((least < node) & (F.col("degree") > 1)).count() == 0:
-            return nodes.select("node", least.alias("component"))
-        upward = lookup(both_ways.where(other > node), nodes, ["node"], weight="degree", spread_by="other")
-        downward = materialize(_downward(upward.select(other.alias("node"), least.alias("other"))))
-        nodes = materialize(_neighbourhoods(downward))
-        moved = lookup(downward, nodes, ["node"], weight="degree", spread_by="other")
-        edges = moved.select("other", "least").union(nodes.select("node", "least")).toDF("node", "other")
+    node, least = F.col("node"), F.col("least")
+    for done in count(1):
+        downward = held(_downward(edges))
+        nodes = _neighbourhoods(downward)
+        moved = nodes.extend(downward, spread_by="other").select(F.explode(F.array("node", "other")), "least")
+        downward = _downward(moved.toDF("node", "other"))
+        downward = held(downward if done % _PASSES_PER_CHECKPOINT else materialize(downward))
+
+        nodes = _neighbourhoods(downward.select(F.explode(F.array("node", "other")).alias("node"), "other"))
+        if nodes.table.where((least < node) & (F.col("degree") > 1)).count() == 0:
+            return nodes.table.select("node", least.alias("component"))
+        upward = nodes.extend(downward.toDF("other", "node"), spread_by="other")
+        edges = upward.select("other", "least").toDF("node", "other")
 
 
 def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -45,5 +50,6 @@ def _downward(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("node") > F.col("other")).distinct()
 
 
-def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"), F.count("*").alias("degree"))
+def _neighbourhoods(edges: DataFrame) -> Lookup:
+    nodes = edges.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"), F.count("*").alias("degree"))
+    return Lookup(nodes, ["node"], weight="degree")

@@ -5,26 +5,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekbook.sources.workspace import materialize
+
 MAX_HOT_KEYS = 50_000
-_FEWEST_HOT_ROWS = 32
+_FEWEST_HOT_ROWS = 100
+
+
+def held(df: DataFrame) -> DataFrame:
+    """Keep narrow rows on the executors for as long as they are in use. Lost ones are computed again.
+
+    Later plans start from these rows, and so do without Spark's estimate of their size. Every join multiplies that
+    estimate; carried through the passes of a loop, even by a checkpoint, it soon has so many digits that planning
+    stalls.
+    """
+    spark, rows = df.sparkSession, df._jdf
+    kept = rows.rdd().persist(spark._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK())
+    return DataFrame(spark._jsparkSession.createDataFrame(kept, rows.schema()), spark)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, spread_by: str) -> DataFrame:
-    """Left join to a table that has one narrow row per key, whose ``weight`` is the key's number of rows.
+class Lookup:
+    """A ``table`` with one narrow row per key, whose ``weight`` is the number of rows that will ask for it.
 
-    Keys with more than one part in ``MAX_HOT_KEYS`` of all weight are answered by a broadcast, which therefore
-    has fewer rows than that. Their rows then pass the shuffle salted by ``spread_by``. The table is read three
-    times, so it should be stored.
+    A key with more than one part in ``MAX_HOT_KEYS`` of all weight is hot. Hot keys are answered by a broadcast,
+    which therefore has fewer rows than that. The others are answered by a shuffle, which hot rows pass salted.
     """
-    keys = list(keys)
-    values = [name for name in table.columns if name not in keys]
-    least = table.agg(F.greatest(F.sum(weight) / MAX_HOT_KEYS, F.lit(_FEWEST_HOT_ROWS))).scalar()
-    packed = [*keys, F.struct(*values).alias("_found")]
-    hot = table.where(F.col(weight) > least).select(*packed).withColumnRenamed("_found", "_hot")
-    salt = F.when(F.col("_hot").isNotNull(), F.xxhash64(spread_by)).otherwise(0)
-    salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_route", F.xxhash64(*keys).bitwiseXOR(salt))
-    joined = salted.join(table.select(*packed, F.xxhash64(*keys).alias("_route")), [*keys, "_route"], "left")
-    return joined.select(*rows.columns, *[F.coalesce("_hot", "_found")[name].alias(name) for name in values])
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str):
+        self.table, self._keys = held(table), list(keys)
+        total, lightest, heaviest = self.table.agg(F.sum(weight), F.min(weight), F.max(weight)).fillna(0).first()
+        limit = max(total / MAX_HOT_KEYS, _FEWEST_HOT_ROWS)
+        self.is_empty = not total
+        self._is_hot, self._all_hot, self._any_hot = F.col(weight) > limit, lightest > limit, heaviest > limit
+
+    def extend(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The rows with the table's other columns, null where it lacks their key. ``spread_by`` is the salt."""
+        keys, table = self._keys, self.table
+        if self._all_hot or self.is_empty:
+            return rows.join(F.broadcast(table), keys, "left")
+        if not self._any_hot:
+            return rows.join(table, keys, "left")
+        values = [name for name in table.columns if name not in keys]
+        hot = table.where(self._is_hot).select(*keys, F.struct(*values).alias("_hot"))
+        salt = F.when(F.col("_hot").isNotNull(), F.xxhash64(spread_by)).otherwise(0)
+        salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_route", F.xxhash64(*keys).bitwiseXOR(salt))
+        routed = table.select(*keys, F.xxhash64(*keys).alias("_route"), F.struct(*values).alias("_found"))
+        joined = salted.join(routed, [*keys, "_route"], "left")
+        return joined.select(*rows.columns, *[F.coalesce("_hot", "_found")[name].alias(name) for name in values])
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from weekbook.llm.batches import slices
 from weekbook.llm.corpus import text_hash, texts_of, valid_text
 from weekbook.llm.cuckoo import CuckooFilter
-from weekbook.llm.joins import lookup
+from weekbook.llm.joins import Lookup, held
 from weekbook.session import shuffle_tasks
 from weekbook.sources import files
 from weekbook.sources.workspace import materialize
@@ -93,7 +93,7 @@ class LineIndex:
     def _apply(self, holders: DataFrame, changes: DataFrame) -> "LineIndex":
         """Bring the counts and filters up to keys that had ``was`` references, and now have ``refs`` and ``owner``."""
         untouched = self.counts.withColumn("was", F.col("refs"))
-        changes = materialize(changes)
+        changes = held(changes)
         keys = untouched.join(changes, _KEY, "left_anti").unionByName(changes)
         shared = self._sharded(keys.where(F.greatest("was", "refs") > 1))
         filters = shared.cogroup(self.filters.groupBy("shard")).applyInArrow(_update_filter, _TABLES["filters"])
@@ -103,8 +103,8 @@ class LineIndex:
     def _dedup(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         asked = self._sharded(lines.groupBy(*_KEY).agg(F.count("*").alias("n_lines")))
         maybe = asked.cogroup(self.filters.groupBy("shard")).applyInArrow(_probe, "key_high long, key_low long, n_lines long")
-        shared = materialize(maybe.join(self.counts.where(F.col("refs") > 1).drop("refs"), _KEY))
-        lost = lookup(lines, shared, _KEY, weight="n_lines", spread_by="doc_id").where(F.col("owner") != F.col("doc_id"))
+        shared = Lookup(maybe.join(self.counts.where(F.col("refs") > 1).drop("refs"), _KEY), _KEY, weight="n_lines")
+        lost = shared.extend(lines, spread_by="doc_id").where(F.col("owner") != F.col("doc_id"))
         drops = lost.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("dropped"))
 
         rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long"), text_hash())

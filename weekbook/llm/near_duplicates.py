@@ -16,7 +16,7 @@ from weekbook.llm.batches import owners, utf8
 from weekbook.llm.chosen_path import candidate_edges
 from weekbook.llm.components import connected_components, local_components
 from weekbook.llm.corpus import text_hash, texts_of
-from weekbook.llm.joins import lookup, without_documents
+from weekbook.llm.joins import Lookup, held, without_documents
 from weekbook.llm.shingles import shingle_set, sketches
 from weekbook.sources.workspace import materialize
 
@@ -40,32 +40,26 @@ def jaccard_join(
     A text without words, or a row without an id, is alone in its class. Rows with one id are one document, for
     which one of their texts stands. The two limits size the work of a task and drop nothing.
     """
-    sketched = sketches(docs.dropna(subset="doc_id"), width)
-    own = F.min(F.struct("text_hash", "digest", "n_shingles", "sketch")).alias("own")
-    sketched = materialize(sketched.groupBy("doc_id").agg(own).select("doc_id", "own.*"))
-    copies = sketched.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    members = lookup(sketched, materialize(copies), ["digest"], weight="copies", spread_by="doc_id")
-    members = materialize(members.drop("digest"))
-    originals = members.where(F.col("doc_id") == F.col("original"))
-
-    groups = connected_components(candidate_edges(originals, threshold, recall, bucket_limit))
-    candidates = materialize(originals.drop("sketch", "original").join(groups.toDF("doc_id", "group"), "doc_id"))
+    sketched = _one_row_per_id(materialize(sketches(docs.dropna(subset="doc_id"), width)))
+    first = F.min_by(F.struct(*sketched.drop("digest").columns), "doc_id").alias("first")
+    sets = materialize(sketched.groupBy("digest").agg(first, F.count("*").alias("copies")).select("*", "first.*").drop("first"))
+
+    groups = connected_components(candidate_edges(sets, threshold, recall, bucket_limit)).toDF("doc_id", "group")
+    candidates = held(sets.select("doc_id", "text_hash", "n_shingles", "copies").join(groups, "doc_id"))
     links = materialize(_exact_links(docs, candidates, threshold, width, block_limit))
-    classes = connected_components(links.select("node", "other")).toDF("original", "class_id")
-    counted = links.groupBy(F.col("node").alias("original"), "copies").agg(F.sum("n_links").alias("n_links"))
-    linked = materialize(counted.withColumnRenamed("copies", "weight").join(classes, "original"))
-
-    found = lookup(members.select("doc_id", "original", "copies"), linked, ["original"], "weight", "doc_id")
-    return (
-        texts_of(docs)
-        .join(found, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.coalesce("class_id", "original", "doc_id").alias("class_id"),
-            (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
-        )
+    counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    linked = counted.join(connected_components(links.select("node", "other")), "node")
+    outcomes = sets.join(linked, F.col("doc_id") == F.col("node"), "left").select(
+        "digest",
+        "copies",
+        F.coalesce("component", "doc_id").alias("class_id"),
+        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
     )
 
+    by_digest = Lookup(outcomes.where(F.col("n_links") > 0), ["digest"], weight="copies")
+    found = texts_of(docs).join(by_digest.extend(sketched.select("doc_id", "digest"), spread_by="doc_id"), "doc_id", "left")
+    return found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links"))
+
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The document with the smallest id of each class of ``jaccard_join``, with all its columns."""
@@ -73,14 +67,20 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     return without_documents(docs, materialize(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")))
 
 
+def _one_row_per_id(sketched: DataFrame) -> DataFrame:
+    if sketched.groupBy("doc_id").count().where(F.col("count") > 1).count() == 0:
+        return sketched
+    return materialize(sketched.groupBy("doc_id").agg(F.min_by(F.struct("*"), "text_hash").alias("own")).select("own.*"))
+
+
 def _exact_links(docs: DataFrame, candidates: DataFrame, threshold: float, width: int, block_limit: int) -> DataFrame:
     """Per linked set and tile: the set as ``node``, the least ``other`` that it is connected to, and ``n_links``.
 
     A group too large for one task is dealt into blocks of bounded size, and each two blocks make a tile.
     """
     n_blocks = F.greatest(F.ceil(F.count("*") / block_limit), F.ceil(F.sum("n_shingles") / _SHINGLES_PER_BLOCK))
-    sizes = materialize(candidates.groupBy("group").agg(F.count("*").alias("size"), n_blocks.alias("n_blocks")))
-    dealt = lookup(candidates, sizes, ["group"], weight="size", spread_by="doc_id")
+    sizes = candidates.groupBy("group").agg(F.count("*").alias("size"), n_blocks.alias("n_blocks"))
+    dealt = Lookup(sizes, ["group"], weight="size").extend(candidates, spread_by="doc_id")
     texts = texts_of(docs, text_hash())
     sets = texts.join(dealt.hint("shuffle_hash"), ["doc_id", "text_hash"]).select(
         "group",
@@ -97,9 +97,9 @@ def _exact_links(docs: DataFrame, candidates: DataFrame, threshold: float, width
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.concatenate([_compare_tile(tile.values, threshold) for tile in batch["sides"]])
-            yield pa.record_batch(list(found.T), ["node", "copies", "other", "n_links"])
+            yield pa.record_batch(list(found.T), ["node", "other", "n_links"])
 
-    return complete.select("sides").mapInArrow(compare, "node long, copies long, other long, n_links long")
+    return complete.select("sides").mapInArrow(compare, "node long, other long, n_links long")
 
 
 def _compare_tile(sides: pa.ListArray, threshold: float) -> np.ndarray:
@@ -118,7 +118,7 @@ def _compare_tile(sides: pa.ListArray, threshold: float) -> np.ndarray:
     n_links[left], n_links[right] = linked @ copies[right], copies[left] @ linked
     ours, theirs = linked.nonzero()
     roots = local_components(len(ids), left[ours], right[theirs])
-    return np.column_stack((ids, copies, ids[roots], n_links))[n_links > 0]
+    return np.column_stack((ids, ids[roots], n_links))[n_links > 0]
 
 
 def _intersections(shingles: np.ndarray, holder: np.ndarray, n_sets: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -61,9 +61,10 @@ def shingle_set(text: Column | str, width: int) -> Column:
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """For each text with a word: ``doc_id``, ``text_hash``, and its set's ``n_shingles``, ``digest`` and ``sketch``.
+    """For each text with a word: ``doc_id``, ``text_hash``, and its set's ``n_shingles``, ``digest`` and MinHashes.
 
-    Two sketches agree in each of their tokens with a probability equal to the Jaccard similarity of the sets.
+    Two sets agree in each MinHash with a probability equal to their Jaccard similarity. ``tokens`` has four bytes of
+    each, which tell a whole corpus apart. ``sketch`` has one byte of each, eight to a long, for comparing a few sets.
     """
     multipliers = mix(np.arange(1, SKETCH_TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -73,14 +74,16 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             sizes = np.array([len(own) for own in sets])
             shingles, bounds = np.concatenate(sets), bounds_of(sizes[sizes > 0])
             least = np.column_stack([np.minimum.reduceat(shingles * factor, bounds[:-1]) for factor in multipliers])
+            tokens = mix(least).astype("<u4")
             columns = {
                 "doc_id": batch["doc_id"].filter(sizes > 0),
                 "text_hash": batch["text_hash"].filter(sizes > 0),
                 "n_shingles": sizes[sizes > 0],
                 "digest": pa.array([xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds)], pa.binary()),
-                "sketch": pa.array([row.tobytes() for row in mix(least).astype("<u4")], pa.binary()),
+                "tokens": pa.array([row.tobytes() for row in tokens], pa.binary()),
+                "sketch": pa.array(list(tokens.astype(np.uint8).view("<i8")), pa.list_(pa.int64())),
             }
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, text_hash long, n_shingles long, digest binary, sketch binary"
+    schema = "doc_id long, text_hash long, n_shingles long, digest binary, tokens binary, sketch array<long>"
     return texts_of(docs, text_hash()).mapInArrow(sketch, schema)
