@@ -127,5 +127,13 @@ def test_a_broadcast_goes_by_bytes_not_rows(spark):
     assert not fits_broadcast(spark.range(1000).select(F.repeat(F.lit("x"), 20_000).alias("text")))
 
 
+def test_a_large_stored_table_is_ruled_out_unread(spark, tmp_path):
+    spark.range(2_000_000).select(F.xxhash64("id").alias("noise")).write.parquet(str(tmp_path / "large"))
+    unreadable = F.when(F.col("noise").isNotNull(), F.raise_error("the table was read")).otherwise(F.col("noise"))
+    assert not fits_broadcast(
+        spark.read.parquet(str(tmp_path / "large")).select(unreadable.cast("string").alias("text"))
+    )
+
+
 def test_the_top_of_a_group_is_cut_before_the_shuffle(skewed):
     assert "Partial" in plan_of(top_per_group(skewed, ["g"], ["v"], 3))

@@ -27,9 +27,19 @@ def total_bytes(df: DataFrame) -> Column:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure the rows and tell whether they stay within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Measure the rows and tell whether they stay within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    A stored table whose files are too large already is not read.
+    """
     limit = broadcast_limit(df.sparkSession)
-    return limit > 0 and df.agg(total_bytes(df)).first()[0] <= limit
+    return _stored_bytes(df) < limit and df.agg(total_bytes(df)).first()[0] <= limit
+
+
+def _stored_bytes(df: DataFrame) -> int:
+    """The size in files of a plain scan's columns; 0 for any other plan, which may yield far less than it reads."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return int(str(plan.stats().sizeInBytes())) if source.nodeName() == "LogicalRelation" else 0
 
 
 def lookup_join(
