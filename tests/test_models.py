@@ -136,7 +136,9 @@ def test_the_outlook_continues_the_trend_into_a_coming_sale(spark):
 def test_the_outlook_keeps_every_coming_target_and_marks_silent_regions(spark):
     histories = {"Gone": range(1, 11), "Late": range(1, 12), "New": [18], "Never": []}
     ops = frame(spark, "weekly_ops", [report(w, name, revenue=100) for name, weeks in histories.items() for w in weeks])
-    targets = frame(spark, "region_targets", [report(w, name, revenue_target=80) for name in histories for w in (18, 19)])
+    targets = frame(
+        spark, "region_targets", [report(w, name, revenue_target=80) for name in histories for w in (18, 19)]
+    )
     assert_same_rows(
         growth.revenue_outlook(ops, frame(spark, "sale_calendar", []), targets, weeks_ahead=1).drop("week_num"),
         [

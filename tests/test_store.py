@@ -20,7 +20,9 @@ PARAMETERS = {
     "region_params": [region("North")],
     "category_params": [{"category": name, "weight": 1, "return_rate": 0.5} for name in ("Mats", "Toys")],
 }
-REPORTS = [report(1, revenue=2_000_000, orders=8), report(2, revenue=3), report(2, revenue=4), report(2, "South", revenue=6)]
+REPORTS = [
+    report(1, revenue=2_000_000, orders=8), report(2, revenue=3), report(2, revenue=4), report(2, "South", revenue=6)
+]
 FACT_HEADER, FACT_LINE = ",".join(OPS_FACTS.names), "1,2024-01-01,North,3000000.0" + "," * 18
 
 
@@ -41,7 +43,9 @@ def test_a_session_with_an_empty_catalog_queries_and_publishes_a_store(spark, st
     assert rows(reporting.query_store(later, store_dir), "week_start", "total_revenue")[1] == (date(2030, 1, 14), 13)
     assert column(reporting.query_csv(later, f"{store_dir}/csv", "SELECT count(*) AS n FROM categories"), "n") == [8]
 
-    assert column(reporting.publish_from_store(later, store_dir, str(tmp_path), currency="$"), "left_out") == [False] * 18
+    assert column(
+        reporting.publish_from_store(later, store_dir, str(tmp_path), currency="$"), "left_out"
+    ) == [False] * 18
     table = spark.read.parquet(str(tmp_path / "dashboard" / "sheet_1" / "weekly_kpi_table"))
     assert min(rows(table, "week_label", "revenue_text")) == ("W1  2030-01-07", "$2.00M")
     assert not any("₹" in str(rows(spark.read.parquet(str(path)))) for path in tmp_path.glob("dashboard/*/*"))
@@ -60,7 +64,9 @@ def test_facts_without_categories_are_published_as_far_as_they_go(spark, store_d
     (tmp_path / "ops.csv").write_text(f"{FACT_HEADER}\n{FACT_LINE}\n")
     published = reporting.publish_from_csv(spark, str(tmp_path), str(tmp_path / "out"), currency="€")
     assert column(published.where("left_out"), "output") == publish.CATEGORY_OUTPUTS
-    assert column(spark.read.parquet(str(tmp_path / "out/dashboard/sheet_3/region_scorecard_table")), "revenue_text") == ["€3.0M"]
+    assert column(
+        spark.read.parquet(str(tmp_path / "out/dashboard/sheet_3/region_scorecard_table")), "revenue_text"
+    ) == ["€3.0M"]
     assert spark.read.parquet(str(tmp_path / "out/reports/category_returns")).count() == 0
     with pytest.raises(AnalysisException):
         spark.table("categories")
@@ -68,13 +74,17 @@ def test_facts_without_categories_are_published_as_far_as_they_go(spark, store_d
 
 def test_the_command_line_takes_currency_and_wording(spark, store_dir, tmp_path):
     wording = '{"Category Returns": {"observation": "{category} bei {revenue} Umsatz."}}'
-    main(["publish_from_csv", f"{store_dir}/csv", "--output-dir", str(tmp_path), "--currency", "€", "--wording", wording])
+    main(
+        ["publish_from_csv", f"{store_dir}/csv", "--output-dir", str(tmp_path), "--currency", "€", "--wording", wording]
+    )
     comments = spark.read.parquet(str(tmp_path / "dashboard" / "sheet_4" / "kpi_commentary"))
     assert "Mats bei €0.00M Umsatz." in column(comments, "observation")
 
 
 # Made-up files, corrupted on purpose: a renamed column, and a word in a column that no report uses.
-@pytest.mark.parametrize("text", [f"{FACT_HEADER.replace('cogs', 'goods')}\n{FACT_LINE}", f"{FACT_HEADER}\n{FACT_LINE}oops"])
+@pytest.mark.parametrize(
+    "text", [f"{FACT_HEADER.replace('cogs', 'goods')}\n{FACT_LINE}", f"{FACT_HEADER}\n{FACT_LINE}oops"]
+)
 def test_malformed_facts_fail_before_anything_is_written(spark, tmp_path, text):
     (tmp_path / "ops.csv").write_text(text)
     with pytest.raises(Py4JJavaError, match="header|MALFORMED"):
@@ -95,7 +105,9 @@ def test_a_stopped_and_repeated_load_equals_a_rebuild_and_leaves_other_weeks_alo
         reporting.open_store(spark, folder)
     for _ in range(2):
         weeks = store.extend_store(spark, folder, data_dir)
-        assert sorted(rows(weeks, "week_num", "ops_rows", "new_rows", "revenue")) == [(1, 1, 0, 2e6), (2, 3, 2, 26), (4, 1, 1, 20)]
+        assert sorted(
+            rows(weeks, "week_num", "ops_rows", "new_rows", "revenue")
+        ) == [(1, 1, 0, 2e6), (2, 3, 2, 26), (4, 1, 1, 20)]
 
     resulting = [REPORTS[0], REPORTS[3], *[report(2, revenue=10)] * 2, report(4, "East", revenue=20)]
     extended, rebuilt = Store(spark, folder), Store(spark, build(spark, tmp_path / "rebuilt", resulting))

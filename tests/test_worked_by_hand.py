@@ -32,7 +32,9 @@ def sold(week: int, name: str, category: str | None, orders: int | None, returns
 
 
 def test_growth_reaches_over_gaps_and_rounds_halves_away_from_zero(run):
-    result = run("revenue_growth", "week_num wow_change wow_growth_pct", revenues({1: 800, 4: 799, 5: 0, 6: 5, 7: None}))
+    result = run(
+        "revenue_growth", "week_num wow_change wow_growth_pct", revenues({1: 800, 4: 799, 5: 0, 6: 5, 7: None})
+    )
     assert_same_rows(result, [(1, None, None), (4, -1, -0.13), (5, -799, -100), (6, 5, None), (7, None, None)])
 
 
@@ -84,12 +86,19 @@ def test_scorecard_flags_on_and_just_over_the_limits(run):
     ]
     assert_same_rows(
         run("region_scorecard_table", "region revenue_text variance_text budget_flag cost_flag", ops),
-        [("On", "₹0.2M", "+0.0%", "good", "good"), ("Over", "₹0.0M", "-0.0%", "bad", "bad"), ("Blank", None, None, "bad", "good")],
+        [
+            ("On", "₹0.2M", "+0.0%", "good", "good"),
+            ("Over", "₹0.0M", "-0.0%", "bad", "bad"),
+            ("Blank", None, None, "bad", "good"),
+        ],
     )
 
 
 def test_chart_series_round_halves_to_even(run):
-    ops = [report(1, revenue=800_000, budget_revenue=125_000, cogs=799_000, opex=3000), *revenues({3: 801_000, 4: 0}, opex=1)]
+    ops = [
+        report(1, revenue=800_000, budget_revenue=125_000, cogs=799_000, opex=3000),
+        *revenues({3: 801_000, 4: 0}, opex=1),
+    ]
     bars = run("revenue_budget_series", "week_label actual_m budget_m wow_growth_pct", ops)
     assert_same_rows(bars, [("W1", 0.8, 0.12, None), ("W3", 0.8, None, 0.12), ("W4", 0, None, -100)])
     lines = run("margin_series", "week_label gpm_pct ebitda_pct opex_pct", ops)
@@ -98,7 +107,9 @@ def test_chart_series_round_halves_to_even(run):
 
 def test_a_plan_that_is_met_exactly_counts_as_met(run):
     ops = [*revenues({1: 1000, 11: 1040, 12: None}), report(1, "Unlisted", revenue=5)]
-    result = run("plan_scenarios", "*", ops, region_params=[region("North")]).where("factor_pct = 100 AND growth_per_mille < 7")
+    result = run(
+        "plan_scenarios", "*", ops, region_params=[region("North")]
+    ).where("factor_pct = 100 AND growth_per_mille < 7")
     assert_same_rows(result, [(3, 100, 2, 2, 2030, 1000 / 2040), (5, 100, 2, 1, 2050, 1000 / 2040)])
 
 
@@ -123,19 +134,33 @@ def test_pacing_starts_again_each_quarter_and_needs_nothing_once_ahead(run):
 
 def test_the_variance_bridge_uses_complete_reports_only(run):
     planned = {"budget_revenue": 100, "orders": 12}
-    ops = [*revenues({13: 108}, budget_orders=10, **planned), *revenues({14: 90}, budget_orders=0, **planned), report(1, revenue=9)]
-    assert_same_rows(run("revenue_variance_bridge", "*", ops), [("North", 1, 8, 20, -12), ("North", 2, -10, None, None)])
+    ops = [
+        *revenues({13: 108}, budget_orders=10, **planned),
+        *revenues({14: 90}, budget_orders=0, **planned),
+        report(1, revenue=9),
+    ]
+    assert_same_rows(
+        run("revenue_variance_bridge", "*", ops), [("North", 1, 8, 20, -12), ("North", 2, -10, None, None)]
+    )
 
 
 def test_the_rollup_takes_each_margin_from_its_own_totals(run):
     costs = {"cogs": 50, "opex": 20, "discount": 1, "marketing_spend": 2, "fulfillment_cost": 7}
-    result = run("quarterly_profit_rollup", "grain quarter_num loaded_margin_pct", [*revenues({13: 100}, **costs), report(14, revenue=300)])
+    result = run(
+        "quarterly_profit_rollup",
+        "grain quarter_num loaded_margin_pct",
+        [*revenues({13: 100}, **costs), report(14, revenue=300)],
+    )
     by_quarter = [(grain, *figures) for grain in ("detail", "quarter") for figures in [(1, 20), (2, None)]]
     assert_same_rows(result, [*by_quarter, ("region", None, 5), ("total", None, 5)])
 
 
 def test_cost_shares_on_the_edge_are_within_their_range(run):
-    result = run("cost_structure_check", "cost_line standing", revenues({1: 100}, cogs=65, opex=25, marketing_spend=3) + revenues({2: 900}))
+    result = run(
+        "cost_structure_check",
+        "cost_line standing",
+        revenues({1: 100}, cogs=65, opex=25, marketing_spend=3) + revenues({2: 900}),
+    )
     assert_same_rows(result, [("cogs", "within"), ("opex", "above"), ("marketing_spend", "below"), ("discount", None)])
 
 
@@ -151,14 +176,19 @@ def test_order_lines_without_a_region_or_part_are_kept_but_not_those_without_a_d
     orders = [{"o_orderkey": key, "o_orderdate": day} for key, day in days.items()]
     flags = [(1, "R"), (1, "R"), (2, "r"), (3, "R"), (4, "R")]
     lines = [{"l_orderkey": key, "l_extendedprice": 10, "l_discount": 0.5, "l_returnflag": flag} for key, flag in flags]
-    result = run("weekly_facts_from_orders", "week_num region revenue discount orders returns", orders=orders, lineitem=lines)
+    result = run(
+        "weekly_facts_from_orders", "week_num region revenue discount orders returns", orders=orders, lineitem=lines
+    )
     assert_same_rows(result, [(1, None, 20, 10, 1, 1), (3, None, 10, 5, 1, 0)])
 
 
 def test_a_region_s_calendar_trend_shows_its_gaps_and_its_smoothed_trend_closes_them(run):
     ops = revenues({1: 10, 2: 20, 5: 40})
     result = run("region_revenue_trend", "week_num reported wow_growth_pct rolling_4wk_avg", ops)
-    assert_same_rows(result, [(1, True, None, 10), (2, True, 100, 15), (3, False, None, 15), (4, False, None, 15), (5, True, None, 30)])
+    assert_same_rows(
+        result,
+        [(1, True, None, 10), (2, True, 100, 15), (3, False, None, 15), (4, False, None, 15), (5, True, None, 30)],
+    )
     smoothed = run("smoothed_revenue_trend", "week_num level next_revenue", ops)
     assert_same_rows(smoothed, [(1, 10.0, 10.0), (2, 14.0, 14.4), (5, 24.64, 26.064)])
 
@@ -177,24 +207,33 @@ def test_ranks_move_only_against_the_calendar_week_before(run):
 
 def test_a_week_exactly_two_percent_short_ends_a_streak(run):
     ops = revenues({1: 97, 2: 97, 3: 98, 4: 97, 5: 90, 6: 97, 8: 0, 9: 0, 10: 0}, budget_revenue=100)
-    assert_same_rows(run("below_plan_streaks", "*", ops), [("North", 4, 6, 3, 16, False), ("North", 8, 10, 3, 300, True)])
+    assert_same_rows(
+        run("below_plan_streaks", "*", ops), [("North", 4, 6, 3, 16, False), ("North", 8, 10, 3, 300, True)]
+    )
 
 
 def test_outliers_need_eight_weeks_and_some_spread(run):
     costs = {"Spiky": [49, 49, 50, 50, 51, 51, 45, 56], "Short": [49, 49, 50, 51, 51, 50, 99], "Flat": [50] * 8 + [99]}
-    ops = [report(n, name, fulfillment_cost=cost, orders=1) for name, own in costs.items() for n, cost in enumerate(own, 1)]
+    ops = [
+        report(n, name, fulfillment_cost=cost, orders=1) for name, own in costs.items() for n, cost in enumerate(own, 1)
+    ]
     assert_same_rows(run("cost_outliers", "*", ops), [(8, "Spiky", 56, 50, 1, 6 / 1.4826)])
 
 
 def test_regional_verdicts_are_good_on_the_limit_and_bad_without_figures(run):
-    ops = [report(1, "On", revenue=100, budget_revenue=100, cogs=58, opex=27, fulfillment_cost=52, orders=1), report(2, "Blank")]
+    ops = [
+        report(1, "On", revenue=100, budget_revenue=100, cogs=58, opex=27, fulfillment_cost=52, orders=1),
+        report(2, "Blank"),
+    ]
     product = [sold(1, "On", "b", 10, 1), sold(1, "On", "a", 20, 2), sold(1, "On", None, 1, 1)]
     expected = [("On", 1, *[True] * 4, "a", 10, True), ("Blank", 2, *[False] * 4, None, None, False)]
     assert_same_rows(run("region_kpi_verdicts", "*", ops, product_data=product), expected)
 
 
 def test_the_latest_week_s_returns_keep_every_category_at_the_dashboard_s_rate(run):
-    product = [sold(1, "A", "Toys", 0, 3), sold(2, "A", "Toys", 10, 1), sold(2, "A", None, 9, 1), sold(1, "A", "Old", 4, 4)]
+    product = [
+        sold(1, "A", "Toys", 0, 3), sold(2, "A", "Toys", 10, 1), sold(2, "A", None, 9, 1), sold(1, "A", "Old", 4, 4)
+    ]
     assert_same_rows(
         run("latest_week_returns", "*", [report(2)], product_data=product),
         [("Toys", 10, 1, 10, 40, "medium"), (None, 9, 1, 11.11, 11.11, "high"), ("Old", None, None, None, 100, "low")],
@@ -202,16 +241,27 @@ def test_the_latest_week_s_returns_keep_every_category_at_the_dashboard_s_rate(r
 
 
 def test_benchmarks_hotspots_and_standing_of_tied_regions(run):
-    product = [sold(1, "A", "Toys", 10, 4), sold(1, "B", "Toys", 10, 4), sold(1, "C", "Toys", 20, 0), sold(1, "A", None, 40, 1)]
+    product = [
+        sold(1, "A", "Toys", 10, 4), sold(1, "B", "Toys", 10, 4), sold(1, "C", "Toys", 20, 0), sold(1, "A", None, 40, 1)
+    ]
     tables = {"product_data": product, "category_params": [{"category": "Toys", "return_rate": 0}]}
-    looked_up = run("category_rate_lookup", "*", **tables).where("region = 'A'").select("category", "is_default", "return_index")
+    looked_up = run("category_rate_lookup", "*", **tables).where("region = 'A'").select(
+        "category", "is_default", "return_index"
+    )
     assert_same_rows(looked_up, [("Toys", False, None), (None, True, 0.5)])
     assert_same_rows(run("return_hotspots", "position region excess_returns", **tables), [(1, "A", 2), (2, "B", 2)])
-    assert_same_rows(run("return_rate_standing", "region standing_pct", **tables), [("A", 100), ("B", 100), ("C", 100 / 3)])
+    assert_same_rows(
+        run("return_rate_standing", "region standing_pct", **tables), [("A", 100), ("B", 100), ("C", 100 / 3)]
+    )
 
 
 def test_the_rolling_return_rate_spans_four_calendar_weeks(run):
-    product = [sold(1, "A", "Toys", 10, 9, 30), sold(1, "A", None, 0, 0, 10), sold(4, "A", "Toys", 10, 1, 0), sold(5, "B", "Toys", 30, 1, 5)]
+    product = [
+        sold(1, "A", "Toys", 10, 9, 30),
+        sold(1, "A", None, 0, 0, 10),
+        sold(4, "A", "Toys", 10, 1, 0),
+        sold(5, "B", "Toys", 30, 1, 5),
+    ]
     result = run("category_mix_trend", "week_num share_pct rolling_return_rate_pct", product_data=product)
     assert_same_rows(result, [(1, 75, 90), (1, 25, None), (4, None, 50), (5, 100, 5)])
 
@@ -223,14 +273,18 @@ def test_a_class_ends_once_the_earlier_rows_reach_its_share(run):
 
 
 def test_statistics_and_look_alike_definitions_skip_what_is_missing(run):
-    ops = [report(1, revenue=100, cogs=50, headcount=1), *[report(1, revenue=200, cogs=160, headcount=2)] * 2, report(1)]
+    ops = [
+        report(1, revenue=100, cogs=50, headcount=1), *[report(1, revenue=200, cogs=160, headcount=2)] * 2, report(1)
+    ]
     stats = run("global_stats", "*", ops).where("table_name = 'weekly_ops' AND measure = 'revenue'")
     assert_same_rows(stats, [("weekly_ops", "revenue", 3, 1, 2, 100, 200, 500)])
     assert_same_rows(run("kpi_definition_gap", "*", ops), [(1, 26.0, 30.0, None, None, 100.0, 300.0)])
 
 
 def test_missing_weeks_of_each_kind_and_a_grid_that_follows_the_data(run):
-    tables = {"weekly_ops": [report(2), report(5), report(60, "Unlisted")], "region_params": [region("North"), region("Mute")]}
+    tables = {
+        "weekly_ops": [report(2), report(5), report(60, "Unlisted")], "region_params": [region("North"), region("Mute")]
+    }
     missing = run("missing_report_weeks", "first_week last_week kind", **tables)
     assert_same_rows(missing, [(1, 1, "before_first"), (3, 4, "gap"), (6, 60, "after_last"), (1, 60, "never_reported")])
     assert run("period_entity_grid", "*", **tables).count() == 120
@@ -238,7 +292,9 @@ def test_missing_weeks_of_each_kind_and_a_grid_that_follows_the_data(run):
 
 def test_a_gap_of_one_unit_a_category_row_is_too_much(run):
     product = [sold(week, "North", "Toys", 1, 0, 5) for week in (1, 1, 2, 2, 3, 5)]
-    result = run("category_reconciliation", "week_num status", revenues({1: 11, 2: 12, 3: None, 4: 1}), product_data=product)
+    result = run(
+        "category_reconciliation", "week_num status", revenues({1: 11, 2: 12, 3: None, 4: 1}), product_data=product
+    )
     assert_same_rows(result, enumerate(["matched", "mismatched", "unknown", "no_categories", "no_ops"], 1))
 
 
@@ -250,16 +306,26 @@ def test_null_budgets_agree_only_with_null_targets_and_future_weeks_do_not_count
 
 def test_a_name_that_only_an_update_brings_is_unlisted_too(run):
     updates = [update(1, "2024-02-01", 1, "north ", revenue=7), update(2, "2024-02-01", 1, "Elsewhere")]
-    result = run("unlisted_regions", "*", [report(1, "north ", revenue=1)] * 2, ops_updates=updates, region_params=[region("North")])
+    result = run(
+        "unlisted_regions",
+        "*",
+        [report(1, "north ", revenue=1)] * 2,
+        ops_updates=updates,
+        region_params=[region("North")],
+    )
     assert_same_rows(result, [("north ", 1, 7, "North"), ("Elsewhere", 1, None, None)])
 
 
 def test_shares_of_a_miss_are_of_all_short_regions_not_just_the_ten(run):
     ops = [report(1, f"R{n:02}", revenue=9 + n // 20, budget_revenue=10) for n in range(22)]
-    assert_same_rows(run("budget_miss_drivers", "position region share_pct", ops), [(n + 1, f"R{n:02}", 5) for n in range(10)])
+    assert_same_rows(
+        run("budget_miss_drivers", "position region share_pct", ops), [(n + 1, f"R{n:02}", 5) for n in range(10)]
+    )
 
 
 def test_overlapping_sales_add_up_and_include_both_ends(run):
     sales = [sale("a", 1, 2, 0.25), sale("b", 2, 3, 0.75)]
-    result = run("season_uplift", "week_num sale_count adjusted_revenue", revenues({1: 100, 2: 100, 4: 100}), sale_calendar=sales)
+    result = run(
+        "season_uplift", "week_num sale_count adjusted_revenue", revenues({1: 100, 2: 100, 4: 100}), sale_calendar=sales
+    )
     assert_same_rows(result, [(1, 1, 80), (2, 2, 50), (4, 0, 100)])

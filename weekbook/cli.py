@@ -47,7 +47,7 @@ def _wording(text: str) -> dict[str, Wording]:
     try:
         return DEFAULT_WORDING | {kpi: replace(DEFAULT_WORDING[kpi], **own) for kpi, own in json.loads(text).items()}
     except (AttributeError, KeyError, TypeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(f"expected a JSON object with sentences for {list(DEFAULT_WORDING)}") from error
+        raise argparse.ArgumentTypeError(f"expected a JSON object with keys from {list(DEFAULT_WORDING)}") from error
 
 
 def _setting(text: str) -> tuple[str, str]:

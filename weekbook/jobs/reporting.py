@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 # The Monday of the week in which the financial year from April 2025 begins.
 FINANCIAL_YEAR_START = date(2025, 3, 31)
+_OUTPUTS = "output string, row_count long, left_out boolean"
 
 
 def open_store(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -125,5 +126,6 @@ def _publish(
     written |= write_dashboard(*facts, files.join(folder, "dashboard"), file_format, limits, currency, wording)
     if left_out := [name for name in CATEGORY_OUTPUTS if name not in written]:
         log.warning("left out for want of category facts: %s", ", ".join(left_out))
-    absent = spark.createDataFrame([(name, None, True) for name in left_out], "output string, row_count long, left_out boolean")
-    return reduce(DataFrame.union, [rows.agg(F.lit(name), F.count("*"), F.lit(False)) for name, rows in written.items()], absent)
+    counts = [rows.agg(F.lit(name), F.count("*"), F.lit(False)) for name, rows in written.items()]
+    absent = spark.createDataFrame([(name, None, True) for name in left_out], _OUTPUTS)
+    return reduce(DataFrame.union, counts, absent)

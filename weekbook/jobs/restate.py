@@ -66,7 +66,8 @@ class StoredSummary:
             raise RuntimeError("the summary has to be started before it takes a load")
         new = materialize(_cells(latest_updates(updates)))
         old = self._cells.read(last, among=new).select(*REPORT_KEY, F.struct("*").alias("old"))
-        is_newer = F.col("old.update_id").isNull() | (F.struct(*VERSION_ORDER) > F.struct(*[f"old.{name}" for name in VERSION_ORDER]))
+        stored_version = F.struct(*[f"old.{name}" for name in VERSION_ORDER])
+        is_newer = F.col("old.update_id").isNull() | (F.struct(*VERSION_ORDER) > stored_version)
         changed = materialize(new.join(old, REPORT_KEY, "left").where(is_newer))
 
         taken_back = changed.dropna(subset="old").select("old.*", F.lit(-1).alias("sign"))
@@ -84,10 +85,10 @@ def _cells(facts: DataFrame) -> DataFrame:
 
 def _tallies(cells: DataFrame, original: bool = False) -> DataFrame:
     """Signed totals, with counts that tell when nothing is left of a total or a date."""
-    sign = F.col("sign")
+    sign, counted = F.col("sign"), [*_AMOUNTS, "region", "update_id"]
     return cells.groupBy(*_DATED_WEEK).agg(
         *[F.sum(sign * F.col(name)).alias(name) for name in _AMOUNTS],
-        *[F.sum(sign * F.col(name).isNotNull().cast("int")).alias(f"n_{name}") for name in (*_AMOUNTS, "region", "update_id")],
+        *[F.sum(sign * F.col(name).isNotNull().cast("int")).alias(f"n_{name}") for name in counted],
         F.sum(F.when(F.lit(original), F.col("revenue"))).alias("original_revenue"),
     )
 

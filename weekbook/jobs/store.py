@@ -31,7 +31,8 @@ FACTS_TABLE = "ops"
 _PARAMETERS = ["category_params", "region_params"]
 _WEEKLY_FIGURES = """
     WITH o AS (SELECT week_num, count(*) AS ops_rows FROM {ops} GROUP BY week_num),
-         c AS (SELECT week_num, count(*) AS pieces, sum(revenue) AS category_revenue FROM {categories} GROUP BY week_num),
+         c AS (SELECT week_num, count(*) AS pieces, sum(revenue) AS category_revenue
+               FROM {categories} GROUP BY week_num),
          t AS (SELECT week_num, sum(revenue_target) AS revenue_target FROM {targets} GROUP BY week_num)
     SELECT week_num, week_start, total_revenue AS revenue, total_ebitda AS ebitda, category_revenue, revenue_target,
            ops_rows, zeroifnull(pieces) AS category_rows
@@ -131,7 +132,10 @@ def weekly_store_figures(summary: DataFrame, tables: Mapping[str, DataFrame]) ->
 def weekly_summary_view(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Store the facts as a table and return what the weekly summary view over it shows."""
+    """Store the facts as a table and return what the weekly summary view over it shows.
+
+    The other tables of a store in that folder would no longer agree with the facts, so it stops counting as complete.
+    """
     (ops,) = read_checked(spark, data_dir, "weekly_ops")
     store = Store(spark, output_folder(spark, output_dir, "store"))
     database = database_for(spark, files.join(store.folder, "tables"), database)

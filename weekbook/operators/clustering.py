@@ -63,7 +63,8 @@ def _seed_centres(standardised: DataFrame, id_column: str, dimensions: int, k: i
     centres, distance = [], F.lit(None).cast("double")
     for seed in range(k):
         # Of random waiting times with these rates, a row's is the shortest with just those odds.
-        uniforms = [(F.pmod(F.xxhash64(id_column, F.lit(seed), F.lit(n)), 2**40) + 1) / 2**40 for n in range(DRAWS_PER_SEED)]
+        hashes = [F.xxhash64(id_column, F.lit(seed), F.lit(draw)) for draw in range(DRAWS_PER_SEED)]
+        uniforms = [(F.pmod(value, 2**40) + 1) / 2**40 for value in hashes]
         waits = [F.try_divide(-F.log(uniform), F.coalesce(distance, F.lit(1.0))) for uniform in uniforms]
         drawn = standardised.agg(*[F.min_by("_point", wait) for wait in waits]).first()
         if drawn[0] is None:

@@ -68,8 +68,8 @@ def _roll_slices(
     opens, row = F.col("_place") < n, F.struct(*by, "_slice", "_lane", "_place")
     across = _trailing(Window.partitionBy(*by).orderBy("_slice", "_lane", "_place"), n)
     edges = rolled.where(F.when(opens | F.col("_closes"), slices.is_split(by)))
-    mended = edges.select(row.alias("_row"), F.avg("_value").over(across).alias("_mended")).where(F.col("_row._place") < n)
-    joined = rolled.join(F.broadcast(mended), row == F.col("_row"), "left")
+    mended = edges.select(row.alias("_row"), F.avg("_value").over(across).alias("_mended"))
+    joined = rolled.join(F.broadcast(mended.where(F.col("_row._place") < n)), row == F.col("_row"), "left")
     return joined.withColumn(name, F.coalesce("_mended", "_mean"))
 
 

@@ -42,16 +42,16 @@ class ChangeLog:
         files.write_text(self.spark, files.join(self.path, "_version"), str(number))
 
     def read(self, number: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows after the last change or the one before it, by ``number``; all, or those with the keys of ``among``."""
+        """The rows as of change ``number``, the last or last but one; all, or those with the keys of ``among``."""
         number = self.version() if number is None else number
         return self._newest(*divmod(number + 1, CHANGES_PER_SNAPSHOT), among)
 
     def _newest(self, cycle: int, slots: int, among: DataFrame | None = None) -> DataFrame:
         paths = [self._snapshot(cycle)] * (cycle > 0) + [self._change(slot) for slot in range(slots)]
-        layers = [read_parquet(self.spark, path, self.schema).withColumn("_age", F.lit(-n)) for n, path in enumerate(paths)]
+        layers = [read_parquet(self.spark, path, self.schema) for path in paths]
         if not layers:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = reduce(DataFrame.union, layers)
+        rows = reduce(DataFrame.union, [layer.withColumn("_age", F.lit(-n)) for n, layer in enumerate(layers)])
         if among is not None:
             wanted = among.select(F.struct(*self.keys).alias("_key"))
             rows = rows.join(wanted, F.struct(*self.keys) == F.col("_key"), "left_semi")
