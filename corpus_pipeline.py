@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet under ``output_dir``, and read back for the next."""
+    """Apply the stages to ``documents``. Each is written as Parquet under ``output_dir`` and read back."""
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
