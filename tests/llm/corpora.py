@@ -20,7 +20,9 @@ _CLASHING = (
 ).split()
 
 
-def prose(seed: int, n_words: int, syllables: Sequence[str] = ("ka", "lo", "mi", "ren", "tu", "sha", "vo", "ne")) -> str:
+def prose(
+    seed: int, n_words: int, syllables: Sequence[str] = ("ka", "lo", "mi", "ren", "tu", "sha", "vo", "ne")
+) -> str:
     rng = random.Random(seed)
     return " ".join("".join(rng.choices(syllables, k=rng.randint(2, 4))) for _ in range(n_words))
 
@@ -43,10 +45,14 @@ ODD_TEXTS = [
 ]
 
 
-def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None, **more) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None, **more
+) -> DataFrame:
     """The texts, numbered from 0 unless ``ids`` are given."""
     doc_ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
-    return spark.createDataFrame(pa.table({"doc_id": doc_ids, "text": pa.array(texts, pa.string()), **more})).coalesce(2)
+    return spark.createDataFrame(
+        pa.table({"doc_id": doc_ids, "text": pa.array(texts, pa.string()), **more})
+    ).coalesce(2)
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:

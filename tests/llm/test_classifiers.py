@@ -17,7 +17,11 @@ from weekbook.llm.subsequence_kernel import SubsequenceKernel
 from weekbook.llm.toxicity import score_toxicity, train_toxicity_model
 
 # Languages and insults that are made up for the tests.
-SYLLABLES = {"aa": ("ka", "lo", "mi", "ren", "tu", "sha", "vo", "ne"), "bb": ("zü", "pf", "ei", "ka", "ch"), "cc": ("да", "по", "ли")}
+SYLLABLES = {
+    "aa": ("ka", "lo", "mi", "ren", "tu", "sha", "vo", "ne"),
+    "bb": ("zü", "pf", "ei", "ka", "ch"),
+    "cc": ("да", "по", "ли"),
+}
 INSULTS = ["grubwit", "dolthead", "pigbrained"]
 
 
@@ -25,7 +29,9 @@ INSULTS = ["grubwit", "dolthead", "pigbrained"]
 def language_model(spark):
     languages = [*SYLLABLES] * 20
     texts = [prose(seed, 80, SYLLABLES[name]) for seed, name in enumerate(languages)]
-    return train_language_model(with_clashing_columns(documents(spark, [*texts, None, "x"], lang=[*languages, "aa", None])))
+    return train_language_model(
+        with_clashing_columns(documents(spark, [*texts, None, "x"], lang=[*languages, "aa", None]))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +43,9 @@ def toxicity_model(spark):
 
 
 def test_a_sample_keeps_its_bounds_and_ignores_the_partitioning(spark):
-    docs = documents(spark, ["x" * 10] * 1000 + ["y" * 9999], kind=["rare" if n % 50 == 0 else "usual" for n in range(1001)])
+    docs = documents(
+        spark, ["x" * 10] * 1000 + ["y" * 9999], kind=["rare" if n % 50 == 0 else "usual" for n in range(1001)]
+    )
     sample = labelled_sample(docs, docs, "kind", max_rows=60, max_bytes=500)
     assert_same_rows(sample.groupBy("label").count(), [("rare", 20), ("usual", 25)])
     assert_same_rows(labelled_sample(docs.repartition(5), docs.repartition(3), "kind", 60, 500), sample)
@@ -56,17 +64,24 @@ def test_the_subsequence_kernel_is_its_definition():
         ours, theirs = features(string), features(landmark)
         return sum(ours[taken] * weight for taken, weight in theirs.items()) / np.linalg.norm(list(theirs.values()))
 
-    landmarks, strings = [" grubwit ", " banana ", " éclair "], [" a gruxbwit ", " bananana ", " é clair ", "", " other "]
+    landmarks = [" grubwit ", " banana ", " éclair "]
+    strings = [" a gruxbwit ", " bananana ", " é clair ", "", " other "]
     kernel, coefficients = SubsequenceKernel(landmarks, 0.6), np.array([1.0, -2.0, 0.5])
     expected = np.array([[by_definition(string, landmark) for landmark in landmarks] for string in strings])
     assert kernel.matrix(strings) == pytest.approx(expected, abs=1e-5)
-    folded = [kernel.contributions(np.array([*map(ord, string)], int), kernel.fold(coefficients)).sum() for string in strings]
+    folded = [
+        kernel.contributions(np.array([*map(ord, string)], int), kernel.fold(coefficients)).sum() for string in strings
+    ]
     assert folded == pytest.approx(expected @ coefficients, abs=1e-4)
 
 
-@pytest.mark.parametrize("insult", ["GRUBWIT!", "g.r.u.b.w.i.t", "grubxwit", "dolt head", "doltheead", "pig-brained", "pigbr4ined"])
+@pytest.mark.parametrize(
+    "insult", ["GRUBWIT!", "g.r.u.b.w.i.t", "grubxwit", "dolt head", "doltheead", "pig-brained", "pigbr4ined"]
+)
 def test_disguised_insults_are_recognised(toxicity_model, insult):
-    clean, toxic = toxicity_model.scores(pa.array([f"{prose(1000, 5)} {word} kalo." for word in ("mimi", insult)])).to_pylist()
+    clean, toxic = toxicity_model.scores(
+        pa.array([f"{prose(1000, 5)} {word} kalo." for word in ("mimi", insult)])
+    ).to_pylist()
     assert clean < 0.5 <= toxic
 
 
@@ -111,7 +126,9 @@ def test_languages_of_the_sample_s_held_out_documents(spark, sample_dir):
 
 @pytest.mark.parametrize("texts", [[], ["only one kind"]])
 def test_with_little_to_learn_from(spark, texts):
-    known, docs = documents(spark, texts).withColumns({"lang": F.lit("aa"), "toxic": F.lit(1)}), documents(spark, ["one"])
+    known = documents(spark, texts).withColumns({"lang": F.lit("aa"), "toxic": F.lit(1)})
+    docs = documents(spark, ["one"])
     assert column(identify_language(docs, train_language_model(known)), "lang_pred") == ["aa" if texts else "und"]
     model = train_toxicity_model(known, known)
-    assert column(score_toxicity(docs, model), "predicted") == [0] and score_toxicity(known, model).count() == len(texts)
+    assert column(score_toxicity(docs, model), "predicted") == [0]
+    assert score_toxicity(known, model).count() == len(texts)

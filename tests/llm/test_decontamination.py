@@ -43,7 +43,9 @@ def test_every_overlap_is_found_whatever_was_substituted(spark, block_bytes):
         item = rng.choice(items)
         copy = [word if rng.random() > seed % 4 / 8 else "swapped" for word in item[rng.choice([0, 0, 3]) :]]
         texts.append(prose(100 + seed, seed % 3 * 4).split() + copy + prose(500 + seed, seed % 2 * 5).split())
-    expected = [(d, i, *hit) for d, text in enumerate(texts) for i, item in enumerate(items) for hit in sliding(text, item)]
+    expected = [
+        (d, i, *hit) for d, text in enumerate(texts) for i, item in enumerate(items) for hit in sliding(text, item)
+    ]
     docs, tests = documents(spark, list(map(" ".join, texts))), benchmark(spark, list(map(" ".join, items)))
     assert_same_rows(find_overlaps(docs, tests, block_bytes=block_bytes), expected)
     assert any(length > matched for *_, length, matched in expected)
@@ -55,7 +57,9 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 
 def test_odd_rows_and_disguised_copies(spark):
-    leaks = [f"{LONG_TEXT} {QUESTION}", "“" + QUESTION.upper().replace(" ", ",\n") + "”", QUESTION.replace("the ", "a ")]
+    leaks = [
+        f"{LONG_TEXT} {QUESTION}", "“" + QUESTION.upper().replace(" ", ",\n") + "”", QUESTION.replace("the ", "a ")
+    ]
     ids = [*range(len(ODD_TEXTS)), 50, 51, 52, 52, None]
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, *leaks, leaks[2], "clean"], ids))
     items = benchmark(spark, [QUESTION, QUESTION, None, "", "same text"])
@@ -77,7 +81,9 @@ def test_the_sample_s_leaks_are_flagged_and_nothing_else(spark, sample_dir):
         return {tuple(tokens[n : n + size]) for n in range(len(tokens) - size + 1)}
 
     def sharing(size: int) -> set[int]:
-        known = set().union(*(grams(text, size) for text in column(read_corpus(spark, sample_dir, "benchmark"), "text")))
+        known = set().union(
+            *(grams(text, size) for text in column(read_corpus(spark, sample_dir, "benchmark"), "text"))
+        )
         return {doc_id for doc_id, text in sample_table(sample_dir).text.items() if known & grams(text, size)}
 
     flagged = {doc_id for doc_id, leaks, *_ in rows(queries.benchmark_contamination(spark, sample_dir)) if leaks}

@@ -39,8 +39,13 @@ def unigrams(texts: dict[int, str | None], is_training) -> list[tuple]:
     tokens = {doc_id: [*words(lower(text)), None] for doc_id, text in texts.items()}
     counts = Counter(token for doc_id, own in tokens.items() if is_training(doc_id) for token in own)
     total = counts.total()
-    chance = {token: math.log10((counts[token] + 1) / (total + len(counts) + 1)) for own in tokens.values() for token in own}
-    return [(n, len(own), sum(token in counts for token in own), total, sum(map(chance.get, own))) for n, own in tokens.items()]
+    chance = {
+        token: math.log10((counts[token] + 1) / (total + len(counts) + 1)) for own in tokens.values() for token in own
+    }
+    return [
+        (n, len(own), sum(token in counts for token in own), total, sum(map(chance.get, own)))
+        for n, own in tokens.items()
+    ]
 
 
 @pytest.mark.parametrize(("depth", "broadcast_bytes"), [(2, 10**6), (4, 500), (6, 0)])
@@ -51,7 +56,10 @@ def test_a_bit_costs_what_it_would_take_from_the_root_s_probability(spark, depth
         trees[prefix].append((context, bit))
 
     def bits(text: str | None) -> float:
-        drops = [log_weighted(trees[prefix]) - log_weighted([*trees[prefix], rest]) for prefix, *rest in decisions(text, depth)]
+        drops = [
+            log_weighted(trees[prefix]) - log_weighted([*trees[prefix], rest])
+            for prefix, *rest in decisions(text, depth)
+        ]
         return sum(drops) / math.log(2)
 
     coded = code_lengths(documents(spark, texts), F.col("doc_id") % 2 == 0, depth, broadcast_bytes)
@@ -59,7 +67,9 @@ def test_a_bit_costs_what_it_would_take_from_the_root_s_probability(spark, depth
 
 
 def test_without_training_every_symbol_of_any_text_costs_a_byte(spark):
-    docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "ab", "ab", "c"], [*range(len(ODD_TEXTS)), 99, 99, None]))
+    docs = with_clashing_columns(
+        documents(spark, [*ODD_TEXTS, "ab", "ab", "c"], [*range(len(ODD_TEXTS)), 99, 99, None])
+    )
     symbols = {n: len(" ".join(words(text)).encode()) + 1 for n, text in enumerate(ODD_TEXTS)} | {99: 6, None: 2}
     assert_same_rows(code_lengths(docs, F.lit(False)), [(n, size, 8.0 * size, 8.0) for n, size in symbols.items()])
 

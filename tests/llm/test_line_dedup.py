@@ -13,7 +13,10 @@ from weekbook.llm.cuckoo import CuckooFilter
 from weekbook.llm.line_dedup import LineIndex, dedup_lines
 
 _rng = random.Random(5)
-TEXTS = ["\n".join(["The footer of every page"] + [f"line number {_rng.randrange(500)}" for _ in range(4)]) for _ in range(240)]
+TEXTS = [
+    "\n".join(["The footer of every page"] + [f"line number {_rng.randrange(500)}" for _ in range(4)])
+    for _ in range(240)
+]
 
 
 def by_the_rule(docs: list[tuple[int, str | None]]) -> list[tuple]:
@@ -52,7 +55,9 @@ def test_odd_rows_follow_the_rule_and_keep_their_columns(spark, no_broadcast):
     edges = ["ten chars!\nnine char\nÉÉÉÉÉÉÉÉÉÉ\n😀😀😀😀😀", "\tTEN chars! \r\nnine char\néééééééééé\n😀😀😀😀😀\n"]
     pairs = [*enumerate([*ODD_TEXTS, LONG_TEXT + "\nand one more", *edges, *TEXTS])]
     pairs += [(900, "only under one id"), (900, "only under one id"), (900, "other text\nten chars!")]
-    docs = with_clashing_columns(documents(spark, [text for _, text in pairs] + ["ten chars!"], [n for n, _ in pairs] + [None]))
+    docs = with_clashing_columns(
+        documents(spark, [text for _, text in pairs] + ["ten chars!"], [n for n, _ in pairs] + [None])
+    )
     deduplicated = dedup_lines(docs)
     assert_same_rows(outcome(deduplicated), [*by_the_rule(pairs), (None, "ten chars!", 1, 0)])
     assert deduplicated.select("document.*").dtypes == docs.dtypes

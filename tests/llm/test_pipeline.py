@@ -18,7 +18,13 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     clean = [text(0) + FOOTER, text(1) + FOOTER, text(2), LONG_TEXT]
     planted = [None, "", "12 34", text(2), text(2) + " kalo", f"{text(3)} {QUESTION}"]
     texts = clean + planted
-    docs = {"doc_id": range(10), "text": texts, "lang": ["aa"] * 9 + [None], "n_chars": [None, *range(9)], "length": ["x"] * 10}
+    docs = {
+        "doc_id": range(10),
+        "text": texts,
+        "lang": ["aa"] * 9 + [None],
+        "n_chars": [None, *range(9)],
+        "length": ["x"] * 10,
+    }
     data_dir = write_corpus(tmp_path, documents=docs, benchmark={"item_id": [1], "text": [QUESTION]})
     pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
 

@@ -25,7 +25,7 @@ BSD = """/* Copyright (c) 2001 Nobody. All rights reserved.
  * 2. Redistributions in binary form must reproduce the above copyright notice in the documentation.
 """
 NO_ENDORSEMENT = " * 3. No name may be used to endorse or promote products derived from this software.\n"
-MIT_PERMISSION = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software, to use it"
+MIT_PERMISSION = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software"
 MIT_CONDITION = "The above copyright notice and this permission notice shall be included in all copies. "
 NOTICES = {
     BSD: ["BSD-2-Clause"],
@@ -34,7 +34,7 @@ NOTICES = {
     f"{MIT_CONDITION}{MIT_PERMISSION}.": ["Unknown"],
     f"{MIT_PERMISSION}. It must not be used on Sundays. {MIT_CONDITION}": ["Unknown"],
     "# RELEASED UNDER THE\n# MIT LICENCE": ["MIT"],
-    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file otherwise.': ["Apache-2.0"],
+    'Licensed under the Apache License, Version 2.0 (the "License"); do not use it otherwise.': ["Apache-2.0"],
     "You can modify it under the terms of the GNU General Public License as published by the Free Software "
     "Foundation; either version 2 of the License, or (at your option) any later version.": ["GPL-2.0-or-later"],
     "Distributed under the GNU Lesser General Public License v2.1.": ["LGPL-2.1"],
@@ -67,15 +67,25 @@ def test_notices_are_recognised_and_odd_texts_state_nothing(spark):
 
 
 def test_licences_of_the_sample(spark, sample_dir):
-    phrases = {"MIT": "MIT License", "Apache-2.0": "Apache", "GPL-3.0": "GNU", "CC-BY-NC-4.0": "BY-NC", "All-Rights-Reserved": "All rights"}
+    phrases = {
+        "MIT": "MIT License",
+        "Apache-2.0": "Apache",
+        "GPL-3.0": "GNU",
+        "CC-BY-NC-4.0": "BY-NC",
+        "All-Rights-Reserved": "All rights",
+    }
     texts = sample_table(sample_dir).text
-    expected = [(doc_id, [name for name, phrase in phrases.items() if phrase in text]) for doc_id, text in texts.items()]
+    expected = [
+        (doc_id, [name for name, phrase in phrases.items() if phrase in text]) for doc_id, text in texts.items()
+    ]
     assert_same_rows(queries.license_scan(spark, sample_dir).select("doc_id", "licenses"), expected)
 
 
 def test_statistics_of_odd_rows_and_on_the_limits(spark):
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    texts = [*ODD_TEXTS, "a a", "a a a", "a a a a", "<#*$%&|> +", prose(3, 49), prose(3, 50), half, half + " " + prose(2, 3)]
+    texts = [
+        *ODD_TEXTS, "a a", "a a a", "a a a a", "<#*$%&|> +", prose(3, 49), prose(3, 50), half, half + " " + prose(2, 3)
+    ]
     ids = [None, *range(len(texts) - 2), 0]
     judged = judge_quality(with_clashing_columns(documents(spark, texts, ids)), [])
     assert_same_rows(judged.select(*COUNTS), map(counts_of, ids, texts))
@@ -98,7 +108,9 @@ def test_conjunctions_are_recovered_from_noisy_labels():
     truth = ((statistics.a > 0.6) & (statistics.b <= 0.4)) | (statistics.c > 0.9)
     rules = learn_rules(statistics[:3000], (truth ^ (rng.random(6000) < 0.03))[:3000])
     assert (np.any([rule.holds(statistics[3000:]) for rule in rules], axis=0) == truth[3000:]).mean() > 0.98
-    assert {frozenset(condition.statistic for condition in rule.conditions) for rule in rules[:2]} == {frozenset("ab"), frozenset("c")}
+    assert {
+        frozenset(condition.statistic for condition in rule.conditions) for rule in rules[:2]
+    } == {frozenset("ab"), frozenset("c")}
 
 
 def test_the_first_rule_that_is_met_names_the_reason(spark):

@@ -66,7 +66,9 @@ def test_counts_are_exact_however_much_is_broadcast(spark, encode, no_broadcast,
 
 
 def test_rows_with_one_id_or_none_are_added_up(spark):
-    counted = count_tokens(documents(spark, ["one two", "one two", "three", None], [5, 5, None, None]), broadcast_bytes=0)
+    counted = count_tokens(
+        documents(spark, ["one two", "one two", "three", None], [5, 5, None, None]), broadcast_bytes=0
+    )
     assert_same_rows(counted, [(5, 14, 4), (None, 5, 1)])
 
 
@@ -97,7 +99,10 @@ def test_a_piece_that_cannot_fit_is_an_error():
 def test_sequences_give_back_every_document(spark, encode):
     texts, ids = [*ODD_TEXTS, "again", "again", "no id"], [*range(len(ODD_TEXTS)), 99, 99, None]
     packed = pack(cut_into_pieces(with_clashing_columns(documents(spark, texts, ids)), 512), 512, pieces_per_shard=300)
-    sequences = {name: np.frombuffer(data, "<u4").tolist() for name, data in rows(assemble_sequences(packed), "sequence_id", "ids")}
+    sequences = {
+        name: np.frombuffer(data, "<u4").tolist()
+        for name, data in rows(assemble_sequences(packed), "sequence_id", "ids")
+    }
     assert max(map(len, sequences.values())) <= 512
 
     expected = []

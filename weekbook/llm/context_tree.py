@@ -27,6 +27,7 @@ from weekbook.sources.workspace import materialize
 END_BYTE = 0xFF
 # The subtrees below this depth are weighed by separate tasks. Above it are at most 255 × 257 nodes.
 _BRANCH_DEPTH = 2
+_BRANCH_MASK = 256**_BRANCH_DEPTH - 1
 
 
 def code_lengths(
@@ -48,7 +49,7 @@ def code_lengths(
 
 def price_grams(counts: DataFrame, depth: int) -> DataFrame:
     """Each gram as ``term``, with its ``uses`` and the ``bits`` that its last byte costs, from ``training_uses``."""
-    branch = F.shiftright("term", 8).bitwiseAND((1 << 8 * _BRANCH_DEPTH) - 1)
+    branch = F.shiftright("term", 8).bitwiseAND(_BRANCH_MASK)
     branches = counts.withColumn("branch", branch).groupBy("branch")
 
     def roots(grams: pa.Table) -> pa.Table:
@@ -57,16 +58,17 @@ def price_grams(counts: DataFrame, depth: int) -> DataFrame:
 
     parents = (
         branches.applyInArrow(roots, "node long, zeros double, ones double, weighted double")
-        .groupBy(F.col("node").bitwiseAND((1 << 8 * _BRANCH_DEPTH) - 1))
+        .groupBy(F.col("node").bitwiseAND(_BRANCH_MASK).alias("parent"))
         .agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted"))
     )
-    trunk = _weigh(*[column.to_numpy() for column in parents.toArrow().columns], range(_BRANCH_DEPTH - 1, -1, -1))
+    totals = [column.to_numpy() for column in parents.toArrow().sort_by("parent").columns]
+    trunk = _weigh(*totals, range(_BRANCH_DEPTH - 1, -1, -1))
 
     def prices(grams: pa.Table) -> pa.Table:
         levels = _weigh_branch(grams, depth)
         nodes, bit = _decisions(grams["term"].to_numpy())
         chance = _predict(levels, np.arange(len(nodes)), bit, 0.0)
-        entry = np.argsort(trunk[0].of_children)[np.searchsorted(trunk[0].nodes, nodes & (1 << 8 * _BRANCH_DEPTH) - 1)]
+        entry = np.searchsorted(trunk[0].nodes, nodes & _BRANCH_MASK)
         bits = -np.log2(_predict(trunk, entry, bit, chance)).reshape(-1, 8).sum(axis=1)
         return pa.table({"term": grams["term"], "uses": grams["uses"], "bits": bits})
 
@@ -101,15 +103,15 @@ def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
     # Read as big-endian numbers, the eight bytes that end at a symbol have it last and its context before.
     windows = np.ndarray(len(symbols), ">i8", np.concatenate((np.zeros(7, np.uint8), symbols)), strides=(1,))
     firsts = bounds_of(sizes - 1 + depth)[:-1] + depth
-    grams = windows[ranges(firsts, sizes)].astype(np.int64) & (1 << 8 * (depth + 1)) - 1
+    grams = windows[ranges(firsts, sizes)].astype(np.int64) & (256 ** (depth + 1) - 1)
     return pa.array(grams), owners(bounds_of(sizes))
 
 
 def _decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each gram's eight decisions: the deepest node that makes it, and the bit."""
     later_bits = np.arange(7, -1, -1)
-    decision = (grams[:, None] & 0xFF | 0x100) >> later_bits + 1
-    return (grams[:, None] & ~0xFF | decision).ravel(), (grams[:, None] >> later_bits & 1).ravel()
+    decision = ((grams[:, None] & 0xFF) | 0x100) >> (later_bits + 1)
+    return ((grams[:, None] & ~0xFF) | decision).ravel(), ((grams[:, None] >> later_bits) & 1).ravel()
 
 
 def _weigh_branch(grams: pa.Table, depth: int) -> list[_Level]:
@@ -118,18 +120,21 @@ def _weigh_branch(grams: pa.Table, depth: int) -> list[_Level]:
     return _weigh(nodes, seen * (1 - bit), seen * bit, None, range(depth, _BRANCH_DEPTH - 1, -1))
 
 
-def _weigh(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, depths: range) -> list[_Level]:
+def _weigh(
+    nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, depths: range
+) -> list[_Level]:
     """The levels from the deepest up. ``below`` is ln Pw of what hangs from the first; leaves have nothing there."""
     levels = []
     for depth in depths:
-        nodes, parent = np.unique(nodes & (1 << 8 * (depth + 1)) - 1, return_inverse=True)
+        nodes, parent = np.unique(nodes & (256 ** (depth + 1) - 1), return_inverse=True)
         zeros, ones = np.bincount(parent, zeros), np.bincount(parent, ones)
         estimate = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
         if below is None:
             below, own_weight = estimate, np.ones(len(nodes))
         else:
             children = np.bincount(parent, below)
-            below, own_weight = np.logaddexp(estimate, children) - math.log(2), (1 + np.tanh((estimate - children) / 2)) / 2
+            below = np.logaddexp(estimate, children) - math.log(2)
+            own_weight = (1 + np.tanh((estimate - children) / 2)) / 2
         levels.append(_Level(nodes, parent, zeros, ones, below, own_weight))
     return levels
 

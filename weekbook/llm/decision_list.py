@@ -53,7 +53,9 @@ def first_rule_met(rules: Sequence[Rule], statistics: DataFrame) -> Column:
     return case
 
 
-def learn_rules(statistics: np.ndarray, target: np.ndarray, min_support: int = 3, min_precision: float = 0.7) -> list[Rule]:
+def learn_rules(
+    statistics: np.ndarray, target: np.ndarray, min_support: int = 3, min_precision: float = 0.7
+) -> list[Rule]:
     """Rules, in order, that pick out the ``target`` rows of a structured array of numbers.
 
     Learning ends with the first rule that finds fewer than ``min_support`` targets, or whose share of targets is
@@ -79,7 +81,9 @@ def _grow(statistics: np.ndarray, target: np.ndarray) -> list[Condition]:
     """Add the condition with the greatest information gain until only targets are covered."""
     conditions = []
     while target.any() and not target.all():
-        options = [_best_cut(statistics, target, name, above) for name in statistics.dtype.names for above in (True, False)]
+        options = [
+            _best_cut(statistics, target, name, above) for name in statistics.dtype.names for above in (True, False)
+        ]
         gain, condition = max(options, key=lambda option: option[0])
         if gain <= 0:
             break

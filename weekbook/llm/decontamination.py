@@ -40,11 +40,7 @@ class SeedScheme:
     masks: tuple[str, ...] = ("11111", "111101", "111011", "110111")
 
     def __post_init__(self):
-        seeds = [
-            {shift + place for place in ones}
-            for ones in self.ones
-            for shift in range(self.window - ones[-1])
-        ]
+        seeds = [{shift + place for place in ones} for ones in self.ones for shift in range(self.window - ones[-1])]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(seed.isdisjoint(changed) for seed in seeds):
                 raise ValueError(f"no mask hits a window with substitutions at {changed}")
@@ -124,7 +120,8 @@ def _search(docs: DataFrame, items: pa.Table, scheme: SeedScheme) -> DataFrame:
         seeds.append(hashes[places[-1]])
     seeds, places = np.concatenate(seeds), np.concatenate(places)
     order = np.argsort(seeds)
-    index = docs.sparkSession.sparkContext.broadcast((items["item_id"].combine_chunks(), tokens, bounds, seeds[order], places[order]))
+    arrays = items["item_id"].combine_chunks(), tokens, bounds, seeds[order], places[order]
+    index = docs.sparkSession.sparkContext.broadcast(arrays)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Block(scheme, *index.value)
@@ -140,8 +137,9 @@ class _Block:
     def __init__(self, scheme: SeedScheme, item_ids: pa.Array, tokens, bounds, seeds, places):
         self.scheme, self.item_ids, self.tokens, self.bounds = scheme, item_ids, tokens, bounds
         self.seeds, self.places = seeds, places
-        self.sieve_shift = np.uint64(64 - min(_SIEVE_BITS, (32 * len(seeds) + 1).bit_length()))
-        self.sieve = np.zeros(1 << 64 - int(self.sieve_shift), bool)
+        # A table of the seeds' leading bits turns away most other seeds before the slower search.
+        bits = min(_SIEVE_BITS, (32 * len(seeds) + 1).bit_length())
+        self.sieve, self.sieve_shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
         self.sieve[seeds >> self.sieve_shift] = True
 
     def overlaps(self, batch: pa.RecordBatch) -> pa.RecordBatch:

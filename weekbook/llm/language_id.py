@@ -79,12 +79,14 @@ def train_language_model(
 
     place_in_language = np.arange(len(texts)) - np.searchsorted(language, language)
     chosen = np.argsort(place_in_language, kind="stable")[:landmarks]
-    anchors = np.stack([next(_passages(texts[row : row + 1], letter_table(), _PASSAGE_LETTERS))[1][0] for row in chosen])
+    openings = (next(_passages(texts[row : row + 1], letter_table(), _PASSAGE_LETTERS)) for row in chosen)
+    anchors = np.stack([presence[0].copy() for _, presence in openings])
     anchors /= _norms(anchors)
     basis = nystrom_basis(anchors @ anchors.T)
 
     # Some texts are also read as short phrases, so that the model is at home with texts of a few words.
-    readings = [(np.arange(len(texts)), _PASSAGE_LETTERS), (np.flatnonzero(place_in_language % 64 == 0), _PHRASE_LETTERS)]
+    phrased = np.flatnonzero(place_in_language % 64 == 0)
+    readings = [(np.arange(len(texts)), _PASSAGE_LETTERS), (phrased, _PHRASE_LETTERS)]
     gram, moments = ridge * np.eye(basis.shape[1]), np.zeros((basis.shape[1], n_languages))
     for members, length in readings:
         for part in text_chunks(texts.take(members), _SLICE_BYTES):

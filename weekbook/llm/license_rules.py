@@ -4,11 +4,11 @@ Patterns are written for normalised sentences: lower-case words and numbers with
 "licence" spelled "license". The first pattern that is found in a sentence gives its identifier.
 """
 
-_GRANT = (
-    r"(?:(?:licensed|released|distributed|published|available|provided|offered|shared|modify it) under"
-    r"|(?:governed|covered) by|subject to|spdx license identifier|^license)"
-    r"(?: the terms(?: and conditions)? of)?(?: the| an?)? "
+_UNDER = (
+    "(?:(?:licensed|released|distributed|published|available|provided|offered|shared|modify it) under"
+    "|(?:governed|covered) by|subject to)"
 )
+_GRANT = f"(?:{_UNDER}|spdx license identifier|^license)(?: the terms(?: and conditions)? of)?(?: the| an?)? "
 _LATER = r"(?: \S+){0,12} (?:or|any) later"
 _GNU_FAMILIES = {
     "AGPL": ("(?:affero general public license|affero gpl|agpl)", ["3.0"]),
@@ -62,10 +62,10 @@ LICENSE_NAMES = {
 
 # Identifiers of sentences, with phrases of the standard licence texts and notices.
 SENTENCES = {
-    "Denial": r"(?:not|never|no longer|isn t)(?: be| been)? (?:licensed|released|distributed|available|covered) (?:under|by)",
+    "Denial": f"(?:not|never|no longer|isn t)(?: be| been)? {_UNDER}",
     "MitPermission": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MitCondition": "the above copyright notice and this permission notice shall be included in all copies",
-    "IscPermission": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "IscPermission": "permission to use copy modify and(?: or)? distribute this software for any purpose with or",
     "BsdPermission": "redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": "redistributions of source code must retain the above copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",

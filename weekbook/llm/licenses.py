@@ -27,10 +27,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     lowered = computed_once(texts_of(docs), lowered=F.lower("text"))
     sentences = F.when(_has_keyword(F.col("lowered")), F.split("lowered", _SENTENCE_END)).otherwise(F.array())
-    normalised = F.transform(sentences, lambda sentence: F.when(_has_keyword(sentence), _normalise(sentence)).otherwise(
-        F.when(sentence.rlike(r"\p{L}"), _OTHER)
-    ))
-    identified = computed_once(lowered, ids=F.transform(F.array_compact(normalised), _identify))
+    identified = computed_once(lowered, ids=F.transform(F.array_compact(F.transform(sentences, _normalise)), _identify))
     known = F.array_remove("ids", _OTHER)
     licenses = F.when(F.size(known) > 0, _apply_rules(F.col("ids"))).otherwise(F.array())
     found = computed_once(identified, licenses=licenses)
@@ -42,9 +39,13 @@ def _has_keyword(text: Column) -> Column:
 
 
 def _normalise(sentence: Column) -> Column:
-    """Words and numbers only, so that line breaks, comment marks, quotes and hyphens make no difference."""
+    """Words and numbers only, so that line breaks, comment marks, quotes and hyphens make no difference.
+
+    A sentence that cannot be about a licence is not worth the work, and one without a letter is no sentence.
+    """
     spelled = F.regexp_replace(F.replace(sentence, F.lit("licenc"), F.lit("licens")), r"(?<=\d)\+", " or later")
-    return F.trim(F.regexp_replace(F.regexp_replace(spelled, r"(?<!\d)\.|\.(?!\d)", " "), r"[^\p{L}\d.]+", " "))
+    plain = F.trim(F.regexp_replace(F.regexp_replace(spelled, r"(?<!\d)\.|\.(?!\d)", " "), r"[^\p{L}\d.]+", " "))
+    return F.when(_has_keyword(sentence), plain).when(sentence.rlike(r"\p{L}"), _OTHER)
 
 
 def _identify(sentence: Column) -> Column:
@@ -56,15 +57,17 @@ def _identify(sentence: Column) -> Column:
 
 def _apply_rules(ids: Column) -> Column:
     """The licences whose rules match, each rule seeing only the sentences that those before it left over."""
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(rf"(?<!\S){rule}").alias("rule")) for name, rule in RULES])
+    names, patterns = F.lit([name for name, _ in RULES]), F.lit([rf"(?<!\S){rule}" for _, rule in RULES])
 
     def state(left: Column, found: Column) -> Column:
         return F.struct(left.alias("left"), found.alias("found"))
 
     def apply(so_far: Column, rule: Column) -> Column:
-        used = state(F.regexp_replace(so_far["left"], rule["rule"], f"{_OTHER} "), F.array_append(so_far["found"], rule["name"]))
-        return F.when(F.regexp_like(so_far["left"], rule["rule"]), used).otherwise(so_far)
-
-    sequence = F.regexp_replace(F.concat(F.array_join(ids, " "), F.lit(" ")), rf"(?<!\S){_OTHER}[ {_OTHER}]*", f"{_OTHER} ")
-    start = state(sequence, F.array().cast("array<string>"))
-    return F.aggregate(rules, start, apply, lambda result: F.array_distinct(result["found"]))
+        left = F.regexp_replace(so_far["left"], rule["pattern"], f"{_OTHER} ")
+        used = state(left, F.array_append(so_far["found"], rule["name"]))
+        return F.when(F.regexp_like(so_far["left"], rule["pattern"]), used).otherwise(so_far)
+
+    sequence = F.concat(F.array_join(ids, " "), F.lit(" "))
+    shortened = F.regexp_replace(sequence, rf"(?<!\S){_OTHER}[ {_OTHER}]*", f"{_OTHER} ")
+    rules = F.arrays_zip(names.alias("name"), patterns.alias("pattern"))
+    return F.array_distinct(F.aggregate(rules, state(shortened, F.array().cast("array<string>")), apply)["found"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from weekbook.llm.batches import slices
 from weekbook.llm.corpus import text_hash, texts_of, valid_text
 from weekbook.llm.cuckoo import CuckooFilter
-from weekbook.llm.joins import Lookup, held
+from weekbook.llm.joins import Lookup
 from weekbook.session import shuffle_tasks
 from weekbook.sources import files
 from weekbook.sources.workspace import materialize
@@ -93,7 +93,7 @@ class LineIndex:
     def _apply(self, holders: DataFrame, changes: DataFrame) -> "LineIndex":
         """Bring the counts and filters up to keys that had ``was`` references, and now have ``refs`` and ``owner``."""
         untouched = self.counts.withColumn("was", F.col("refs"))
-        changes = held(changes)
+        changes = materialize(changes)
         keys = untouched.join(changes, _KEY, "left_anti").unionByName(changes)
         shared = self._sharded(keys.where(F.greatest("was", "refs") > 1))
         filters = shared.cogroup(self.filters.groupBy("shard")).applyInArrow(_update_filter, _TABLES["filters"])
@@ -101,8 +101,8 @@ class LineIndex:
         return replace(self, holders=holders, counts=materialize(counts), filters=materialize(filters))
 
     def _dedup(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
-        asked = self._sharded(lines.groupBy(*_KEY).agg(F.count("*").alias("n_lines")))
-        maybe = asked.cogroup(self.filters.groupBy("shard")).applyInArrow(_probe, "key_high long, key_low long, n_lines long")
+        asked = lines.groupBy(*_KEY).agg(F.count("*").alias("n_lines"))
+        maybe = self._sharded(asked).cogroup(self.filters.groupBy("shard")).applyInArrow(_probe, asked.schema)
         shared = Lookup(maybe.join(self.counts.where(F.col("refs") > 1).drop("refs"), _KEY), _KEY, weight="n_lines")
         lost = shared.extend(lines, spread_by="doc_id").where(F.col("owner") != F.col("doc_id"))
         drops = lost.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("dropped"))
@@ -110,11 +110,7 @@ class LineIndex:
         rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long"), text_hash())
         joined = rows.join(drops.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
         text = valid_text("document.text")
-        kept = F.transform(
-            F.array(F.split(text, "\n")),
-            lambda each: F.transform(F.array_except(F.sequence(F.lit(0), F.size(each) - 1), "dropped"), lambda n: each[n]),
-        )[0]
-        new_text = F.when(F.col("dropped").isNull(), F.col("document.text")).otherwise(F.array_join(kept, "\n"))
+        new_text = F.when(F.col("dropped").isNull(), F.col("document.text")).otherwise(_without_dropped(text))
         n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
         return joined.select(
             F.col("document").withField("text", new_text).alias("document"),
@@ -156,6 +152,15 @@ def keyed_lines(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(digests, "doc_id long, text_hash long, line int, key_high long, key_low long")
 
 
+def _without_dropped(text: Column) -> Column:
+    def remaining(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    # As the one item of an array, the lines are split once and not again for each that is picked.
+    return F.transform(F.array(F.split(text, "\n")), remaining)[0]
+
+
 def _references(holders: DataFrame) -> DataFrame:
     return holders.groupBy(*_KEY).agg(F.count("*").alias("refs"), F.min("doc_id").alias("owner"))
 

@@ -18,7 +18,9 @@ BYTES_PER_ID = 4
 
 _OTHER, _LETTER, _NUMBER, _SPACE, _UNSURE = range(5)
 # The characters that Unicode gives the property White_Space.
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_WHITE_SPACE = [
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+]
 _BYTES_PER_CALL = 1 << 16
 
 
@@ -94,4 +96,5 @@ class PreTokenizer:
         # The tokens spell out the pre-tokens byte for byte, which tells where the ids of each one end.
         ids = np.concatenate(encoded)
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), utf8(pre_tokens)[1]) * BYTES_PER_ID
-        return pa.Array.from_buffers(pa.large_binary(), len(pre_tokens), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(pre_tokens), buffers)

@@ -76,9 +76,9 @@ class SubsequenceKernel:
             for nodes, weight in self._walk(points, len(points)):
                 alive = np.flatnonzero(nodes)
                 first, last = self._entry_bounds[nodes[alive]], self._entry_bounds[nodes[alive] + 1]
-                shared = ranges(first, last - first)
-                cells = np.repeat(rows[alive], last - first) * self.size + self._entries["landmark"][shared]
-                np.add.at(values[part].reshape(-1), cells, (weight * self._entries["weight"][shared]).astype(np.float32))
+                shared = self._entries.take(ranges(first, last - first))
+                cells = np.repeat(rows[alive], last - first) * self.size + shared["landmark"]
+                np.add.at(values[part].reshape(-1), cells, (weight * shared["weight"]).astype(np.float32))
         return values
 
     def fold(self, coefficients: np.ndarray) -> np.ndarray:

@@ -74,4 +74,5 @@ def _words_in_repeats(windows: Column) -> Column:
         return (one["b"] == other["b"]) & (one["c"] == other["c"]) & (one["a"] == other["a"])
 
     repeated = F.filter(windows, lambda one, n: same(one, F.get(windows, n - 1)) | same(one, F.get(windows, n + 1)))
-    return F.size(F.array_distinct(F.flatten(F.transform(repeated["place"], lambda place: F.sequence(place, place + 2)))))
+    covered = F.transform(repeated["place"], lambda place: F.sequence(place, place + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))

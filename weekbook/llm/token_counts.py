@@ -20,7 +20,9 @@ def piece_counts(docs: DataFrame, tokenizer: PreTokenizer) -> DataFrame:
     return count_terms(docs, tokenizer.split, "string").select("term", "uses", pieces("term").alias("n_tokens"))
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str | None = None, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every whole text, just as the tokenizer would encode it.
 
     A null or empty text has no tokens, and an empty table gives no rows. Rows with one ``doc_id``, or with

@@ -45,7 +45,8 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         """What ``predict`` computes for a batch."""
         sentences = Sentences.of(texts, self.letters)
-        margins, counts = self.margins(sentences.points, sentences.bounds), np.bincount(sentences.texts, None, len(texts))
+        margins = self.margins(sentences.points, sentences.bounds)
+        counts = np.bincount(sentences.texts, minlength=len(texts))
         witnesses = np.minimum(1 + counts // _SENTENCES_PER_WITNESS, _MOST_WITNESSES)
         is_witness = rank_within_texts(margins, sentences.texts) < witnesses[sentences.texts]
         worst = np.bincount(sentences.texts, margins * is_witness, len(texts)) / witnesses
@@ -103,7 +104,9 @@ def _fit(labelled: pa.Table, landmarks: int, decay: float, cost: float, passes:
 
     # A word alone is a sentence too, with the same label. And a sentence stays toxic when its insult is disguised.
     sentences, alone = toxic["sentence"].to_pylist(), toxic["word"].to_pylist()
-    disguised = [sentences[n].replace(alone[n], _with_stray_character(alone[n], n // 2)) for n in range(0, len(alone), 2)]
+    disguised = [
+        sentences[n].replace(alone[n], _with_stray_character(alone[n], n // 2)) for n in range(0, len(alone), 2)
+    ]
     positives = kernel.matrix([*sentences, *alone[::4], *disguised]) @ basis
 
     # Clean sentences stay clean when run together, which keeps length alone from looking toxic.
