@@ -20,6 +20,8 @@ from weekbook.llm.corpus import texts_of
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 BROADCAST_BYTES = 32 << 20
+# Shuffling the few rows of a rarer term costs less than sending the term to every executor.
+_FEWEST_BROADCAST_USES = 4
 _TERMS_HELD_BY_A_TASK = 1_000_000
 _ROWS_PER_BATCH = 65_536
 
@@ -117,7 +119,8 @@ def _most_used(vocabulary: DataFrame, limit: int) -> Column:
     """A condition that picks the most used terms, as many as are measured to fit in ``limit`` bytes."""
     band = F.floor(4 * F.log2("uses"))
     size = F.octet_length(F.col("term").cast("string")) + 8 * (len(vocabulary.columns) - 1)
-    bands = sorted(vocabulary.groupBy(band).agg(F.sum(size)).collect(), reverse=True)
+    worthwhile = vocabulary.where(F.col("uses") >= _FEWEST_BROADCAST_USES)
+    bands = sorted(worthwhile.groupBy(band).agg(F.sum(size)).collect(), reverse=True)
     fitting = [row[0] for row, total in zip(bands, accumulate(row[1] for row in bands), strict=True) if total <= limit]
     return band >= fitting[-1] if fitting else F.lit(False)
 
