@@ -97,7 +97,8 @@ def sum_by_document(
     )
     # A document's own row has no term. Routing it by its id keeps those rows from meeting in one task.
     route = F.when(F.col("term").isNull(), F.hash("doc_id")).otherwise(0)
-    priced = vocabulary.select("term", F.col("term").isNull().cast("int").alias("route"), F.struct(*values).alias("each"))
+    no_route = F.col("term").isNull().cast("int")
+    priced = vocabulary.select("term", no_route.alias("route"), F.struct(*values).alias("each"))
     joined = parts.withColumn("route", route).join(priced, ["term", "route"], "left")
     totals = [F.sum(F.coalesce(name, F.col("frequency") * F.col("each")[name])).alias(name) for name in values]
     return joined.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_terms").alias("n_terms"), *totals)
