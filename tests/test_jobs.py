@@ -1,13 +1,11 @@
 """What the batch jobs store, and how they behave when run twice or stopped."""
 
-from pathlib import Path
-
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, column, rows
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, column, data_files, rows, stop
 from tests.tables import csv_lines, frame, region, report, update, write_tables
 from weekbook.jobs import adhoc, close, csv_exchange, publish, restate, store, validate
 from weekbook.jobs.running import run_stages, side_by_side
@@ -18,15 +16,6 @@ from weekbook.sources.csv_files import csv_source
 from weekbook.sources.tables import SchemaMismatch, read_tables
 
 
-def data_files(folder: Path) -> set[Path]:
-    """Every write gives its files new names, so the same set means that nothing was written."""
-    return set(folder.rglob("part-*"))
-
-
-def stop(*_):
-    raise Stopped
-
-
 def test_the_store_holds_equal_tables_and_csv_also_after_a_second_run(spark, awkward_dir, tmp_path):
     store.build_reporting_store(spark, awkward_dir, str(tmp_path), "shop")
     controls = store.build_reporting_store(spark, awkward_dir, str(tmp_path), "shop")

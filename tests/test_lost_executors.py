@@ -2,29 +2,10 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, lose_half_of, shuffles
 from weekbook.registry import all_queries
 
 
-def shuffles(spark) -> set[int]:
-    known = spark._jsc.sc().env().mapOutputTracker().shuffleStatuses().keys().mkString(" ")
-    return set(map(int, known.split()))
-
-
-def lose_half_of(spark, shuffle_ids: set[int]) -> None:
-    """Forgets every other map task's output and all cached blocks, so that old and new work must fit together."""
-    environment = spark._jsc.sc().env()
-    tracker, blocks = environment.mapOutputTracker(), environment.blockManager()
-    for shuffle_id in shuffle_ids:
-        status = tracker.shuffleStatuses().get(shuffle_id)
-        if status.isDefined():
-            for task in range(0, len(status.get().mapStatuses()), 2):
-                status.get().removeMapOutput(task, blocks.shuffleServerId())
-    tracker.incrementEpoch()
-    for rdd_id in spark._jsc.getPersistentRDDs():
-        blocks.removeRdd(rdd_id)
-
-
 @pytest.mark.parametrize(
     "name",
     [

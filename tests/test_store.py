@@ -7,9 +7,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
-from tests.support import Stopped, assert_same_rows, column, rows
+from tests.support import Stopped, assert_same_rows, column, data_files, rows, stop
 from tests.tables import csv_lines, region, report, write_tables
-from tests.test_jobs import data_files, stop
 from weekbook.cli import main
 from weekbook.jobs import publish, reporting, store
 from weekbook.sources.schemas import OPS_FACTS, STORE_SCHEMAS
