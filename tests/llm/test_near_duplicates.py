@@ -7,8 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, lower, prose, sample_table, with_clashing_columns, words
-from tests.support import assert_same_rows, column, plan_of, rows
-from tests.test_lost_executors import lose_half_of, shuffles
+from tests.support import assert_same_rows, column, lose_half_of, plan_of, rows, shuffles
 from weekbook.llm import queries
 from weekbook.llm.chosen_path import runs_needed
 from weekbook.llm.components import connected_components
