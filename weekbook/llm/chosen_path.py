@@ -39,7 +39,8 @@ def candidate_edges(sets: DataFrame, threshold: float, recall: float, bucket_lim
     if not (0 < threshold <= 1 and 0 < recall < 1 and bucket_limit > 1):
         raise ValueError("threshold and recall must lie between 0 and 1, and a bucket must hold two sets")
     # The most tokens in which the sketches of a pair at the threshold differ, but for one time in ten thousand.
-    radius = int(SKETCH_TOKENS * (1 - threshold) + _STANDARD_ERRORS * math.sqrt(SKETCH_TOKENS * threshold * (1 - threshold)))
+    expected = SKETCH_TOKENS * (1 - threshold)
+    radius = int(expected + _STANDARD_ERRORS * math.sqrt(expected * threshold))
     found, done, depth = [], 0, _USUAL_DEPTH
     while done < (needed := runs_needed(threshold, recall, depth)):
         edges, reached = _run(sets, range(done, needed), threshold, radius, bucket_limit)
@@ -69,11 +70,12 @@ def _run(sets: DataFrame, runs: range, threshold: float, radius: int, limit: int
     leaves, edges = [], []
     while True:
         members = held(members.select("doc_id", "sketch", "path"))
-        pivot = F.min_by(F.struct("doc_id", "sketch"), F.xxhash64("doc_id", "path"))
-        buckets = members.groupBy("path").agg(F.count("*").alias("size"), pivot.alias("pivot"))
+        pivot = F.min_by(F.struct("doc_id", "sketch"), F.xxhash64("doc_id", "path")).alias("pivot")
+        buckets = members.groupBy("path").agg(F.count("*").alias("size"), pivot)
         large = Lookup(buckets.where(F.col("size") > _BUCKETS_PER_TASK * limit), ["path"], weight="size")
         placed = large.extend(members, spread_by="doc_id")
-        leaves.append(placed.where(F.col("size").isNull()).select(*members.columns, F.lit(len(leaves) + 1).alias("depth")))
+        small = placed.where(F.col("size").isNull()).select(*members.columns)
+        leaves.append(small.withColumn("depth", F.lit(len(leaves) + 1)))
         if large.is_empty:
             break
         unsplit, dense = _take_out_dense_groups(placed.dropna(subset="size").drop("size"), radius, limit)
@@ -111,7 +113,8 @@ def _take_out_dense_groups(members: DataFrame, radius: int, limit: int) -> tuple
     crowds = placed.groupBy("path").agg(
         F.count("*").alias("size"), F.count_if(near).alias("crowd"), F.max(F.when(near, F.col("distance"))).alias("rim")
     )
-    judged = Lookup(crowds.where(2 * F.col("crowd") > limit), ["path"], weight="size").extend(placed, spread_by="doc_id")
+    dense = Lookup(crowds.where(2 * F.col("crowd") > limit), ["path"], weight="size")
+    judged = dense.extend(placed, spread_by="doc_id")
     reached = judged.where(F.col("distance") <= F.col("rim") + radius)
     return judged.where(F.col("rim").isNull() | ~near), reached.select("doc_id", "pivot.doc_id").toDF("node", "other")
 
@@ -150,7 +153,7 @@ def _finish_in_tasks(members: DataFrame, threshold: float, radius: int, limit: i
 
 def _finish(tokens: np.ndarray, seed: int, threshold: float, radius: int, limit: int) -> tuple[np.ndarray, int]:
     """The same recursion on one bucket in memory. Gives each sketch's root, and the most splits that any took."""
-    if len(tokens) <= limit or 2 * np.sum(np.count_nonzero(tokens != tokens[seed % len(tokens)], axis=1) <= radius) > limit:
+    if len(tokens) <= limit or 2 * _near(tokens, seed % len(tokens), radius).sum() > limit:
         return _forest(tokens, radius), 0
     chance, members, roots, deepest = np.random.default_rng(seed), [[0]], [[0]], 0
     for position in chance.integers(SKETCH_TOKENS, size=int(1 / threshold + chance.random())):
@@ -161,14 +164,18 @@ def _finish(tokens: np.ndarray, seed: int, threshold: float, radius: int, limit:
     return local_components(len(tokens), np.concatenate(members), np.concatenate(roots)), deepest + 1
 
 
+def _near(tokens: np.ndarray, row: int, radius: int) -> np.ndarray:
+    return (tokens != tokens[row]).sum(axis=1, dtype=np.uint8) <= radius
+
+
 def _forest(tokens: np.ndarray, radius: int) -> np.ndarray:
     """For each sketch of a bucket, the first one that a chain of similar sketches leads to."""
-    near_first = np.count_nonzero(tokens != tokens[0], axis=1) <= radius
+    near_first = _near(tokens, 0, radius)
     if near_first.all():
         return np.zeros(len(tokens), np.int64)
     # Two sketches that are both near the first are connected already, so only the others need comparing.
     similar = np.zeros((len(tokens), len(tokens)), bool)
     similar[0] = near_first
     for row in np.flatnonzero(~near_first):
-        similar[row] = (tokens != tokens[row]).sum(axis=1, dtype=np.uint8) <= radius
+        similar[row] = _near(tokens, row, radius)
     return local_components(len(tokens), *similar.nonzero())

@@ -20,12 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, least = F.col("node"), F.col("least")
     for done in count(1):
+        # Small star: a node and its smaller neighbours all point to the least of them.
         downward = held(_downward(edges))
         nodes = _neighbourhoods(downward)
         moved = nodes.extend(downward, spread_by="other").select(F.explode(F.array("node", "other")), "least")
-        downward = _downward(moved.toDF("node", "other"))
+        downward = _downward(moved.toDF("node", "other")).distinct()
         downward = held(downward if done % _PASSES_PER_CHECKPOINT else materialize(downward))
 
+        # Large star: a node's greater neighbours point to the least node that it knows.
         nodes = _neighbourhoods(downward.select(F.explode(F.array("node", "other")).alias("node"), "other"))
         if nodes.table.where((least < node) & (F.col("degree") > 1)).count() == 0:
             return nodes.table.select("node", least.alias("component"))
@@ -47,7 +49,7 @@ def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 
 def _downward(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    return ordered.where(F.col("node") > F.col("other")).distinct()
+    return ordered.where(F.col("node") > F.col("other"))
 
 
 def _neighbourhoods(edges: DataFrame) -> Lookup:

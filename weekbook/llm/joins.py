@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.sources.workspace import materialize
+from weekbook.operators.joins import fits_broadcast, total_bytes
+from weekbook.session import broadcast_limit
 
 MAX_HOT_KEYS = 50_000
 _FEWEST_HOT_ROWS = 100
@@ -26,23 +27,26 @@ def held(df: DataFrame) -> DataFrame:
 class Lookup:
     """A ``table`` with one narrow row per key, whose ``weight`` is the number of rows that will ask for it.
 
-    A key with more than one part in ``MAX_HOT_KEYS`` of all weight is hot. Hot keys are answered by a broadcast,
-    which therefore has fewer rows than that. The others are answered by a shuffle, which hot rows pass salted.
+    A table that is measured to be within Spark's broadcast limit is broadcast. Of a larger one only the hot keys
+    are: those with more than one part in ``MAX_HOT_KEYS`` of all weight, of which there must be fewer than that. The
+    others are answered by a shuffle, which the hot rows pass salted.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], weight: str):
-        self.table, self._keys = held(table), list(keys)
-        total, lightest, heaviest = self.table.agg(F.sum(weight), F.min(weight), F.max(weight)).fillna(0).first()
-        limit = max(total / MAX_HOT_KEYS, _FEWEST_HOT_ROWS)
+        table = held(table)
+        total, heaviest, size = table.agg(F.sum(weight), F.max(weight), total_bytes(table)).first()
+        limit = max((total or 0) / MAX_HOT_KEYS, _FEWEST_HOT_ROWS)
         self.is_empty = not total
-        self._is_hot, self._all_hot, self._any_hot = F.col(weight) > limit, lightest > limit, heaviest > limit
+        self._is_small = self.is_empty or size <= broadcast_limit(table.sparkSession)
+        self._is_hot = F.col(weight) > limit if (heaviest or 0) > limit else None
+        self.table, self._keys = table.coalesce(1) if self._is_small else table, list(keys)
 
     def extend(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows with the table's other columns, null where it lacks their key. ``spread_by`` is the salt."""
         keys, table = self._keys, self.table
-        if self._all_hot or self.is_empty:
+        if self._is_small:
             return rows.join(F.broadcast(table), keys, "left")
-        if not self._any_hot:
+        if self._is_hot is None:
             return rows.join(table, keys, "left")
         values = [name for name in table.columns if name not in keys]
         hot = table.where(self._is_hot).select(*keys, F.struct(*values).alias("_hot"))
@@ -54,6 +58,10 @@ class Lookup:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``unwanted``. A hash join saves sorting their texts."""
-    kept = docs.join(unwanted.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti")
-    return kept.to(docs.schema)
+    """The documents whose ``doc_id`` is not in the stored table ``unwanted``.
+
+    The texts are shuffled only if the ids are measured to be too many for a broadcast, and they are never sorted.
+    """
+    ids = unwanted.select("doc_id").distinct()
+    strategy = "broadcast" if fits_broadcast(ids) else "shuffle_hash"
+    return docs.join(ids.hint(strategy), "doc_id", "left_anti").to(docs.schema)

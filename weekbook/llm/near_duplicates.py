@@ -40,9 +40,24 @@ def jaccard_join(
     A text without words, or a row without an id, is alone in its class. Rows with one id are one document, for
     which one of their texts stands. The two limits size the work of a task and drop nothing.
     """
+    linked = _linked_documents(docs, threshold, width, recall, bucket_limit, block_limit)
+    alone = {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.zeroifnull("n_links")}
+    return texts_of(docs).drop("text").join(linked, "doc_id", "left").withColumns(alone)
+
+
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """The document with the smallest id of each class of ``jaccard_join``, with all its columns."""
+    classes = jaccard_join(docs, threshold, width)
+    return without_documents(docs, materialize(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")))
+
+
+def _linked_documents(
+    docs: DataFrame, threshold: float, width: int, recall: float, bucket_limit: int, block_limit: int
+) -> DataFrame:
     sketched = _one_row_per_id(materialize(sketches(docs.dropna(subset="doc_id"), width)))
     first = F.min_by(F.struct(*sketched.drop("digest").columns), "doc_id").alias("first")
-    sets = materialize(sketched.groupBy("digest").agg(first, F.count("*").alias("copies")).select("*", "first.*").drop("first"))
+    folded = sketched.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    sets = materialize(folded.select("digest", "copies", "first.*"))
 
     groups = connected_components(candidate_edges(sets, threshold, recall, bucket_limit)).toDF("doc_id", "group")
     candidates = held(sets.select("doc_id", "text_hash", "n_shingles", "copies").join(groups, "doc_id"))
@@ -57,20 +72,15 @@ def jaccard_join(
     )
 
     by_digest = Lookup(outcomes.where(F.col("n_links") > 0), ["digest"], weight="copies")
-    found = texts_of(docs).join(by_digest.extend(sketched.select("doc_id", "digest"), spread_by="doc_id"), "doc_id", "left")
-    return found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links"))
-
-
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """The document with the smallest id of each class of ``jaccard_join``, with all its columns."""
-    classes = jaccard_join(docs, threshold, width)
-    return without_documents(docs, materialize(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")))
+    members = by_digest.extend(sketched.select("doc_id", "digest"), spread_by="doc_id")
+    return members.dropna(subset="class_id").select("doc_id", "class_id", "n_links")
 
 
 def _one_row_per_id(sketched: DataFrame) -> DataFrame:
     if sketched.groupBy("doc_id").count().where(F.col("count") > 1).count() == 0:
         return sketched
-    return materialize(sketched.groupBy("doc_id").agg(F.min_by(F.struct("*"), "text_hash").alias("own")).select("own.*"))
+    chosen = sketched.groupBy("doc_id").agg(F.min_by(F.struct("*"), "text_hash").alias("own"))
+    return materialize(chosen.select("own.*"))
 
 
 def _exact_links(docs: DataFrame, candidates: DataFrame, threshold: float, width: int, block_limit: int) -> DataFrame:
@@ -121,7 +131,9 @@ def _compare_tile(sides: pa.ListArray, threshold: float) -> np.ndarray:
     return np.column_stack((ids, ids[roots], n_links))[n_links > 0]
 
 
-def _intersections(shingles: np.ndarray, holder: np.ndarray, n_sets: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _intersections(
+    shingles: np.ndarray, holder: np.ndarray, n_sets: int, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     """How many shingles each left set shares with each other set on the right, by products of presence matrices."""
     order = np.argsort(shingles, kind="stable")
     repeats = shingles[order[1:]] == shingles[order[:-1]]
