@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekbook.functions import ColumnOrName, as_column, uses_all
-from weekbook.operators.skew import Slices, find_slices
+from weekbook.operators.skew import Slices, find_slices, min_hot_rows
+from weekbook.sources.workspace import materialize
 
 
 def greatest_first(value: ColumnOrName) -> list[Column]:
@@ -43,9 +44,14 @@ def multi_rank(
     by: Sequence[str] = (),
     tiebreak: Sequence[str] = (),
     sort_by: str | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Add one independent rank per entry of ``values``. The rows come in the order of the rank ``sort_by``."""
-    ranked, n_rows = df, df.count()
+    """Add one independent rank per entry of ``values``. The rows come in the order of the rank ``sort_by``.
+
+    ``n_rows`` passes in the number of rows if it is known. Rows that may need slicing are materialized first.
+    """
+    n_rows = df.count() if n_rows is None else n_rows
+    ranked = df = materialize(df) if n_rows > min_hot_rows(df.sparkSession) else df
     for name in sorted(values, key=lambda name: name == sort_by):
         order = [*greatest_first(values[name]), *tiebreak]
         ranked = _add_rank(ranked, find_slices(df, by, order, n_rows), by, order, name, name == sort_by)

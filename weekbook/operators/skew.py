@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType
 
@@ -77,6 +77,11 @@ class Slices:
         return self.locate(df).withColumn("_lane", (turn % F.col("_lanes")).cast("int")).drop("_lanes")
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """The most rows that are left to one task without a look at their groups."""
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+
+
 def find_slices(
     df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName] = (), n_rows: int | None = None
 ) -> Slices | None:
@@ -86,7 +91,7 @@ def find_slices(
     large week of a year is not hot among eight tasks, but is among a thousand. This counts ``df``, unless ``n_rows``
     is given, and samples it if a group could be hot: pass a scan or materialized rows.
     """
-    floor = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    floor = min_hot_rows(df.sparkSession)
     n_rows = df.count() if n_rows is None else n_rows
     if n_rows <= floor:
         return None

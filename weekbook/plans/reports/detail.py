@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from weekbook.config import DEFAULT_LIMITS, ROLLING_WEEKS, Limits
 from weekbook.functions import mean_of_hundredths, round_half_up, safe_ratio, threshold_band
 from weekbook.operators.aggregates import totals
-from weekbook.operators.ordering import sort_rows
-from weekbook.operators.periods import latest_period_filter
+from weekbook.operators.ordering import sort_rows, top_one
 from weekbook.operators.ranking import multi_rank, rank_within
 from weekbook.operators.trends import rolling_mean
 from weekbook.plans.measures import category_order_value, gross_profit, return_rate_pct, row_ratio
 from weekbook.sources.schemas import REPORT_KEY
-from weekbook.sources.workspace import materialize
 
 # A report's cost per order against the limits, as the ranking shows it.
 HIGH_COST, MEDIUM_COST, LOW_COST = "🔴 High", "🟡 Medium", "✅ Low"
@@ -61,7 +59,8 @@ def cost_per_order_ranking(ops: DataFrame, limits: Limits = DEFAULT_LIMITS) -> D
 
 def latest_region_scorecard(ops: DataFrame) -> DataFrame:
     """The latest week's reports, ranked by revenue and by gross margin at two decimals."""
-    latest = latest_period_filter(ops).select(
+    week, n_rows = top_one(ops.groupBy("week_num").count(), "week_num").first() or (None, 0)
+    latest = ops.where(F.col("week_num") == week).select(
         "region",
         "revenue",
         row_ratio("gpm_pct").alias("gpm_pct"),
@@ -71,7 +70,7 @@ def latest_region_scorecard(ops: DataFrame) -> DataFrame:
         row_ratio("budget_var_pct").alias("vs_budget_pct"),
     )
     ranks = {"revenue_rank": "revenue", "profitability_rank": "gpm_pct"}
-    return multi_rank(materialize(latest), ranks, sort_by="revenue_rank")
+    return multi_rank(latest, ranks, sort_by="revenue_rank", n_rows=n_rows)
 
 
 def category_returns(product: DataFrame) -> DataFrame:
