@@ -52,7 +52,9 @@ def test_row_metrics_need_no_shuffle(spark, awkward_dir, name):
     "name", ["gross_margin_trend", "headcount_productivity", "cost_per_order_ranking", "latest_region_scorecard"]
 )
 def test_reports_keep_a_hot_key_split_up_to_the_final_sort(spark, awkward_dir, name):
-    (final_sort,) = re.findall(r"rangepartitioning.*", plan_of(QUERIES[name](spark, awkward_dir)))
+    # A shuffle that is read twice is printed twice, under different ids.
+    plan = re.sub(r"(?<=[#=])\d+", "", plan_of(QUERIES[name](spark, awkward_dir)))
+    (final_sort,) = set(re.findall(r"rangepartitioning.*", plan))
     assert "_slice#" in final_sort and "_lane#" in final_sort
 
 
