@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, lower, prose, sample_table, with_clashing_columns, words
@@ -11,6 +13,7 @@ from tests.support import assert_same_rows, column, lose_half_of, plan_of, rows,
 from weekbook.llm import queries
 from weekbook.llm.chosen_path import runs_needed
 from weekbook.llm.components import connected_components
+from weekbook.llm.exact_links import exact_links, find_cores, tiles_of
 from weekbook.llm.joins import Lookup
 from weekbook.llm.near_duplicates import drop_near_duplicates, jaccard_join
 
@@ -45,6 +48,11 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(own)
 
 
+def one_group(spark, texts: list[str]) -> DataFrame:
+    docs = documents(spark, texts, n_shingles=[len(text.split()) - 4 for text in texts])
+    return docs.withColumns({"group": F.lit(0), "copies": F.lit(1).cast("long")})
+
+
 def test_the_sample_matches_all_pairs(spark, sample_dir):
     assert_same_rows(
         queries.near_duplicate_classes(spark, sample_dir), all_pairs(sample_table(sample_dir).text.to_dict())
@@ -61,6 +69,26 @@ def test_hot_groups_are_split_without_losing_a_link(spark, no_broadcast):
     assert_same_rows(joined, all_pairs(dict(enumerate(texts))))
 
 
+@pytest.mark.parametrize(("n_words", "in_core"), [(94, 80), (93, 0)])
+def test_a_core_ends_right_at_the_threshold(spark, n_words, in_core):
+    # Two of these texts share 80 of 100 shingles at worst, or with one word less 79 of 99.
+    own = prose(1, n_words).split()
+    texts = [" ".join([*own[:place], f"edit{place}", *own[place + 1 :]]) for place in range(5, 85)]
+    texts += [edited(" ".join(own), seed, 2 + seed) for seed in range(1, 6)]
+    sets = one_group(spark, texts)
+    assert find_cores(sets, 0.8, 5, block_limit=20).count() == in_core
+    counted = exact_links(sets, 0.8, 5, block_limit=20).groupBy("node").sum("n_links")
+    assert_same_rows(counted, [(doc_id, n) for doc_id, _, n in all_pairs(dict(enumerate(texts))) if n])
+
+
+@pytest.mark.parametrize("fringe", [0, 3])
+def test_the_work_on_a_crowd_of_near_copies_is_linear(spark, fringe):
+    crowd = one_group(spark, [f"{prose(1, 60)} visitor{n}" for n in range(1000 + fringe)])
+    tiles = tiles_of(crowd.withColumn("in_core", F.col("doc_id") < 1000), 5, block_limit=50)
+    compared = tiles.select(F.explode("members.doc_id").alias("doc_id"))
+    assert compared.where("doc_id < 1000").count() == (1000 if fringe else 0)
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_under_it_never(spark):
     texts = []
     for seed in range(600):

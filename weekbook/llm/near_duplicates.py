@@ -5,24 +5,17 @@ be similar, and within each connected group the similarity is computed exactly.
 found, so no step has a row per pair.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.llm.batches import owners, utf8
 from weekbook.llm.chosen_path import candidate_edges
-from weekbook.llm.components import connected_components, local_components
+from weekbook.llm.components import connected_components
 from weekbook.llm.corpus import text_hash, texts_of
+from weekbook.llm.exact_links import exact_links
 from weekbook.llm.joins import Lookup, held, without_documents
-from weekbook.llm.shingles import shingle_set, sketches
+from weekbook.llm.shingles import sketches
 from weekbook.sources.workspace import materialize
 
-_SHINGLES_PER_BLOCK = 400_000
-_COLUMNS_PER_PRODUCT = 2048
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -61,7 +54,9 @@ def _linked_documents(
 
     groups = connected_components(candidate_edges(sets, threshold, recall, bucket_limit)).toDF("doc_id", "group")
     candidates = held(sets.select("doc_id", "text_hash", "n_shingles", "copies").join(groups, "doc_id"))
-    links = materialize(_exact_links(docs, candidates, threshold, width, block_limit))
+    texts = texts_of(docs, text_hash()).join(candidates.hint("shuffle_hash"), ["doc_id", "text_hash"])
+    stored = materialize(texts.dropDuplicates(["doc_id", "text_hash"]).drop("text_hash"))
+    links = materialize(exact_links(stored, threshold, width, block_limit))
     counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = counted.join(connected_components(links.select("node", "other")), "node")
     outcomes = sets.join(linked, F.col("doc_id") == F.col("node"), "left").select(
@@ -81,70 +76,3 @@ def _one_row_per_id(sketched: DataFrame) -> DataFrame:
         return sketched
     chosen = sketched.groupBy("doc_id").agg(F.min_by(F.struct("*"), "text_hash").alias("own"))
     return materialize(chosen.select("own.*"))
-
-
-def _exact_links(docs: DataFrame, candidates: DataFrame, threshold: float, width: int, block_limit: int) -> DataFrame:
-    """Per linked set and tile: the set as ``node``, the least ``other`` that it is connected to, and ``n_links``.
-
-    A group too large for one task is dealt into blocks of bounded size, and each two blocks make a tile.
-    """
-    n_blocks = F.greatest(F.ceil(F.count("*") / block_limit), F.ceil(F.sum("n_shingles") / _SHINGLES_PER_BLOCK))
-    sizes = candidates.groupBy("group").agg(F.count("*").alias("size"), n_blocks.alias("n_blocks"))
-    dealt = Lookup(sizes, ["group"], weight="size").extend(candidates, spread_by="doc_id")
-    texts = texts_of(docs, text_hash())
-    sets = texts.join(dealt.hint("shuffle_hash"), ["doc_id", "text_hash"]).select(
-        "group",
-        "n_blocks",
-        F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"),
-        F.struct("doc_id", "copies", shingle_set("text", width).alias("shingles")).alias("member"),
-    )
-    blocks = sets.groupBy("group", "n_blocks", "block").agg(F.collect_list("member").alias("members"))
-    paired = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    tiles = paired.groupBy("group", low, high).agg(F.collect_list("members").alias("sides"))
-    complete = tiles.where((F.col("low") == F.col("high")) | (F.size("sides") == 2))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.concatenate([_compare_tile(tile.values, threshold) for tile in batch["sides"]])
-            yield pa.record_batch(list(found.T), ["node", "other", "n_links"])
-
-    return complete.select("sides").mapInArrow(compare, "node long, other long, n_links long")
-
-
-def _compare_tile(sides: pa.ListArray, threshold: float) -> np.ndarray:
-    """The links within one block, or between two."""
-    ids, copies, sets = sides.flatten().flatten()
-    ids, rows = np.unique(ids.to_numpy(), return_index=True)
-    copies = copies.to_numpy()[rows]
-    on_left = rows < len(sides[0])
-    left, right = np.flatnonzero(on_left), np.flatnonzero(~on_left if len(sides) == 2 else on_left)
-
-    data, bounds = utf8(sets.take(rows))
-    sizes = np.diff(bounds) // 8
-    shared = _intersections(data.view("<u8"), owners(bounds // 8), len(ids), left, right)
-    linked = (shared / (sizes[left, None] + sizes[right] - shared) >= threshold) & (left[:, None] != right)
-    n_links = np.zeros(len(ids), np.int64)
-    n_links[left], n_links[right] = linked @ copies[right], copies[left] @ linked
-    ours, theirs = linked.nonzero()
-    roots = local_components(len(ids), left[ours], right[theirs])
-    return np.column_stack((ids, ids[roots], n_links))[n_links > 0]
-
-
-def _intersections(
-    shingles: np.ndarray, holder: np.ndarray, n_sets: int, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """How many shingles each left set shares with each other set on the right, by products of presence matrices."""
-    order = np.argsort(shingles, kind="stable")
-    repeats = shingles[order[1:]] == shingles[order[:-1]]
-    held_twice = np.append(repeats, False) | np.append(False, repeats)
-    holder, column = holder[order[held_twice]], np.cumsum(np.append(True, ~repeats)[held_twice]) - 1
-    n_columns = column[-1] + 1 if len(column) else 0
-
-    shared = np.zeros((len(left), len(right)))
-    for first in range(0, n_columns, _COLUMNS_PER_PRODUCT):
-        part = slice(*np.searchsorted(column, [first, first + _COLUMNS_PER_PRODUCT]))
-        presence = np.zeros((n_sets, min(_COLUMNS_PER_PRODUCT, n_columns - first)), np.float32)
-        presence[holder[part], column[part] - first] = 1
-        shared += presence[left] @ presence[right].T
-    return shared
