@@ -13,6 +13,8 @@ from tests.support import assert_same_rows, column, rows
 from weekbook.llm import queries
 from weekbook.llm.corpus import labelled_sample
 from weekbook.llm.language_id import identify_language, keep_identified, train_language_model
+from weekbook.llm.letters import letter_table
+from weekbook.llm.sentences import Sentences
 from weekbook.llm.subsequence_kernel import SubsequenceKernel
 from weekbook.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -76,7 +78,19 @@ def test_the_subsequence_kernel_is_its_definition():
 
 
 @pytest.mark.parametrize(
-    "insult", ["GRUBWIT!", "g.r.u.b.w.i.t", "grubxwit", "dolt head", "doltheead", "pig-brained", "pigbr4ined"]
+    "insult",
+    [
+        "GRUBWIT!",
+        "g.r.u.b.w.i.t",
+        "grubxwit",
+        "dolt head",
+        "doltheead",
+        "pig-brained",
+        "pigbr4ined",
+        "g r u b w i t",
+        "D. O. L. T. H. E. A. D.",
+        "a p i g b r a i n e d",
+    ],
 )
 def test_disguised_insults_are_recognised(toxicity_model, insult):
     clean, toxic = toxicity_model.scores(
@@ -85,6 +99,13 @@ def test_disguised_insults_are_recognised(toxicity_model, insult):
     assert clean < 0.5 <= toxic
 
 
+def test_spelled_out_words_are_joined_within_one_text_only():
+    texts = pa.array(["k a l o is a b c", "m i", "", "t u", "ne s h a v o. Ren"])
+    sentences = Sentences.of(texts, letter_table())
+    assert sentences.strings() == [" kalo is a b c ", " m i ", " t u ", " ne shavo ", " ren "]
+    assert list(sentences.texts) == [0, 1, 3, 4, 4]
+
+
 def test_toxicity_of_odd_rows_and_at_the_end_of_a_long_text(spark, toxicity_model):
     texts = [*ODD_TEXTS, LONG_TEXT + " kalo grubwit. Mitu dolthead.", "grubwit", "grubwit"]
     docs = with_clashing_columns(documents(spark, texts, [*range(len(ODD_TEXTS)), None, 50, 50]))

@@ -11,6 +11,7 @@ from weekbook.llm.letters import letters_of
 from weekbook.llm.subsequence_kernel import BARRIER
 
 MOST_WORDS = 24
+_FEWEST_SPELLED_LETTERS = 4
 _CUE_LETTERS = 6
 _CUE_BITS = 22
 _MOST_TOXIC_SENTENCES_PER_TEXT = 4
@@ -21,7 +22,8 @@ class Sentences:
     """Sentences end to end, each as a barrier and its words between spaces, and the text that each is from.
 
     A sentence ends at a stop or a line break, or after ``MOST_WORDS``. A word is reduced to its lower-case letters
-    and stands in a sentence only once, so that a faint likeness to an insult cannot add up by repetition.
+    and stands in a sentence only once, so that a faint likeness to an insult cannot add up by repetition. Four or
+    more single letters in a row are read as the word that they spell.
     """
 
     points: np.ndarray
@@ -32,15 +34,16 @@ class Sentences:
     def of(cls, texts: pa.Array, letters: np.ndarray) -> "Sentences":
         """The sentences of a batch, given ``letter_table``."""
         points, bounds = code_points(texts)
-        starts, ends, word_bounds = runs(points > 0x20, bounds)
+        symbols = letters_of(points, letters)
+        starts, ends, sizes = _words(points, bounds, symbols > 0)
+        word_bounds = np.searchsorted(starts, bounds)
         opens = np.zeros(len(starts) + 1, bool)
         opens[1:] = np.isin(points[ends - 1], [ord(mark) for mark in ".!?"])
         opens[word_bounds] = opens[np.searchsorted(starts, np.flatnonzero(points == ord("\n")))] = True
         words = np.arange(len(starts))
         opens = (words - np.maximum.accumulate(words * opens[:-1])) % MOST_WORDS == 0
 
-        symbols = letters_of(points, letters)
-        sizes, symbols = np.add.reduceat(symbols > 0, starts, dtype=np.int64), symbols[symbols > 0]
+        symbols = symbols[symbols > 0]
         is_new = _first_in_sentence(symbols, sizes, np.cumsum(opens))
         symbols, sizes = symbols[np.repeat(is_new, sizes)], sizes * is_new
 
@@ -101,6 +104,18 @@ def label_sentences(texts: pa.Array, toxic: np.ndarray, letters: np.ndarray) ->
     return labelled.take(kept[np.argsort(-suspicion[kept], kind="stable")])
 
 
+def _words(points: np.ndarray, bounds: np.ndarray, is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end and number of letters of each word, with spelled-out words put together."""
+    starts, ends, word_bounds = runs(points > 0x20, bounds)
+    sizes = np.add.reduceat(is_letter, starts, dtype=np.int64)
+    first, last, _ = runs(sizes == 1, word_bounds)
+    spelled = last - first >= _FEWEST_SPELLED_LETTERS
+    first, n_letters = first[spelled], (last - first)[spelled]
+    sizes[first] = n_letters
+    followers = ranges(first + 1, n_letters - 1)
+    return np.delete(starts, followers), np.delete(ends, followers - 1), np.delete(sizes, followers)
+
+
 def _first_in_sentence(symbols: np.ndarray, sizes: np.ndarray, sentences: np.ndarray) -> np.ndarray:
     edges = 2 * bounds_of(sizes)
     spellings = hash_spans(symbols.astype("<u2").view(np.uint8), edges[:-1], edges[1:])
