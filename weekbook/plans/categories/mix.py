@@ -24,12 +24,13 @@ def category_mix_trend(product: DataFrame, n: int = ROLLING_WEEKS) -> DataFrame:
     weeks = product.groupBy("week_num", "category").agg(
         *totals("revenue", "orders", "returns"), F.count_distinct("region").alias("regions")
     )
+    company = weeks.groupBy("week_num").agg(F.sum("revenue").alias("week_revenue"))
     recent = _category_history().rangeBetween(1 - n, Window.currentRow)
-    return weeks.select(
+    return weeks.join(company, "week_num").select(
         "week_num",
         "category",
         "revenue",
-        safe_ratio("revenue", F.sum("revenue").over(Window.partitionBy("week_num")), 100).alias("share_pct"),
+        safe_ratio("revenue", "week_revenue", 100).alias("share_pct"),
         "regions",
         safe_ratio("returns", "orders", 100).alias("return_rate_pct"),
         safe_ratio(F.sum("returns").over(recent), F.sum("orders").over(recent), 100).alias("rolling_return_rate_pct"),
