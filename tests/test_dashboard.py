@@ -1,11 +1,13 @@
+import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import Row
 
-from tests.support import column, rows
+from tests.support import assert_same_rows, column, plan_of, rows
 from tests.tables import frame, report
 from weekbook.config import Limits
-from weekbook.plans.dashboard import commentary, display, summaries
+from weekbook.plans.dashboard import commentary, display, gaps, summaries
 from weekbook.plans.dashboard.root_cause import kpi_root_cause_search
 from weekbook.sources.tables import read_tables
 
@@ -188,3 +190,39 @@ def test_on_awkward_tables_the_causes_add_up_to_each_miss(spark, awkward_dir):
     causes = kpi_root_cause_search(ops, product, targets, out_of_reach)
     assert dict(rows(causes.groupBy("kpi").sum("gap"))) == pytest.approx(misses, abs=0.05)
     assert all(column(causes, "explanation"))
+
+
+def revenue_gaps(spark, copies=1):
+    """The revenue gaps of forty regions over three weeks. The first region's sales come in so many pieces."""
+    keys = [(week, f"R{n}") for week in (1, 2, 3) for n in range(40)]
+    pieces = {key: copies if key[1] == "R0" else 1 for key in keys}
+    tables = {
+        "weekly_ops": [report(*key, revenue=80, budget_revenue=100) for key in keys],
+        "product_data": [
+            report(*key, category=category, revenue=1000 / pieces[key])
+            for key in keys
+            for category in ["Mats", "Toys"] * pieces[key]
+        ],
+        "region_targets": [report(*key, revenue_target=90) for key in keys],
+    }
+    frames = [frame(spark, name, table) for name, table in tables.items()]
+    return gaps.kpi_gaps(Row(kpi=commentary.REVENUE, week_num=3), *frames, Limits())
+
+
+def shuffles_by_category(df):
+    return re.findall(r"hashpartitioning\([^)]*category", plan_of(df))
+
+
+def test_sales_are_shuffled_once_into_tasks_of_bounded_size(spark, no_broadcast, default_floor, monkeypatch):
+    assert not shuffles_by_category(revenue_gaps(spark))
+    monkeypatch.setattr(gaps, "ROWS_PER_TASK", 10)
+    found = revenue_gaps(spark)
+    assert found.rdd.getNumPartitions() > 36
+    expected = [(1, 10, None, None), (2, 10, None, None), (3, 10, 5, 50)] * 80
+    assert_same_rows(found.select("week_num", "gap", "target_gap", "base"), expected)
+
+
+def test_the_sales_of_a_crowded_region_are_totalled_before_they_meet_in_one_task(spark, no_broadcast):
+    crowded = revenue_gaps(spark, copies=500)
+    assert shuffles_by_category(crowded)
+    assert_same_rows(crowded, revenue_gaps(spark))
