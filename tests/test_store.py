@@ -1,5 +1,6 @@
 """From the store or its CSV files to the reports, and rolling the store forward."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -25,9 +26,9 @@ REPORTS = [
 FACT_HEADER, FACT_LINE = ",".join(OPS_FACTS.names), "1,2024-01-01,North,3000000.0" + "," * 18
 
 
-def build(spark, folder: Path, reports: list[dict]) -> str:
+def build(spark, folder: Path, reports: list[dict], **options) -> str:
     data_dir = write_tables(folder / "in", weekly_ops=reports, **PARAMETERS)
-    store.build_reporting_store(spark, data_dir, str(folder / "store"), first_day=FIRST_DAY)
+    store.build_reporting_store(spark, data_dir, str(folder / "store"), first_day=FIRST_DAY, **options)
     return str(folder / "store")
 
 
@@ -115,3 +116,20 @@ def test_a_stopped_and_repeated_load_equals_a_rebuild_and_leaves_other_weeks_alo
         assert_same_rows(extended.csv(name), rebuilt.table(name))
     assert len(first_week) == 6 and first_week < data_files(Path(folder))
     assert rows(spark.read.parquet(f"{folder}/quarantine"), "line_text", "reason") == [("4;oops", "bad_shape")]
+
+
+def load_one_report(spark, store_folder: str, folder: Path) -> None:
+    # A made-up line.
+    lines = csv_lines(["2,2024-01-08,North,10,,,,,,,,,"])
+    store.extend_store(spark, store_folder, write_tables(folder / "load", ops_csv_lines=lines, **PARAMETERS))
+
+
+@pytest.mark.parametrize(("options", "ending", "opened"), [({}, ".gz", gzip.open), ({"plain_csv": True}, ".csv", open)])
+def test_csv_files_are_gzipped_or_plain_as_the_store_was_built(spark, tmp_path, options, ending, opened):
+    load_one_report(spark, build(spark, tmp_path, REPORTS, **options), tmp_path)
+    assert {file.suffix for file in data_files(tmp_path / "store" / "csv")} == {ending}
+    (file,) = data_files(tmp_path / "store" / "csv" / "ops" / "week=2")
+    with opened(file, "rt") as text:
+        header, *lines = text.read().splitlines()
+    assert header == FACT_HEADER
+    assert sorted(line.split(",")[2:4] for line in lines) == [["North", "10.0"], ["South", "6.0"]]

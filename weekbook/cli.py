@@ -22,6 +22,7 @@ _OPTION_HELP = {
     "store_dir": "the folder that build_reporting_store wrote",
     "csv_dir": "the folder that holds ops, categories and targets as CSV",
     "first_day": "the first day of week 1, as in 2025-03-31",
+    "plain_csv": "do not gzip the store's CSV files",
     "currency": "the sign to show before amounts",
     "wording": 'commentary to change, as in \'{"Cost per Order": {"observation": "An order cost {cost}."}}\'',
     "output_dir": "where to write; by default a new folder under spark.checkpoint.dir",

@@ -60,14 +60,17 @@ def build_reporting_store(
     database: str | None = None,
     plan: PlanAssumptions = DEFAULT_PLAN,
     first_day: date | None = None,
+    plain_csv: bool = False,
 ) -> DataFrame:
     """Store the facts, their category split and the plan targets as tables and CSV, with the summary view.
 
-    With ``first_day``, every week is dated anew from that first day of week 1. The run's summary goes to
+    With ``first_day``, every week is dated anew from that first day of week 1. The CSV files are gzipped unless
+    ``plain_csv`` is set; as plain text they are over three times the size of the tables. The run's summary goes to
     ``run_summary``. Returns the rows and a control total of each output, as read back from it.
     """
     ops, category_params, region_params = read_checked(spark, data_dir, "weekly_ops", *_PARAMETERS)
     ops = _redated(ops, first_day)
+    compression = None if plain_csv else "gzip"
     store = Store(spark, output_folder(spark, output_dir, "store"))
     database = database_for(spark, files.join(store.folder, "tables"), database)
     targets = plan_targets(region_params, latest_period(ops), plan, first_day or FIRST_MONDAY)
@@ -75,13 +78,13 @@ def build_reporting_store(
 
     def build(name: str) -> DataFrame:
         table = _replace_table(store, database, name, datasets[name])
-        store.export(name)
+        store.export(name, compression=compression)
         return _control_figures(store.csv(name), name, "csv").unionByName(_control_figures(table, name, "table"))
 
     store.begin(rebuild=True)
     steps = {name: partial(build, name) for name in datasets}
     stored = side_by_side(spark, steps | {"run_summary": partial(_emit_run_summary, ops, store.folder)})
-    store.finish(plan, first_day)
+    store.finish(plan, first_day, compression)
     view = summary_view.weekly_summary_view(spark, database, FACTS_TABLE)
     return reduce(DataFrame.unionByName, [*map(stored.get, datasets), _control_figures(view, "summary", "view")])
 
@@ -106,7 +109,7 @@ def extend_store(spark: SparkSession, store_dir: str, data_dir: str, database: s
 
     def load(name: str, rows: DataFrame, weeks: list[int]) -> None:
         store.upsert(name, rows)
-        store.export(name, weeks)
+        store.export(name, weeks, store.csv_compression())
 
     # Named by its content, a load keeps the quarantine of other loads and replaces only its own.
     digest = parsed.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*lines.columns))))).first()[0]

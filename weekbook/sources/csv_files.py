@@ -27,12 +27,19 @@ def _plain_number(name: str) -> Column:
     return F.when(whole, F.concat(amount.cast("long"), F.lit(".0"))).otherwise(amount.cast("string"))
 
 
-def csv_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False) -> None:
+def csv_sink(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    keep_other_partitions: bool = False,
+    compression: str | None = None,
+) -> None:
     """Replace a folder, or only the partitions that have rows here, with CSV files that each have a header."""
     files.check_replaceable(df.sparkSession, path)
     amounts = {name: _plain_number(name) for name, data_type in df.dtypes if data_type == "double"}
     writer = df.withColumns(amounts).write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(**_DIALECT, partitionOverwriteMode="dynamic" if keep_other_partitions else "static").csv(path)
+    writer = writer.options(**_DIALECT, partitionOverwriteMode="dynamic" if keep_other_partitions else "static")
+    writer.csv(path, compression=compression)
 
 
 def csv_source(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
