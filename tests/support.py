@@ -53,6 +53,15 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def write_plans(spark, folder: Path) -> list[str]:
+    """The operator trees of the recent writes to a folder, from any session."""
+    recent = spark._jsparkSession.sharedState().statusStore()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = recent.executionsList().takeRight(200)
+    plans = [executions.apply(n).physicalPlanDescription() for n in range(executions.size())]
+    return [plan.split("\n\n")[0] for plan in plans if f"Arguments: file:{folder}, " in plan]
+
+
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of an input folder."""
     connection = duckdb.connect()

@@ -8,10 +8,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
-from tests.support import Stopped, assert_same_rows, column, data_files, rows, stop
+from tests.support import Stopped, assert_same_rows, column, data_files, rows, stop, write_plans
 from tests.tables import csv_lines, region, report, write_tables
 from weekbook.cli import main
 from weekbook.jobs import publish, reporting, store
+from weekbook.session import build_session, session_with
 from weekbook.sources.schemas import OPS_FACTS, STORE_SCHEMAS
 from weekbook.sources.store import IncompleteStore, Store
 
@@ -133,3 +134,19 @@ def test_csv_files_are_gzipped_or_plain_as_the_store_was_built(spark, tmp_path,
         header, *lines = text.read().splitlines()
     assert header == FACT_HEADER
     assert sorted(line.split(",")[2:4] for line in lines) == [["North", "10.0"], ["South", "6.0"]]
+
+
+def test_stored_weeks_are_exported_without_sorting_them_again(spark, tmp_path):
+    settings = spark.conf.getAll
+    load_one_report(spark, build(spark, tmp_path, REPORTS), tmp_path)
+    for name in STORE_SCHEMAS:
+        built, loaded = write_plans(spark, tmp_path / "store" / "csv" / name)
+        assert "Sort" not in built + loaded
+    assert spark.conf.getAll == settings
+
+
+def test_a_session_for_one_step_takes_over_the_caller_s_settings(spark, no_broadcast):
+    build_session(overrides={"spark.task.maxFailures": "4"})
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (session, spark)] == ["3", "8"]
