@@ -150,3 +150,12 @@ def test_a_session_for_one_step_takes_over_the_caller_s_settings(spark, no_broad
     session = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
     assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
     assert [each.conf.get("spark.sql.shuffle.partitions") for each in (session, spark)] == ["3", "8"]
+
+
+def test_the_category_split_is_stored_without_a_shuffle_or_a_sort(spark, tmp_path):
+    build(spark, tmp_path, REPORTS)
+    table = tmp_path / "store" / "tables" / "categories"
+    (plan,) = write_plans(spark, table)
+    after_the_split = plan.split("Generate")[0]
+    assert "Exchange" not in after_the_split and "Sort" not in after_the_split
+    assert sorted(file.parent.name for file in data_files(table)) == ["week=1", "week=2"]

@@ -74,19 +74,24 @@ def build_reporting_store(
     store = Store(spark, output_folder(spark, output_dir, "store"))
     database = database_for(spark, files.join(store.folder, "tables"), database)
     targets = plan_targets(region_params, latest_period(ops), plan, first_day or FIRST_MONDAY)
-    datasets = _facts(ops, category_params) | {"targets": targets}
 
-    def build(name: str) -> DataFrame:
-        table = _replace_table(store, database, name, datasets[name])
+    def store_facts() -> None:
+        # The reports are gathered by week once, before their metrics widen them and their split multiplies them.
+        store.replace(FACTS_TABLE, row_metrics.ops_row_metrics(ops.hint("rebalance", "week_num")), gathered=True)
+        store.derive("categories", FACTS_TABLE, lambda facts: row_metrics.weighted_allocation(facts, category_params))
+
+    def export(name: str) -> DataFrame:
+        table = _attach(store, database, name)
         store.export(name, compression=compression)
         return _control_figures(store.csv(name), name, "csv").unionByName(_control_figures(table, name, "table"))
 
     store.begin(rebuild=True)
-    steps = {name: partial(build, name) for name in datasets}
-    stored = side_by_side(spark, steps | {"run_summary": partial(_emit_run_summary, ops, store.folder)})
+    steps = {"facts": store_facts, "targets": partial(store.replace, "targets", targets)}
+    side_by_side(spark, steps | {"run_summary": partial(_emit_run_summary, ops, store.folder)})
+    stored = side_by_side(spark, {name: partial(export, name) for name in STORE_SCHEMAS})
     store.finish(plan, first_day, compression)
     view = summary_view.weekly_summary_view(spark, database, FACTS_TABLE)
-    return reduce(DataFrame.unionByName, [*map(stored.get, datasets), _control_figures(view, "summary", "view")])
+    return reduce(DataFrame.unionByName, [*stored.values(), _control_figures(view, "summary", "view")])
 
 
 def extend_store(spark: SparkSession, store_dir: str, data_dir: str, database: str | None = None) -> DataFrame:

@@ -39,10 +39,10 @@ class KeyedTable:
         """The current rows."""
         return read_parquet(self.spark, self.path, self.schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Start the table afresh with these rows."""
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Start the table afresh with these rows. ``gathered`` is as in ``write_parquet``."""
         self._set_state(_SETTLED)
-        write_parquet(rows.select(*self.schema.names), self.path, self._partitioning)
+        write_parquet(rows.select(*self.schema.names), self.path, self._partitioning, gathered)
 
     def upsert(self, changes: DataFrame) -> None:
         """Let each changed row take the place of all stored rows with its key, or be added."""
