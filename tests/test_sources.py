@@ -165,3 +165,10 @@ def test_a_stop_in_the_middle_of_the_overwrite_loses_nothing(spark, table, tmp_p
         table.upsert(amounts(spark, (2, "a", 20)))
     table.upsert(amounts(spark, (1, "a", 10)))
     assert_same_rows(table.read(), [(1, "a", 10), (2, "a", 20), (2, None, 3), (2, "b", 4)])
+
+
+def test_one_task_s_rows_go_to_csv_files_of_bounded_size(spark, tmp_path):
+    written = csv_files.write_csv(spark.range(250_001, numPartitions=1), str(tmp_path))
+    assert sorted(len(file.read_text().splitlines()[1:]) for file in tmp_path.glob("*.csv")) == [1, 250_000]
+    assert sorted(column(written, "id")) == list(range(250_001))
+    assert column(csv_files.write_csv(spark.range(1), str(tmp_path)), "id") == [0]

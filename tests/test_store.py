@@ -13,6 +13,7 @@ from tests.tables import csv_lines, region, report, write_tables
 from weekbook.cli import main
 from weekbook.jobs import publish, reporting, store
 from weekbook.session import build_session, session_with
+from weekbook.sources import csv_files
 from weekbook.sources.schemas import OPS_FACTS, STORE_SCHEMAS
 from weekbook.sources.store import IncompleteStore, Store
 
@@ -159,3 +160,30 @@ def test_the_category_split_is_stored_without_a_shuffle_or_a_sort(spark, tmp_pat
     after_the_split = plan.split("Generate")[0]
     assert "Exchange" not in after_the_split and "Sort" not in after_the_split
     assert sorted(file.parent.name for file in data_files(table)) == ["week=1", "week=2"]
+
+
+def open_large_csv(spark, folder: Path, monkeypatch, lines: list[str]):
+    """The facts of one file, in a session for which a kilobyte is a task's fill."""
+    (folder / "ops.csv").write_text("\n".join(lines), encoding="utf-8")
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1024)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1024)
+    return reporting.open_csv(session, str(folder))["ops"]
+
+
+@pytest.mark.parametrize(("name", "split"), [(' a "b", 東区 ', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, monkeypatch, name, split):
+    line = FACT_LINE.replace("North", '"' + name.replace('"', '""') + '"')
+    ops = open_large_csv(spark, tmp_path, monkeypatch, [FACT_HEADER, *[line] * 100])
+    assert rows(ops, "region", "revenue") == [(name, 3e6)] * 100
+    assert (ops.rdd.getNumPartitions() > 1) == split
+
+
+# Made-up lines, corrupted on purpose.
+@pytest.mark.parametrize(
+    ("header", "last"),
+    [(FACT_HEADER.replace("cogs", "goods"), FACT_LINE), (FACT_HEADER, f"{FACT_LINE}oops"), (FACT_HEADER, " ")],
+)
+def test_a_large_csv_file_is_checked_as_strictly_as_a_small_one(spark, tmp_path, monkeypatch, header, last):
+    with pytest.raises(Py4JJavaError, match="header|MALFORMED"):
+        open_large_csv(spark, tmp_path, monkeypatch, [header, *[FACT_LINE] * 100, last])

@@ -15,7 +15,7 @@ from weekbook.jobs.store import build_reporting_store, weekly_store_figures
 from weekbook.plans.dashboard.commentary import DEFAULT_WORDING, Wording
 from weekbook.plans.reports.summary_view import VIEW_NAME, weekly_summary
 from weekbook.sources import files
-from weekbook.sources.csv_files import csv_source
+from weekbook.sources.csv_files import csv_source, should_split
 from weekbook.sources.schemas import STORE_SCHEMAS
 from weekbook.sources.store import Store
 from weekbook.sources.workspace import materialize, output_folder
@@ -35,13 +35,15 @@ def open_store(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def open_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Like ``open_store`` for CSV facts: each a folder of its name, or that name with ``.csv``. Only ``ops`` is a must.
 
-    The files are parsed here, once and in full, so a missing column or a malformed line fails at once.
+    The files are parsed here, once and in full, so a missing column or a malformed line fails at once. A large file
+    is split over many tasks, unless a field of its dataset holds a line break.
     """
     tables = {}
     for name, schema in STORE_SCHEMAS.items():
         paths = [path for ending in ("", ".csv") if files.exists(spark, path := files.join(folder, name + ending))]
         if paths:
-            tables[name] = materialize(csv_source(spark, paths[0], schema))
+            multi_line = not should_split(spark, paths[0], schema)
+            tables[name] = materialize(csv_source(spark, paths[0], schema, multi_line))
     if "ops" not in tables:
         raise FileNotFoundError(f"{folder} holds neither ops nor ops.csv")
     return _offer(spark, tables)

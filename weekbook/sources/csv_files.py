@@ -8,6 +8,12 @@ from pyspark.sql.types import StructType
 
 from weekbook.functions import uses_all
 from weekbook.sources import files
+from weekbook.sources.csv_lines import is_record
+
+# A file whose fields may hold line breaks is read whole by one task, so no written file grows with the data.
+ROWS_PER_FILE = 250_000
+# From this size on, it is worth a pass over the lines to learn whether a file can be split over tasks.
+LARGE_FILE_BYTES = 128 * 2**20
 
 _DIALECT = {
     "header": True,
@@ -39,7 +45,7 @@ def csv_sink(
     amounts = {name: _plain_number(name) for name, data_type in df.dtypes if data_type == "double"}
     writer = df.withColumns(amounts).write.mode("overwrite").partitionBy(*partition_by)
     writer = writer.options(**_DIALECT, partitionOverwriteMode="dynamic" if keep_other_partitions else "static")
-    writer.csv(path, compression=compression)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path, compression=compression)
 
 
 def csv_source(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
@@ -56,6 +62,15 @@ def csv_source(spark: SparkSession, path: str, schema: StructType, multi_line: b
     )
 
 
+def should_split(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether a file at or below the path is too large for one task, and every line is a record of its own."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    if listing.where(F.col("length") >= LARGE_FILE_BYTES).isEmpty():
+        return False
+    line = F.col("value")
+    return spark.read.text(path, recursiveFileLookup=True).where((line != "") & ~is_record(line, len(schema))).isEmpty()
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace a folder with the rows as CSV files, and return them as read back from it."""
     csv_sink(df, path)

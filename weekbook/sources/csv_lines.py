@@ -21,11 +21,15 @@ _REGION_PLACE = WEEKLY_OPS.names.index("region")
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _SPELLINGS = {LONG: r"[0-9]++", DOUBLE: r"-?[0-9]++(?:\.[0-9]++)?", DATE: r"[0-9]{4}-[0-9]{2}-[0-9]{2}"}
 _TYPED_FIELDS = {data_type: f'(?:{text}|"{text}"|"")?+' for data_type, text in _SPELLINGS.items()}
-_WELL_SHAPED = r"\A" + ",".join([_ANY_FIELD] * len(WEEKLY_OPS)) + r"\z"
 _WELL_SPELLED = r"\A" + ",".join(_TYPED_FIELDS.get(field.dataType, _ANY_FIELD) for field in WEEKLY_OPS) + r"\z"
 _REGION = rf"\A(?:[^,]*+,){{{_REGION_PLACE}}}({_ANY_FIELD})"
 
 
+def is_record(line: Column, fields: int) -> Column:
+    """Whether a line is a whole record of so many fields, with no stray or open quote."""
+    return line.rlike(r"\A" + ",".join([_ANY_FIELD] * fields) + r"\z")
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
@@ -59,7 +63,7 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     week_of_date = F.datediff(values["week_start"], F.lit(FIRST_MONDAY)) / 7 + 1
     status = (
         F.when(line.isNull() | (line == "") | line.startswith(_HEADER_START), SKIPPED)
-        .when(pieces.isNull() & ~line.rlike(_WELL_SHAPED), BAD_SHAPE)
+        .when(pieces.isNull() & ~is_record(line, len(WEEKLY_OPS)), BAD_SHAPE)
         .when(pieces.isNull() | F.greatest(*out_of_range), BAD_VALUE)
         .when((week_of_date == values["week_num"]) & (texts["region"] != ""), LOADED)
         .otherwise(BAD_KEY)
